@@ -2,10 +2,9 @@
 
 `from_csv` needs one schema for all rows and cannot tell a short line from a broken one. These
 expressions split lines of any width, so files with different headers share one scan.
-"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+The functions take and give Spark SQL text, so they also nest inside SQL lambdas.
+"""
 
 # Field contents that mean "no value": the empty field and the words that pandas takes for it.
 MISSING_TOKENS = (
@@ -31,34 +30,47 @@ MISSING_TOKENS = (
 )
 
 # Possessive quantifiers keep the matching linear, and off the stack, on very long fields.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'"{_INSIDE_QUOTES}"[^,]*+|[^",][^,]*+|'
+_FIELD = r'"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
 
+# A run of quoted text, up to a doubled quote, or up to the closing quote and all that follows it.
+_QUOTED_RUN = r'(?s)(?:\A")?+([^"]*+)"(?:(")|(.*))'
 
-def split_record(line: Column) -> Column:
+
+def split_record(line: str) -> str:
     """A line's fields as written, quotes included; null if a quote never closes.
 
     Only a quote at the start of a field opens one. Other quotes and backslashes are plain text.
     """
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), fields)
+    return f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
+                    WHEN {line} RLIKE r'{_RECORD}'
+                    THEN regexp_extract_all({line} || ',', r'({_FIELD}),', 1) END"""
+
+
+def count_fields(line: str) -> str:
+    """The size of `split_record`, found without splitting a line that has no quotes."""
+    return f"""CASE WHEN NOT contains({line}, '"')
+                    THEN octet_length({line}) - octet_length(replace({line}, ',')) + 1
+                    WHEN {line} RLIKE r'{_RECORD}'
+                    THEN regexp_count({line} || ',', r'(?:{_FIELD}),') END"""
+
+
+def is_malformed(line: str, width: str) -> str:
+    """Whether a line has a quote that never closes, or more fields than `width`."""
+    return f"coalesce({count_fields(line)} > {width}, true)"
 
 
-def unquote(field: Column) -> Column:
+def unquote(field: str) -> str:
     """The text of one field from `split_record`. Text after a closing quote is kept."""
-    inside, after = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
-    text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    return F.when(field.startswith('"'), text).otherwise(field)
+    unquoted = f"regexp_replace({field}, r'{_QUOTED_RUN}', '$1$2$3')"
+    return f"""if(startswith({field}, '"'), {unquoted}, {field})"""
 
 
-def null_if_missing(text: Column) -> Column:
+def null_if_missing(text: str) -> str:
     """The text, or null if it is exactly a missing-value token."""
-    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    return F.when(~F.array_contains(F.expr(f"array({tokens})"), text), text)
+    return f"if({text} IN {MISSING_TOKENS}, NULL, {text})"
 
 
-def field_value(field: Column) -> Column:
+def field_value(field: str) -> str:
     """The value of one field from `split_record`: unquoted, not stripped, null if missing."""
     return null_if_missing(unquote(field))

@@ -37,8 +37,9 @@ def _padded(pattern: str) -> str:
 def parse_name(column: str) -> Column:
     """The text without surrounding Unicode white space; null if it is blank."""
     text = _text(column)
+    # Text that begins and ends with a visible ASCII character has nothing to strip.
     return F.expr(rf"""
-        CASE WHEN {text} BETWEEN '!' AND '~' AND substring({text}, -1) BETWEEN '!' AND '~'
+        CASE WHEN {text} BETWEEN '!' AND '~' AND substr(binary({text}), -1) BETWEEN X'21' AND X'7E'
              THEN {text}
              ELSE regexp_substr({text}, r'(?sU)\S(?:.*\S)?')
         END""")
@@ -47,12 +48,13 @@ def parse_name(column: str) -> Column:
 def parse_number(column: str) -> Column:
     """A finite ASCII decimal with optional sign, point and exponent, as a double."""
     text, pattern = _text(column), _padded(f"({_NUMBER})")
-    value = f"try_cast(regexp_extract({text}, r'{pattern}', 1) AS DOUBLE)"
-    return F.expr(rf"""
-        CASE WHEN {text} IS NULL THEN NULL
-             WHEN {text} RLIKE r'^\d{{1,18}}+\.?+\d{{0,18}}+\z' THEN try_cast({text} AS DOUBLE)
-             WHEN {text} RLIKE r'{pattern}' AND abs({value}) < double('Infinity') THEN {value}
-        END""")
+    digits = rf"""
+        CASE WHEN {text} RLIKE r'^[\d.]++\z' THEN {text}
+             WHEN {text} RLIKE r'{pattern}' THEN regexp_extract({text}, r'{pattern}', 1)
+        END"""
+    # Modulo infinity, a finite value stays and one that overflowed, such as 1e999, becomes NaN.
+    # A comparison would repeat the parsing, and the generated code would outgrow the JIT's limit.
+    return F.expr(f"nanvl(try_cast({digits} AS DOUBLE) % double('Infinity'), NULL)")
 
 
 def parse_date(column: str, date_format: str = ISO_DATE) -> Column:

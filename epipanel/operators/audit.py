@@ -10,6 +10,7 @@ from epipanel.layout import DAY_KEY, REQUIRED_COLUMNS
 from epipanel.operators.cleaning import coerce_types, first_reports
 from epipanel.operators.columns import require_columns
 from epipanel.operators.skew import slots_for, spread_join
+from epipanel.sources.tables import materialize
 
 # Each measure's daily count and running total.
 RUNNING_TOTALS = {"cases": ("new_cases", "total_cases"), "deaths": ("new_deaths", "total_deaths")}
@@ -24,11 +25,8 @@ def rejected_rows(feed: DataFrame) -> DataFrame:
     """
     require_columns(feed, ("src_order", *REQUIRED_COLUMNS))
     key = ["_location", "_date"]
-    repeated_days = (
-        first_reports(coerce_types(feed, ()), ())
-        .where("n_reports > 1")
-        .toDF(*key, "_first", "n_reports")
-    )
+    days = first_reports(coerce_types(feed, ()), ()).toDF(*key, "_first", "n_reports")
+    repeated_days = materialize(days.where("n_reports > 1"), "repeated-days")
     keyed = feed.withColumns({"_location": parse_name("location"), "_date": parse_date("date")})
     hot = slots_for(repeated_days, key, "n_reports")
     rows = spread_join(keyed, repeated_days, key, salt_by="src_order", how="left", hot=hot)

@@ -155,9 +155,11 @@ def row_facts(feed: DataFrame) -> DataFrame:
 def signal_rows(feed: DataFrame, limits: Limits) -> DataFrame:
     """The rows that carry a figure, with `date` parsed, `n_signals` and `is_future`."""
     figures = signals(feed)
-    kept = feed.where(F.coalesce(*figures).isNotNull()) if figures else feed
     n_signals = sum((figure.isNotNull().cast("int") for figure in figures), F.lit(0))
-    dated = kept.withColumns({"date": parse_date("date"), "n_signals": n_signals})
+    if figures:
+        # This drops the rows with a count of zero. A filter would parse every figure again.
+        n_signals = F.explode(F.array_remove(F.array(n_signals), 0))
+    dated = feed.withColumn("n_signals", n_signals).withColumn("date", parse_date("date"))
     return dated.withColumn("is_future", F.col("date") > limits.last_day)
 
 

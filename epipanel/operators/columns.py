@@ -75,7 +75,5 @@ def harmonize(
 
 def describe_columns(table: DataFrame) -> DataFrame:
     """The position, name and type of each column, as a table."""
-    rows = [(place, name, kind) for place, (name, kind) in enumerate(table.dtypes, start=1)]
-    return table.sparkSession.createDataFrame(
-        rows, "column_no int, column_name string, column_type string"
-    )
+    columns = table.sparkSession.tvf.posexplode(F.lit([list(column) for column in table.dtypes]))
+    return columns.selectExpr("pos + 1 column_no", "col[0] column_name", "col[1] column_type")

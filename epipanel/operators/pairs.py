@@ -7,6 +7,7 @@ The functions that run on executors are closures over NumPy alone, so this packa
 to be installed there.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.numeric import rounded, without_residue
 from epipanel.operators.skew import hot_keys, spread_join
+from epipanel.session import shuffle_partitions
 
 PAIR = ("location_a", "location_b")
 MIN_COMMON_DAYS = 28
@@ -34,12 +36,17 @@ def compare_pairs(metrics: DataFrame, pairs: DataFrame, value: str = "incidence_
     """
 
     def compare(days_a, values_a, days_b, values_b):
-        _, in_a, in_b = np.intersect1d(days_a, days_b, assume_unique=True, return_indices=True)
-        if not len(in_a):
+        places = days_b.searchsorted(days_a)
+        matched = days_b.take(places, mode="clip") == days_a
+        a, b = values_a[matched], values_b[places[matched]]
+        if not len(a):
             return None
-        a, b = values_a[in_a], values_b[in_b]
-        correlation = np.corrcoef(a, b)[0, 1] if np.ptp(a) and np.ptp(b) else None
-        return len(a), a.mean(), b.mean(), (a > b).sum(), (b > a).sum(), correlation
+        mean_a, mean_b, correlation = a.sum() / len(a), b.sum() / len(b), None
+        if np.count_nonzero(a != a[0]) and np.count_nonzero(b != b[0]):
+            off_a, off_b = a - mean_a, b - mean_b
+            spread = math.sqrt(off_a.dot(off_a)) * math.sqrt(off_b.dot(off_b))
+            correlation = max(-1.0, min(1.0, off_a.dot(off_b) / spread))
+        return len(a), mean_a, mean_b, np.count_nonzero(a > b), np.count_nonzero(b > a), correlation
 
     result = """n_days bigint, mean_a double, mean_b double, days_a_higher bigint,
                 days_b_higher bigint, correlation double"""
@@ -117,6 +124,8 @@ def _packed_series(metrics: DataFrame, value: str) -> DataFrame:
 
 def _with_series(pairs: DataFrame, series: DataFrame) -> DataFrame:
     hot = hot_keys(pairs.select(F.explode(F.array(*PAIR)).alias("location")), ["location"])
+    # Pairs are small to store but slow to measure, so their bytes must not decide on the tasks.
+    pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), *PAIR)
     for side, partner in ("ab", "ba"):
         key = f"location_{side}"
         pairs = spread_join(

@@ -101,13 +101,13 @@ def sorted_sample(
     feed: DataFrame, locations: Locations = None, size: int = SAMPLE_ROWS
 ) -> DataFrame:
     """The first rows of the given locations by location, date and `src_order`, with all columns."""
-    typed = coerce_types(require_columns(feed, (*DAY_KEY, "src_order")))
+    keyed = coerce_types(require_columns(feed, (*DAY_KEY, "src_order")), figures=())
     if isinstance(locations, DataFrame):
         # The sample can only come from the first `size` listed names that occur. Finding those
         # reads one column, and spares the wide rows a shuffle on their skewed key.
-        occurring = keep_locations(typed.select("location").distinct(), locations)
-        locations = F.broadcast(occurring.orderBy("location").limit(size))
-    return first_rows(keep_locations(typed, locations), (*DAY_KEY, "src_order"), size)
+        occurring = keep_locations(keyed.select("location").distinct(), locations)
+        locations = [row.location for row in occurring.orderBy("location").take(size)]
+    return coerce_types(first_rows(keep_locations(keyed, locations), (*DAY_KEY, "src_order"), size))
 
 
 def name_sample(feed: DataFrame, size: int = SAMPLE_NAMES) -> DataFrame:

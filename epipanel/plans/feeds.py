@@ -59,8 +59,8 @@ def check_feeds(
     copies: DataFrame, lines: DataFrame, limits: Limits, locations: Locations = None
 ) -> DataFrame:
     """Both input checks on the given locations, for each feed with a chosen copy."""
-    raw = read_chosen(copies, lines, (*STANDARD_COLUMNS, *_OTHER_SIGNALS))
-    return input_checks(raw, limits).per_group(_served_feeds(copies), locations)
+    feed = _as_feed(read_chosen(copies, lines))
+    return input_checks(feed, limits).per_group(_served_feeds(copies), locations)
 
 
 def run_feed_reports(
@@ -71,8 +71,7 @@ def run_feed_reports(
     A feed that lacks a needed column has an empty panel, and so no rows in the other tables.
     """
     copies, raw = ingest_feeds(files, lines, stages)
-    signals = {name: F.col("other_columns")[name] for name in _OTHER_SIGNALS}
-    feed = raw.withColumns({"src_order": F.col("line_no"), **signals})
+    feed = _as_feed(raw)
     panel = stages.table("panel", lambda: clean_panel(feed, by=_BY_FEED), _BY_FEED)
     with cached(add_metrics(panel, by=_BY_FEED).select(*_BY_FEED, *METRIC_COLUMNS)) as metrics:
         builders = {
@@ -83,5 +82,11 @@ def run_feed_reports(
         return {"panel": panel, **stages.tables(builders, _BY_FEED)}
 
 
+def _as_feed(raw: DataFrame) -> DataFrame:
+    """Ingested lines with their order and all signal columns, as cleaning and checks take them."""
+    signals = {name: F.col("other_columns")[name] for name in _OTHER_SIGNALS}
+    return raw.withColumns({"src_order": F.col("line_no"), **signals})
+
+
 def _served_feeds(copies: DataFrame) -> DataFrame:
     return copies.where("status = 'chosen'").select(*_BY_FEED)

@@ -1,7 +1,5 @@
 """The profiling job: a quick look at a CSV feed before anything is built on it."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.operators.cleaning import Locations, coerce_types
@@ -28,16 +26,15 @@ def run_profile(
     Names are not harmonised, so the feed must have `location` and `date` under those names.
     """
     feed = read_feed(spark, source, multiline=multiline)
-    sample = sorted_sample(feed, locations)
-    if dict(feed.dtypes)["src_order"] != "bigint":
-        feed, sample = feed.drop("src_order"), sample.drop("src_order")
-    tables = {
-        "profile": profile(feed, locations, bookkeeping=BOOKKEEPING),
-        "sample": sample,
-        "columns": describe_columns(coerce_types(feed)),
-    }
-    writes = [partial(write_csv, rows, f"{output}/{name}") for name, rows in tables.items()]
-    run_together(spark, *writes)
-    written = read_csv(spark, f"{output}/profile", tables["profile"].schema)
+    # A position in the files stands in for the order of a feed that has no such column of its own.
+    hidden = [] if dict(feed.dtypes)["src_order"] == "bigint" else ["src_order"]
+    summary = profile(feed, locations, bookkeeping=BOOKKEEPING)
+    run_together(
+        spark,
+        lambda: write_csv(summary, f"{output}/profile"),
+        lambda: write_csv(sorted_sample(feed, locations).drop(*hidden), f"{output}/sample"),
+        lambda: write_csv(describe_columns(coerce_types(feed).drop(*hidden)), f"{output}/columns"),
+    )
+    written = read_csv(spark, f"{output}/profile", summary.schema)
     log_rows(written, "Profile")
     return written

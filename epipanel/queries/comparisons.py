@@ -24,7 +24,7 @@ def latest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_summary_missing_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of all locations when incidence is kept only for listed ones, and growth not."""
-    panel = inputs.panel(spark, data_dir)
+    panel = materialize(inputs.panel(spark, data_dir).drop("people_vaccinated"), "panel")
     listed = keep_locations(panel, inputs.watchlists(spark, data_dir))
     return summary.latest_summary(panel, incidence(listed), growth=None)
 
@@ -73,7 +73,8 @@ def compare_discovered_locations(
         longest = sizes.orderBy(F.desc("count"), "list_id").first()
         list_id = longest.list_id if longest else None
     metrics = inputs.metrics(spark, data_dir, entries.where(F.col("list_id") == list_id))
-    return comparison.compare_locations(materialize(metrics.select(*DAY_KEY, metric), "list"), metric)
+    stored = materialize(metrics.select(*DAY_KEY, metric), "list")
+    return comparison.compare_locations(stored, metric)
 
 
 def watchlist_pair_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from epipanel.functions.csv_text import null_if_missing, split_record
+from epipanel.functions.csv_text import is_malformed, null_if_missing
 from epipanel.functions.parsing import quoted
 from epipanel.operators.columns import LayoutError, normalize_name, require_distinct, standard_names
 from epipanel.sources import folders
@@ -82,12 +82,13 @@ def read_feed(spark: SparkSession, path: str, *, multiline: bool = True) -> Data
     records = _reader(spark, multiline).csv(path, _text_schema(names), enforceSchema=unchecked)
     own_order = [name for name in names if normalize_name(name) == "src_order"]
     if own_order:
-        order = F.col(quoted(own_order[0])).try_cast("bigint")
+        order = f"try_cast({quoted(own_order[0])} AS BIGINT)"
     else:
-        order = F.expr("""struct(_metadata.file_path, _metadata.file_block_start,
-                                 monotonically_increasing_id() AS position)""")
-    values = [null_if_missing(F.col(quoted(n))).alias(n) for n in names if n not in own_order]
-    return records.select(order.alias("src_order"), *values)
+        order = """struct(_metadata.file_path, _metadata.file_block_start,
+                          monotonically_increasing_id() AS position)"""
+    columns = [quoted(name) for name in names if name not in own_order]
+    values = [f"{null_if_missing(column)} AS {column}" for column in columns]
+    return records.selectExpr(f"{order} AS src_order", *values)
 
 
 def read_header(spark: SparkSession, path: str, *, multiline: bool = True) -> list[str]:
@@ -108,10 +109,8 @@ def copy_problem(spark: SparkSession, path: str, *, multiline: bool = True) -> s
         return "too_small"
     try:
         width = len(standard_names(read_header(spark, path, multiline=multiline)))
-        fields = _record_texts(spark, path, width, multiline).select(
-            split_record(F.col("value")).alias("fields")
-        )
-        is_whole = fields.where(f"coalesce(array_size(fields) > {width}, true)").isEmpty()
+        records = _record_texts(spark, path, width, multiline)
+        is_whole = records.where(is_malformed("value", str(width))).isEmpty()
     except LayoutError:
         return "colliding"
     except (PySparkException, Py4JJavaError):

@@ -12,7 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epipanel.functions.csv_text import field_value, split_record, unquote
+from epipanel.functions.csv_text import (
+    count_fields,
+    field_value,
+    is_malformed,
+    null_if_missing,
+    split_record,
+    unquote,
+)
 from epipanel.functions.parsing import parse_number
 from epipanel.layout import ALIASES, REQUIRED_COLUMNS, STANDARD_COLUMNS
 from epipanel.sources.csv_files import MAX_STUB_BYTES
@@ -32,8 +39,9 @@ def parse_headers(files: DataFrame) -> DataFrame:
                       WHEN source_names IS NULL THEN 'malformed'
                       WHEN array_size(collisions) > 0 THEN 'colliding' END"""
     repeated = "filter(_names, (name, i) -> array_position(_names, name) <= i)"
+    as_written = f"transform({split_record('header_line')}, name -> {unquote('name')})"
     return (
-        files.withColumn("source_names", F.transform(split_record(F.col("header_line")), unquote))
+        files.withColumn("source_names", F.expr(as_written))
         .withColumn("_names", F.transform("source_names", _normalized))
         .withColumn("collisions", F.expr(f"array_sort(array_distinct({repeated}))"))
         .withColumns({"column_names": _with_aliases_resolved(), "header_problem": F.expr(problem)})
@@ -93,42 +101,47 @@ def lacking_columns(files: DataFrame, needed: Sequence[str] = REQUIRED_COLUMNS)
     )
 
 
-def split_lines(lines: DataFrame, headers: DataFrame, how: str = "inner") -> DataFrame:
-    """Non-empty lines with their header, their `fields` and any `line_problem`."""
-    problem = """CASE WHEN fields IS NULL THEN 'unclosed_quote'
-                      WHEN array_size(fields) > array_size(source_names) THEN 'too_many_fields'
-                 END"""
+def under_headers(lines: DataFrame, headers: DataFrame, how: str = "inner") -> DataFrame:
+    """Non-empty lines with their header and `is_malformed`, which is true without a header."""
     return (
         lines.where(F.col("line_text") != "")
-        .join(headers, "file_id", how)
-        .withColumn("fields", split_record(F.col("line_text")))
-        .withColumn("line_problem", F.expr(problem))
+        .join(headers.withColumn("width", F.array_size("source_names")), "file_id", how)
+        .withColumn("is_malformed", F.expr(is_malformed("line_text", "width")))
     )
 
 
 def malformed_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines that cannot be read under their file's header, with the `reason`."""
     headers = parse_headers(files).where("source_names IS NOT NULL")
-    broken = split_lines(lines, headers).where("line_problem IS NOT NULL")
-    return broken.selectExpr(*_LINE_KEY, "line_problem AS reason", "line_text")
+    reason = f"if({count_fields('line_text')} IS NULL, 'unclosed_quote', 'too_many_fields')"
+    broken = under_headers(lines, headers).where("is_malformed")
+    return broken.selectExpr(*_LINE_KEY, f"{reason} AS reason", "line_text")
 
 
 def scan_fields(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per well-formed line and header column, with the field as text."""
     return (
-        split_lines(lines, parse_headers(files))
+        under_headers(lines, parse_headers(files))
+        .where("NOT is_malformed")
+        .withColumn("fields", F.expr(split_record("line_text")))
+        .selectExpr(*_LINE_KEY, "fields", "posexplode(source_names)")
         .selectExpr(
-            *_LINE_KEY, "fields", "posexplode(if(line_problem IS NULL, source_names, NULL))"
-        )
-        .select(
             *_LINE_KEY,
-            F.expr("pos + 1 AS column_no"),
-            F.expr("col AS column_name"),
-            field_value(F.get("fields", "pos")).alias("field_value"),
+            "pos + 1 AS column_no",
+            "col AS column_name",
+            "get(fields, pos) AS field_value",
         )
+        .transform(_as_values, ["field_value"])
     )
 
 
+def _as_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Apply `field_value` to columns step by step, so that no step is evaluated twice."""
+    for step in (unquote, null_if_missing):
+        rows = rows.withColumns({name: F.expr(step(name)) for name in columns})
+    return rows
+
+
 def infer_types(fields: DataFrame) -> DataFrame:
     """The type of each column of `scan_fields`, judged by every one of its values.
 
@@ -154,8 +167,8 @@ def choose_copies(files: DataFrame, lines: DataFrame) -> DataFrame:
     A feed's copies are tried by preference, then file_id, and the first usable one is chosen
     however old it is. Every line is validated, and nothing but one total per file is shuffled.
     """
-    split = lines.withColumn("n_fields", F.array_size(split_record(F.col("line_text"))))
-    totals = split.groupBy("file_id").agg(
+    counted = lines.withColumn("n_fields", F.expr(count_fields("line_text")))
+    totals = counted.groupBy("file_id").agg(
         F.expr("sum(octet_length(line_text) + 1) AS body_bytes"),
         F.expr("max(n_fields) AS most_fields"),
         F.expr("bool_or(n_fields IS NULL) AS has_open_quote"),
@@ -191,18 +204,20 @@ def unusable_feeds(copies: DataFrame) -> DataFrame:
     return feeds.where("NOT is_served").drop("is_served")
 
 
-def with_positions(headers: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add `positions`: the index of each wanted column in the file, or -1 if it has none."""
-    indexes = ", ".join(f"int(array_position(column_names, '{name}')) - 1" for name in columns)
-    return headers.withColumn("positions", F.expr(f"array({indexes})"))
-
+def harmonized_lines(
+    lines: DataFrame, headers: DataFrame, columns: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`under_headers`, with each line's `fields` and its value for each of some standard columns.
 
-def picked_fields(columns: Sequence[str]) -> list[Column]:
-    """The values of the columns given to `with_positions`, for the rows of `split_lines`."""
-    return [
-        field_value(F.expr(f"get(fields, positions[{place}])")).alias(name)
-        for place, name in enumerate(columns)
-    ]
+    A column is null where the file lacks it or the line is short of it.
+    """
+    indexes = {f"at_{c}": F.expr(f"int(array_position(column_names, '{c}')) - 1") for c in columns}
+    return (
+        under_headers(lines, headers.withColumns(indexes), how)
+        .withColumn("fields", F.expr(split_record("line_text")))
+        .withColumns({name: F.get("fields", f"at_{name}") for name in columns})
+        .transform(_as_values, columns)
+    )
 
 
 def read_chosen(
@@ -217,14 +232,11 @@ def read_chosen(
     other_names = f"array_except(column_names, {_sql_array(columns)})"
     other_positions = "transform(other_names, name -> int(array_position(column_names, name)) - 1)"
     headers = (
-        with_positions(parse_headers(copies.where("status = 'chosen'")), columns)
+        parse_headers(copies.where("status = 'chosen'"))
         .withColumn("other_names", F.expr(other_names))
         .withColumn("other_positions", F.expr(other_positions))
     )
-    other_values = F.transform("other_positions", lambda at: field_value(F.get("fields", at)))
-    return split_lines(lines, headers).select(
-        "feed_name",
-        *_LINE_KEY,
-        *picked_fields(columns),
-        F.map_from_arrays("other_names", other_values).alias("other_columns"),
-    )
+    other_values = F.expr(f"transform(other_positions, i -> {field_value('get(fields, i)')})")
+    others = F.map_from_arrays("other_names", other_values).alias("other_columns")
+    rows = harmonized_lines(lines, headers, columns)
+    return rows.select("feed_name", *_LINE_KEY, *columns, others)

@@ -1,11 +1,10 @@
 """Parse and harmonise CSV lines as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from epipanel.layout import STANDARD_COLUMNS
-from epipanel.sources.feed_copies import parse_headers, picked_fields, split_lines, with_positions
+from epipanel.sources.feed_copies import harmonized_lines, parse_headers
 from epipanel.streaming.runner import start
 
 _LINE = {"file_id": "bigint", "line_no": "bigint", "status": "string"}
@@ -20,15 +19,11 @@ def judge_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
 
     A line has a bad header if its file is unknown or its header cannot be harmonised.
     """
-    headers = with_positions(parse_headers(files), STANDARD_COLUMNS).select(
-        "file_id", "source_names", "positions", "header_problem"
-    )
-    status = """CASE WHEN source_names IS NULL OR header_problem IS NOT NULL THEN 'bad_header'
-                     WHEN line_problem IS NOT NULL THEN 'malformed'
+    status = """CASE WHEN width IS NULL OR header_problem IS NOT NULL THEN 'bad_header'
+                     WHEN is_malformed THEN 'malformed'
                      ELSE 'ok' END AS status"""
-    return split_lines(lines, headers, "left").select(
-        "file_id", "line_no", "line_text", F.expr(status), *picked_fields(STANDARD_COLUMNS)
-    )
+    rows = harmonized_lines(lines, parse_headers(files), STANDARD_COLUMNS, "left")
+    return rows.selectExpr("file_id", "line_no", "line_text", status, *STANDARD_COLUMNS)
 
 
 class LineIngest:
