@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 
 ISO_DATE = "yyyy-MM-dd"
 
+# The characters that Unicode counts as white space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 _SPACE = r"\p{IsWhite_Space}*+"
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _TIME = r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
@@ -26,6 +32,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value, for `withColumn`, that later filters reuse.
+
+    Spark moves a filter below a projection by copying the projection's expressions into it, so
+    text would be parsed once more for each mention. It moves none below a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def _text(column: str) -> str:
     return f"CAST({quoted(column)} AS STRING)"
 
@@ -36,13 +51,7 @@ def _padded(pattern: str) -> str:
 
 def parse_name(column: str) -> Column:
     """The text without surrounding Unicode white space; null if it is blank."""
-    text = _text(column)
-    # Text that begins and ends with a visible ASCII character has nothing to strip.
-    return F.expr(rf"""
-        CASE WHEN {text} BETWEEN '!' AND '~' AND substr(binary({text}), -1) BETWEEN X'21' AND X'7E'
-             THEN {text}
-             ELSE regexp_substr({text}, r'(?sU)\S(?:.*\S)?')
-        END""")
+    return F.expr(f"nullif(btrim({_text(column)}, '{WHITE_SPACE}'), '')")
 
 
 def parse_number(column: str) -> Column:

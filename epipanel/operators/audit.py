@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.functions.parsing import parse_date, parse_name, parse_number
+from epipanel.functions.parsing import computed_once, parse_date, parse_name, parse_number
 from epipanel.functions.rolling import in_date_order
 from epipanel.layout import DAY_KEY, REQUIRED_COLUMNS
 from epipanel.operators.cleaning import coerce_types, first_reports
@@ -39,8 +39,9 @@ def rejected_rows(feed: DataFrame) -> DataFrame:
         .when(parse_number("population").isNull(), "no_population")
     )
     return (
-        rows.withColumns({"reason": reason, "first_src_order": F.when(is_repeat, F.col("_first"))})
+        rows.withColumn("reason", computed_once(reason))
         .where("reason IS NOT NULL")
+        .withColumn("first_src_order", F.when(is_repeat, F.col("_first")))
         .drop(*key, "_first", "n_reports")
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions.numeric import TOLERANCE
-from epipanel.functions.parsing import parse_date, parse_name, parse_number
+from epipanel.functions.parsing import computed_once, parse_date, parse_name, parse_number
 from epipanel.functions.rolling import in_date_order
 from epipanel.layout import DAY_KEY, SIGNAL_COLUMNS
 from epipanel.operators.cleaning import Locations, keep_locations
@@ -156,11 +156,12 @@ def signal_rows(feed: DataFrame, limits: Limits) -> DataFrame:
     """The rows that carry a figure, with `date` parsed, `n_signals` and `is_future`."""
     figures = signals(feed)
     n_signals = sum((figure.isNotNull().cast("int") for figure in figures), F.lit(0))
-    if figures:
-        # This drops the rows with a count of zero. A filter would parse every figure again.
-        n_signals = F.explode(F.array_remove(F.array(n_signals), 0))
-    dated = feed.withColumn("n_signals", n_signals).withColumn("date", parse_date("date"))
-    return dated.withColumn("is_future", F.col("date") > limits.last_day)
+    return (
+        feed.withColumn("n_signals", computed_once(n_signals))
+        .where("n_signals > 0" if figures else "true")
+        .withColumn("date", parse_date("date"))
+        .withColumn("is_future", F.col("date") > limits.last_day)
+    )
 
 
 def input_checks(feed: DataFrame, limits: Limits, *, today: str | None = None) -> Inspection:

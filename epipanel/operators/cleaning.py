@@ -1,6 +1,7 @@
 """From a feed to a panel: one typed, complete row per location and day."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ DateReader = Callable[[str], Column]
 # Names to keep: a short list, a table with a `location` column, or None for all.
 Locations = Sequence[str] | DataFrame | None
 
+# A table of up to this many names is broadcast; at 300 characters each that is some 30 MB.
+MAX_BROADCAST_NAMES = 100_000
+
 
 def coerce_types(
     feed: DataFrame, figures: Sequence[str] = PANEL_FIGURES, *, read_date: DateReader = parse_date
@@ -28,18 +32,35 @@ def coerce_types(
 def keep_locations(rows: DataFrame, locations: Locations) -> DataFrame:
     """The rows whose location is exactly one of `locations`, each row once.
 
-    Give a table of names only to rows that are already aggregated. Spark then filters ahead of
-    the aggregation if the table is small enough to broadcast, and after it, where no location is
-    hot any more, if it is not.
+    A long table of names shuffles the rows by location. So give it only rows that are aggregated
+    already, among which no location is hot any more.
     """
     if locations is None:
         return rows
+    if isinstance(locations, str):
+        raise TypeError(f"Give a list of locations, not the single text {locations!r}")
     if isinstance(locations, DataFrame):
-        names = locations.select(F.col("location").alias("_listed"))
+        names = locations.select(F.col("location").alias("_listed")).distinct()
         return rows.join(names, F.col("location") == F.col("_listed"), "left_semi")
     return rows.where(F.col("location").isin(list(locations)))
 
 
+def aggregate_locations(
+    typed: DataFrame, locations: Locations, aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply an aggregation that keeps locations apart to just the listed ones of a feed.
+
+    Names that are few enough to broadcast drop the other rows as they are read. A longer table is
+    applied after the aggregation, so that a location that floods the feed is never shuffled whole.
+    """
+    if not isinstance(locations, DataFrame):
+        return aggregate(keep_locations(typed, locations))
+    names = locations.select("location")
+    if names.offset(MAX_BROADCAST_NAMES).isEmpty():
+        return aggregate(typed.join(F.broadcast(names), "location", "left_semi"))
+    return keep_locations(aggregate(typed), locations)
+
+
 def first_reports(
     typed: DataFrame, figures: Sequence[str] = PANEL_FIGURES, *, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -64,6 +85,7 @@ def first_reports(
 
 def complete_days(
     feed: DataFrame,
+    locations: Locations = None,
     *,
     measure: str = "new_cases",
     by: Sequence[str] = (),
@@ -79,7 +101,8 @@ def complete_days(
         feed = feed.withColumn("src_order", F.monotonically_increasing_id())
     feed = add_missing_columns(feed, {"people_vaccinated": "string"})
     figures = (measure, "population", "people_vaccinated")
-    firsts = first_reports(coerce_types(feed, figures, read_date=read_date), figures, by=by)
+    typed = coerce_types(feed, figures, read_date=read_date)
+    firsts = aggregate_locations(typed, locations, partial(first_reports, figures=figures, by=by))
     return firsts.dropna(subset=[measure, "population"]).select(*by, *DAY_KEY, *figures)
 
 
@@ -101,5 +124,5 @@ def clean_panel(
         by: columns that tell several feeds in one table apart; each is cleaned on its own.
         read_date: reads the date column. `parse_timestamp` keeps readings of one day apart.
     """
-    days = complete_days(feed, measure=measure, by=by, read_date=read_date)
-    return keep_locations(days, locations).fillna(0.0, ["people_vaccinated"])
+    days = complete_days(feed, locations, measure=measure, by=by, read_date=read_date)
+    return days.fillna(0.0, ["people_vaccinated"])

@@ -95,12 +95,15 @@ def side_by_side_per_list(
     through the join and the shuffle together.
     """
     cells = metrics.select(*DAY_KEY, *(rounded(F.col(name)).alias(name) for name in values))
-    day = F.sort_array(F.collect_list(F.struct("location", *values))).alias("day")
-    days = per_list(cells, watchlists).groupBy("list_id", "date").agg(day)
-    known = [f"filter(day, cell -> cell.{name} IS NOT NULL) AS {name}" for name in values]
-    stacked = ", ".join(f"'{name}', {name}.location, {name}.{name}" for name in values)
+    known = [f"if({name} IS NULL, NULL, struct(location, {name} AS cell))" for name in values]
+    gathered = [F.expr(f"sort_array(collect_list({k})) AS {name}") for k, name in zip(known, values)]
+    stacked = ", ".join(f"'{name}', {name}.location, {name}.cell" for name in values)
     return (
-        days.selectExpr("list_id", "date", *known)
+        per_list(cells, watchlists)
+        # Collecting ahead of the shuffle would save nothing, since every cell is kept.
+        .repartition("list_id", "date")
+        .groupBy("list_id", "date")
+        .agg(*gathered)
         .selectExpr("*", f"stack({len(values)}, {stacked}) AS (metric, locations, cells)")
         .where("array_size(cells) > 0")
         .select("list_id", "metric", "date", "locations", "cells")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.functions.correlation import CORRELATION_DECIMALS
 from epipanel.functions.numeric import rounded
-from epipanel.operators.pairs import CORRELATION_DECIMALS, MIN_COMMON_DAYS, PAIR
+from epipanel.operators.pairs import MIN_COMMON_DAYS, PAIR
 from epipanel.operators.skew import slots_for, spread_join
 from epipanel.sources.tables import materialize
 

@@ -2,117 +2,76 @@
 
 Each location's series is packed into one row before it is joined to its pairs. Days are then
 matched inside a task, where a join would shuffle a row for every pair, day and lag.
-
-The functions that run on executors are closures over NumPy alone, so this package does not have
-to be installed there.
 """
 
-import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.functions import correlation
+from epipanel.functions.correlation import Series
 from epipanel.functions.numeric import rounded, without_residue
 from epipanel.operators.skew import hot_keys, spread_join
-from epipanel.session import shuffle_partitions
+from epipanel.operators.watchlists import per_list
+from epipanel.session import ship_with_tasks, shuffle_partitions
+from epipanel.sources.tables import materialize
 
 PAIR = ("location_a", "location_b")
 MIN_COMMON_DAYS = 28
 
-# Correlations are compared at this many decimals, so that rounding noise decides nothing.
-CORRELATION_DECIMALS = 9
-
-PairMeasure = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple | None]
+ship_with_tasks(correlation)
 
 
-def compare_pairs(metrics: DataFrame, pairs: DataFrame, value: str = "incidence_7d") -> DataFrame:
-    """Each pair's means, days ahead and Pearson correlation over the days that both have.
+def listed_pairs(
+    metrics: DataFrame, watchlists: DataFrame, value: str = "incidence_7d"
+) -> DataFrame:
+    """The pairs that share a list, once each, with both series rounded as in a report.
 
-    Values are rounded as in a report. Pairs without a common day are left out, and the
-    correlation is null if either side is constant.
+    `location_a` sorts before `location_b`. Locations that share no list are never paired, nor are
+    entries without a series. A long list, and a location in many pairs, are spread over tasks.
     """
+    series = materialize(_packed_series(metrics, value), "series")
+    pairs = materialize(_within_lists(per_list(series.select("location"), watchlists)), "pairs")
+    hot = hot_keys(pairs.select(F.explode(F.array(*PAIR)).alias("location")), ["location"])
+    # Pairs are small to store but slow to measure, so their bytes must not decide on the tasks.
+    pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), *PAIR)
+    for side, partner in ("ab", "ba"):
+        key = f"location_{side}"
+        pairs = spread_join(
+            pairs,
+            series.toDF(key, f"days_{side}", f"values_{side}"),
+            [key],
+            salt_by=f"location_{partner}",
+            hot=hot.withColumnRenamed("location", key),
+        )
+    return pairs.select(*PAIR, "days_a", "values_a", "days_b", "values_b")
 
-    def compare(days_a, values_a, days_b, values_b):
-        places = days_b.searchsorted(days_a)
-        matched = days_b.take(places, mode="clip") == days_a
-        a, b = values_a[matched], values_b[places[matched]]
-        if not len(a):
-            return None
-        mean_a, mean_b, correlation = a.sum() / len(a), b.sum() / len(b), None
-        if np.count_nonzero(a != a[0]) and np.count_nonzero(b != b[0]):
-            off_a, off_b = a - mean_a, b - mean_b
-            spread = math.sqrt(off_a.dot(off_a)) * math.sqrt(off_b.dot(off_b))
-            correlation = max(-1.0, min(1.0, off_a.dot(off_b) / spread))
-        return len(a), mean_a, mean_b, np.count_nonzero(a > b), np.count_nonzero(b > a), correlation
 
+def compare_pairs(pairs: DataFrame) -> DataFrame:
+    """The means, days ahead and Pearson correlation of `listed_pairs` over their common days.
+
+    Pairs without a common day are left out, and the correlation is null if a side is constant.
+    """
     result = """n_days bigint, mean_a double, mean_b double, days_a_higher bigint,
                 days_b_higher bigint, correlation double"""
-    compared = _measure_pairs(metrics, pairs, value, compare, result)
-    return compared.withColumns(
+    return _measure(pairs, correlation.compare, result).withColumns(
         {name: without_residue(F.col(name)) for name in ("mean_a", "mean_b", "correlation")}
     )
 
 
-def lead_lag(
-    metrics: DataFrame,
-    pairs: DataFrame,
-    value: str = "incidence_7d",
-    max_lag: int = 14,
-    min_days: int = MIN_COMMON_DAYS,
-) -> DataFrame:
-    """The shift in days at which each pair correlates best; positive if `location_a` leads.
+def lead_lag(pairs: DataFrame, max_lag: int = 14, min_days: int = MIN_COMMON_DAYS) -> DataFrame:
+    """The shift in days at which `listed_pairs` correlate best; positive if `location_a` leads.
 
     A shift needs `min_days` matching days on which neither side is constant. Ties go to the
     smallest shift, then to the negative one. Pairs without such a shift are left out.
     """
-    lags = np.array(sorted(range(-max_lag, max_lag + 1), key=lambda lag: (abs(lag), lag)))
-
-    def best_lag(days_a, values_a, days_b, values_b):
-        wanted = days_a + lags[:, None]
-        places = np.searchsorted(days_b, wanted).clip(max=len(days_b) - 1)
-        matched = days_b[places] == wanted
-        n_days = matched.sum(axis=1)
-        first_match = matched.argmax(axis=1)[:, None]
-
-        def centred(values):
-            # Measured from one of its own values, a constant side becomes exactly zero.
-            offsets = (values - np.take_along_axis(values, first_match, axis=1)) * matched
-            return (offsets - (offsets.sum(axis=1) / n_days.clip(min=1))[:, None]) * matched
-
-        a, b = centred(np.broadcast_to(values_a, matched.shape)), centred(values_b[places])
-        spread = np.sqrt(np.einsum("ld,ld->l", a, a) * np.einsum("ld,ld->l", b, b))
-        usable = np.flatnonzero((n_days >= min_days) & (spread > 0))
-        if not len(usable):
-            return None
-        correlations = (np.einsum("ld,ld->l", a, b)[usable] / spread[usable]).clip(-1, 1)
-        best = correlations.round(CORRELATION_DECIMALS).argmax()
-        return lags[usable[best]], correlations[best], n_days[usable[best]]
-
-    result = "lag_days int, correlation double, n_days bigint"
-    return _measure_pairs(metrics, pairs, value, best_lag, result)
-
-
-def _measure_pairs(
-    metrics: DataFrame, pairs: DataFrame, value: str, measure: PairMeasure, result: str
-) -> DataFrame:
-    """Apply `measure` to each pair's two series. It gives the `result` columns, or None."""
-
-    def measure_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [
-                (name_a, name_b, *measured)
-                for name_a, name_b, *series in batch.itertuples(index=False)
-                if (measured := measure(*series))
-            ]
-            if rows:
-                yield pd.DataFrame(rows)
-
-    both = _with_series(pairs, _packed_series(metrics, value))
-    arguments = both.select(*PAIR, "days_a", "values_a", "days_b", "values_b")
-    return arguments.mapInPandas(measure_all, f"location_a string, location_b string, {result}")
+    if max_lag < 0 or min_days < 1:
+        raise ValueError("max_lag must be at least 0, and min_days at least 1")
+    best_lag = partial(correlation.best_lag, max_lag=max_lag, min_days=min_days)
+    return _measure(pairs, best_lag, "lag_days int, correlation double, n_days bigint")
 
 
 def _packed_series(metrics: DataFrame, value: str) -> DataFrame:
@@ -122,17 +81,25 @@ def _packed_series(metrics: DataFrame, value: str) -> DataFrame:
     return packed.select("location", "points.day", "points.value")
 
 
-def _with_series(pairs: DataFrame, series: DataFrame) -> DataFrame:
-    hot = hot_keys(pairs.select(F.explode(F.array(*PAIR)).alias("location")), ["location"])
-    # Pairs are small to store but slow to measure, so their bytes must not decide on the tasks.
-    pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), *PAIR)
-    for side, partner in ("ab", "ba"):
-        key = f"location_{side}"
-        pairs = spread_join(
-            pairs,
-            series.toDF(key, f"days_{side}", f"values_{side}"),
-            [key],
-            salt_by=f"location_{partner}",
-            hot=hot.withColumnRenamed("location", key),
-        )
-    return pairs
+def _within_lists(entries: DataFrame) -> DataFrame:
+    first, second = (entries.withColumnRenamed("location", name) for name in PAIR)
+    pairs = spread_join(first, second, ["list_id"], salt_by="location_a")
+    return pairs.where("location_a < location_b").select(*PAIR).distinct()
+
+
+def _measure(
+    pairs: DataFrame, measure: Callable[[Series, Series], tuple | None], result: str
+) -> DataFrame:
+    """Apply `measure` to each pair's two series. It gives the `result` columns, or None."""
+
+    def measure_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for pair in batch.itertuples(index=False):
+                a, b = Series(pair.days_a, pair.values_a), Series(pair.days_b, pair.values_b)
+                if measured := measure(a, b):
+                    rows.append((pair.location_a, pair.location_b, *measured))
+            if rows:
+                yield pd.DataFrame(rows)
+
+    return pairs.mapInPandas(measure_all, f"location_a string, location_b string, {result}")

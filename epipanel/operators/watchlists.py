@@ -5,7 +5,6 @@ last, so a location costs the same however many lists name it.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from epipanel.operators.skew import spread_join
 
@@ -23,14 +22,3 @@ def per_list(rows: DataFrame, watchlists: DataFrame) -> DataFrame:
 def with_every_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Add rows that are null but for the keys of `groups`, so that empty groups are aggregated."""
     return rows.unionByName(groups, allowMissingColumns=True)
-
-
-def list_pairs(watchlists: DataFrame) -> DataFrame:
-    """The pairs that someone asked to compare: `location_a` before `location_b`, once each.
-
-    Locations that share no list are never paired, and a long list is split over many tasks.
-    """
-    entries = members(watchlists)
-    first, second = (entries.withColumnRenamed("location", f"location_{side}") for side in "ab")
-    pairs = spread_join(first, second, ["list_id"], salt_by="location_a")
-    return pairs.where(F.col("location_a") < F.col("location_b")).drop("list_id").distinct()

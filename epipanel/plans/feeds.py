@@ -59,7 +59,7 @@ def check_feeds(
     copies: DataFrame, lines: DataFrame, limits: Limits, locations: Locations = None
 ) -> DataFrame:
     """Both input checks on the given locations, for each feed with a chosen copy."""
-    feed = _as_feed(read_chosen(copies, lines))
+    feed = read_chosen(copies, lines, STANDARD_COLUMNS + _OTHER_SIGNALS)
     return input_checks(feed, limits).per_group(_served_feeds(copies), locations)
 
 

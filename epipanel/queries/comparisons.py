@@ -9,7 +9,7 @@ from epipanel.layout import DAY_KEY
 from epipanel.operators import comparison, groups, history, pairs, summary
 from epipanel.operators.cleaning import coerce_types, keep_locations
 from epipanel.operators.metrics import incidence
-from epipanel.operators.watchlists import list_pairs, members
+from epipanel.operators.watchlists import members
 from epipanel.queries import inputs
 from epipanel.sources.tables import materialize
 
@@ -79,12 +79,12 @@ def compare_discovered_locations(
 
 def watchlist_pair_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the incidence of every two locations that share a list compares over time."""
-    return pairs.compare_pairs(*_listed_pairs(spark, data_dir))
+    return pairs.compare_pairs(_listed_pairs(spark, data_dir))
 
 
 def pair_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every two locations that share a list, by how many days one runs ahead of the other."""
-    return pairs.lead_lag(*_listed_pairs(spark, data_dir))
+    return pairs.lead_lag(_listed_pairs(spark, data_dir))
 
 
 def synchronized_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +92,6 @@ def synchronized_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.synchronized_groups(watchlist_pair_comparison(spark, data_dir))
 
 
-def _listed_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _listed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     watchlists = inputs.watchlists(spark, data_dir)
-    return inputs.metrics(spark, data_dir, watchlists), list_pairs(watchlists)
+    return pairs.listed_pairs(inputs.metrics(spark, data_dir, watchlists), watchlists)

@@ -3,9 +3,10 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from types import ModuleType
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,6 +29,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def ship_with_tasks(module: ModuleType) -> None:
+    """Send a module's functions along with the tasks that call them.
+
+    The executors then need only NumPy and pandas, not an installation of this package.
+    """
+    cloudpickle.register_pickle_by_value(module)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that a small write does not leave the cluster idle.
 

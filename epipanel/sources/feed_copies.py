@@ -20,7 +20,7 @@ from epipanel.functions.csv_text import (
     split_record,
     unquote,
 )
-from epipanel.functions.parsing import parse_number
+from epipanel.functions.parsing import WHITE_SPACE, computed_once, parse_number
 from epipanel.layout import ALIASES, REQUIRED_COLUMNS, STANDARD_COLUMNS
 from epipanel.sources.csv_files import MAX_STUB_BYTES
 
@@ -42,7 +42,7 @@ def parse_headers(files: DataFrame) -> DataFrame:
     as_written = f"transform({split_record('header_line')}, name -> {unquote('name')})"
     return (
         files.withColumn("source_names", F.expr(as_written))
-        .withColumn("_names", F.transform("source_names", _normalized))
+        .withColumn("_names", computed_once(F.transform("source_names", _normalized)))
         .withColumn("collisions", F.expr(f"array_sort(array_distinct({repeated}))"))
         .withColumns({"column_names": _with_aliases_resolved(), "header_problem": F.expr(problem)})
         .drop("_names")
@@ -50,7 +50,7 @@ def parse_headers(files: DataFrame) -> DataFrame:
 
 
 def _normalized(name: Column) -> Column:
-    return F.translate(F.lower(F.regexp_replace(name, r"(?U)^\s+|\s+\z", "")), " ", "_")
+    return F.translate(F.lower(F.btrim(name, F.lit(WHITE_SPACE))), " ", "_")
 
 
 def _with_aliases_resolved() -> Column:
@@ -214,7 +214,7 @@ def harmonized_lines(
     indexes = {f"at_{c}": F.expr(f"int(array_position(column_names, '{c}')) - 1") for c in columns}
     return (
         under_headers(lines, headers.withColumns(indexes), how)
-        .withColumn("fields", F.expr(split_record("line_text")))
+        .withColumn("fields", computed_once(F.expr(split_record("line_text"))))
         .withColumns({name: F.get("fields", f"at_{name}") for name in columns})
         .transform(_as_values, columns)
     )
