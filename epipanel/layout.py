@@ -25,7 +25,12 @@ SIGNAL_COLUMNS = (
 DAY_KEY = ("location", "date")
 PANEL_FIGURES = ("new_cases", "population", "people_vaccinated")
 PANEL_COLUMNS = (*DAY_KEY, *PANEL_FIGURES)
+PANEL_SCHEMA = """
+    location string, date date, new_cases double, population double, people_vaccinated double"""
 
 INCIDENCE_VALUES = ("incidence_daily", "incidence_7d")
 GROWTH_VALUES = ("cases_7d", "cases_7d_prev", "growth_7d")
 METRIC_COLUMNS = (*DAY_KEY, *INCIDENCE_VALUES, *GROWTH_VALUES)
+METRIC_SCHEMA = """
+    location string, date date, incidence_daily double, incidence_7d double, cases_7d double,
+    cases_7d_prev double, growth_7d double"""

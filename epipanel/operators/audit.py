@@ -1,7 +1,6 @@
-"""What cleaning hides: dropped rows, conflicting repeats, split names and broken totals."""
+"""What cleaning hides: dropped rows, conflicting repeats and broken totals."""
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.functions.parsing import computed_once, parse_date, parse_name, parse_number
@@ -85,41 +84,3 @@ def cumulative_mismatches(feed: DataFrame) -> DataFrame:
         .select(*DAY_KEY, F.inline("tests"))
         .where(f"abs(daily_count - total_change) > {TOTAL_TOLERANCE}")
     )
-
-
-def folded(name: Column) -> Column:
-    """A name without accents, case or Unicode form, under which its spellings meet."""
-
-    # Spark has no Unicode normalisation, so this one step runs in Python. Use it on distinct names.
-    @F.pandas_udf("string")
-    def decomposed(names: pd.Series) -> pd.Series:
-        return names.astype("string").str.normalize("NFD")
-
-    return F.upper(F.regexp_replace(decomposed(name), r"\p{M}", ""))
-
-
-def spellings(feed: DataFrame) -> DataFrame:
-    """Each stripped name of a feed with its `n_rows` and its `folded` form."""
-    names = feed.groupBy(parse_name("location").alias("location"))
-    counted = names.agg(F.count("*").alias("n_rows")).dropna()
-    return counted.withColumn("folded", folded(F.col("location")))
-
-
-def usual_spellings(names: DataFrame) -> DataFrame:
-    """For each folded name of `spellings`, the one with the most rows; ties go to the lowest."""
-    return names.groupBy("folded").agg(
-        F.expr("min(struct(-n_rows, location)).location AS usual_spelling"),
-        F.expr("max(n_rows) AS usual_rows"),
-        F.expr("count(*) AS n_spellings"),
-    )
-
-
-def name_variants(names: DataFrame) -> DataFrame:
-    """Those `spellings` that exact matching splits off from a more usual one."""
-    usual = usual_spellings(names).where("n_spellings > 1")
-    hot = slots_for(usual, ["folded"], "n_spellings")
-    return (
-        spread_join(names, usual, ["folded"], salt_by="location", hot=hot)
-        .where("location != usual_spelling")
-        .select("location", "n_rows", "usual_spelling", "usual_rows")
-    )

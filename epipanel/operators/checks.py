@@ -164,10 +164,13 @@ def signal_rows(feed: DataFrame, limits: Limits) -> DataFrame:
     )
 
 
-def input_checks(feed: DataFrame, limits: Limits, *, today: str | None = None) -> Inspection:
+def input_checks(
+    feed: DataFrame, limits: Limits, *, listed: bool = False, today: str | None = None
+) -> Inspection:
     """The checks on uncleaned rows: repeats count, and lists match only unstripped names.
 
     Args:
+        listed: whether only listed names will be judged. Even a blank one is then not missing.
         today: a date column that is grouped by, to take the place of `limits.today`.
     """
     as_of = today or f"DATE'{limits.today}'"
@@ -185,6 +188,7 @@ def input_checks(feed: DataFrame, limits: Limits, *, today: str | None = None) -
         absent=missing_columns(feed, DAY_KEY),
         settings={"as_of": limits.today, "tolerance_days": limits.tolerance_days},
     )
+    no_location = "location IS NULL" if listed else "NOT has_location"
     allowed_pct = limits.max_missing_population_pct
     key_completeness = Check(
         name="key_completeness",
@@ -195,8 +199,8 @@ def input_checks(feed: DataFrame, limits: Limits, *, today: str | None = None) -
                  AND n_missing_population * 100 <= n_rows * {allowed_pct}""",
         counts={
             "n_rows": "true",
-            "n_incomplete": "NOT has_location OR date IS NULL OR NOT has_population",
-            "n_missing_location": "NOT has_location",
+            "n_incomplete": f"{no_location} OR date IS NULL OR NOT has_population",
+            "n_missing_location": no_location,
             "n_missing_date": "date IS NULL",
             "n_missing_population": "NOT has_population",
         },

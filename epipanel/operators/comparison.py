@@ -95,8 +95,8 @@ def side_by_side_per_list(
     through the join and the shuffle together.
     """
     cells = metrics.select(*DAY_KEY, *(rounded(F.col(name)).alias(name) for name in values))
-    known = [f"if({name} IS NULL, NULL, struct(location, {name} AS cell))" for name in values]
-    gathered = [F.expr(f"sort_array(collect_list({k})) AS {name}") for k, name in zip(known, values)]
+    gather = "sort_array(collect_list((location, {0} AS cell)) FILTER (WHERE {0} IS NOT NULL))"
+    gathered = [F.expr(gather.format(name)).alias(name) for name in values]
     stacked = ", ".join(f"'{name}', {name}.location, {name}.cell" for name in values)
     return (
         per_list(cells, watchlists)

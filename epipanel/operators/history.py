@@ -53,8 +53,8 @@ def summary_as_known(feed: DataFrame, days: Sequence[dt.date]) -> DataFrame:
         .agg(F.sort_array(F.collect_list(version), asc=False).alias("versions"))
         .withColumn("known_on", F.explode(F.lit(sorted(set(days)))))
         .selectExpr("known_on", "location", f"{held_then} AS panel")
-        .selectExpr("*", "bigint(array_size(panel)) AS n_days", f"slice(panel, 1, {needed}) AS last")
-        .selectExpr("known_on", "location", "n_days", "inline(last)")
+        .withColumn("n_days", F.array_size("panel").cast("bigint"))
+        .selectExpr("known_on", "location", "n_days", f"inline(slice(panel, 1, {needed}))")
     )
     by = ["known_on", "n_days"]
     return latest_values(add_metrics(recent, by=by), by=by).select(

@@ -108,9 +108,15 @@ def absorb_negative_counts(panel: DataFrame) -> DataFrame:
     deficit of any stretch that starts right after it. Going back in time, that is how far the
     sum of all later counts lies below its own running maximum, so no loop is needed.
     """
-    backwards = newest_first()
-    later = F.sum("new_cases").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
-    owed = F.max("later").over(backwards.rowsBetween(*_SO_FAR)) - F.col("later")
-    adjusted = F.greatest(F.col("new_cases") - owed, F.lit(0.0))
-    summed = panel.withColumn("later", F.coalesce(later, F.lit(0.0)))
-    return summed.select(*DAY_KEY, "new_cases", adjusted.alias("adjusted_cases"))
+    from_here_on = newest_first().rowsBetween(*_SO_FAR)
+    after_here = newest_first().rowsBetween(Window.unboundedPreceding, -1)
+    # No day gives up more than all later corrections. Leaving the rest of a wild count out of the
+    # sums keeps it from swamping the digits of the others.
+    corrections = F.sum(F.expr("greatest(-new_cases, 0)")).over(from_here_on)
+    owed = F.max("later").over(from_here_on) - F.col("later")
+    return (
+        panel.withColumn("offered", F.least("new_cases", corrections))
+        .withColumn("later", F.coalesce(F.sum("offered").over(after_here), F.lit(0.0)))
+        .withColumn("adjusted_cases", F.greatest(F.col("new_cases") - owed, F.lit(0.0)))
+        .select(*DAY_KEY, "new_cases", "adjusted_cases")
+    )

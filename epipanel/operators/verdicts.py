@@ -5,6 +5,7 @@ JSON object with every total, the limits that were applied and the columns that
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,27 +32,28 @@ def check_report(feed: DataFrame, metrics: DataFrame, limits: Limits) -> DataFra
         shown = out_of_range(metrics, limits).select(*DAY_KEY, "incidence_7d", "reason")
         first = shown.orderBy(*DAY_KEY).limit(SAMPLE_SIZE)
         samples["incidence_range"] = first.selectExpr("sort_array(array_agg(struct(*)))").scalar()
-    return _gather(feed, metrics, limits, Inspection.overall, samples=samples)
+    inspections = input_checks(feed, limits), output_checks(metrics, limits)
+    return _gather(inspections, Inspection.overall, samples=samples)
 
 
 def check_report_per_list(
     feed: DataFrame, metrics: DataFrame, limits: Limits, watchlists: DataFrame
 ) -> DataFrame:
     """The four verdicts for each watchlist."""
-    return _gather(feed, metrics, limits, lambda checks: checks.per_list(watchlists), ["list_id"])
+    inspections = input_checks(feed, limits, listed=True), output_checks(metrics, limits)
+    return _gather(inspections, lambda checks: checks.per_list(watchlists), ["list_id"])
 
 
 def check_report_per_group(
     feed: DataFrame, metrics: DataFrame, limits: Limits, groups: DataFrame
 ) -> DataFrame:
     """The four verdicts for each of `groups`, such as a table of feed names."""
-    return _gather(feed, metrics, limits, lambda checks: checks.per_group(groups), groups.columns)
+    inspections = input_checks(feed, limits), output_checks(metrics, limits)
+    return _gather(inspections, lambda checks: checks.per_group(groups), groups.columns)
 
 
 def _gather(
-    feed: DataFrame,
-    metrics: DataFrame,
-    limits: Limits,
+    inspections: Sequence[Inspection],
     judge: Callable[[Inspection], DataFrame],
     by: Sequence[str] = (),
     samples: Mapping[str, Column] | None = None,
@@ -60,7 +62,7 @@ def _gather(
         rows = [_verdict(check, (samples or {}).get(check.name)) for check in inspection.checks]
         return judge(inspection).select(*by, F.inline(F.array(*rows)))
 
-    return as_rows(input_checks(feed, limits)).unionByName(as_rows(output_checks(metrics, limits)))
+    return reduce(DataFrame.unionByName, map(as_rows, inspections))
 
 
 def _verdict(check: Check, sample: Column | None) -> Column:

@@ -9,7 +9,7 @@ from epipanel.functions.parsing import quoted
 from epipanel.layout import DAY_KEY
 from epipanel.plans.report import (
     ReportSettings,
-    csv_folder,
+    csv_copy,
     read_report,
     store_report,
     writable_folder,
@@ -31,7 +31,7 @@ def measure_report(spark: SparkSession, path: str) -> DataFrame:
     for name, table in read_report(spark, path).items():
         nulls = " + ".join(f"int({quoted(column)} IS NULL)" for column in table.columns)
         label = (f"'{name}' AS table_name", f"{len(table.columns)} AS n_columns")
-        copy = read_csv(spark, csv_folder(path, name), table.schema)
+        copy = read_csv(spark, f"{path}/{csv_copy(name)}", table.schema)
         counts.append(table.selectExpr(*label, "count(*) n_rows", f"sum({nulls}) n_null_cells"))
         counts.append(copy.selectExpr(*label, "count(*) csv_rows"))
     both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)

@@ -60,7 +60,8 @@ def check_feeds(
 ) -> DataFrame:
     """Both input checks on the given locations, for each feed with a chosen copy."""
     feed = read_chosen(copies, lines, STANDARD_COLUMNS + _OTHER_SIGNALS)
-    return input_checks(feed, limits).per_group(_served_feeds(copies), locations)
+    inspection = input_checks(feed, limits, listed=locations is not None)
+    return inspection.per_group(_served_feeds(copies), locations)
 
 
 def run_feed_reports(

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions.rolling import in_date_order
-from epipanel.layout import DAY_KEY, METRIC_COLUMNS
+from epipanel.layout import DAY_KEY, METRIC_COLUMNS, METRIC_SCHEMA
 from epipanel.operators.cleaning import keep_locations
 from epipanel.operators.columns import add_missing_columns
 from epipanel.operators.metrics import STANDARD, MetricRules, add_metrics, recent_rows
 from epipanel.operators.revisions import PRECEDENCE, rejected_revisions, winning_revisions
-from epipanel.operators.summary import summarize_panel
+from epipanel.operators.summary import SUMMARY_TYPES, summarize_panel
 from epipanel.session import run_together
 from epipanel.sources.commits import COMMIT_NO, DELETED, KeyedTable, StoredTable
 
@@ -75,12 +75,13 @@ class RevisedPanel:
 
 def metrics_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored incidence and growth of every day, for `refresh_metrics`."""
-    return KeyedTable(spark, f"{folder}/metrics", DAY_KEY)
+    return KeyedTable(spark, f"{folder}/metrics", DAY_KEY, schema=METRIC_SCHEMA)
 
 
 def summary_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored latest values of every location, for `refresh_summary`."""
-    return KeyedTable(spark, f"{folder}/latest", ["location"])
+    schema = ", ".join(f"{name} {kind}" for name, kind in SUMMARY_TYPES.items())
+    return KeyedTable(spark, f"{folder}/latest", ["location"], schema=schema)
 
 
 def follow(

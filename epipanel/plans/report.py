@@ -15,13 +15,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.functions.parsing import parse_name
+from epipanel.functions.parsing import ISO_DATE, parse_date, parse_name
 from epipanel.layout import (
     DAY_KEY,
     GROWTH_VALUES,
     INCIDENCE_VALUES,
     METRIC_COLUMNS,
-    REQUIRED_COLUMNS,
     SIGNAL_COLUMNS,
     STANDARD_COLUMNS,
 )
@@ -37,7 +36,7 @@ from epipanel.plans.logs import log_rows, logger
 from epipanel.session import cached, run_together
 from epipanel.sources.csv_files import first_usable_copy, read_feed, write_csv
 from epipanel.sources.folders import is_writable
-from epipanel.sources.tables import Stages, read_table
+from epipanel.sources.tables import Stages, read_run
 
 REPORT_TABLES = ("panel", "incidence", "growth", "incidence_wide", "growth_wide", "latest")
 
@@ -51,6 +50,7 @@ class ReportSettings:
     Attributes:
         locations: the names to report on, matched exactly against stripped names. None is all.
         compared: the columns of the two side-by-side tables. By default they are `locations`.
+        date_format: how the feed writes its dates; see `parse_date`.
         csv_copies: whether to write a CSV copy of each report table.
         multiline: whether quoted values of the feed may hold line breaks; see `read_feed`.
     """
@@ -59,6 +59,7 @@ class ReportSettings:
     compared: Sequence[str] | None = None
     limits: Limits = field(default_factory=Limits)
     rules: MetricRules = STANDARD
+    date_format: str = ISO_DATE
     csv_copies: bool = True
     multiline: bool = True
 
@@ -81,12 +82,7 @@ def run_report(
         run_id: a name for this run. Under the same name a stopped run resumes where it was.
     """
     stages = Stages(spark, writable_folder(spark, output), run_id)
-
-    def load_feed() -> DataFrame:
-        reading = {"multiline": settings.multiline}
-        path = source if isinstance(source, str) else first_usable_copy(spark, source, **reading)
-        return harmonize(read_feed(spark, path, **reading), required=REQUIRED_COLUMNS)
-
+    load_feed = partial(_load_feed, spark, source, settings)
     # The CSV text is parsed once. Cleaning and the checks both read the stored result.
     raw = stages.table("raw", lambda: _relevant_part(load_feed(), settings))
 
@@ -131,7 +127,7 @@ def store_report(
         tables, *_ = run_together(
             stages.spark,
             partial(stages.tables, builders | (further(panel, metrics) if further else {})),
-            *(partial(_copy_as_csv, stages.folder, *table) for table in copied.items()),
+            *(partial(stages.export, csv_copy(n), build, write_csv) for n, build in copied.items()),
         )
     return {"panel": panel, **tables}
 
@@ -156,7 +152,7 @@ def report_tables(metrics: DataFrame, compared: Sequence[str]) -> Builders:
 
 def read_report(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """The six tables of a finished report."""
-    return {name: read_table(spark, f"{path}/{name}") for name in REPORT_TABLES}
+    return read_run(spark, path, REPORT_TABLES)
 
 
 def report_days(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -169,9 +165,9 @@ def report_days(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def csv_folder(report: str, name: str) -> str:
-    """Where the CSV copy of a report table lies."""
-    return f"{report}/csv/{name}"
+def csv_copy(name: str) -> str:
+    """Where in a report's folder the CSV copy of a table lies."""
+    return f"csv/{name}"
 
 
 def writable_folder(spark: SparkSession, target: str) -> str:
@@ -184,8 +180,17 @@ def writable_folder(spark: SparkSession, target: str) -> str:
     return stamped
 
 
-def _copy_as_csv(report: str, name: str, build: Callable[[], DataFrame]) -> None:
-    write_csv(build(), csv_folder(report, name))
+def _load_feed(
+    spark: SparkSession, source: str | Sequence[str], settings: ReportSettings
+) -> DataFrame:
+    """The harmonised feed with ISO dates. A lone copy is taken as it is, however small."""
+    copies, multiline = [source] if isinstance(source, str) else source, settings.multiline
+    path = copies[0] if len(copies) == 1 else first_usable_copy(spark, copies, multiline=multiline)
+    required = (*DAY_KEY, settings.rules.measure, "population")
+    feed = harmonize(read_feed(spark, path, multiline=multiline), required=required)
+    if settings.date_format == ISO_DATE:
+        return feed
+    return feed.withColumn("date", parse_date("date", settings.date_format).cast("string"))
 
 
 def _relevant_part(feed: DataFrame, settings: ReportSettings) -> DataFrame:

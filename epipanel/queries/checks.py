@@ -83,7 +83,7 @@ def _metrics_if_possible(feed: DataFrame, watchlists: DataFrame | None = None) -
 
 
 def _inputs_per_list(spark: SparkSession, data_dir: str, limits: Limits) -> DataFrame:
-    inspection = checks.input_checks(inputs.feed(spark, data_dir), limits)
+    inspection = checks.input_checks(inputs.feed(spark, data_dir), limits, listed=True)
     return _per_list(inspection, inputs.watchlists(spark, data_dir))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.layout import REQUIRED_COLUMNS, STANDARD_COLUMNS
-from epipanel.operators import audit, cleaning, second_source
+from epipanel.operators import audit, cleaning, reporting_habits, second_source, spellings
 from epipanel.operators.checks import signal_rows
 from epipanel.operators.columns import harmonize
 from epipanel.queries import inputs
@@ -59,7 +59,29 @@ def cumulative_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings that differ from a location's usual one only by case, accents or Unicode form."""
-    return audit.name_variants(materialize(audit.spellings(inputs.feed(spark, data_dir)), "names"))
+    names = spellings.spellings(inputs.feed(spark, data_dir))
+    return spellings.name_variants(materialize(names, "names"))
+
+
+def watchlist_entry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watchlist entries that are padded, misspelt or unknown, with the name that was meant."""
+    names = spellings.spellings(inputs.feed(spark, data_dir))
+    return spellings.doubtful_entries(inputs.watchlists(spark, data_dir), names)
+
+
+def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each location usually, and at worst, takes to send a day's count."""
+    return reporting_habits.reporting_delays(inputs.feed(spark, data_dir))
+
+
+def spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts that tower over all others of the surrounding four weeks, as a slipped digit does."""
+    return reporting_habits.spike_days(inputs.panel(spark, data_dir))
+
+
+def spread_weekly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily cases with each weekly reporter's count shared among the days that it covers."""
+    return reporting_habits.spread_weekly_reports(inputs.panel(spark, data_dir))
 
 
 def merge_agency_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

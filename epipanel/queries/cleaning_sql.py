@@ -46,15 +46,62 @@ CUMULATIVE_MISMATCHES = f"""{TYPED},
     JOIN figures y ON t.location = y.location AND t.measure = y.measure AND t.date = y.date + 1
     WHERE abs(daily_count - total_change) > 1e-6"""
 
-LOCATION_NAME_VARIANTS = f"""{TYPED},
-    names AS (SELECT location, count(*) AS n_rows FROM typed WHERE location IS NOT NULL GROUP BY 1)
+_NAMES = f"""{TYPED},
+    names AS (
+        SELECT location, count(*) AS n_rows FROM typed WHERE location IS NOT NULL GROUP BY 1)"""
+
+
+def _folded(text: str) -> str:
+    return f"upper(strip_accents(replace({text}, 'ß', 'ss')))"
+
+
+LOCATION_NAME_VARIANTS = f"""{_NAMES}
     SELECT location, n_rows, first(location) OVER alike AS usual_spelling,
            first(n_rows) OVER alike AS usual_rows
     FROM names
-    WINDOW alike AS (PARTITION BY upper(strip_accents(replace(location, 'ß', 'ss')))
-                     ORDER BY n_rows DESC, location)
+    WINDOW alike AS (PARTITION BY {_folded("location")} ORDER BY n_rows DESC, location)
     QUALIFY location != usual_spelling"""
 
+WATCHLIST_ENTRY_AUDIT = f"""{_NAMES},
+    suggested AS (
+        SELECT list_id, m.location, first(n.location ORDER BY n_rows DESC, n.location) AS suggestion
+        FROM members m
+        LEFT JOIN names n ON {_folded(name("m.location"))} = {_folded("n.location")}
+        GROUP BY ALL)
+    SELECT list_id, location,
+           CASE WHEN suggestion = {name("location")} THEN 'padded'
+                WHEN suggestion IS NOT NULL THEN 'other_spelling' ELSE 'unknown' END AS reason,
+           suggestion
+    FROM suggested WHERE location IS DISTINCT FROM suggestion"""
+
+REPORTING_DELAYS = f"""{TYPED},
+    delays AS (
+        SELECT location, (min(received_at)::DATE - date)::INT AS delay FROM keyed
+        WHERE new_cases IS NOT NULL AND received_at IS NOT NULL GROUP BY location, date)
+    SELECT location, count(*) AS n_days, quantile_disc(delay, 0.5) AS median_delay,
+           quantile_disc(delay, 0.95) AS p95_delay, max(delay) AS max_delay,
+           avg((delay > 2)::INT) * 100 AS late_pct
+    FROM delays GROUP BY location"""
+
+SPIKE_DAYS = f"""{PANEL}
+    SELECT p.location, p.date, p.new_cases, max(n.new_cases) AS highest_nearby
+    FROM panel p JOIN panel n ON p.location = n.location AND abs(p.date - n.date) BETWEEN 1 AND 14
+    GROUP BY ALL HAVING count(*) >= 14 AND p.new_cases >= 50 AND p.new_cases > 5 * highest_nearby"""
+
+SPREAD_WEEKLY_REPORTS = f"""{PANEL},
+    lumps AS (
+        SELECT p.location, p.date, p.new_cases / (count(*) + 1) AS share
+        FROM panel p JOIN panel z ON p.location = z.location AND p.date - z.date BETWEEN 1 AND 6
+        WHERE p.new_cases > 0
+        GROUP BY p.location, p.date, p.new_cases HAVING bool_and(z.new_cases = 0)),
+    positives AS (SELECT location, count(*) AS n FROM panel WHERE new_cases > 0 GROUP BY 1),
+    weekly AS (
+        SELECT * FROM lumps JOIN positives USING (location)
+        QUALIFY count(*) OVER (PARTITION BY location, dayofweek(date)) >= greatest(4, 0.75 * n))
+    SELECT p.location, p.date, new_cases, coalesce(share, new_cases) AS spread_cases
+    FROM panel p
+    LEFT JOIN weekly w ON p.location = w.location AND w.date BETWEEN p.date AND p.date + 6"""
+
 _BOTH_PANELS = f"""{PANEL},
     agency_typed AS (
         SELECT src_order, {name("entity")} AS location,

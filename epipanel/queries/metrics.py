@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.layout import DAY_KEY
-from epipanel.operators import metrics, regions, series, waves
+from epipanel.operators import metrics, regions, series, transmission, waves
 from epipanel.operators.cleaning import clean_panel, complete_days
 from epipanel.queries import inputs
 from epipanel.sources.tables import save
@@ -66,6 +66,16 @@ def growth_rate_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.monthly_growth_rates(inputs.metrics(spark, data_dir))
 
 
+def reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many further cases each case gave rise to, per location and day, with its uncertainty."""
+    return transmission.reproduction_number(inputs.panel(spark, data_dir))
+
+
+def case_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deaths of the last four weeks as a percentage of the cases two weeks before them."""
+    return transmission.case_fatality(inputs.feed(spark, data_dir))
+
+
 def wave_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's epidemic waves, with start, peak and end."""
     return waves.wave_segments(inputs.metrics(spark, data_dir))

@@ -69,6 +69,32 @@ GROWTH_RATE_FIT = f"""{METRICS}
            if(daily_rate > 0, ln(2) / daily_rate, NULL) AS doubling_days
     FROM metrics WHERE cases_7d > 0 GROUP BY 1, 2 HAVING n_points >= 7"""
 
+REPRODUCTION_NUMBER = f"""{PANEL},
+    gamma AS (
+        SELECT k::INT AS k, pow(k, pow(4.8 / 2.3, 2) - 1) * exp(-k * 4.8 / pow(2.3, 2)) AS density
+        FROM range(1, 15) days(k)),
+    weights AS (SELECT k, density / sum(density) OVER () AS weight FROM gamma),
+    effects AS (
+        SELECT location, date + k AS date, weight, greatest(new_cases, 0) AS earlier
+        FROM (SELECT *, unnest(range(1, 15))::INT AS k FROM panel) JOIN weights USING (k)),
+    days AS (
+        SELECT location, date, greatest(new_cases, 0) AS own,
+               sum(weight * earlier) / sum(weight) AS pressure
+        FROM panel JOIN effects USING (location, date) GROUP BY ALL HAVING sum(weight) >= 0.75)
+    SELECT location, date, sum(own) OVER week AS cases,
+           (cases + 1) / (sum(pressure) OVER week + 0.2) AS r_mean, r_mean / sqrt(cases + 1) AS r_sd
+    FROM days WINDOW week AS (PARTITION BY location ORDER BY date RANGE 6 PRECEDING)
+    QUALIFY cases >= 12 AND sum(pressure) OVER week > 0"""
+
+CASE_FATALITY = f"""{TYPED}
+    SELECT p.location, p.date, avg(e.new_deaths) FILTER (p.date - e.date < 28) AS daily_deaths,
+           avg(e.new_cases) FILTER (p.date - e.date >= 14) AS daily_cases_before,
+           daily_deaths / daily_cases_before * 100 AS fatality_pct
+    FROM firsts p JOIN firsts e ON p.location = e.location AND p.date - e.date BETWEEN 0 AND 41
+    GROUP BY p.location, p.date
+    HAVING count(e.new_deaths) FILTER (p.date - e.date < 28) >= 14
+        AND count(e.new_cases) FILTER (p.date - e.date >= 14) >= 14 AND daily_cases_before > 1e-9"""
+
 VACCINATION_COVERAGE = f"""{PANEL},
     counts AS (
         SELECT location, date, people_vaccinated FROM firsts SEMI JOIN panel USING (location, date)

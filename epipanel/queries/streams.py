@@ -61,9 +61,7 @@ def stream_input_checks(spark: SparkSession, data_dir: str, output: str | None =
     """Run both input checks on each day's arrivals."""
     checks = ArrivalChecks(spark, inputs.output_folder(spark, output, "arrivals"), inputs.LIMITS)
     finish(checks.start(load_stream(spark, data_dir, "daily_reports")))
-    keys = ("n_rows", "n_missing_location", "n_missing_date", "n_missing_population", "keys_passed")
-    dates = ("n_signal_rows", "max_date", "dates_passed")
-    return checks.verdicts.read().select("received_day", *keys, *dates)
+    return checks.verdicts.read()
 
 
 def stream_watchlist_alerts(

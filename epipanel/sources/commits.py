@@ -95,6 +95,7 @@ class KeyedTable:
     column is true; it is kept, so that an outranked row which comes later cannot undo it.
 
     Args:
+        schema: the columns, as DDL, with which the table reads as empty before its first write.
         precedence: an SQL expression that ranks a key's rows. By default the latest merge wins.
         cluster_by: the part of the key to shuffle by when reading, so that a following step on
             the same columns needs no shuffle of its own. Its groups must be bounded.
@@ -107,11 +108,12 @@ class KeyedTable:
         path: str,
         keys: Sequence[str],
         *,
+        schema: str | None = None,
         precedence: str = COMMIT_NO,
         cluster_by: Sequence[str] = (),
         max_commits: int = 16,
     ) -> None:
-        self.stored = StoredTable(spark, path)
+        self.stored, self.schema = StoredTable(spark, path), schema
         self.keys, self.cluster_by = keys, cluster_by or keys
         self.precedence, self.max_commits = precedence, max_commits
 
@@ -128,6 +130,8 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
+        if self.schema and not self.stored.commits():
+            return self.stored.spark.createDataFrame([], self.schema)
         return self.winners().where(~F.col(DELETED)).drop(DELETED, COMMIT_NO)
 
     def winners(self) -> DataFrame:

@@ -28,5 +28,7 @@ def number_across_files(rows: DataFrame, n_files: int) -> DataFrame:
 def with_row_numbers(rows: DataFrame, *order: str) -> DataFrame:
     """Add `row_no`, each row's place from 1 in ascending `order`, with nulls last."""
     stored = materialize(rows.orderBy(*map(F.asc_nulls_last, order)), "sorted")
-    placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index + 1 _place")
+    placed = stored.withColumns(
+        {"_file": F.col("_metadata.file_name"), "_place": F.col("_metadata.row_index") + 1}
+    )
     return number_across_files(placed, n_files=len(stored.inputFiles()))

@@ -38,18 +38,14 @@ def write_table(
 ) -> DataFrame:
     """`save` the rows, then mark the table as finished. `facts` are kept in its note."""
     stored = save(rows, path, partition_by)
-    note = json.dumps({**facts, "schema": rows.schema.jsonValue()})
-    folders.write_text(rows.sparkSession, f"{path}/{_NOTE}", note)
+    _write_note(rows.sparkSession, path, schema=rows.schema.jsonValue(), **facts)
     return stored
 
 
 def table_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """The `schema` and other facts of a finished table; None if it is absent or unfinished."""
-    text = folders.read_text(spark, f"{path}/{_NOTE}")
-    if text is None:
-        return None
-    note = json.loads(text)
-    return note | {"schema": StructType.fromJson(note["schema"])}
+    note = _read_note(spark, path)
+    return note | {"schema": StructType.fromJson(note["schema"])} if note else None
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -60,6 +56,22 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return _scan(spark, path, note["schema"])
 
 
+def read_run(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Tables that `Stages` stored, provided that one and the same run finished all of them."""
+    tables = {name: read_table(spark, f"{folder}/{name}") for name in names}
+    if len({_read_note(spark, f"{folder}/{name}").get("run_id") for name in names}) > 1:
+        raise FileNotFoundError(f"The run that is replacing the tables in {folder} is unfinished")
+    return tables
+
+
+def _write_note(spark: SparkSession, path: str, **facts: Any) -> None:
+    folders.write_text(spark, f"{path}/{_NOTE}", json.dumps(facts))
+
+
+def _read_note(spark: SparkSession, path: str) -> dict[str, Any]:
+    return json.loads(folders.read_text(spark, f"{path}/{_NOTE}") or "{}")
+
+
 def _scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     rows = spark.read.schema(schema).parquet(path)
     return rows if rows.columns == schema.names else rows.select(*schema.names)
@@ -80,9 +92,8 @@ class Stages:
     ) -> DataFrame:
         """A stage's stored table. `build` is called only if this run has not finished it."""
         path = f"{self.folder}/{name}"
-        note = table_note(self.spark, path)
-        if note and note.get("run_id") == self.run_id:
-            return _scan(self.spark, path, note["schema"])
+        if self._has_finished(path):
+            return read_table(self.spark, path)
         return write_table(build(), path, partition_by, run_id=self.run_id)
 
     def tables(
@@ -91,3 +102,15 @@ class Stages:
         """Several stages that do not depend on each other, stored at the same time."""
         actions = [partial(self.table, *stage, partition_by) for stage in builders.items()]
         return dict(zip(builders, run_together(self.spark, *actions)))
+
+    def export(
+        self, name: str, build: Callable[[], DataFrame], write: Callable[[DataFrame, str], None]
+    ) -> None:
+        """A stage that is written in another format and not read again, such as a CSV copy."""
+        path = f"{self.folder}/{name}"
+        if not self._has_finished(path):
+            write(build(), path)
+            _write_note(self.spark, path, run_id=self.run_id)
+
+    def _has_finished(self, path: str) -> bool:
+        return _read_note(self.spark, path).get("run_id") == self.run_id

@@ -7,6 +7,7 @@ per location. Each batch stores the totals that changed, whole, so a replay coun
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from epipanel.operators.checks import Limits, input_checks, row_facts
 from epipanel.operators.watchlists import per_list
@@ -14,12 +15,20 @@ from epipanel.plans.incremental import follow
 from epipanel.sources.commits import COMMIT_NO, KeyedTable
 from epipanel.streaming.runner import start_batches
 
+VERDICT_SCHEMA = """
+    received_day date, n_rows bigint, n_missing_location bigint, n_missing_date bigint,
+    n_missing_population bigint, keys_passed boolean, n_signal_rows bigint, max_date date,
+    dates_passed boolean"""
+ALERT_SCHEMA = """
+    list_id bigint, location string, reason string, n_rows bigint,
+    first_received_at timestamp_ntz, last_received_at timestamp_ntz"""
+
 
 def arrival_verdicts(reports: DataFrame, limits: Limits) -> DataFrame:
     """Both input checks for each `received_day`, which also serves as that day's "today"."""
     arrivals = reports.withColumn("received_day", F.col("received_at").cast("date"))
     inspection = input_checks(arrivals.dropna(subset="received_at"), limits, today="received_day")
-    return inspection.overall(by=["received_day"])
+    return inspection.overall(by=["received_day"]).select(StructType.fromDDL(VERDICT_SCHEMA).names)
 
 
 def location_alerts(reports: DataFrame, limits: Limits) -> DataFrame:
@@ -46,7 +55,9 @@ class ArrivalChecks:
 
     def __init__(self, spark: SparkSession, folder: str, limits: Limits) -> None:
         self.folder, self.limits = folder, limits
-        self.verdicts = KeyedTable(spark, f"{folder}/verdicts", ["received_day"])
+        self.verdicts = KeyedTable(
+            spark, f"{folder}/verdicts", ["received_day"], schema=VERDICT_SCHEMA
+        )
 
     def start(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or resume, judging a stream of reports."""
@@ -65,7 +76,9 @@ class WatchlistAlerts:
         spark = watchlists.sparkSession
         self.watchlists, self.folder, self.limits = watchlists, folder, limits
         self.by_location = KeyedTable(spark, f"{folder}/by_location", ["location", "reason"])
-        self.alerts = KeyedTable(spark, f"{folder}/alerts", ["list_id", "location", "reason"])
+        self.alerts = KeyedTable(
+            spark, f"{folder}/alerts", ["list_id", "location", "reason"], schema=ALERT_SCHEMA
+        )
 
     def start(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or resume, raising alerts from a stream of reports."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from epipanel.layout import DAY_KEY, PANEL_COLUMNS
+from epipanel.layout import DAY_KEY, PANEL_COLUMNS, PANEL_SCHEMA
 from epipanel.operators.cleaning import coerce_types, first_reports
 from epipanel.plans.incremental import (
     RevisedPanel,
@@ -34,9 +34,14 @@ class LivePanel:
         keep_summary: bool = False,
     ) -> None:
         self.folder, self.keep_metrics, self.keep_summary = folder, keep_metrics, keep_summary
-        # The complement ranks the lowest src_order highest and, unlike a minus, cannot overflow.
         self.panel = KeyedTable(
-            spark, f"{folder}/panel", DAY_KEY, precedence="~src_order", cluster_by=["location"]
+            spark,
+            f"{folder}/panel",
+            DAY_KEY,
+            schema=f"{PANEL_SCHEMA}, src_order bigint",
+            # The complement ranks the lowest highest and, unlike a minus, cannot overflow.
+            precedence="~src_order",
+            cluster_by=["location"],
         )
         self.metrics = metrics_table(spark, folder)
         self.summary = summary_table(spark, folder)
