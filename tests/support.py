@@ -1,9 +1,11 @@
 """Helpers for building small tables and comparing results."""
 
 import datetime as dt
+import io
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -13,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from epipanel.layout import PANEL_SCHEMA
 from epipanel.sources.catalog import SCHEMAS
 
 FEED = """src_order bigint, location string, date string, new_cases string, population string,
           people_vaccinated string"""
-PANEL = "location string, date date, new_cases double, population double, people_vaccinated double"
 
 
 def data_dir(scale: str) -> str:
@@ -46,12 +48,18 @@ def panel_of(
     spark: SparkSession, series: Mapping[str, Sequence | Mapping], population: float = 100_000.0
 ) -> DataFrame:
     """A panel from each location's cases: a list from day 1, or a mapping from day numbers."""
-    rows = [
-        (location, day(number), float(cases), population, 0.0)
-        for location, counts in series.items()
-        for number, cases in (counts.items() if isinstance(counts, Mapping) else enumerate(counts, 1))
-    ]
-    return table(spark, PANEL, rows)
+    rows = []
+    for location, counts in series.items():
+        numbered = counts.items() if isinstance(counts, Mapping) else enumerate(counts, start=1)
+        rows += [(location, day(n), float(cases), float(population), 0.0) for n, cases in numbered]
+    return table(spark, PANEL_SCHEMA, rows)
+
+
+def report(src_order: int, location: str | None, day_no: int, cases: object, **others) -> dict:
+    """One row of a feed, with 100,000 inhabitants unless `others` say otherwise."""
+    figures = {"new_cases": None if cases is None else str(cases), "population": "100000"}
+    key = {"src_order": src_order, "location": location, "date": str(day(day_no))}
+    return key | figures | others
 
 
 def land(folder: Path, name: str, rows: Iterable[Sequence | Mapping]) -> None:
@@ -97,6 +105,29 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple] | DataFrame) -> None
     assert len(actual) == len(wanted)
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The plan that Spark would start the frame with."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for a while."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every file with the time it was written, to tell whether anything was written again."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL, in this process, over the landed tables of a folder."""
     with duckdb.connect() as connection:
