@@ -30,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("epipanel").setLevel(logging.WARNING if options.quiet else logging.INFO)
     try:
         return options.run(options) or 0
-    except (AnalysisException, NoUsableCopy, ValueError) as error:
+    except (AnalysisException, NoUsableCopy, OSError, ValueError) as error:
         print(f"epipanel: {error}", file=sys.stderr)
         return FAILED_TO_RUN
 
@@ -43,7 +43,6 @@ def _report(options: argparse.Namespace) -> int:
         rules=MetricRules(measure=options.measure),
         date_format=options.date_format,
         csv_copies=not options.no_csv,
-        multiline=not options.single_line,
     )
     spark = _session(options)
     path = run_report(spark, options.source, options.output, settings, run_id=options.run_id)
@@ -53,13 +52,7 @@ def _report(options: argparse.Namespace) -> int:
 
 
 def _profile(options: argparse.Namespace) -> None:
-    profile = run_profile(
-        _session(options),
-        options.source,
-        options.output,
-        options.location,
-        multiline=not options.single_line,
-    )
+    profile = run_profile(_session(options), options.source, options.output, options.location)
     profile.show(truncate=False, vertical=True)
 
 
@@ -127,8 +120,3 @@ def _add_feed_options(command: argparse.ArgumentParser) -> None:
     command.add_argument(
         "--location", action="append", help="a location to keep; repeat it for more (default: all)"
     )
-    command.add_argument(
-        "--single-line",
-        action="store_true",
-        help="no value holds a line break, so large files may be split between tasks",
-    )

@@ -11,11 +11,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.models.curves import remoteness_from, settle, shape_of_curve
+from epipanel.functions import vectors
+from epipanel.models.curves import first_copies, sample_curves
+from epipanel.session import ship_with_tasks
 
 SEED_SAMPLE = 4_096
 _SEED_TRIALS = 4
 
+ship_with_tasks(vectors)
+
 
 class Clustering(NamedTuple):
     """Each location's `cluster_no` and `distance` from its mean, and each cluster's mean curve."""
@@ -60,33 +64,19 @@ def cluster_curves(
 
 def _seeds(curves: DataFrame, n_clusters: int) -> np.ndarray | None:
     """The best of a few k-means++ runs on a sample of distinct curves; None without curves."""
-    shapes = curves.groupBy(F.xxhash64(shape_of_curve()).alias("shape"))
-    sample = shapes.agg(F.min_by("curve", "location").alias("curve")).orderBy("shape")
-    points = np.array([row.curve for row in sample.limit(SEED_SAMPLE).collect()])
-    if not len(points):
+    sample = sample_curves(first_copies(curves, 1), SEED_SAMPLE)
+    if sample.empty:
         return None
-    random = np.random.default_rng(0)
-    starts = [_spread_out(points, n_clusters, random) for _ in range(_SEED_TRIALS)]
-    trials = [settle(points, start, max_passes=100) for start in starts]
-    return min(trials, key=lambda centres: remoteness_from(centres)(points).min(axis=1).sum())
-
-
-def _spread_out(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Pick distinct points, each with a chance that grows with its distance from those before."""
-    picked = [points[random.integers(len(points))]]
-    gaps = np.full(len(points), np.inf)
-    while len(picked) < min(count, len(points)):
-        gaps = np.minimum(gaps, ((points - picked[-1]) ** 2).sum(axis=1))
-        picked.append(points[random.choice(len(points), p=gaps / gaps.sum())])
-    return np.array(picked)
+    points, random = np.stack(sample.curve), np.random.default_rng(0)
+    starts = [vectors.spread_out(points, n_clusters, random) for _ in range(_SEED_TRIALS)]
+    trials = [vectors.settle(points, start, max_passes=100) for start in starts]
+    return min(trials, key=lambda centres: vectors.remoteness(points, centres).min(axis=1).sum())
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    remoteness = remoteness_from(centres)
-
     @F.pandas_udf("int")
     def nearest(curves: pd.Series) -> pd.Series:
-        return pd.Series(remoteness(np.stack(curves)).argmin(axis=1))
+        return pd.Series(vectors.nearest_centre(np.stack(curves), centres))
 
     return nearest("curve")
 

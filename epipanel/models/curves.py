@@ -1,22 +1,14 @@
-"""The course of a location's epidemic as a vector, and centres to sort such vectors under.
-
-Centres are found on a sample of fixed size, which is all that is ever collected. What runs on
-executors are closures over NumPy alone, so this package does not have to be installed there.
-"""
+"""The course of a location's epidemic as a vector."""
 
 import datetime as dt
-from collections.abc import Callable
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions.numeric import TOLERANCE
-
-# Curves that agree to this many decimals are copies of each other.
-SHAPE_DECIMALS = 6
-
-_ROWS_PER_CHUNK = 4_096
+from epipanel.functions.vectors import COPY_DECIMALS
+from epipanel.sources.tables import materialize
 
 
 def weekly_curves(
@@ -49,46 +41,17 @@ def weekly_curves(
     )
 
 
-def shape_of_curve() -> Column:
-    """A value that copies of a `curve` share."""
-    return F.expr(f"transform(curve, value -> int(rint(value * 1e{SHAPE_DECIMALS})))")
-
-
-def distinct_points(points: np.ndarray) -> np.ndarray:
-    """The first of each set of copies among some curves, in their order."""
-    _, firsts = np.unique(points.round(SHAPE_DECIMALS) + 0.0, axis=0, return_index=True)
-    return points[np.sort(firsts)]
-
+def first_copies(curves: DataFrame, count: int) -> DataFrame:
+    """Of each set of equal curves the first `count` by name, as a stored table."""
+    shape = F.expr(f"transform(curve, value -> int(rint(value * 1e{COPY_DECIMALS})))")
+    copy_no = F.row_number().over(Window.partitionBy("shape").orderBy("location"))
+    numbered = curves.withColumn("shape", shape).withColumn("copy_no", copy_no)
+    return materialize(numbered.where(F.col("copy_no") <= count).select(curves.columns), "curves")
 
-def remoteness_from(centres: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """A function from points to a matrix, points by centres, that ranks like their distance."""
-    half_squares = (centres**2).sum(axis=1) / 2
-    return lambda points: half_squares - points @ centres.T
 
-
-def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The index of each point's nearest centre."""
-    remoteness = remoteness_from(centres)
-    chunks = np.array_split(points, 1 + len(points) // _ROWS_PER_CHUNK)
-    return np.concatenate([remoteness(chunk).argmin(axis=1) for chunk in chunks])
-
-
-def settle(points: np.ndarray, centres: np.ndarray, max_passes: int) -> np.ndarray:
-    """Move each centre to the mean of its points, repeatedly, but never so far that it has none.
-
-    The centres must start on distinct points.
-    """
-    labels = nearest_centres(points, centres)
-    for _ in range(max_passes):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, labels, points)
-        sizes = np.bincount(labels, minlength=len(centres))[:, None]
-        moved = np.where(sizes > 0, sums / sizes.clip(min=1), centres)
-        relabelled = nearest_centres(points, moved)
-        if len(np.unique(relabelled)) < len(centres):
-            break
-        is_stable = np.array_equal(labels, relabelled)
-        centres, labels = moved, relabelled
-        if is_stable:
-            break
-    return centres
+def sample_curves(stored: DataFrame, size: int) -> pd.DataFrame:
+    """Up to `size` curves. They are drawn by the hash of their name, so always the same ones."""
+    lots = stored.selectExpr("location", "curve", "xxhash64(location) / pow(2, 64) + 0.5 AS lot")
+    # Without this cut, every task would send `size` curves of its own to be merged.
+    likely = lots.where(F.col("lot") * stored.count() <= 2 * size)
+    return likely.orderBy("lot", "location").limit(size).toPandas()

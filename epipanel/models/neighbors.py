@@ -3,6 +3,9 @@
 Curves are sorted into cells around centres, and each looks only into its few nearest cells. How
 many is not guessed: the true neighbours of some trial curves are found first, and as many cells
 are searched as it takes to reach the wanted share of them.
+
+The centres come from a sample of at most `MAX_CELLS * SAMPLE_PER_CELL` curves, which is all that
+is collected. Every curve then takes part in the search.
 """
 
 import math
@@ -14,13 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epipanel.models.curves import (
-    distinct_points,
-    nearest_centres,
-    remoteness_from,
-    settle,
-    shape_of_curve,
-)
+from epipanel.functions import vectors
+from epipanel.models.curves import first_copies, sample_curves
+from epipanel.session import ship_with_tasks
 
 MAX_CELLS = 4_096
 SAMPLE_PER_CELL = 32
@@ -30,11 +29,18 @@ TRIAL_CURVES = 256
 BLOCK_SIZE = 4_096
 
 _MATCHES = "location string, neighbor string, similarity double"
-_SEEKERS_PER_STEP = 512
+
+ship_with_tasks(vectors)
 
 
 class Cells(NamedTuple):
-    """How the search is split up: for each cell its centre and its blocks of either side."""
+    """How the search is split up.
+
+    Attributes:
+        n_probes: how many of its nearest cells each curve searches.
+        seeker_blocks: for each cell, into how many blocks the curves that search it are split.
+        candidate_blocks: the same for the curves that lie in it.
+    """
 
     centres: np.ndarray
     n_probes: int
@@ -49,27 +55,17 @@ def similar_curves(
 
     Similarities are true cosines, and about `recall` of the true neighbours are found.
     """
-    # Of many copies of one curve only the first few by name can be anyone's neighbours.
-    among_copies = F.row_number().over(Window.partitionBy("shape").orderBy("location"))
-    candidates = (
-        curves.withColumn("shape", shape_of_curve())
-        .withColumn("copy_no", among_copies)
-        .where(F.col("copy_no") <= n_neighbors + 1)
-        .select("location", "curve")
-    )
     n_curves = curves.count()
     if n_curves < 2:
         return _ranked(curves.sparkSession.createDataFrame([], _MATCHES), n_neighbors)
+    # Of many copies of one curve only the first few by name can be anyone's neighbours.
+    candidates = first_copies(curves, n_neighbors + 1)
     cells = _plan_cells(curves, candidates, n_curves, n_neighbors, recall, block_size)
-    best_matches = _matcher(n_neighbors)
-
-    def match_tile(seekers: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
-        return best_matches(seekers, offered).drop(columns="curve")
-
     tile = ("cell", "seeker_block", "candidate_block")
     seeking = _in_tiles(curves, cells, seeking=True).groupBy(*tile)
     offering = _in_tiles(candidates, cells, seeking=False).groupBy(*tile)
-    return _ranked(seeking.cogroup(offering).applyInPandas(match_tile, _MATCHES), n_neighbors)
+    matches = seeking.cogroup(offering).applyInPandas(_matcher(n_neighbors), _MATCHES)
+    return _ranked(matches, n_neighbors)
 
 
 def _plan_cells(
@@ -82,28 +78,23 @@ def _plan_cells(
 ) -> Cells:
     n_cells = min(math.isqrt(n_curves), MAX_CELLS)
     size = max(n_cells * SAMPLE_PER_CELL, TRIAL_CURVES)
-    seekers, offered = _sample(curves, size), _sample(candidates, size)
+    seekers, offered = sample_curves(curves, size), sample_curves(candidates, size)
     points = np.stack(offered.curve)
-    centres = settle(points, distinct_points(points)[:n_cells], max_passes=8)
+    centres = vectors.settle(points, vectors.distinct_points(points)[:n_cells], max_passes=8)
 
     # A curve must find enough others in its own cell, so thin cells are given to those around.
-    sizes = np.bincount(nearest_centres(points, centres), minlength=len(centres))
+    sizes = np.bincount(vectors.nearest_centre(points, centres), minlength=len(centres))
     centres = centres[sizes > n_neighbors] if (sizes > n_neighbors).any() else centres[:1]
     n_probes = _probes_needed(seekers[:TRIAL_CURVES], candidates, centres, n_neighbors, recall)
 
     def blocks(sample: pd.DataFrame, probes: int) -> np.ndarray:
-        visited = _cell_finder(centres, probes)(np.stack(sample.curve))
+        visited = vectors.nearest_centres(np.stack(sample.curve), centres, probes)
         expected = np.bincount(visited.ravel(), minlength=len(centres)) * n_curves / len(sample)
         return np.ceil(expected / block_size).clip(min=1).astype(int)
 
     return Cells(centres, n_probes, blocks(seekers, n_probes), blocks(offered, 1))
 
 
-def _sample(curves: DataFrame, size: int) -> pd.DataFrame:
-    drawn = curves.select("location", "curve").orderBy(F.xxhash64("location"), "location")
-    return drawn.limit(size).toPandas()
-
-
 def _probes_needed(
     trials: pd.DataFrame, candidates: DataFrame, centres: np.ndarray, n_best: int, recall: float
 ) -> int:
@@ -113,40 +104,32 @@ def _probes_needed(
     best_matches = _matcher(n_best)
 
     def match_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (best_matches(trials, batch) for batch in batches)
+        for batch in batches:
+            homes = vectors.nearest_centre(np.stack(batch.curve), centres)
+            matches = best_matches(trials, batch)
+            yield matches.assign(home=matches.neighbor.map(pd.Series(homes, batch.location)))
 
-    matches = candidates.mapInPandas(match_batches, f"{_MATCHES}, curve array<double>")
+    matches = candidates.mapInPandas(match_batches, f"{_MATCHES}, home int")
     truth = _ranked(matches, n_best).toPandas()
     seeking = np.stack(trials.set_index("location").curve[truth.location])
-    remoteness = remoteness_from(centres)(seeking)
-    homes = nearest_centres(np.stack(truth.curve), centres)
-    cells_passed = (remoteness <= remoteness[np.arange(len(homes)), homes][:, None]).sum(axis=1)
+    remoteness = vectors.remoteness(seeking, centres)
+    from_home = remoteness[np.arange(len(truth)), truth.home]
+    cells_passed = (remoteness <= from_home[:, None]).sum(axis=1)
     return max(2, int(np.quantile(cells_passed, recall, method="higher")))
 
 
-def _cell_finder(centres: np.ndarray, count: int) -> Callable[[np.ndarray], np.ndarray]:
-    """A function from points to the `count` nearest cells of each."""
-    remoteness = remoteness_from(centres)
-
-    def find(points: np.ndarray) -> np.ndarray:
-        steps = np.array_split(points, 1 + len(points) // _SEEKERS_PER_STEP)
-        return np.vstack([remoteness(p).argpartition(count - 1)[:, :count].copy() for p in steps])
-
-    return find
-
-
 def _in_tiles(curves: DataFrame, cells: Cells, *, seeking: bool) -> DataFrame:
     """Put each curve into one block of its own side, facing every block of the other side.
 
     A seeker and a candidate of one cell then meet exactly once, however crowded the cell is.
     """
-    find = _cell_finder(cells.centres, cells.n_probes if seeking else 1)
+    centres, n_cells = cells.centres, cells.n_probes if seeking else 1
     sides = {"seeker_block": cells.seeker_blocks, "candidate_block": cells.candidate_blocks}
     own, facing = sides if seeking else reversed(sides)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for cell in find(np.stack(batch.curve)).T:
+            for cell in vectors.nearest_centres(np.stack(batch.curve), centres, n_cells).T:
                 yield batch.assign(cell=cell, n_own=sides[own][cell], n_facing=sides[facing][cell])
 
     schema = "location string, curve array<double>, cell int, n_own int, n_facing int"
@@ -161,29 +144,22 @@ def _in_tiles(curves: DataFrame, cells: Cells, *, seeking: bool) -> DataFrame:
 
 
 def _matcher(n_best: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """A function that gives each seeker's best others among some candidates, with their curves."""
+    """A function that gives each seeker's best others among some candidates."""
 
     def best_matches(seekers: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
         if seekers.empty or offered.empty:
-            return pd.DataFrame(columns=["location", "neighbor", "similarity", "curve"])
-        offered = offered.sort_values("location")
-        names, matrix = offered.location.to_numpy(), np.stack(offered.curve).T
-        found = []
-        for start in range(0, len(seekers), _SEEKERS_PER_STEP):
-            step = seekers.iloc[start : start + _SEEKERS_PER_STEP]
-            cosines, rows = np.stack(step.curve) @ matrix, np.arange(len(step))
-            # One more than wanted, since a curve may find itself.
-            for _ in range(min(n_best + 1, len(names))):
-                best = cosines.argmax(axis=1)
-                columns = {
-                    "location": step.location.to_numpy(),
-                    "neighbor": names[best],
-                    "similarity": cosines[rows, best].clip(-1, 1),
-                    "curve": offered.curve.to_numpy()[best],
-                }
-                found.append(pd.DataFrame(columns))
-                cosines[rows, best] = -np.inf
-        matches = pd.concat(found, ignore_index=True)
+            return pd.DataFrame(columns=["location", "neighbor", "similarity"])
+        seeking, candidates = np.stack(seekers.curve), np.stack(offered.curve)
+        # One more than wanted, since a curve may find itself.
+        best = vectors.most_alike(seeking, candidates, n_best + 1)
+        cosines = (seeking[:, None] * candidates[best]).sum(axis=2)
+        matches = pd.DataFrame(
+            {
+                "location": seekers.location.to_numpy().repeat(best.shape[1]),
+                "neighbor": offered.location.to_numpy()[best.ravel()],
+                "similarity": cosines.ravel().clip(-1, 1),
+            }
+        )
         return matches[matches.location != matches.neighbor]
 
     return best_matches

@@ -10,15 +10,13 @@ from pyspark.sql.types import StructType
 from epipanel.functions.parsing import parse_date, parse_name, parse_number
 from epipanel.layout import DAY_KEY, PANEL_FIGURES
 from epipanel.operators.columns import add_missing_columns, require_columns
+from epipanel.operators.skew import fits_broadcast
 
 DateReader = Callable[[str], Column]
 
 # Names to keep: a short list, a table with a `location` column, or None for all.
 Locations = Sequence[str] | DataFrame | None
 
-# A table of up to this many names is broadcast; at 300 characters each that is some 30 MB.
-MAX_BROADCAST_NAMES = 100_000
-
 
 def coerce_types(
     feed: DataFrame, figures: Sequence[str] = PANEL_FIGURES, *, read_date: DateReader = parse_date
@@ -56,7 +54,7 @@ def aggregate_locations(
     if not isinstance(locations, DataFrame):
         return aggregate(keep_locations(typed, locations))
     names = locations.select("location")
-    if names.offset(MAX_BROADCAST_NAMES).isEmpty():
+    if fits_broadcast(names):
         return aggregate(typed.join(F.broadcast(names), "location", "left_semi"))
     return keep_locations(aggregate(typed), locations)
 

@@ -13,11 +13,19 @@ from epipanel.session import shuffle_partitions
 
 ROWS_PER_SLOT = 1_000
 
+# A table of names or headers up to this long is broadcast; at 300 bytes a row that is 30 MB.
+MAX_BROADCAST_ROWS = 100_000
+
 # The bound on what is broadcast. A key beyond it holds under 1/10,000 of the rows, and is joined
 # in full like any other; it is just not split.
 MAX_HOT_KEYS = 10_000
 
 
+def fits_broadcast(narrow: DataFrame) -> bool:
+    """Whether a table of short rows may be broadcast. It is read only as far as the bound."""
+    return narrow.offset(MAX_BROADCAST_ROWS).isEmpty()
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The most frequent keys, each with the number of `_slots` to spread its rows over."""
     return slots_for(rows.groupBy(*on).agg(F.count("*").alias("n_rows")), on, "n_rows")

@@ -4,40 +4,60 @@ Every step here can be stopped at any point and run again. A write counts only o
 and what it writes does not depend on whether the same input was seen before.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions.rolling import in_date_order
 from epipanel.layout import DAY_KEY, METRIC_COLUMNS, METRIC_SCHEMA
-from epipanel.operators.cleaning import keep_locations
 from epipanel.operators.columns import add_missing_columns
 from epipanel.operators.metrics import STANDARD, MetricRules, add_metrics, recent_rows
 from epipanel.operators.revisions import PRECEDENCE, rejected_revisions, winning_revisions
 from epipanel.operators.summary import SUMMARY_TYPES, summarize_panel
 from epipanel.session import run_together
-from epipanel.sources.commits import COMMIT_NO, DELETED, KeyedTable, StoredTable
+from epipanel.sources.commits import COMMIT_NO, DELETED, Commit, KeyedTable, StoredTable
 
 
-def append_new_days(table: StoredTable, panel: DataFrame, rules: MetricRules = STANDARD) -> None:
-    """Add the panel rows after each location's last stored day, with metrics and a `run_no`.
+class DailyMetrics:
+    """A stored panel with its metrics, to which each run adds the days that are new.
 
-    Stored rows are never rewritten, and a day that is stored already is not added again. The
-    metrics of new rows draw on their location's last stored rows, however old those are.
+    Beside it lie the `tails`, the few last rows of every location that new metrics draw on. So a
+    run reads those and the run before it, and not the whole history.
     """
-    commits = table.commits()
-    rows = panel.withColumn("is_new", F.lit(True))
-    if commits:
-        stored = recent_rows(table.read_commits(commits).select(*panel.columns), rules.history)
-        last_stored = F.expr("max(if(is_new, NULL, date))").over(Window.partitionBy("location"))
-        rows = (
-            rows.unionByName(stored.withColumn("is_new", F.lit(False)))
-            .withColumn("last_stored", last_stored)
-            .where("NOT is_new OR last_stored IS NULL OR date > last_stored")
-        )
-    added = add_metrics(rows, rules).where("is_new").drop("is_new", "last_stored")
-    table.append(added.withColumn("run_no", F.lit(len(commits) + 1)))
+
+    def __init__(self, spark: SparkSession, folder: str, rules: MetricRules = STANDARD) -> None:
+        self.table = StoredTable(spark, f"{folder}/metrics")
+        self.tails = StoredTable(spark, f"{folder}/tails")
+        self.rules = rules
+
+    def append(self, panel: DataFrame) -> None:
+        """Add the panel rows after each location's last stored day, with metrics and a `run_no`.
+
+        Stored rows are never rewritten. A day that comes too late for this would change the rows
+        after it, so it has to come as a revision.
+        """
+        runs = self.table.commits()
+        rows = panel.withColumn("is_new", F.lit(True))
+        if runs:
+            stored = self._current_tails(runs).select(*panel.columns, F.lit(False).alias("is_new"))
+            last_stored = F.expr("max(if(is_new, NULL, date))").over(Window.partitionBy("location"))
+            rows = (
+                rows.unionByName(stored)
+                .withColumn("last_stored", last_stored)
+                .where("NOT is_new OR last_stored IS NULL OR date > last_stored")
+            )
+        added = add_metrics(rows, self.rules).where("is_new").drop("is_new", "last_stored")
+        self.table.append(added.withColumn("run_no", F.lit(len(runs) + 1)))
+
+    def _current_tails(self, runs: Sequence[Commit]) -> DataFrame:
+        missed = self.tails.missed(runs)
+        if not missed:
+            return self.tails.read()
+        rows = self.table.read_commits(missed).drop(COMMIT_NO)
+        if missed != runs:
+            rows = rows.unionByName(self.tails.read())
+        return self.tails.replace(recent_rows(rows, self.rules.history), runs[-1].number)
 
 
 class RevisedPanel:
@@ -96,17 +116,17 @@ def follow(
         rebuild: makes the whole target from the source's rows. It is used the first time, and
             after the source was written in full.
         update: makes the target's changes, given the rows of the missed commits and the number
-            of the last commit that was not missed.
+            of the first of them.
     """
-    commits, own = source.stored.commits(), target.stored.commits()
-    seen = own[-1].source_commit if own else None
-    missed = [commit for commit in commits if seen is None or commit.number > seen]
+    commits = source.stored.commits()
+    missed = target.stored.missed(commits)
     if not missed:
         return
     if missed == commits:
         target.replace(rebuild(source.read()), commits[-1].number)
     else:
-        target.merge(update(source.stored.read_commits(missed), seen), commits[-1].number)
+        changes = update(source.stored.read_commits(missed), missed[0].number)
+        target.merge(changes, commits[-1].number)
 
 
 def refresh_metrics(panel: KeyedTable, metrics: KeyedTable, rules: MetricRules = STANDARD) -> None:
@@ -116,12 +136,12 @@ def refresh_metrics(panel: KeyedTable, metrics: KeyedTable, rules: MetricRules =
     rows after each that depend on it are written.
     """
 
-    def update(changed: DataFrame, seen: int) -> DataFrame:
+    def update(changed: DataFrame, since: int) -> DataFrame:
         so_far = in_date_order().rowsBetween(Window.unboundedPreceding, 0)
         affected = (
-            keep_locations(panel.winners(), changed.select("location").distinct())
+            panel.winners(only=changed.select("location").distinct())
             .withColumn("place", F.count_if(~F.col(DELETED)).over(so_far))
-            .withColumn("changed_at", F.expr(f"if({COMMIT_NO} > {seen}, place, NULL)"))
+            .withColumn("changed_at", F.expr(f"if({COMMIT_NO} >= {since}, place, NULL)"))
             .withColumn("distance", F.col("place") - F.max("changed_at").over(so_far))
         )
         # Deleted days pass through as a series of their own, so that they count in no live span.
@@ -136,7 +156,7 @@ def refresh_summary(panel: KeyedTable, summary: KeyedTable) -> None:
 
     def update(changed: DataFrame, _: int) -> DataFrame:
         touched = changed.select("location").distinct()
-        latest = summarize_panel(keep_locations(panel.read(), touched))
+        latest = summarize_panel(panel.read(only=touched))
         return touched.join(latest, "location", "left").withColumn(
             DELETED, F.isnull("last_data_date")
         )

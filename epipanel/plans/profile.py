@@ -14,18 +14,13 @@ BOOKKEEPING = ("src_order", "received_at")
 
 
 def run_profile(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    locations: Locations = None,
-    *,
-    multiline: bool = True,
+    spark: SparkSession, source: str, output: str, locations: Locations = None
 ) -> DataFrame:
     """Write `profile`, `sample` and `columns` as CSV folders, and give the profile as written.
 
     Names are not harmonised, so the feed must have `location` and `date` under those names.
     """
-    feed = read_feed(spark, source, multiline=multiline)
+    feed = read_feed(spark, source)
     # A position in the files stands in for the order of a feed that has no such column of its own.
     hidden = [] if dict(feed.dtypes)["src_order"] == "bigint" else ["src_order"]
     summary = profile(feed, locations, bookkeeping=BOOKKEEPING)

@@ -52,7 +52,6 @@ class ReportSettings:
         compared: the columns of the two side-by-side tables. By default they are `locations`.
         date_format: how the feed writes its dates; see `parse_date`.
         csv_copies: whether to write a CSV copy of each report table.
-        multiline: whether quoted values of the feed may hold line breaks; see `read_feed`.
     """
 
     locations: Sequence[str] | None = None
@@ -61,7 +60,6 @@ class ReportSettings:
     rules: MetricRules = STANDARD
     date_format: str = ISO_DATE
     csv_copies: bool = True
-    multiline: bool = True
 
 
 def run_report(
@@ -184,10 +182,10 @@ def _load_feed(
     spark: SparkSession, source: str | Sequence[str], settings: ReportSettings
 ) -> DataFrame:
     """The harmonised feed with ISO dates. A lone copy is taken as it is, however small."""
-    copies, multiline = [source] if isinstance(source, str) else source, settings.multiline
-    path = copies[0] if len(copies) == 1 else first_usable_copy(spark, copies, multiline=multiline)
+    copies = [source] if isinstance(source, str) else source
+    path = copies[0] if len(copies) == 1 else first_usable_copy(spark, copies)
     required = (*DAY_KEY, settings.rules.measure, "population")
-    feed = harmonize(read_feed(spark, path, multiline=multiline), required=required)
+    feed = harmonize(read_feed(spark, path), required=required)
     if settings.date_format == ISO_DATE:
         return feed
     return feed.withColumn("date", parse_date("date", settings.date_format).cast("string"))

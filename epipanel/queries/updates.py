@@ -3,13 +3,13 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from epipanel.functions.parsing import parse_date
 from epipanel.layout import METRIC_COLUMNS
+from epipanel.operators.cleaning import clean_panel
 from epipanel.plans import incremental
 from epipanel.queries import inputs
 from epipanel.sources.catalog import load
-from epipanel.sources.commits import StoredTable
 
 HISTORY_THROUGH = dt.date(2024, 10, 20)
 
@@ -18,12 +18,13 @@ def append_daily_metrics(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the history in a first run and append the later days in a second; gives all rows."""
-    table = StoredTable(spark, f"{inputs.output_folder(spark, output, 'daily')}/metrics")
-    panel = inputs.panel(spark, data_dir)
-    if not table.commits():
-        incremental.append_new_days(table, panel.where(F.col("date") <= HISTORY_THROUGH))
-    incremental.append_new_days(table, panel.where(F.col("date") > HISTORY_THROUGH))
-    return table.read().select(*METRIC_COLUMNS, "run_no")
+    daily = incremental.DailyMetrics(spark, inputs.output_folder(spark, output, "daily"))
+    feed = inputs.feed(spark, data_dir)
+    is_history = parse_date("date") <= HISTORY_THROUGH
+    if not daily.table.commits():
+        daily.append(clean_panel(feed.where(is_history)))
+    daily.append(clean_panel(feed.where(~is_history)))
+    return daily.table.read().select(*METRIC_COLUMNS, "run_no")
 
 
 def upsert_revisions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -49,6 +49,11 @@ class StoredTable:
                     break
         return current
 
+    def missed(self, source_commits: Sequence[Commit]) -> list[Commit]:
+        """For a derived table, those commits of its source that it does not reflect yet."""
+        seen = max((commit.source_commit or 0 for commit in self.commits()), default=0)
+        return [commit for commit in source_commits if commit.number > seen]
+
     def superseded(self) -> list[str]:
         """Folders that no new reader needs, for a retention policy to clear away."""
         current = {commit.number for commit in self.commits()}
@@ -128,16 +133,18 @@ class KeyedTable:
             self.stored.replace(self.winners().drop(COMMIT_NO), commits[-1].source_commit)
         self.stored.append(_flagged(changes), source_commit)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or `only` those that match a table of some key columns."""
         if self.schema and not self.stored.commits():
             return self.stored.spark.createDataFrame([], self.schema)
-        return self.winners().where(~F.col(DELETED)).drop(DELETED, COMMIT_NO)
+        return self.winners(only).where(~F.col(DELETED)).drop(DELETED, COMMIT_NO)
 
-    def winners(self) -> DataFrame:
+    def winners(self, only: DataFrame | None = None) -> DataFrame:
         """Every key's winning row, deleted or not, and the last `COMMIT_NO` that had the key."""
         commits = self.stored.commits()
         rows = self.stored.read_commits(commits)
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi").select(*rows.columns)
         if len(commits) == 1:
             return rows
         values = F.struct(*(name for name in commits[-1].schema.names if name not in self.keys))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from epipanel.functions.csv_text import is_malformed, null_if_missing
+from epipanel.functions.csv_text import count_fields, is_malformed, null_if_missing
 from epipanel.functions.parsing import quoted
 from epipanel.operators.columns import LayoutError, normalize_name, require_distinct, standard_names
 from epipanel.sources import folders
@@ -21,7 +21,10 @@ logger = logging.getLogger(__name__)
 MAX_STUB_BYTES = 1024
 
 # A file whose values may hold line breaks is read by one task, so exports keep their files small.
-RECORDS_PER_FILE = 2_000_000
+RECORDS_PER_FILE = 1_000_000
+
+# Only for a file above this size is it worth a scan to find out whether it can be split.
+SPLIT_ABOVE_BYTES = 128 * 2**20
 
 _UNNAMED = "unnamed_"
 _DIALECT = {
@@ -43,6 +46,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
     Null and the empty string are an empty field, and quotes are doubled. Errors are raised.
     """
+    folders.require_replaceable(rows.sparkSession, path)
     options = {"emptyValue": "", "lineSep": "\n", "maxRecordsPerFile": RECORDS_PER_FILE}
     rows.write.mode("overwrite").options(**_DIALECT, **options).csv(path)
 
@@ -64,18 +68,26 @@ def read_csv_numbered(spark: SparkSession, path: str, schema: StructType) -> Dat
     return number_across_files(placed, n_files=len(rows.inputFiles()))
 
 
-def read_feed(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+def should_split(spark: SparkSession, path: str) -> bool:
+    """Whether a feed has a large file, and no quoted line break that a split could fall into."""
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > SPLIT_ABOVE_BYTES).isEmpty():
+        return False
+    if lines.where(f"{count_fields('value')} IS NULL").isEmpty():
+        return True
+    logger.warning("%s has line breaks in values, so each of its files is read by one task", path)
+    return False
+
+
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV feed, one file or a folder of files with one header, as text.
 
     Missing-value tokens become null and short records are padded with nulls. `src_order` says
     which of two reports came first: it is the feed's own column of that name if there is one, and
     otherwise the position in the files, taken by name.
-
-    Args:
-        multiline: whether quoted values may hold line breaks. Each file is then read by one task.
-            Turn it off for a feed without them, so that large files are split.
     """
-    names = read_header(spark, path, multiline=multiline)
+    multiline = not should_split(spark, path)
+    names = read_header(spark, path)
     require_distinct(name.lower() for name in names)
     # Spark checks that every file has this header, which it can do only if no name is made up.
     unchecked = any(name.startswith(_UNNAMED) for name in names)
@@ -91,13 +103,13 @@ def read_feed(spark: SparkSession, path: str, *, multiline: bool = True) -> Data
     return records.selectExpr(f"{order} AS src_order", *values)
 
 
-def read_header(spark: SparkSession, path: str, *, multiline: bool = True) -> list[str]:
+def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names as written. Spark's own header handling would rename colliding ones."""
-    first = _reader(spark, multiline).csv(path, header=False).first()
+    first = _reader(spark, multiline=True).csv(path, header=False).first()
     return [name or f"{_UNNAMED}{place}" for place, name in enumerate(first or (), start=1)]
 
 
-def copy_problem(spark: SparkSession, path: str, *, multiline: bool = True) -> str | None:
+def copy_problem(spark: SparkSession, path: str) -> str | None:
     """Why a copy of a feed is unusable: absent, too_small, colliding or malformed. Else None.
 
     The copy is read to its last record. Short records are fine; a record with more fields than
@@ -108,8 +120,8 @@ def copy_problem(spark: SparkSession, path: str, *, multiline: bool = True) -> s
     if folders.size_in_bytes(spark, path) <= MAX_STUB_BYTES:
         return "too_small"
     try:
-        width = len(standard_names(read_header(spark, path, multiline=multiline)))
-        records = _record_texts(spark, path, width, multiline)
+        width = len(standard_names(read_header(spark, path)))
+        records = _record_texts(spark, path, width)
         is_whole = records.where(is_malformed("value", str(width))).isEmpty()
     except LayoutError:
         return "colliding"
@@ -119,11 +131,11 @@ def copy_problem(spark: SparkSession, path: str, *, multiline: bool = True) -> s
     return None if is_whole else "malformed"
 
 
-def first_usable_copy(spark: SparkSession, paths: Sequence[str], *, multiline: bool = True) -> str:
+def first_usable_copy(spark: SparkSession, paths: Sequence[str]) -> str:
     """The first of a feed's copies without a `copy_problem`. Later ones are not touched."""
     passed_over = []
     for path in paths:
-        problem = copy_problem(spark, path, multiline=multiline)
+        problem = copy_problem(spark, path)
         if problem is None:
             return path
         logger.warning("Passing over %s: %s", path, problem)
@@ -139,11 +151,11 @@ def _text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _record_texts(spark: SparkSession, path: str, width: int, multiline: bool) -> DataFrame:
+def _record_texts(spark: SparkSession, path: str, width: int) -> DataFrame:
     """The text of each record as `value`; it may be null for a record that is too long."""
-    if not multiline:
+    if should_split(spark, path):
         return spark.read.text(path)
     # Spark gives a record's text only if it misfits the schema, so the schema is one too wide.
     schema = _text_schema([*(f"field_{place}" for place in range(width + 1)), "value"])
-    records = _reader(spark, True).schema(schema).csv(path, columnNameOfCorruptRecord="value")
+    records = _reader(spark, multiline=True).csv(path, schema, columnNameOfCorruptRecord="value")
     return records.selectExpr(f"CASE WHEN field_{width} IS NULL THEN value END AS value")

@@ -22,6 +22,7 @@ from epipanel.functions.csv_text import (
 )
 from epipanel.functions.parsing import WHITE_SPACE, computed_once, parse_number
 from epipanel.layout import ALIASES, REQUIRED_COLUMNS, STANDARD_COLUMNS
+from epipanel.operators.skew import fits_broadcast
 from epipanel.sources.csv_files import MAX_STUB_BYTES
 
 _LINE_KEY = ("file_id", "line_no")
@@ -102,10 +103,15 @@ def lacking_columns(files: DataFrame, needed: Sequence[str] = REQUIRED_COLUMNS)
 
 
 def under_headers(lines: DataFrame, headers: DataFrame, how: str = "inner") -> DataFrame:
-    """Non-empty lines with their header and `is_malformed`, which is true without a header."""
+    """Non-empty lines with their header and `is_malformed`, which is true without a header.
+
+    The lines stay where they are unless the files are too many to broadcast. Adaptive execution
+    then splits the lines of a large file between tasks.
+    """
+    headers = headers.withColumn("width", F.array_size("source_names"))
     return (
         lines.where(F.col("line_text") != "")
-        .join(headers.withColumn("width", F.array_size("source_names")), "file_id", how)
+        .join(F.broadcast(headers) if fits_broadcast(headers) else headers, "file_id", how)
         .withColumn("is_malformed", F.expr(is_malformed("line_text", "width")))
     )
 

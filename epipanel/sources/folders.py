@@ -1,6 +1,7 @@
 """Folders on whatever file system the cluster uses, and the shared space for working data."""
 
 import atexit
+import re
 import shutil
 import tempfile
 import threading
@@ -12,6 +13,10 @@ from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# What Spark leaves in a table's folder: data files, partition folders and hidden notes.
+_TABLE_ENTRY = re.compile(r"part-\d|\w+=|[_.]")
+_ENTRIES_INSPECTED = 100
+
 _setting_lock = threading.Lock()
 
 
@@ -77,6 +82,20 @@ def is_writable(spark: SparkSession, folder: str) -> bool:
     return True
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Raise unless the path is free or holds a table, so that a mistyped one destroys nothing."""
+    files, location = _locate(spark, folder)
+    if not files.exists(location):
+        return
+    entries = files.listStatusIterator(location)
+    for _ in range(_ENTRIES_INSPECTED):
+        if not entries.hasNext():
+            return
+        name = entries.next().getPath().getName()
+        if not _TABLE_ENTRY.match(name):
+            raise FileExistsError(f"Not replacing {folder}: {name} is not part of a table")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for working data that every executor can reach: `spark.checkpoint.dir`.
 

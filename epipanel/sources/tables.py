@@ -20,7 +20,8 @@ _NOTE = "_FINISHED"
 
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write Parquet in place of earlier content, and give the rows as they now lie there."""
+    """Write Parquet in place of an earlier table, and give the rows as they now lie there."""
+    folders.require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return _scan(rows.sparkSession, path, rows.schema)
 

@@ -89,8 +89,8 @@ class WatchlistAlerts:
         def hand_out(rows: DataFrame) -> DataFrame:
             return per_list(rows, self.watchlists).select("list_id", *totals.columns)
 
-        def hand_out_changes(_: DataFrame, seen: int) -> DataFrame:
-            return hand_out(self.by_location.winners().where(F.col(COMMIT_NO) > seen))
+        def hand_out_changes(_: DataFrame, since: int) -> DataFrame:
+            return hand_out(self.by_location.winners().where(F.col(COMMIT_NO) >= since))
 
         self.by_location.merge(totals)
         follow(self.by_location, self.alerts, hand_out, hand_out_changes)

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from epipanel.functions.parsing import parse_timestamp
-from epipanel.operators import audit, cleaning, spellings
+from epipanel.operators import audit, skew, spellings
 from epipanel.operators.cleaning import clean_panel
 from epipanel.operators.columns import LayoutError
 from epipanel.queries import inputs
@@ -37,7 +37,7 @@ def test_the_first_report_wins_even_if_the_day_is_then_lost(feed):
 
 @pytest.mark.parametrize("limit", [0, 100])
 def test_a_table_of_names_gives_the_same_rows_broadcast_or_not(spark, feed, monkeypatch, limit):
-    monkeypatch.setattr(cleaning, "MAX_BROADCAST_NAMES", limit)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
     names = table(spark, "location string", zip(["A", "B", "A", None, " b"]))
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert_rows(clean_panel(feed, names), LISTED_PANEL)

@@ -10,6 +10,7 @@ from epipanel.plans.exports import export_sorted
 from epipanel.queries import feeds, inputs
 from epipanel.sources import csv_files
 from epipanel.sources.csv_files import NoUsableCopy, copy_problem, first_usable_copy, read_feed
+from epipanel.sources.tables import save
 from tests.support import rows_of, session_setting
 
 HEADER = "location,date,new_cases,population\n"
@@ -22,6 +23,12 @@ def write(folder, text, name="feed.csv"):
     return str(folder / name)
 
 
+@pytest.fixture(params=["small files", "large files"])
+def either_size(request, monkeypatch):
+    if request.param == "large files":
+        monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", 0)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_a_round_trip_changes_nothing_but_empty_strings(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -35,6 +42,15 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
     assert rows_of(csv_files.read_csv(spark, str(tmp_path), spark.range(1).schema)) == [(0,)]
 
 
+@pytest.mark.parametrize("write_rows", [csv_files.write_csv, save])
+def test_files_that_are_no_table_are_never_replaced(spark, tmp_path, write_rows):
+    precious = write(tmp_path, "keep me", "notes.txt")
+    for path in (precious, str(tmp_path)):
+        with pytest.raises(FileExistsError, match="notes.txt is not part of a table"):
+            write_rows(spark.range(1), path)
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_sorted_export_is_in_order_across_its_files(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "RECORDS_PER_FILE", 40)
     with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
@@ -48,6 +64,7 @@ def test_a_sorted_export_is_in_order_across_its_files(spark, awkward_dir, tmp_pa
     assert read_back == [(row_no, *key) for row_no, key in enumerate(on_disk, start=1)]
 
 
+@pytest.mark.usefixtures("either_size")
 def test_a_feed_is_read_as_untouched_text_with_tokens_as_nulls(spark, tmp_path):
     text = '\ufeffName,"Ref.No",Note\r\n A ,NA,"two\nlines, ""quoted"" \\"\r\n\r\nB," NA"\r\n'
     feed = read_feed(spark, write(tmp_path, text)).drop("src_order")
@@ -55,17 +72,28 @@ def test_a_feed_is_read_as_untouched_text_with_tokens_as_nulls(spark, tmp_path):
     assert rows_of(feed) == [(" A ", None, 'two\nlines, "quoted" \\'), ("B", " NA", None)]
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_the_earliest_line_wins_however_files_are_split(spark, tmp_path, multiline):
+@pytest.mark.usefixtures("either_size")
+def test_the_earliest_line_wins_however_files_are_split(spark, tmp_path):
     for name, start in (("b.csv", 1000), ("a.csv", 0)):
         counts = range(start, 2 * start + 500)
         lines = [f"L{n // 50 % 10},2021-01-01,{n},9\n" for n in counts]
         write(tmp_path, HEADER + "".join(lines), name)
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
-        panel = clean_panel(read_feed(spark, str(tmp_path), multiline=multiline))
+        panel = clean_panel(read_feed(spark, str(tmp_path)))
         assert rows_of(panel, "location", "new_cases") == [(f"L{n}", 50 * n) for n in range(10)]
 
 
+@pytest.mark.parametrize(("last_line", "is_split"), [('"a,b"\n', True), ('"a\nb"\n', False)])
+def test_a_large_file_is_split_unless_a_value_holds_a_line_break(
+    spark, tmp_path, monkeypatch, last_line, is_split
+):
+    monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", 500)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
+        feed = read_feed(spark, write(tmp_path, HEADER + BODY + last_line))
+        tasks = rows_of(feed.selectExpr("spark_partition_id()"))
+    assert (len(tasks), len(set(tasks)) > 1) == (61, is_split)
+
+
 def test_a_feeds_own_order_outranks_that_of_its_lines(spark, tmp_path):
     text = f"src_order,{HEADER}10,A,2021-01-01,1,9\n9,A,2021-01-01,2,9\n"
     assert rows_of(clean_panel(read_feed(spark, write(tmp_path, text))), "new_cases") == [(2,)]
@@ -83,7 +111,7 @@ def test_a_header_with_one_name_twice_is_refused(spark, tmp_path):
         read_feed(spark, write(tmp_path, "date,Date\n1,2\n"))
 
 
-@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.usefixtures("either_size")
 @pytest.mark.parametrize(
     ("text", "problem"),
     [
@@ -96,8 +124,8 @@ def test_a_header_with_one_name_twice_is_refused(spark, tmp_path):
         pytest.param("a,b,New Cases,new_cases\n" + BODY, "colliding", id="colliding names"),
     ],
 )
-def test_a_copy_is_judged_to_its_last_line(spark, tmp_path, text, problem, multiline):
-    assert copy_problem(spark, write(tmp_path, text), multiline=multiline) == problem
+def test_a_copy_is_judged_to_its_last_line(spark, tmp_path, text, problem):
+    assert copy_problem(spark, write(tmp_path, text)) == problem
 
 
 def test_the_first_usable_copy_is_chosen(spark, tmp_path):

@@ -60,13 +60,15 @@ def test_a_delete_outlasts_the_folding_of_commits(spark, tmp_path):
 def test_appending_draws_on_old_rows_rewrites_none_and_doubles_none(spark, tmp_path):
     paused = {number: number for number in (*range(1, 20), 200)}
     panel = panel_of(spark, {"Paused": paused, "Steady": range(30), "New": {25: 3, 26: 4}})
-    stored = StoredTable(spark, str(tmp_path))
-    incremental.append_new_days(stored, panel.where(F.col("date") <= day(20)))
+    daily = incremental.DailyMetrics(spark, str(tmp_path))
+    daily.append(panel.where(F.col("date") <= day(20)))
     history = files_under(tmp_path)
-    for rows in (panel.where(F.col("date") > day(20)), panel):
-        incremental.append_new_days(stored, rows)
-        assert_rows(stored.read().drop("run_no"), add_metrics(panel))
+    daily.append(panel.where(F.col("date").between(day(21), day(25))))
+    for rows in (panel.where(F.col("date") > day(23)), panel):
+        daily.append(rows)
+        assert_rows(daily.table.read().drop("run_no"), add_metrics(panel))
     assert history.items() <= files_under(tmp_path).items()
+    assert rows_of(daily.table.read().select("run_no").distinct()) == [(1,), (2,), (3,)]
 
 
 def test_revisions_may_come_in_any_order_and_again(spark, awkward_dir, tmp_path):
