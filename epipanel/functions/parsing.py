@@ -51,7 +51,10 @@ def _padded(pattern: str) -> str:
 
 def parse_name(column: str) -> Column:
     """The text without surrounding Unicode white space; null if it is blank."""
-    return F.expr(f"nullif(btrim({_text(column)}, '{WHITE_SPACE}'), '')")
+    text = _text(column)
+    # ASCII text that begins and ends with a visible character has nothing to strip.
+    is_tidy = f"{text} >= '!' AND len({text}) = octet_length({text}) AND substr({text}, -1) >= '!'"
+    return F.expr(f"if({is_tidy}, {text}, nullif(btrim({text}, '{WHITE_SPACE}'), ''))")
 
 
 def parse_number(column: str) -> Column:

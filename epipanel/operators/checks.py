@@ -84,6 +84,10 @@ class Inspection:
     rows: DataFrame
     checks: Sequence[Check]
 
+    def of_table(self, table: str) -> "Inspection":
+        """Only the checks that are meant for one table."""
+        return Inspection(self.rows, [check for check in self.checks if check.table == table])
+
     def overall(self, by: Sequence[str] = ()) -> DataFrame:
         """Judge the whole table, or each group of `by`. This also works on a stream."""
         return self._judge(self._tally(by))

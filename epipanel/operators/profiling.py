@@ -23,7 +23,7 @@ _MISSING_SHARES = [
 ]
 
 
-def _location_tallies(feed: DataFrame) -> DataFrame:
+def location_tallies(feed: DataFrame, *further: str) -> DataFrame:
     """Totals per stripped name, null included. Those of an absent figure column are null."""
     present = set(require_columns(feed, DAY_KEY).columns)
     typed = add_missing_columns(coerce_types(feed, _PROFILED), {"new_cases": "double"})
@@ -33,7 +33,7 @@ def _location_tallies(feed: DataFrame) -> DataFrame:
     }
     totals = [
         "count(*) AS n_rows",
-        "count(DISTINCT date) AS n_dates",
+        *further,
         "min(date) AS first_date",
         "max(date) AS last_date",
         "min(new_cases) AS min_new_cases",
@@ -45,19 +45,14 @@ def _location_tallies(feed: DataFrame) -> DataFrame:
 
 def location_profiles(feed: DataFrame) -> DataFrame:
     """Each location's rows, dates, extremes of cases and shares of missing figures."""
-    named = _location_tallies(feed).dropna(subset=["location", "n_rows"])
+    tallies = location_tallies(feed, "count(DISTINCT date) AS n_dates")
+    named = tallies.dropna(subset=["location", "n_rows"])
     return named.selectExpr("*", *_MISSING_SHARES).drop(*(f"n_missing_{n}" for n in _PROFILED))
 
 
-def profile(
-    feed: DataFrame, locations: Locations = None, *, bookkeeping: Sequence[str] = ("src_order",)
-) -> DataFrame:
-    """One row on the given locations: columns, date range, extremes of cases and missing shares.
-
-    Columns in `bookkeeping` describe the delivery rather than the data, and are not counted.
-    """
-    n_columns = sum(name not in bookkeeping for name in feed.columns)
-    totals = keep_locations(_location_tallies(feed), locations).agg(
+def profile(tallies: DataFrame, n_columns: int) -> DataFrame:
+    """One row for some `location_tallies`: date range, extremes of cases and missing shares."""
+    totals = tallies.agg(
         date_range_label(F.min("first_date"), F.max("last_date")).alias("date_range"),
         F.min("min_new_cases").alias("min_new_cases"),
         F.max("max_new_cases").alias("max_new_cases"),
@@ -97,16 +92,22 @@ def first_rows(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
     return rows.orderBy(*ascending).limit(size).select(row_no, "*")
 
 
+def first_names(occurring: DataFrame, size: int = SAMPLE_ROWS) -> list[str]:
+    """The lowest `size` of some distinct names, which are all that a `sorted_sample` can show.
+
+    Finding them first spares the feed's wide rows a shuffle on their skewed key.
+    """
+    return [row.location for row in occurring.select("location").orderBy("location").take(size)]
+
+
 def sorted_sample(
     feed: DataFrame, locations: Locations = None, size: int = SAMPLE_ROWS
 ) -> DataFrame:
     """The first rows of the given locations by location, date and `src_order`, with all columns."""
     keyed = coerce_types(require_columns(feed, (*DAY_KEY, "src_order")), figures=())
     if isinstance(locations, DataFrame):
-        # The sample can only come from the first `size` listed names that occur. Finding those
-        # reads one column, and spares the wide rows a shuffle on their skewed key.
         occurring = keep_locations(keyed.select("location").distinct(), locations)
-        locations = [row.location for row in occurring.orderBy("location").take(size)]
+        locations = first_names(occurring, size)
     return coerce_types(first_rows(keep_locations(keyed, locations), (*DAY_KEY, "src_order"), size))
 
 

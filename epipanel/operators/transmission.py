@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.functions.numeric import guarded_ratio, without_residue
-from epipanel.functions.parsing import computed_once
 from epipanel.functions.rolling import days_between, rolling_mean
 from epipanel.layout import DAY_KEY
 from epipanel.operators.cleaning import coerce_types, first_reports
@@ -43,19 +42,17 @@ def reproduction_number(
     A day counts if the earlier days that were reported carry `min_coverage` of the weight; they
     stand in for the others. Weeks without pressure or with under `min_cases` give no row.
     """
-    weights = f"array({', '.join(f'{weight!r}D' for weight in interval)})"
-    weight = f"{weights}[datediff(date, e.date) - 1]"
-    earlier = F.collect_list(F.struct("date", "cases")).over(days_between(-len(interval), -1))
-    sums = f"""aggregate(earlier, (0D AS weight, 0D AS cases), (sum, e) ->
-        (sum.weight + {weight} AS weight, sum.cases + {weight} * e.cases AS cases))"""
+    weights = dict(enumerate(interval, start=1))
+    earlier = {f"ago_{days}": F.max("cases").over(days_between(-days, -days)) for days in weights}
+    coverage = " + ".join(f"nvl2(ago_{days}, {weight!r}D, 0)" for days, weight in weights.items())
+    weighted = " + ".join(f"nvl(ago_{days} * {weight!r}D, 0)" for days, weight in weights.items())
     week = days_between(-6, 0)
     shape, rate = F.col("cases") + PRIOR_SHAPE, F.col("pressure") + PRIOR_RATE
     return (
         panel.selectExpr(*DAY_KEY, "greatest(new_cases, 0) AS cases")
-        .withColumn("earlier", earlier)
-        .withColumn("sums", computed_once(F.expr(sums)))
-        .where(F.col("sums.weight") >= min_coverage)
-        .selectExpr(*DAY_KEY, "cases", "try_divide(sums.cases, sums.weight) AS pressure")
+        .withColumns(earlier)
+        .where(f"{coverage} >= {min_coverage}")
+        .selectExpr(*DAY_KEY, "cases", f"try_divide({weighted}, {coverage}) AS pressure")
         .withColumns({name: F.sum(name).over(week) for name in ("cases", "pressure")})
         .where(f"cases >= {min_cases} AND pressure > 0")
         .withColumns({"r_mean": shape / rate, "r_sd": F.sqrt(shape) / rate})

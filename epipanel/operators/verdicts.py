@@ -25,15 +25,24 @@ from epipanel.operators.columns import missing_columns
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
-def check_report(feed: DataFrame, metrics: DataFrame, limits: Limits) -> DataFrame:
-    """The four verdicts on a whole feed. The range check also shows its first violations."""
+def check_report(
+    feed: DataFrame, incidence: DataFrame, growth: DataFrame, limits: Limits
+) -> DataFrame:
+    """The four verdicts on a whole feed. The range check also shows its first violations.
+
+    One table with both metrics may be given twice, and is then judged in a single pass.
+    """
     samples = {}
-    if not missing_columns(metrics, (*DAY_KEY, "incidence_7d")):
-        shown = out_of_range(metrics, limits).select(*DAY_KEY, "incidence_7d", "reason")
+    if not missing_columns(incidence, (*DAY_KEY, "incidence_7d")):
+        shown = out_of_range(incidence, limits).select(*DAY_KEY, "incidence_7d", "reason")
         first = shown.orderBy(*DAY_KEY).limit(SAMPLE_SIZE)
         samples["incidence_range"] = first.selectExpr("sort_array(array_agg(struct(*)))").scalar()
-    inspections = input_checks(feed, limits), output_checks(metrics, limits)
-    return _gather(inspections, Inspection.overall, samples=samples)
+    if incidence is growth:
+        outputs = [output_checks(incidence, limits)]
+    else:
+        tables = {"incidence": incidence, "growth": growth}
+        outputs = [output_checks(rows, limits).of_table(name) for name, rows in tables.items()]
+    return _gather([input_checks(feed, limits), *outputs], Inspection.overall, samples=samples)
 
 
 def check_report_per_list(

@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.parsing import quoted
 from epipanel.layout import DAY_KEY
-from epipanel.plans.report import (
-    ReportSettings,
-    csv_copy,
-    read_report,
-    store_report,
-    writable_folder,
-)
+from epipanel.plans.report import Report, ReportSettings, csv_copy, read_report, writable_folder
 from epipanel.sources.csv_files import read_csv, read_csv_numbered, write_csv
 from epipanel.sources.tables import Stages
 
@@ -21,7 +15,7 @@ from epipanel.sources.tables import Stages
 def export_report(feed: DataFrame, target: str, settings: ReportSettings) -> str:
     """Write the six report tables of a harmonised feed, and give the path that they went to."""
     stages = Stages(feed.sparkSession, writable_folder(feed.sparkSession, target))
-    store_report(stages, lambda: feed, settings)
+    Report(stages, lambda: feed, settings).write()
     return stages.folder
 
 

@@ -10,14 +10,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.layout import METRIC_COLUMNS, SIGNAL_COLUMNS, STANDARD_COLUMNS
+from epipanel.layout import (
+    GROWTH_VALUES,
+    INCIDENCE_VALUES,
+    METRIC_COLUMNS,
+    SIGNAL_COLUMNS,
+    STANDARD_COLUMNS,
+)
 from epipanel.operators.checks import Limits, input_checks
 from epipanel.operators.cleaning import Locations, clean_panel
 from epipanel.operators.metrics import add_metrics
 from epipanel.operators.summary import latest_values
 from epipanel.operators.verdicts import check_report_per_group
 from epipanel.plans.logs import log_rows
-from epipanel.plans.report import metric_tables
 from epipanel.session import cached
 from epipanel.sources.commits import StoredTable
 from epipanel.sources.feed_copies import choose_copies, read_chosen, unusable_feeds
@@ -76,7 +81,8 @@ def run_feed_reports(
     panel = stages.table("panel", lambda: clean_panel(feed, by=_BY_FEED), _BY_FEED)
     with cached(add_metrics(panel, by=_BY_FEED).select(*_BY_FEED, *METRIC_COLUMNS)) as metrics:
         builders = {
-            **metric_tables(metrics, _BY_FEED),
+            "incidence": lambda: metrics.drop(*GROWTH_VALUES),
+            "growth": lambda: metrics.drop(*INCIDENCE_VALUES),
             "latest": lambda: latest_values(metrics, by=_BY_FEED),
             "checks": lambda: check_report_per_group(feed, metrics, limits, _served_feeds(copies)),
         }

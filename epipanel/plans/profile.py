@@ -1,13 +1,16 @@
 """The profiling job: a quick look at a CSV feed before anything is built on it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from epipanel.operators.cleaning import Locations, coerce_types
+from epipanel.operators.cleaning import Locations, coerce_types, keep_locations
 from epipanel.operators.columns import describe_columns
-from epipanel.operators.profiling import profile, sorted_sample
+from epipanel.operators.profiling import first_names, location_tallies, profile, sorted_sample
 from epipanel.plans.logs import log_rows
 from epipanel.session import run_together
 from epipanel.sources.csv_files import read_csv, read_feed, write_csv
+from epipanel.sources.tables import materialize
 
 # Columns that describe how a row was delivered, not what it reports.
 BOOKKEEPING = ("src_order", "received_at")
@@ -23,13 +26,15 @@ def run_profile(
     feed = read_feed(spark, source)
     # A position in the files stands in for the order of a feed that has no such column of its own.
     hidden = [] if dict(feed.dtypes)["src_order"] == "bigint" else ["src_order"]
-    summary = profile(feed, locations, bookkeeping=BOOKKEEPING)
-    run_together(
-        spark,
-        lambda: write_csv(summary, f"{output}/profile"),
-        lambda: write_csv(sorted_sample(feed, locations).drop(*hidden), f"{output}/sample"),
-        lambda: write_csv(describe_columns(coerce_types(feed).drop(*hidden)), f"{output}/columns"),
-    )
-    written = read_csv(spark, f"{output}/profile", summary.schema)
+    n_columns = sum(name not in BOOKKEEPING for name in feed.columns)
+    tallies = materialize(keep_locations(location_tallies(feed), locations), "tallies")
+    tables = {
+        "profile": profile(tallies, n_columns),
+        "sample": sorted_sample(feed, None if locations is None else first_names(tallies)),
+        "columns": describe_columns(coerce_types(feed).drop(*hidden)),
+    }
+    writes = [partial(write_csv, rows.drop(*hidden), f"{output}/{n}") for n, rows in tables.items()]
+    run_together(spark, *writes)
+    written = read_csv(spark, f"{output}/profile", tables["profile"].schema)
     log_rows(written, "Profile")
     return written

@@ -3,7 +3,8 @@
     feed -> raw -> panel -> incidence, growth -> incidence_wide, growth_wide, latest
 
 A report is a folder with a Parquet table for each of these, `checks` with the four verdicts,
-`overview` with the panel's extent, and under `csv` a copy of each report table.
+`overview` with the panel's extent, and under `csv` a copy of each report table. Every stage reads
+the stored tables of those before it, so neither a stop nor a lost executor undoes a finished one.
 """
 
 import datetime as dt
@@ -16,32 +17,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.functions.parsing import ISO_DATE, parse_date, parse_name
-from epipanel.layout import (
-    DAY_KEY,
-    GROWTH_VALUES,
-    INCIDENCE_VALUES,
-    METRIC_COLUMNS,
-    SIGNAL_COLUMNS,
-    STANDARD_COLUMNS,
-)
+from epipanel.layout import DAY_KEY, SIGNAL_COLUMNS, STANDARD_COLUMNS
+from epipanel.operators import metrics
 from epipanel.operators.checks import Limits
 from epipanel.operators.cleaning import clean_panel, keep_locations
 from epipanel.operators.columns import harmonize
 from epipanel.operators.comparison import side_by_side
-from epipanel.operators.metrics import STANDARD, MetricRules, add_metrics
+from epipanel.operators.metrics import STANDARD, MetricRules
 from epipanel.operators.profiling import name_sample, panel_summary
-from epipanel.operators.summary import latest_values
+from epipanel.operators.summary import latest_summary
 from epipanel.operators.verdicts import check_report
 from epipanel.plans.logs import log_rows, logger
-from epipanel.session import cached, run_together
+from epipanel.session import run_together
 from epipanel.sources.csv_files import first_usable_copy, read_feed, write_csv
 from epipanel.sources.folders import is_writable
 from epipanel.sources.tables import Stages, read_run
 
 REPORT_TABLES = ("panel", "incidence", "growth", "incidence_wide", "growth_wide", "latest")
 
-Builders = dict[str, Callable[[], DataFrame]]
-
 
 @dataclass(frozen=True)
 class ReportSettings:
@@ -83,69 +76,98 @@ def run_report(
     load_feed = partial(_load_feed, spark, source, settings)
     # The CSV text is parsed once. Cleaning and the checks both read the stored result.
     raw = stages.table("raw", lambda: _relevant_part(load_feed(), settings))
-
-    def findings(panel: DataFrame, metrics: DataFrame) -> Builders:
-        listed = keep_locations(raw, settings.locations)
-        return {
-            "checks": lambda: check_report(listed, metrics, settings.limits),
-            "overview": lambda: _overview(panel, load_feed, settings),
-        }
-
-    tables = store_report(stages, lambda: raw, settings, further=findings)
-    log_rows(tables["overview"], "Panel")
-    failed = tables["checks"].where("NOT passed").select("check_name", "n_flagged", "n_rows")
+    report = Report(stages, lambda: raw, settings)
+    _, checks, overview = run_together(
+        spark, report.write, report.checks, partial(report.overview, load_feed)
+    )
+    log_rows(overview, "Panel")
+    failed = checks.where("NOT passed").select("check_name", "n_flagged", "n_rows")
     log_rows(failed, "Failed check", logging.WARNING)
     return stages.folder
 
 
-def store_report(
-    stages: Stages,
-    load_feed: Callable[[], DataFrame],
-    settings: ReportSettings,
-    names: Sequence[str] = REPORT_TABLES,
-    further: Callable[[DataFrame, DataFrame], Builders] | None = None,
-) -> dict[str, DataFrame]:
-    """Store the panel and the other report tables in `names`, and give them as stored.
-
-    The feed is loaded only if the run has not finished its panel. The metrics are calculated once
-    for all tables, and only if one of them is still to be written.
+@dataclass(frozen=True)
+class Report:
+    """The stages of one run. Asking for a table stores it, and first those that it is made of.
 
-    Args:
-        further: given the panel and its metrics, says what else to store beside the report.
+    Attributes:
+        load_feed: gives the harmonised feed. It is called only for a stage that is still to do.
     """
-    panel = stages.table(
-        "panel",
-        lambda: clean_panel(load_feed(), settings.locations, measure=settings.rules.measure),
-    )
-    with cached(add_metrics(panel, settings.rules).select(*METRIC_COLUMNS)) as metrics:
-        compared = settings.locations if settings.compared is None else settings.compared
-        derived = report_tables(metrics, compared or ())
-        builders = {name: derived[name] for name in names if name != "panel"}
-        copied = {"panel": lambda: panel, **builders} if settings.csv_copies else {}
-        tables, *_ = run_together(
-            stages.spark,
-            partial(stages.tables, builders | (further(panel, metrics) if further else {})),
-            *(partial(stages.export, csv_copy(n), build, write_csv) for n, build in copied.items()),
+
+    stages: Stages
+    load_feed: Callable[[], DataFrame]
+    settings: ReportSettings
+
+    def write(self) -> None:
+        """Store all six report tables, and their CSV copies if those are wanted."""
+        run_together(self.stages.spark, *(partial(self._write, name) for name in REPORT_TABLES))
+
+    def panel(self) -> DataFrame:
+        """One complete row for each location and day."""
+        locations, measure = self.settings.locations, self.settings.rules.measure
+        return self.stages.table(
+            "panel", lambda: clean_panel(self.load_feed(), locations, measure=measure)
         )
-    return {"panel": panel, **tables}
 
+    def incidence(self) -> DataFrame:
+        """The daily and the 7-day incidence of each panel row."""
+        rules = self.settings.rules
+        return self.stages.table("incidence", lambda: metrics.incidence(self.panel(), rules))
+
+    def growth(self) -> DataFrame:
+        """The weekly sums and the growth factor of each panel row."""
+        rules = self.settings.rules
+        return self.stages.table("growth", lambda: metrics.growth(self.panel(), rules))
 
-def metric_tables(metrics: DataFrame, by: Sequence[str] = ()) -> Builders:
-    """How to make the incidence and the growth table from a table with both metrics."""
-    return {
-        "incidence": lambda: metrics.select(*by, *DAY_KEY, *INCIDENCE_VALUES),
-        "growth": lambda: metrics.select(*by, *DAY_KEY, *GROWTH_VALUES),
-    }
+    def incidence_wide(self) -> DataFrame:
+        """The 7-day incidence of the compared locations side by side."""
+        return self._wide("incidence_wide", self.incidence, "incidence_7d")
 
+    def growth_wide(self) -> DataFrame:
+        """The growth factor of the compared locations side by side."""
+        return self._wide("growth_wide", self.growth, "growth_7d")
 
-def report_tables(metrics: DataFrame, compared: Sequence[str]) -> Builders:
-    """How to make the five report tables that follow from the metrics."""
-    return {
-        **metric_tables(metrics),
-        "incidence_wide": lambda: side_by_side(metrics, "incidence_7d", compared),
-        "growth_wide": lambda: side_by_side(metrics, "growth_7d", compared),
-        "latest": lambda: latest_values(metrics).orderBy("location"),
-    }
+    def latest(self) -> DataFrame:
+        """Each location's last day with that day's metrics."""
+
+        def build() -> DataFrame:
+            return latest_summary(self.panel(), self.incidence(), self.growth()).orderBy("location")
+
+        return self.stages.table("latest", build)
+
+    def checks(self) -> DataFrame:
+        """The verdicts of the four checks."""
+
+        def build() -> DataFrame:
+            listed = keep_locations(self.load_feed(), self.settings.locations)
+            return check_report(listed, self.incidence(), self.growth(), self.settings.limits)
+
+        return self.stages.table("checks", build)
+
+    def overview(self, load_whole_feed: Callable[[], DataFrame]) -> DataFrame:
+        """The panel's extent. An empty one comes with names that the feed does have."""
+
+        def build() -> DataFrame:
+            panel = self.panel()
+            examples = sorted(name_sample(load_whole_feed()).collect()) if panel.isEmpty() else []
+            names = F.lit([example.location for example in examples]).cast("array<string>")
+            summary = panel_summary(panel, with_names=self.settings.locations is not None)
+            return summary.withColumn("example_names", names)
+
+        return self.stages.table("overview", build)
+
+    def _wide(self, name: str, metric: Callable[[], DataFrame], value: str) -> DataFrame:
+        compared = self.settings.compared or self.settings.locations or ()
+        return self.stages.table(name, lambda: side_by_side(metric(), value, compared))
+
+    def _write(self, name: str) -> None:
+        rows = getattr(self, name)()
+        if not self.settings.csv_copies:
+            return
+        # Copies are for people to read, but every day of every location is not worth a sort.
+        key = tuple(column for column in DAY_KEY if column in rows.columns)
+        is_short = key != DAY_KEY or self.settings.locations is not None
+        self.stages.export(csv_copy(name), rows.orderBy(*key) if is_short else rows, write_csv)
 
 
 def read_report(spark: SparkSession, path: str) -> dict[str, DataFrame]:
@@ -199,13 +221,3 @@ def _relevant_part(feed: DataFrame, settings: ReportSettings) -> DataFrame:
         return part
     names = list(settings.locations)
     return part.where(parse_name("location").isin(names) | F.col("location").isin(names))
-
-
-def _overview(
-    panel: DataFrame, load_feed: Callable[[], DataFrame], settings: ReportSettings
-) -> DataFrame:
-    """The panel's extent. An empty one comes with names that the feed does have."""
-    examples = sorted(name_sample(load_feed()).collect()) if panel.isEmpty() else []
-    names = F.lit([example.location for example in examples]).cast("array<string>")
-    summary = panel_summary(panel, with_names=settings.locations is not None)
-    return summary.withColumn("example_names", names)

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from epipanel.layout import METRIC_COLUMNS
+from epipanel.layout import GROWTH_VALUES, INCIDENCE_VALUES, METRIC_COLUMNS
 from epipanel.operators.checks import Limits
 from epipanel.operators.cleaning import clean_panel
 from epipanel.operators.comparison import side_by_side_per_list
@@ -14,7 +14,6 @@ from epipanel.operators.summary import SUMMARY_TYPES, latest_values
 from epipanel.operators.verdicts import check_report_per_list
 from epipanel.operators.watchlists import per_list
 from epipanel.plans.logs import log_rows
-from epipanel.plans.report import metric_tables
 from epipanel.session import cached
 from epipanel.sources.tables import Stages
 
@@ -36,7 +35,8 @@ def run_watchlist_reports(
 
         tables = stages.tables(
             {
-                **metric_tables(metrics),
+                "incidence": lambda: metrics.drop(*GROWTH_VALUES),
+                "growth": lambda: metrics.drop(*INCIDENCE_VALUES),
                 "side_by_side": lambda: side_by_side_per_list(metrics, watchlists),
                 "latest": latest,
                 "checks": lambda: check_report_per_list(feed, metrics, limits, watchlists),

@@ -20,7 +20,8 @@ def check_report(
 ) -> DataFrame:
     """Store and give the verdicts of all four checks over all locations."""
     feed = inputs.feed(spark, data_dir)
-    report = verdicts.check_report(feed, _metrics_if_possible(feed), limits)
+    metrics = _metrics_if_possible(feed)
+    report = verdicts.check_report(feed, metrics, metrics, limits)
     return save(report, f"{inputs.output_folder(spark, output, 'checks')}/checks")
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.layout import DAY_KEY
 from epipanel.plans import exports
-from epipanel.plans.report import ReportSettings, report_days, store_report
+from epipanel.plans.report import Report, ReportSettings, report_days
 from epipanel.plans.watchlist_reports import run_watchlist_reports
 from epipanel.queries import inputs
-from epipanel.sources.tables import Stages
+from epipanel.sources.tables import Stages, read_run
 
 
 def report_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -22,11 +22,11 @@ def report_export(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def report_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run a report as far as its incidence, then resume it from its stored tables and finish it."""
-    load_feed, settings = partial(inputs.feed, spark, data_dir), ReportSettings(csv_copies=False)
-    first = inputs.stages(spark, output, "report")
-    store_report(first, load_feed, settings, ["panel", "incidence"])
-    resumed = Stages(spark, first.folder, first.run_id)
-    tables = store_report(resumed, load_feed, settings, ["panel", "incidence", "growth", "latest"])
+    load_feed, settings = partial(inputs.feed, spark, data_dir), ReportSettings()
+    stopped = inputs.stages(spark, output, "report")
+    Report(stopped, load_feed, settings).incidence()
+    Report(Stages(spark, stopped.folder, stopped.run_id), load_feed, settings).latest()
+    tables = read_run(spark, stopped.folder, ("panel", "incidence", "growth", "latest"))
     values = ("new_cases", "incidence_7d", "cases_7d", "growth_7d", "last_data_date")
     return report_days(tables).select(*DAY_KEY, *values)
 

@@ -7,6 +7,7 @@ schema, so a write that was cut short is never read and an empty table keeps its
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future
 from functools import partial
 from typing import Any
 
@@ -87,15 +88,22 @@ class Stages:
 
     def __init__(self, spark: SparkSession, folder: str, run_id: str | None = None) -> None:
         self.spark, self.folder, self.run_id = spark, folder, run_id or uuid.uuid4().hex
+        self._outcomes: dict[str, Future[DataFrame]] = {}
 
     def table(
         self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """A stage's stored table. `build` is called only if this run has not finished it."""
-        path = f"{self.folder}/{name}"
-        if self._has_finished(path):
-            return read_table(self.spark, path)
-        return write_table(build(), path, partition_by, run_id=self.run_id)
+        """A stage's stored table. `build` is called only if this run has not finished it.
+
+        Of several threads that ask for a table, the first writes it and all share the outcome.
+        """
+        attempt: Future[DataFrame] = Future()
+        if self._outcomes.setdefault(name, attempt) is attempt:
+            try:
+                attempt.set_result(self._reuse_or_write(name, build, partition_by))
+            except BaseException as error:
+                attempt.set_exception(error)
+        return self._outcomes[name].result()
 
     def tables(
         self, builders: Mapping[str, Callable[[], DataFrame]], partition_by: Sequence[str] = ()
@@ -104,14 +112,20 @@ class Stages:
         actions = [partial(self.table, *stage, partition_by) for stage in builders.items()]
         return dict(zip(builders, run_together(self.spark, *actions)))
 
-    def export(
-        self, name: str, build: Callable[[], DataFrame], write: Callable[[DataFrame, str], None]
-    ) -> None:
+    def export(self, name: str, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> None:
         """A stage that is written in another format and not read again, such as a CSV copy."""
         path = f"{self.folder}/{name}"
         if not self._has_finished(path):
-            write(build(), path)
+            write(rows, path)
             _write_note(self.spark, path, run_id=self.run_id)
 
+    def _reuse_or_write(
+        self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str]
+    ) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        if self._has_finished(path):
+            return read_table(self.spark, path)
+        return write_table(build(), path, partition_by, run_id=self.run_id)
+
     def _has_finished(self, path: str) -> bool:
         return _read_note(self.spark, path).get("run_id") == self.run_id

@@ -85,7 +85,7 @@ def test_the_growth_check_counts_overlapping_anomalies_and_passes(spark):
 
 def test_the_report_counts_all_violations_and_shows_the_first_ten(spark):
     feed, metrics = table(spark, FEED, []), metrics_with(spark, [-1] * 12)
-    table_of_four = verdicts.check_report(feed, metrics, LIMITS)
+    table_of_four = verdicts.check_report(feed, metrics, metrics, LIMITS)
     verdict = table_of_four.where("check_name = 'incidence_range'").first()
     assert (verdict.passed, verdict.n_flagged) == (False, 12)
     shown = [row["date"] for row in json.loads(verdict.metrics)["sample"]]

@@ -5,6 +5,7 @@ import logging
 import re
 import shutil
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -12,7 +13,7 @@ from epipanel import cli
 from epipanel.operators.checks import Limits
 from epipanel.operators.columns import LayoutError
 from epipanel.plans.profile import run_profile
-from epipanel.plans.report import REPORT_TABLES, ReportSettings, read_report, run_report
+from epipanel.plans.report import REPORT_TABLES, Report, ReportSettings, read_report, run_report
 from epipanel.plans.watchlist_reports import run_watchlist_reports
 from epipanel.queries import checks, cleaning_sql, comparisons_sql, inputs
 from epipanel.queries.index import all_queries
@@ -70,8 +71,10 @@ def test_the_report_compares_the_listed_locations(spark, finished):
     assert overview == [(30, day(1), last, 2, "North|South End", [])]
 
 
-def test_every_table_has_an_equal_csv_copy(spark, finished):
+def test_every_table_has_an_equal_csv_copy_in_order(spark, finished):
     for name, rows in read_report(spark, finished).items():
+        keys = [list(record.values())[:2] for record in records_in(Path(finished, "csv", name))]
+        assert keys == sorted(keys)
         assert rows_of(read_csv(spark, f"{finished}/csv/{name}", rows.schema)) == rows_of(rows)
 
 
@@ -105,6 +108,13 @@ def test_a_stopped_run_resumes_without_its_feed(spark, source, finished, tmp_pat
     assert files_under(tmp_path) == everything
 
 
+def test_a_failing_stage_is_tried_once_however_many_tables_need_it(spark, tmp_path):
+    load_feed = Mock(side_effect=OSError("made-up failure"))
+    with pytest.raises(OSError, match="made-up failure"):
+        Report(Stages(spark, str(tmp_path)), load_feed, SETTINGS).write()
+    assert load_feed.call_count == 1
+
+
 def test_a_report_that_is_half_replaced_is_not_read(spark, finished, tmp_path):
     shutil.copytree(finished, tmp_path, dirs_exist_ok=True)
     Stages(spark, str(tmp_path)).table("panel", lambda: read_table(spark, f"{finished}/panel"))
