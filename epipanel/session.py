@@ -19,6 +19,8 @@ def build_session(
         "spark.ui.showConsoleProgress": "false",
         # Recording the Python call site of every expression triples the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One report or stream batch generates more than the 100 classes that are kept by default.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName("epipanel").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

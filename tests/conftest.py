@@ -14,7 +14,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         # A zone far from UTC exposes any day that is taken from a timestamp with a zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.memory": "6g",

@@ -1,6 +1,7 @@
 """Each query that SQL can state gives the columns, types and rows of that SQL."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -24,17 +25,33 @@ WITHOUT_SQL = {
     "wave_segments",
 }
 
+WITH_SQL = [name for name in all_queries() if name not in WITHOUT_SQL]
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
 def folder(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("name", [name for name in all_queries() if name not in WITHOUT_SQL])
-def test_query_matches_its_sql(spark, name, folder):
-    query = all_queries()[name]
-    sql = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper())
-    assert_matches_sql(query(spark, folder), sql, folder)
+@pytest.fixture(scope="module")
+def comparisons(spark, folder, request):
+    """The selected comparisons, run side by side since one small query leaves most cores idle."""
+
+    def compare(name):
+        query = all_queries()[name]
+        sql = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper())
+        assert_matches_sql(query(spark, folder), sql, folder)
+
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_check_report_matches_its_sql_but_for_free_text(spark, folder):
