@@ -22,6 +22,16 @@ from epipanel.sources.tables import read_table, save
 
 FAILED_TO_RUN, FAILED_CHECK = 1, 3
 
+# The parameters that only some queries have, and the options that set them.
+_QUERY_FLAGS = {
+    "limits": "--today",
+    "compared": "--compare",
+    "through": "--through",
+    "list_id": "--list-id",
+}
+_LOCATION_HELP = "a location to keep; repeat it for more (default: all)"
+_TODAY_HELP = "the day that the date check takes for today, as yyyy-MM-dd"
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and give its exit status."""
@@ -39,7 +49,7 @@ def _report(options: argparse.Namespace) -> int:
     settings = ReportSettings(
         locations=options.location,
         compared=options.compare,
-        limits=Limits(today=options.today),
+        limits=options.limits or Limits(),
         rules=MetricRules(measure=options.measure),
         date_format=options.date_format,
         csv_copies=not options.no_csv,
@@ -58,8 +68,11 @@ def _profile(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     query = all_queries()[options.name]
-    stores_tables = "output" in inspect.signature(query).parameters
-    arguments = {"output": options.output} if stores_tables else {}
+    accepted = inspect.signature(query).parameters
+    given = {name: value for name, value in vars(options).items() if value is not None}
+    if refused := [flag for name, flag in _QUERY_FLAGS.items() if name in given.keys() - accepted]:
+        raise ValueError(f"{options.name} does not take {', '.join(refused)}")
+    arguments = {name: given[name] for name in given.keys() & accepted}
     result = query(_session(options), options.data, **arguments)
     if options.output:
         result = save(result, f"{options.output}/result")
@@ -80,43 +93,48 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
     parser.add_argument("--quiet", action="store_true", help="log only warnings and errors")
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    report = commands.add_parser("report", help="write the checked report of a CSV feed")
-    report.set_defaults(run=_report)
-    report.add_argument("source", nargs="+", help="the feed, or copies of it to try in this order")
-    _add_feed_options(report)
-    report.add_argument(
-        "--compare", action="append", help="a column of the wide tables (default: each --location)"
-    )
-    report.add_argument("--measure", default="new_cases", help="the daily count to report on")
-    report.add_argument("--date-format", default=ISO_DATE, help="such as dd/MM/yyyy")
-    report.add_argument(
-        "--today", type=dt.date.fromisoformat, default=dt.date.today(), help="for the date check"
-    )
-    report.add_argument("--run-id", help="give a stopped run's name again to resume it")
-    report.add_argument("--no-csv", action="store_true", help="write no CSV copies")
-    report.add_argument(
-        "--strict", action="store_true", help=f"exit with {FAILED_CHECK} if a check failed"
-    )
-
-    profile = commands.add_parser("profile", help="write a profile and a sample of a CSV feed")
-    profile.set_defaults(run=_profile)
-    profile.add_argument("source", help="the feed: a file, or a folder of files with one header")
-    _add_feed_options(profile)
-
-    query = commands.add_parser("query", help="run a ready-made query on landed tables")
-    query.set_defaults(run=_query)
-    query.add_argument("name", choices=all_queries(), metavar="name", help="see `epipanel list`")
-    query.add_argument("--data", required=True, help="the folder with the landed tables")
-    query.add_argument("--output", help="a folder for the query's tables and its `result`")
-    query.add_argument("--show", type=int, default=20, help="the number of rows to print")
-
+    _set_up_report(commands.add_parser("report", help="write the checked report of a CSV feed"))
+    _set_up_profile(commands.add_parser("profile", help="profile and sample a CSV feed"))
+    _set_up_query(commands.add_parser("query", help="run a ready-made query on landed tables"))
     commands.add_parser("list", help="name the ready-made queries").set_defaults(run=_list)
     return parser
 
 
-def _add_feed_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--output", required=True, help="the folder to write to")
-    command.add_argument(
-        "--location", action="append", help="a location to keep; repeat it for more (default: all)"
-    )
+def _set_up_report(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(run=_report)
+    option = command.add_argument
+    option("source", nargs="+", help="the feed, or copies of it to try in this order")
+    option("--output", required=True, help="the report's folder")
+    option("--location", action="append", help=_LOCATION_HELP)
+    option("--compare", action="append", help="a column of the wide tables (default: --location)")
+    option("--measure", default="new_cases", help="the daily count to report on")
+    option("--date-format", default=ISO_DATE, help="such as dd/MM/yyyy")
+    option("--today", dest="limits", type=_limits, metavar="DAY", help=_TODAY_HELP)
+    option("--run-id", help="give a stopped run's name again to resume it")
+    option("--no-csv", action="store_true", help="write no CSV copies")
+    option("--strict", action="store_true", help=f"exit with {FAILED_CHECK} if a check failed")
+
+
+def _set_up_profile(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(run=_profile)
+    option = command.add_argument
+    option("source", help="the feed: a file, or a folder of files with one header")
+    option("--output", required=True, help="the folder to write to")
+    option("--location", action="append", help=_LOCATION_HELP)
+
+
+def _set_up_query(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(run=_query)
+    option = command.add_argument
+    option("name", choices=all_queries(), metavar="name", help="see `epipanel list`")
+    option("--data", required=True, help="the folder with the landed tables")
+    option("--output", help="a folder for the query's tables and its `result`")
+    option("--show", type=int, default=20, help="the number of rows to print")
+    option("--today", dest="limits", type=_limits, metavar="DAY", help=_TODAY_HELP)
+    option("--compare", dest="compared", action="append", help="a location of a wide table")
+    option("--through", type=dt.date.fromisoformat, help="the last day of history or of training")
+    option("--list-id", type=int, help="the watchlist to lay out as a wide table")
+
+
+def _limits(today: str) -> Limits:
+    return Limits(today=dt.date.fromisoformat(today))

@@ -73,6 +73,7 @@ def run_report(
         run_id: a name for this run. Under the same name a stopped run resumes where it was.
     """
     stages = Stages(spark, writable_folder(spark, output), run_id)
+    logger.info("Run %s writes to %s", stages.run_id, stages.folder)
     load_feed = partial(_load_feed, spark, source, settings)
     # The CSV text is parsed once. Cleaning and the checks both read the stored result.
     raw = stages.table("raw", lambda: _relevant_part(load_feed(), settings))

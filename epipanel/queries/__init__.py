@@ -1,7 +1,8 @@
 """Ready-made queries over a folder of landed tables.
 
 Each takes a session and the folder, and gives a DataFrame. Those that store something also take
-an `output` folder, and without one use a new folder under `spark.checkpoint.dir`.
+an `output` folder, and without one use a new folder under `spark.checkpoint.dir`. Further
+parameters, such as the checks' `limits`, have their defaults in `inputs`.
 
 Beside most modules lies a `_sql` module that states the same results in plain DuckDB SQL. It is
 written to be obviously right rather than fast, and the tests hold each query to it.

@@ -37,43 +37,47 @@ def check_no_future_dates(spark: SparkSession, data_dir: str, limits: Limits = L
     )
 
 
-def check_key_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_key_completeness(
+    spark: SparkSession, data_dir: str, limits: Limits = LIMITS
+) -> DataFrame:
     """Per list: whether dates are always there, and population in at least nine rows of ten."""
-    return _inputs_per_list(spark, data_dir, LIMITS).selectExpr(
+    return _inputs_per_list(spark, data_dir, limits).selectExpr(
         "list_id", "keys_passed AS passed", "n_rows", "n_missing_date", "n_missing_population"
     )
 
 
-def check_incidence_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_incidence_range(spark: SparkSession, data_dir: str, limits: Limits = LIMITS) -> DataFrame:
     """Per list: whether every 7-day incidence is present and between 0 and 2000."""
-    return _outputs_per_list(spark, data_dir).selectExpr(
+    return _outputs_per_list(spark, data_dir, limits).selectExpr(
         "list_id", "range_passed AS passed", "n_rows", "n_violations"
     )
 
 
-def check_growth_sanity(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_growth_sanity(spark: SparkSession, data_dir: str, limits: Limits = LIMITS) -> DataFrame:
     """Per list, for information: its missing, non-positive and extreme growth factors."""
     counts = ("n_rows", "n_non_finite", "n_non_positive", "n_extreme")
-    judged = _outputs_per_list(spark, data_dir)
+    judged = _outputs_per_list(spark, data_dir, limits)
     return judged.selectExpr("list_id", "growth_passed AS passed", *counts)
 
 
-def violation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def violation_sample(spark: SparkSession, data_dir: str, limits: Limits = LIMITS) -> DataFrame:
     """Each list's first ten rows that break the range check."""
     watchlists = inputs.watchlists(spark, data_dir)
     metrics = inputs.metrics(spark, data_dir, watchlists)
-    sample = checks.violations_per_list(metrics, watchlists, LIMITS)
+    sample = checks.violations_per_list(metrics, watchlists, limits)
     return sample.select("list_id", "row_no", *DAY_KEY, *INCIDENCE_VALUES)
 
 
-def incidence_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def incidence_out_of_range(
+    spark: SparkSession, data_dir: str, limits: Limits = LIMITS
+) -> DataFrame:
     """Every location and day whose 7-day incidence is missing or implausible."""
-    return checks.out_of_range(incidence(inputs.panel(spark, data_dir)), LIMITS)
+    return checks.out_of_range(incidence(inputs.panel(spark, data_dir)), limits)
 
 
-def growth_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_anomaly_flags(spark: SparkSession, data_dir: str, limits: Limits = LIMITS) -> DataFrame:
     """Every location and day whose growth factor is missing, non-positive or extreme."""
-    return checks.growth_anomalies(growth(inputs.panel(spark, data_dir)), LIMITS)
+    return checks.growth_anomalies(growth(inputs.panel(spark, data_dir)), limits)
 
 
 def _metrics_if_possible(feed: DataFrame, watchlists: DataFrame | None = None) -> DataFrame:
@@ -88,10 +92,10 @@ def _inputs_per_list(spark: SparkSession, data_dir: str, limits: Limits) -> Data
     return _per_list(inspection, inputs.watchlists(spark, data_dir))
 
 
-def _outputs_per_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def _outputs_per_list(spark: SparkSession, data_dir: str, limits: Limits) -> DataFrame:
     watchlists = inputs.watchlists(spark, data_dir)
     metrics = _metrics_if_possible(inputs.feed(spark, data_dir), watchlists)
-    return _per_list(checks.output_checks(metrics, LIMITS), watchlists)
+    return _per_list(checks.output_checks(metrics, limits), watchlists)
 
 
 def _per_list(inspection: checks.Inspection, watchlists: DataFrame) -> DataFrame:

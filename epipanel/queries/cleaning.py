@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.layout import REQUIRED_COLUMNS, STANDARD_COLUMNS
 from epipanel.operators import audit, cleaning, reporting_habits, second_source, spellings
-from epipanel.operators.checks import signal_rows
+from epipanel.operators.checks import Limits, signal_rows
 from epipanel.operators.columns import harmonize
 from epipanel.queries import inputs
 from epipanel.sources.tables import materialize, save
@@ -32,9 +32,11 @@ def clean_listed_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.panel(spark, data_dir, inputs.watchlists(spark, data_dir))
 
 
-def filter_any_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_any_signal(
+    spark: SparkSession, data_dir: str, limits: Limits = inputs.LIMITS
+) -> DataFrame:
     """The feed rows that carry any figure, with those dated in the future marked."""
-    rows = signal_rows(inputs.feed(spark, data_dir), inputs.LIMITS)
+    rows = signal_rows(inputs.feed(spark, data_dir), limits)
     return rows.select("src_order", "location", "date", "n_signals", "is_future")
 
 

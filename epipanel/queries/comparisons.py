@@ -1,6 +1,7 @@
 """Locations beside each other: latest values, side-by-side tables and listed pairs."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,29 +30,35 @@ def latest_summary_missing_metric(spark: SparkSession, data_dir: str) -> DataFra
     return summary.latest_summary(panel, incidence(listed), growth=None)
 
 
-def summary_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_as_known(
+    spark: SparkSession, data_dir: str, days: Sequence[dt.date] = MONTH_STARTS
+) -> DataFrame:
     """The summary as it stood at the start of each month, before late rows arrived."""
-    return history.summary_as_known(inputs.feed(spark, data_dir), MONTH_STARTS)
+    return history.summary_as_known(inputs.feed(spark, data_dir), days)
 
 
-def compare_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_incidence(
+    spark: SparkSession, data_dir: str, compared: Sequence[str] = inputs.COMPARED
+) -> DataFrame:
     """The 7-day incidence of the compared locations side by side, in date order."""
-    metrics = inputs.metrics(spark, data_dir, inputs.COMPARED)
-    return comparison.side_by_side(metrics, "incidence_7d", inputs.COMPARED)
+    metrics = inputs.metrics(spark, data_dir, compared)
+    return comparison.side_by_side(metrics, "incidence_7d", compared)
 
 
-def compare_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_growth(
+    spark: SparkSession, data_dir: str, compared: Sequence[str] = inputs.COMPARED
+) -> DataFrame:
     """The growth factor of the compared locations side by side, in date order."""
-    metrics = inputs.metrics(spark, data_dir, inputs.COMPARED)
-    return comparison.side_by_side(metrics, "growth_7d", inputs.COMPARED)
+    metrics = inputs.metrics(spark, data_dir, compared)
+    return comparison.side_by_side(metrics, "growth_7d", compared)
 
 
-def pivot_last(spark: SparkSession, data_dir: str) -> DataFrame:
+def pivot_last(
+    spark: SparkSession, data_dir: str, compared: Sequence[str] = inputs.COMPARED
+) -> DataFrame:
     """The daily cases of the compared locations side by side, each as it was last sent."""
     typed = coerce_types(inputs.feed(spark, data_dir))
-    return comparison.side_by_side(
-        typed, "new_cases", inputs.COMPARED, last_by="src_order", decimals=None
-    )
+    return comparison.side_by_side(typed, "new_cases", compared, last_by="src_order", decimals=None)
 
 
 def compare_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:

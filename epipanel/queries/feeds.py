@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epipanel.operators.checks import Limits
 from epipanel.operators.columns import harmonize
 from epipanel.plans import feeds
 from epipanel.plans.logs import log_rows
@@ -65,20 +66,24 @@ def ingest_feeds(spark: SparkSession, data_dir: str, output: str | None = None)
     return ingested.raw.drop("other_columns")
 
 
-def check_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_feed_files(
+    spark: SparkSession, data_dir: str, limits: Limits = inputs.LIMITS
+) -> DataFrame:
     """Both input checks on the listed locations of every feed that has a usable copy."""
     files, lines = inputs.landed_files(spark, data_dir)
     copies = materialize(feed_copies.choose_copies(files, lines), "copies")
-    verdicts = feeds.check_feeds(copies, lines, inputs.LIMITS, inputs.watchlists(spark, data_dir))
+    verdicts = feeds.check_feeds(copies, lines, limits, inputs.watchlists(spark, data_dir))
     keys = ("n_rows", "n_missing_date", "n_missing_population", "keys_passed")
     return verdicts.select("feed_name", *keys, "n_signal_rows", "max_date", "dates_passed")
 
 
-def feed_file_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def feed_file_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None, limits: Limits = inputs.LIMITS
+) -> DataFrame:
     """Ingest, check and report on every feed; gives each feed's latest values per location."""
     stages = inputs.stages(spark, output, "feed-reports")
     files, lines = inputs.landed_files(spark, data_dir)
-    return feeds.run_feed_reports(files, lines, stages, inputs.LIMITS)["latest"]
+    return feeds.run_feed_reports(files, lines, stages, limits)["latest"]
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

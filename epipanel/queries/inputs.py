@@ -1,4 +1,4 @@
-"""The parameters and inputs that the queries share."""
+"""The default parameters and the inputs that the queries share."""
 
 import datetime as dt
 from functools import partial

@@ -29,17 +29,25 @@ def curve_clusters(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def forecast_weekly_cases(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    through: dt.date = TRAINING_THROUGH,
 ) -> DataFrame:
     """Predict weekly cases seven days ahead, for the months after those that were learnt from."""
     panel, stages = inputs.panel(spark, data_dir), inputs.stages(spark, output, "forecast")
-    return train_and_test(panel, WEEKLY_CASES, TRAINING_THROUGH, stages)["predictions"]
+    return train_and_test(panel, WEEKLY_CASES, through, stages)["predictions"]
 
 
-def rise_probability(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def rise_probability(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    through: dt.date = TRAINING_THROUGH,
+) -> DataFrame:
     """The chance that cases will be rising in a week, for the months after those learnt from."""
     panel, stages = inputs.panel(spark, data_dir), inputs.stages(spark, output, "early-warning")
-    return train_and_test(panel, RISES, TRAINING_THROUGH, stages)["predictions"]
+    return train_and_test(panel, RISES, through, stages)["predictions"]
 
 
 def _stored_curves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Reports and exports. Each query writes its tables and gives what it reads back from them."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.layout import DAY_KEY
+from epipanel.operators.checks import Limits
 from epipanel.plans import exports
 from epipanel.plans.report import Report, ReportSettings, report_days
 from epipanel.plans.watchlist_reports import run_watchlist_reports
@@ -12,10 +14,15 @@ from epipanel.queries import inputs
 from epipanel.sources.tables import Stages, read_run
 
 
-def report_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def report_export(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    compared: Sequence[str] = inputs.COMPARED,
+) -> DataFrame:
     """Write the six report tables with CSV copies, and give the size of each as written."""
     target = inputs.output_folder(spark, output, "report")
-    settings = ReportSettings(compared=inputs.COMPARED)
+    settings = ReportSettings(compared=compared)
     path = exports.export_report(inputs.feed(spark, data_dir), target, settings)
     return exports.measure_report(spark, path)
 
@@ -31,11 +38,13 @@ def report_resume(spark: SparkSession, data_dir: str, output: str | None = None)
     return report_days(tables).select(*DAY_KEY, *values)
 
 
-def watchlist_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def watchlist_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None, limits: Limits = inputs.LIMITS
+) -> DataFrame:
     """Write the checked report of every watchlist, and give their latest values."""
     feed, watchlists = inputs.feed(spark, data_dir), inputs.watchlists(spark, data_dir)
     stages = inputs.stages(spark, output, "watchlist-reports")
-    return run_watchlist_reports(feed, watchlists, stages, inputs.LIMITS)["latest"]
+    return run_watchlist_reports(feed, watchlists, stages, limits)["latest"]
 
 
 def sorted_panel_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

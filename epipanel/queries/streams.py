@@ -5,6 +5,7 @@ Run one again with the same `output` and it resumes, reading only the files that
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epipanel.operators.checks import Limits
 from epipanel.plans.incremental import RevisedPanel
 from epipanel.queries import inputs
 from epipanel.sources.catalog import load, load_stream
@@ -57,18 +58,20 @@ def stream_upsert_revisions(
     return panel.read()
 
 
-def stream_input_checks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_input_checks(
+    spark: SparkSession, data_dir: str, output: str | None = None, limits: Limits = inputs.LIMITS
+) -> DataFrame:
     """Run both input checks on each day's arrivals."""
-    checks = ArrivalChecks(spark, inputs.output_folder(spark, output, "arrivals"), inputs.LIMITS)
+    checks = ArrivalChecks(spark, inputs.output_folder(spark, output, "arrivals"), limits)
     finish(checks.start(load_stream(spark, data_dir, "daily_reports")))
     return checks.verdicts.read()
 
 
 def stream_watchlist_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, limits: Limits = inputs.LIMITS
 ) -> DataFrame:
     """Tell each list's owner about arriving rows that would break its input checks."""
     folder = inputs.output_folder(spark, output, "alerts")
-    monitor = WatchlistAlerts(inputs.watchlists(spark, data_dir), folder, inputs.LIMITS)
+    monitor = WatchlistAlerts(inputs.watchlists(spark, data_dir), folder, limits)
     finish(monitor.start(load_stream(spark, data_dir, "daily_reports")))
     return monitor.alerts.read()

@@ -15,12 +15,15 @@ HISTORY_THROUGH = dt.date(2024, 10, 20)
 
 
 def append_daily_metrics(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    through: dt.date = HISTORY_THROUGH,
 ) -> DataFrame:
     """Store the history in a first run and append the later days in a second; gives all rows."""
     daily = incremental.DailyMetrics(spark, inputs.output_folder(spark, output, "daily"))
     feed = inputs.feed(spark, data_dir)
-    is_history = parse_date("date") <= HISTORY_THROUGH
+    is_history = parse_date("date") <= through
     if not daily.table.commits():
         daily.append(clean_panel(feed.where(is_history)))
     daily.append(clean_panel(feed.where(~is_history)))

@@ -4,12 +4,15 @@ Running totals live in Spark's state store, where they take one row per day of a
 per location. Each batch stores the totals that changed, whole, so a replay counts nothing twice.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from epipanel.operators.checks import Limits, input_checks, row_facts
+from epipanel.operators.cleaning import aggregate_locations
 from epipanel.operators.watchlists import per_list
 from epipanel.plans.incremental import follow
 from epipanel.sources.commits import COMMIT_NO, KeyedTable
@@ -82,7 +85,8 @@ class WatchlistAlerts:
 
     def start(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or resume, raising alerts from a stream of reports."""
-        totals = location_alerts(reports, self.limits)
+        count_alerts = partial(location_alerts, limits=self.limits)
+        totals = aggregate_locations(reports, self.watchlists, count_alerts)
         return start_batches(totals, self._store, f"{self.folder}/checkpoint", every)
 
     def _store(self, totals: DataFrame) -> None:

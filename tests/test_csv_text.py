@@ -38,8 +38,8 @@ def test_every_short_line_splits_as_it_would_by_hand(spark):
 
 def test_very_long_lines_are_read_whole(spark):
     lines = ['a,"' + 'x,""' * 200_000 + '",b', '"' + 'x""' * 200_000, '"a",' * 50_000]
-    for line, fields, _ in split(spark, lines):
-        assert fields == read_slowly(line)
+    expected = [["a", 'x,"' * 200_000, "b"], None, ["a"] * 50_000 + [""]]
+    assert [fields for _, fields, _ in split(spark, lines)] == expected
 
 
 def test_only_exact_tokens_are_missing(spark):

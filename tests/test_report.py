@@ -196,3 +196,11 @@ def test_the_command_line_lists_and_runs_queries(spark, awkward_dir, tmp_path, c
     assert cli.main(["query", "clean_panel", "--data", awkward_dir, "--output", str(tmp_path)]) == 0
     result = spark.read.parquet(str(tmp_path / "result"))
     assert_matches_sql(result, cleaning_sql.CLEAN_PANEL, awkward_dir)
+
+
+def test_a_query_takes_its_own_options_and_refuses_others(spark, awkward_dir, capsys):
+    command = ["query", "compare_growth", "--data", awkward_dir, "--compare", "Flat"]
+    assert cli.main(command) == 0
+    assert "|2024-09-14|1.0|" in capsys.readouterr().out.replace(" ", "")
+    assert cli.main([*command, "--today", "2024-01-01"]) == cli.FAILED_TO_RUN
+    assert "compare_growth does not take --today" in capsys.readouterr().err
