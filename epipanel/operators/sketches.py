@@ -1,9 +1,13 @@
-"""Estimates for very large feeds. Only sketches of a fixed size are shuffled, never values."""
+"""Estimates for very large feeds. Only sketches of a fixed size are shuffled, never values.
+
+Even sketches add up when a million tasks each send one. So those of a whole feed are merged in
+two steps, first within groups of tasks.
+"""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from epipanel.functions.parsing import parse_name, quoted
@@ -17,23 +21,29 @@ _QUANTILE_ACCURACY = 2_000
 # Counters kept for each name that can be reported. More of them make the counts more exact.
 _COUNTERS_PER_NAME = 40
 
+_TASK_GROUPS = 512
+
 
 def distinct_counts(feed: DataFrame) -> DataFrame:
     """For each text column, its exact `n_values` and an estimate of how many are distinct."""
+    texts = [name for name, kind in feed.dtypes if kind == "string"]
 
-    def totals(name: str) -> Column:
+    def sketched(name: str) -> Column:
         text = F.col(quoted(name))
         # The sketch would skip an empty string, which is a value here; it does not skip its hash.
-        value = F.when(F.isnotnull(text), F.xxhash64(text))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, _DISTINCT_PRECISION))
+        sketch = F.hll_sketch_agg(F.when(F.isnotnull(text), F.xxhash64(text)), _DISTINCT_PRECISION)
+        return F.struct(F.count(text).alias("n_values"), sketch.alias("sketch")).alias(name)
+
+    def merged(name: str) -> Column:
+        part = F.col(quoted(name))
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(text).alias("n_values"),
-            estimate.alias("approx_distinct"),
+            F.coalesce(F.sum(part.n_values), F.lit(0)).alias("n_values"),
+            F.hll_sketch_estimate(F.hll_union_agg(part.sketch)).alias("approx_distinct"),
         )
 
-    texts = [totals(name) for name, kind in feed.dtypes if kind == "string"]
-    return feed.agg(F.array(*texts).alias("totals")).select(F.inline("totals"))
+    parts = _by_task_group(feed).agg(*map(sketched, texts))
+    return parts.agg(F.array(*map(merged, texts)).alias("totals")).select(F.inline("totals"))
 
 
 def daily_quantiles(
@@ -57,10 +67,19 @@ def heavy_reporters(feed: DataFrame, share: float = 0.01) -> DataFrame:
     and the sketch's error is under a tenth of the share.
     """
     most_names = math.ceil(2 / share)
-    frequent = f"approx_top_k(location, {most_names}, {most_names * _COUNTERS_PER_NAME})"
-    names = feed.select(parse_name("location").alias("location")).dropna()
+    counters = most_names * _COUNTERS_PER_NAME
+    sketch = F.expr(f"approx_top_k_accumulate(location, {counters}) AS sketch")
+    frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_names})"
     return (
-        names.selectExpr(f"{frequent} AS frequent", "count(*) AS total_rows")
+        _by_task_group(feed.select(parse_name("location").alias("location")).dropna())
+        .agg(sketch, F.count("*").alias("n_rows"))
+        # Unlike a global aggregate, a constant key gives no row when there is no sketch to merge.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"{frequent} AS frequent"), F.sum("n_rows").alias("total_rows"))
         .selectExpr("inline(frequent) AS (location, approx_rows)", "total_rows")
         .where(F.col("approx_rows") >= F.col("total_rows") * (0.75 * share))
     )
+
+
+def _by_task_group(rows: DataFrame) -> GroupedData:
+    return rows.withColumn("_group", F.spark_partition_id() % _TASK_GROUPS).groupBy("_group")

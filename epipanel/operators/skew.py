@@ -60,8 +60,10 @@ def spread_join(
         raise ValueError(f"Only inner and left joins can be spread, not {how!r}")
     keys = list(on)
     hot = F.broadcast(hot_keys(skewed, keys) if hot is None else hot)
-    own_slot = F.expr(f"pmod(hash({salt_by}), coalesce(_slots, 1))")
-    every_slot = F.expr("explode(sequence(0, coalesce(_slots, 1) - 1))")
+    # A key with a null in it matches nothing, so its rows may go to any task at all.
+    has_null = " OR ".join(f"{key} IS NULL" for key in keys)
+    own_slot = F.expr(f"if({has_null}, hash({salt_by}), pmod(hash({salt_by}), nvl(_slots, 1)))")
+    every_slot = F.expr("explode(sequence(0, nvl(_slots, 1) - 1))")
     dealt = skewed.join(hot, keys, "left").withColumn("_slot", own_slot).drop("_slots")
     copied = other.join(hot, keys, "left").withColumn("_slot", every_slot).drop("_slots")
     return dealt.join(copied, [*keys, "_slot"], how).drop("_slot")

@@ -64,8 +64,7 @@ def read_csv_numbered(spark: SparkSession, path: str, schema: StructType) -> Dat
         {"_file": F.col("_metadata.file_name"), "_read": F.monotonically_increasing_id()}
     )
     place = F.row_number().over(Window.partitionBy("_file").orderBy("_read"))
-    placed = located.withColumn("_place", place).drop("_read")
-    return number_across_files(placed, n_files=len(rows.inputFiles()))
+    return number_across_files(located.withColumn("_place", place).drop("_read"))
 
 
 def should_split(spark: SparkSession, path: str) -> bool:
@@ -94,7 +93,8 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     records = _reader(spark, multiline).csv(path, _text_schema(names), enforceSchema=unchecked)
     own_order = [name for name in names if normalize_name(name) == "src_order"]
     if own_order:
-        order = f"try_cast({quoted(own_order[0])} AS BIGINT)"
+        # A row whose own order cannot be read comes last, rather than not at all.
+        order = f"coalesce(try_cast({quoted(own_order[0])} AS BIGINT), {2**63 - 1})"
     else:
         order = """struct(_metadata.file_path, _metadata.file_block_start,
                           monotonically_increasing_id() AS position)"""

@@ -9,20 +9,19 @@ from pyspark.sql import functions as F
 
 from epipanel.sources.tables import materialize
 
-MAX_BROADCAST_FILES = 100_000
 
-
-def number_across_files(rows: DataFrame, n_files: int) -> DataFrame:
+def number_across_files(rows: DataFrame) -> DataFrame:
     """Turn `_file`, as Spark named it, and `_place` in it, from 1, into a leading `row_no`."""
     # Spark counts tasks, and files within a task, in names that can outgrow their padding.
     counters = [F.regexp_extract("_file", p, 1).cast("int") for p in (r"^part-(\d+)", r"c(\d+)\.")]
     so_far = Window.orderBy(*counters).rowsBetween(Window.unboundedPreceding, 0)
     sizes = rows.groupBy("_file").agg(F.count("*").alias("_rows"))
     offsets = sizes.select("_file", (F.sum("_rows").over(so_far) - F.col("_rows")).alias("_before"))
-    if n_files <= MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
-    numbered = rows.join(offsets, "_file").selectExpr("_before + _place AS row_no", "*")
-    return numbered.drop("_file", "_place", "_before")
+    return (
+        rows.join(materialize(offsets, "offsets"), "_file")
+        .selectExpr("_before + _place AS row_no", "*")
+        .drop("_file", "_place", "_before")
+    )
 
 
 def with_row_numbers(rows: DataFrame, *order: str) -> DataFrame:
@@ -31,4 +30,4 @@ def with_row_numbers(rows: DataFrame, *order: str) -> DataFrame:
     placed = stored.withColumns(
         {"_file": F.col("_metadata.file_name"), "_place": F.col("_metadata.row_index") + 1}
     )
-    return number_across_files(placed, n_files=len(stored.inputFiles()))
+    return number_across_files(placed)

@@ -95,8 +95,9 @@ def test_a_large_file_is_split_unless_a_value_holds_a_line_break(
 
 
 def test_a_feeds_own_order_outranks_that_of_its_lines(spark, tmp_path):
-    text = f"src_order,{HEADER}10,A,2021-01-01,1,9\n9,A,2021-01-01,2,9\n"
-    assert rows_of(clean_panel(read_feed(spark, write(tmp_path, text))), "new_cases") == [(2,)]
+    lines = ["10,A,2021-01-01,1,9", "?,A,2021-01-01,3,9", "9,A,2021-01-01,2,9", ",B,2021-01-01,4,9"]
+    feed = read_feed(spark, write(tmp_path, f"src_order,{HEADER}" + "\n".join(lines)))
+    assert rows_of(clean_panel(feed), "location", "new_cases") == [("A", 2), ("B", 4)]
 
 
 def test_files_with_another_header_are_not_read_by_position(spark, tmp_path):

@@ -76,6 +76,18 @@ def test_a_spread_join_gives_the_plain_result_from_several_tasks(spark, how):
         assert tasks.distinct().count() > 2
 
 
+def test_rows_without_a_key_are_spread_too(spark):
+    keyless = spark.range(100).selectExpr("id", "nullif(id, id) AS key")
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        other = spark.range(3).toDF("key")
+        joined = skew.spread_join(keyless, other, ["key"], salt_by="id", how="left")
+        tasks = rows_of(joined.select(F.spark_partition_id()))
+    assert len(tasks) == 100 and len(set(tasks)) > 2
+
+
 def test_rows_are_numbered_through_many_files(spark):
     with (
         session_setting(spark, "spark.sql.adaptive.enabled", "false"),
