@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.log.level": "OFF",
     }
-    session = build_session("local[4]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[4, 2]", settings)
     yield session
     session.stop()
 

@@ -67,7 +67,10 @@ def land(folder: Path, name: str, rows: Iterable[Sequence | Mapping]) -> None:
     target = folder / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     file = target / f"part-{len(list(target.iterdir())):05d}.parquet"
-    pq.write_table(arrow_table(SCHEMAS[name], rows), file)
+    # Under a hidden name, a running stream cannot pick the file up before it is whole.
+    draft = file.with_name(f".{file.name}")
+    pq.write_table(arrow_table(SCHEMAS[name], rows), draft)
+    draft.rename(file)
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

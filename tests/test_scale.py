@@ -4,14 +4,17 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from epipanel.operators import audit, skew
 from epipanel.operators.cleaning import clean_panel
+from epipanel.plans.report import Report, ReportSettings
 from epipanel.queries import cleaning, comparisons, inputs, metrics
 from epipanel.sources import folders
+from epipanel.sources.csv_files import read_csv, write_csv
 from epipanel.sources.numbering import with_row_numbers
-from epipanel.sources.tables import materialize
+from epipanel.sources.tables import Stages, materialize
 from tests.support import assert_rows, physical_plan, rows_of, session_setting
 
 
@@ -97,6 +100,22 @@ def test_rows_are_numbered_through_many_files(spark):
     assert rows_of(numbered) == [(key + 1, key) for key in range(1000)]
 
 
+def test_tasks_that_die_halfway_lose_and_double_no_row(spark, sample_dir, tmp_path):
+    def die_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up loss of a task")
+
+    feed = inputs.feed(spark, sample_dir)
+    shaky = feed.mapInArrow(die_once, feed.schema)
+    write_csv(shaky, str(tmp_path / "export"))
+    exported = read_csv(spark, str(tmp_path / "export"), feed.schema)
+    assert rows_of(exported, "src_order") == rows_of(feed, "src_order")
+    latest = Report(Stages(spark, str(tmp_path)), lambda: shaky, ReportSettings()).latest()
+    assert_rows(latest, comparisons.latest_summary(spark, sample_dir))
+
+
 def test_working_tables_go_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get(folders.SHARED_FOLDER_SETTING)
     assert all(shared in file for file in materialize(spark.range(3), "trial").inputFiles())

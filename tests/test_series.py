@@ -75,6 +75,21 @@ def test_planted_waves_are_found_despite_spikes_and_weekly_reporting(spark):
         assert not wave.ongoing
 
 
+def test_a_wave_spans_no_long_silence_and_stray_rows_make_none(spark):
+    rising = {number: number for number in range(4, 74)}
+    courses = {
+        "Mistyped year": rising | {3700: 70},
+        "Interrupted": rising | {number + 200: count for number, count in rising.items()},
+        "A few rows": [5, 90, 5],
+    }
+    found = waves.wave_segments(add_metrics(panel_of(spark, courses)))
+    assert rows_of(found, "location", "wave_no", "end_date", "ongoing") == [
+        ("Interrupted", 1, day(73), False),
+        ("Interrupted", 2, day(273), True),
+        ("Mistyped year", 1, day(73), True),
+    ]
+
+
 def test_waves_are_numbered_in_order_and_never_overlap(spark, sample_dir):
     found = sorted(metrics.wave_segments(spark, sample_dir).collect())
     assert all(wave.start_date <= wave.peak_date <= wave.end_date for wave in found)

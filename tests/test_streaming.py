@@ -67,6 +67,19 @@ def test_tables_are_current_after_every_batch(spark, tmp_path):
     assert after(report(4, "B", 1, 8), report(2, "A", 2, 1)) == [("A", day(2), 11)]
 
 
+def test_a_running_stream_takes_in_files_as_they_land(spark, tmp_path):
+    land(tmp_path, "daily_reports", [report(1, "A", 1, 5)])
+    live = LivePanel(spark, str(tmp_path / "live"))
+    stream = live.start(load_stream(spark, str(tmp_path), "daily_reports"), every="1 second")
+    try:
+        stream.processAllAvailable()
+        land(tmp_path, "daily_reports", [report(2, "A", 2, 6)])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert rows_of(live.panel.read(), "new_cases") == [(5,), (6,)]
+
+
 def test_a_failure_between_two_tables_is_made_good(spark, awkward_dir, tmp_path, monkeypatch):
     def made_up_failure(*_):
         raise OSError("made-up failure")
