@@ -1,4 +1,4 @@
-"""The command line: `epipanel report`, `profile`, `query` and `list`."""
+"""The command line: `epipanel report`, `profile`, `land`, `land-copies`, `query` and `list`."""
 
 import argparse
 import datetime as dt
@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from epipanel.functions.parsing import ISO_DATE
 from epipanel.operators.checks import Limits
 from epipanel.operators.metrics import MetricRules
+from epipanel.plans.landing import PLAIN_TABLES, land_copies, land_table
 from epipanel.plans.profile import run_profile
 from epipanel.plans.report import ReportSettings, run_report
 from epipanel.queries.index import all_queries
@@ -29,6 +30,8 @@ _QUERY_FLAGS = {
     "through": "--through",
     "list_id": "--list-id",
 }
+_SOURCE_HELP = "the feed: a file, or a folder of files with one header"
+_DATA_HELP = "the folder with the landed tables"
 _LOCATION_HELP = "a location to keep; repeat it for more (default: all)"
 _TODAY_HELP = "the day that the date check takes for today, as yyyy-MM-dd"
 
@@ -66,6 +69,14 @@ def _profile(options: argparse.Namespace) -> None:
     profile.show(truncate=False, vertical=True)
 
 
+def _land(options: argparse.Namespace) -> None:
+    land_table(_session(options), options.source, options.data, options.table)
+
+
+def _land_copies(options: argparse.Namespace) -> None:
+    land_copies(_session(options), {name: paths for name, *paths in options.feed}, options.data)
+
+
 def _query(options: argparse.Namespace) -> None:
     query = all_queries()[options.name]
     accepted = inspect.signature(query).parameters
@@ -95,6 +106,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     _set_up_report(commands.add_parser("report", help="write the checked report of a CSV feed"))
     _set_up_profile(commands.add_parser("profile", help="profile and sample a CSV feed"))
+    _set_up_land(commands.add_parser("land", help="store a CSV feed as a landed table"))
+    _set_up_land_copies(commands.add_parser("land-copies", help="land the copies of many feeds"))
     _set_up_query(commands.add_parser("query", help="run a ready-made query on landed tables"))
     commands.add_parser("list", help="name the ready-made queries").set_defaults(run=_list)
     return parser
@@ -118,16 +131,31 @@ def _set_up_report(command: argparse.ArgumentParser) -> None:
 def _set_up_profile(command: argparse.ArgumentParser) -> None:
     command.set_defaults(run=_profile)
     option = command.add_argument
-    option("source", help="the feed: a file, or a folder of files with one header")
+    option("source", help=_SOURCE_HELP)
     option("--output", required=True, help="the folder to write to")
     option("--location", action="append", help=_LOCATION_HELP)
 
 
+def _set_up_land(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(run=_land)
+    option = command.add_argument
+    option("table", choices=PLAIN_TABLES, help="the table to replace")
+    option("source", help=_SOURCE_HELP)
+    option("--data", required=True, help=_DATA_HELP)
+
+
+def _set_up_land_copies(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(run=_land_copies)
+    option = command.add_argument
+    option("--feed", nargs="+", action="append", required=True, help="a name, then its copies")
+    option("--data", required=True, help=_DATA_HELP)
+
+
 def _set_up_query(command: argparse.ArgumentParser) -> None:
     command.set_defaults(run=_query)
     option = command.add_argument
     option("name", choices=all_queries(), metavar="name", help="see `epipanel list`")
-    option("--data", required=True, help="the folder with the landed tables")
+    option("--data", required=True, help=_DATA_HELP)
     option("--output", help="a folder for the query's tables and its `result`")
     option("--show", type=int, default=20, help="the number of rows to print")
     option("--today", dest="limits", type=_limits, metavar="DAY", help=_TODAY_HELP)

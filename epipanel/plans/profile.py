@@ -9,7 +9,7 @@ from epipanel.operators.columns import describe_columns
 from epipanel.operators.profiling import first_names, location_tallies, profile, sorted_sample
 from epipanel.plans.logs import log_rows
 from epipanel.session import run_together
-from epipanel.sources.csv_files import read_csv, read_feed, write_csv
+from epipanel.sources.csv_files import has_own_order, read_csv, read_feed, write_csv
 from epipanel.sources.tables import materialize
 
 # Columns that describe how a row was delivered, not what it reports.
@@ -24,8 +24,7 @@ def run_profile(
     Names are not harmonised, so the feed must have `location` and `date` under those names.
     """
     feed = read_feed(spark, source)
-    # A position in the files stands in for the order of a feed that has no such column of its own.
-    hidden = [] if dict(feed.dtypes)["src_order"] == "bigint" else ["src_order"]
+    hidden = [] if has_own_order(feed) else ["src_order"]
     n_columns = sum(name not in BOOKKEEPING for name in feed.columns)
     tallies = materialize(keep_locations(location_tallies(feed), locations), "tallies")
     tables = {

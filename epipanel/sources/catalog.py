@@ -26,9 +26,14 @@ SCHEMAS = {
 FILES_PER_BATCH = 10_000
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a landed table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the columns it really has, so that jobs can tell when one is absent."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def load_stream(

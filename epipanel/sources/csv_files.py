@@ -103,6 +103,11 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return records.selectExpr(f"{order} AS src_order", *values)
 
 
+def has_own_order(feed: DataFrame) -> bool:
+    """Whether `read_feed` took `src_order` from a column, rather than from places in the files."""
+    return not isinstance(feed.schema["src_order"].dataType, StructType)
+
+
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names as written. Spark's own header handling would rename colliding ones."""
     first = _reader(spark, multiline=True).csv(path, header=False).first()

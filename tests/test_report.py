@@ -204,3 +204,8 @@ def test_a_query_takes_its_own_options_and_refuses_others(spark, awkward_dir, ca
     assert "|2024-09-14|1.0|" in capsys.readouterr().out.replace(" ", "")
     assert cli.main([*command, "--today", "2024-01-01"]) == cli.FAILED_TO_RUN
     assert "compare_growth does not take --today" in capsys.readouterr().err
+
+
+def test_the_catalogue_describes_every_query():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"(?m)^\| `(\w+)` \|", catalogue) == list(all_queries())
