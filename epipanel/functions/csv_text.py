@@ -55,6 +55,11 @@ def count_fields(line: str) -> str:
                     THEN regexp_count({line} || ',', r'(?:{_FIELD}),') END"""
 
 
+def leaves_quote_open(line: str) -> str:
+    """Whether a line ends inside a quoted field."""
+    return f"""(contains({line}, '"') AND NOT {line} RLIKE r'{_RECORD}')"""
+
+
 def is_malformed(line: str, width: str) -> str:
     """Whether a line has a quote that never closes, or more fields than `width`."""
     return f"coalesce({count_fields(line)} > {width}, true)"

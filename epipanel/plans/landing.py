@@ -6,7 +6,7 @@ Landing repairs nothing. Dates and figures stay text, so that checks and audits
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,7 @@ from epipanel.sources.catalog import SCHEMAS, table_path
 from epipanel.sources.csv_files import has_own_order, read_feed
 from epipanel.sources.numbering import with_row_numbers
 from epipanel.sources.tables import materialize, save
+from epipanel.sources.text_lines import numbered_lines
 
 # The tables that are made of one CSV feed each. The other two are made by `land_copies`.
 PLAIN_TABLES = ("daily_reports", "agency_reports", "report_revisions", "watchlists")
@@ -47,7 +48,7 @@ def land_copies(spark: SparkSession, feeds: Mapping[str, Sequence[str]], data_di
     copies = [(name, *copy) for name, paths in feeds.items() for copy in enumerate(paths, start=1)]
     files = [(file_id, *copy) for file_id, copy in enumerate(copies, start=1)]
     present = [
-        _numbered_lines(spark, path).withColumn("file_id", F.lit(file_id).cast("bigint"))
+        _lines_of_copy(spark, path, file_id)
         for file_id, *_, path in files
         if folders.exists(spark, path)
     ]
@@ -64,18 +65,13 @@ def land_copies(spark: SparkSession, feeds: Mapping[str, Sequence[str]], data_di
     save(listed.join(headers, "file_id", "left"), table_path(data_dir, "feed_files"))
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A file's lines with a `line_no` that starts at 1 and rises, with gaps, through the file."""
+def _lines_of_copy(spark: SparkSession, path: str, file_id: int) -> DataFrame:
     text = spark.read.text(path)
     if len(text.inputFiles()) > 1:
         raise ValueError(f"A copy is a single file, but {path} holds several")
-    lines = text.selectExpr(
-        "value AS line_text",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS position",
-        "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS fetched_at",
+    return numbered_lines(text).selectExpr(
+        f"bigint({file_id}) AS file_id",
+        "line_no",
+        "line_text",
+        "CAST(modified_at AS TIMESTAMP_NTZ) AS fetched_at",
     )
-    # A split has fewer lines than twice its bytes, so each can be numbered on its own.
-    in_split = F.row_number().over(Window.partitionBy("split_start").orderBy("position"))
-    line_no = (2 * F.col("split_start") + in_split).alias("line_no")
-    return lines.select(line_no, "line_text", "fetched_at")

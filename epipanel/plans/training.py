@@ -35,13 +35,12 @@ def train_and_test(
     """
     examples = stages.table("examples", lambda: forecast.examples(add_metrics(panel)))
     model = task.fit(examples, through)
-    predictions = task.predict(examples.where(F.col("date") > through), model)
     tables = stages.tables(
         {
             "model": lambda: model.as_table(stages.spark),
-            "predictions": lambda: predictions,
-            "evaluation": lambda: task.evaluate(predictions),
+            "predictions": lambda: task.predict(examples.where(F.col("date") > through), model),
         }
     )
+    tables["evaluation"] = stages.table("evaluation", lambda: task.evaluate(tables["predictions"]))
     log_rows(tables["evaluation"], f"On days after {through}")
     return tables

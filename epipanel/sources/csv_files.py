@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from enum import Enum, auto
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -9,22 +10,26 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from epipanel.functions.csv_text import count_fields, is_malformed, null_if_missing
+from epipanel.functions.csv_text import is_malformed, leaves_quote_open, null_if_missing
 from epipanel.functions.parsing import quoted
 from epipanel.operators.columns import LayoutError, normalize_name, require_distinct, standard_names
 from epipanel.sources import folders
 from epipanel.sources.numbering import number_across_files
+from epipanel.sources.text_lines import csv_records
 
 logger = logging.getLogger(__name__)
 
 # A copy of at most this size is an error page or a stub, not a feed.
 MAX_STUB_BYTES = 1024
 
-# A file whose values may hold line breaks is read by one task, so exports keep their files small.
+# Exports keep their files small, so that each can be read back whole by one task.
 RECORDS_PER_FILE = 1_000_000
 
-# Only for a file above this size is it worth a scan to find out whether it can be split.
-SPLIT_ABOVE_BYTES = 128 * 2**20
+# Files up to this size are each read by one task.
+SPLIT_ABOVE_BYTES = 256 * 2**20
+
+# Joining lines into records is about this many times the work of reading a file whole.
+JOINING_COST = 16
 
 _UNNAMED = "unnamed_"
 _DIALECT = {
@@ -41,6 +46,14 @@ class NoUsableCopy(RuntimeError):
     """Every copy of a feed is absent, tiny or corrupt."""
 
 
+class Reading(Enum):
+    """How the files of a feed are dealt to tasks."""
+
+    WHOLE_FILES = auto()
+    SPLITS = auto()
+    JOINED_LINES = auto()
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files with headers, in place of earlier content.
 
@@ -67,15 +80,22 @@ def read_csv_numbered(spark: SparkSession, path: str, schema: StructType) -> Dat
     return number_across_files(located.withColumn("_place", place).drop("_read"))
 
 
-def should_split(spark: SparkSession, path: str) -> bool:
-    """Whether a feed has a large file, and no quoted line break that a split could fall into."""
+def choose_reading(spark: SparkSession, path: str) -> Reading:
+    """The fastest way to read a feed. All of them give the same rows.
+
+    Large files are simply split if no value holds a line break. If one does, their lines are
+    joined into records, provided that the whole cluster does so sooner than one task reads the
+    largest file.
+    """
     lines = spark.read.text(path)
     if lines.where(F.col("_metadata.file_size") > SPLIT_ABOVE_BYTES).isEmpty():
-        return False
-    if lines.where(f"{count_fields('value')} IS NULL").isEmpty():
-        return True
-    logger.warning("%s has line breaks in values, so each of its files is read by one task", path)
-    return False
+        return Reading.WHOLE_FILES
+    if lines.where(leaves_quote_open("value")).isEmpty():
+        return Reading.SPLITS
+    files = spark.read.format("binaryFile").load(path)
+    largest, total = files.agg(F.max("length"), F.sum("length")).first()
+    pays = total * JOINING_COST < largest * spark.sparkContext.defaultParallelism
+    return Reading.JOINED_LINES if pays else Reading.WHOLE_FILES
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -85,22 +105,16 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     which of two reports came first: it is the feed's own column of that name if there is one, and
     otherwise the position in the files, taken by name.
     """
-    multiline = not should_split(spark, path)
     names = read_header(spark, path)
     require_distinct(name.lower() for name in names)
-    # Spark checks that every file has this header, which it can do only if no name is made up.
-    unchecked = any(name.startswith(_UNNAMED) for name in names)
-    records = _reader(spark, multiline).csv(path, _text_schema(names), enforceSchema=unchecked)
     own_order = [name for name in names if normalize_name(name) == "src_order"]
+    order = "_place"
     if own_order:
         # A row whose own order cannot be read comes last, rather than not at all.
         order = f"coalesce(try_cast({quoted(own_order[0])} AS BIGINT), {2**63 - 1})"
-    else:
-        order = """struct(_metadata.file_path, _metadata.file_block_start,
-                          monotonically_increasing_id() AS position)"""
     columns = [quoted(name) for name in names if name not in own_order]
     values = [f"{null_if_missing(column)} AS {column}" for column in columns]
-    return records.selectExpr(f"{order} AS src_order", *values)
+    return _scan(spark, path, names).selectExpr(f"{order} AS src_order", *values)
 
 
 def has_own_order(feed: DataFrame) -> bool:
@@ -115,7 +129,7 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def copy_problem(spark: SparkSession, path: str) -> str | None:
-    """Why a copy of a feed is unusable: absent, too_small, colliding or malformed. Else None.
+    """Why a copy is unusable: absent, too_small, colliding, malformed or unreadable. Else None.
 
     The copy is read to its last record. Short records are fine; a record with more fields than
     the header, or with a quote that never closes, is not.
@@ -132,7 +146,7 @@ def copy_problem(spark: SparkSession, path: str) -> str | None:
         return "colliding"
     except (PySparkException, Py4JJavaError):
         logger.exception("Could not read %s", path)
-        return "malformed"
+        return "unreadable"
     return None if is_whole else "malformed"
 
 
@@ -148,6 +162,34 @@ def first_usable_copy(spark: SparkSession, paths: Sequence[str]) -> str:
     raise NoUsableCopy(f"No usable copy among: {', '.join(passed_over)}")
 
 
+def _scan(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """The fields of each record as text, and its `_place` in the files."""
+    reading = choose_reading(spark, path)
+    if reading is Reading.JOINED_LINES:
+        return _scan_by_lines(spark, path, names)
+    # Spark checks that every file has this header, which it can do only if no name is made up.
+    unchecked = any(name.startswith(_UNNAMED) for name in names)
+    reader = _reader(spark, reading is Reading.WHOLE_FILES).option("enforceSchema", unchecked)
+    place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
+    return reader.csv(path, _text_schema(names)).withColumn("_place", F.expr(place))
+
+
+def _scan_by_lines(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    records = _joined_records(spark, path).select(
+        F.from_csv("value", _text_schema(names).toDDL(), _DIALECT).alias("fields"),
+        F.struct("file", "line_no").alias("_place"),
+    )
+    is_header = F.col("_place.line_no") == 1
+    if records.where(is_header).select("fields").distinct().count() != 1:
+        raise LayoutError(f"The files of {path} do not all begin with the same header")
+    return records.where(~is_header).select("fields.*", "_place")
+
+
+def _joined_records(spark: SparkSession, path: str) -> DataFrame:
+    records = csv_records(spark.read.text(path, lineSep="\n"))
+    return records.withColumn("value", F.rtrim("value", F.lit("\r"))).where("value != ''")
+
+
 def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
     return spark.read.options(**_DIALECT, multiLine=multiline)
 
@@ -158,8 +200,11 @@ def _text_schema(names: Sequence[str]) -> StructType:
 
 def _record_texts(spark: SparkSession, path: str, width: int) -> DataFrame:
     """The text of each record as `value`; it may be null for a record that is too long."""
-    if should_split(spark, path):
+    reading = choose_reading(spark, path)
+    if reading is Reading.SPLITS:
         return spark.read.text(path)
+    if reading is Reading.JOINED_LINES:
+        return _joined_records(spark, path)
     # Spark gives a record's text only if it misfits the schema, so the schema is one too wide.
     schema = _text_schema([*(f"field_{place}" for place in range(width + 1)), "value"])
     records = _reader(spark, multiline=True).csv(path, schema, columnNameOfCorruptRecord="value")

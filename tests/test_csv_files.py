@@ -1,6 +1,8 @@
 """CSV files on disk. The damaged ones are made up for the tests."""
 
 import csv
+import io
+import random
 
 import pytest
 
@@ -9,7 +11,13 @@ from epipanel.operators.columns import LayoutError
 from epipanel.plans.exports import export_sorted
 from epipanel.queries import feeds, inputs
 from epipanel.sources import csv_files
-from epipanel.sources.csv_files import NoUsableCopy, copy_problem, first_usable_copy, read_feed
+from epipanel.sources.csv_files import (
+    NoUsableCopy,
+    Reading,
+    copy_problem,
+    first_usable_copy,
+    read_feed,
+)
 from epipanel.sources.tables import save
 from tests.support import rows_of, session_setting
 
@@ -23,10 +31,17 @@ def write(folder, text, name="feed.csv"):
     return str(folder / name)
 
 
-@pytest.fixture(params=["small files", "large files"])
-def either_size(request, monkeypatch):
-    if request.param == "large files":
-        monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", 0)
+@pytest.fixture
+def large_files(monkeypatch):
+    """Treat every file as one that would hold up a cluster."""
+    monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", 0)
+    monkeypatch.setattr(csv_files, "JOINING_COST", 0)
+
+
+@pytest.fixture(params=["small_files", "large_files"])
+def either_size(request):
+    if request.param == "large_files":
+        request.getfixturevalue("large_files")
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -83,15 +98,38 @@ def test_the_earliest_line_wins_however_files_are_split(spark, tmp_path):
         assert rows_of(panel, "location", "new_cases") == [(f"L{n}", 50 * n) for n in range(10)]
 
 
-@pytest.mark.parametrize(("last_line", "is_split"), [('"a,b"\n', True), ('"a\nb"\n', False)])
-def test_a_large_file_is_split_unless_a_value_holds_a_line_break(
-    spark, tmp_path, monkeypatch, last_line, is_split
-):
-    monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", 500)
-    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
+@pytest.mark.parametrize("last_line", ['"a,b"\n', '"a\nb"\n'])
+@pytest.mark.usefixtures("large_files")
+def test_a_large_file_is_split_between_tasks(spark, tmp_path, last_line):
+    with (
+        session_setting(spark, "spark.sql.files.maxPartitionBytes", "100"),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
         feed = read_feed(spark, write(tmp_path, HEADER + BODY + last_line))
-        tasks = rows_of(feed.selectExpr("spark_partition_id()"))
-    assert (len(tasks), len(set(tasks)) > 1) == (61, is_split)
+        tasks = rows_of(feed.where("location = 'A'").selectExpr("spark_partition_id()"))
+    assert len(tasks) == 60 and len(set(tasks)) > 1
+
+
+@pytest.mark.usefixtures("large_files")
+def test_records_are_whole_wherever_the_splits_fall(spark, tmp_path):
+    dice = random.Random(11)
+    fields = ('x"y', "plain", '"a,b"', '"\n"', '"\n\n,"""', '",\n""\n"', '"' + "long\n" * 90 + '"')
+    expected = []
+    for name in ("a.csv", "b.csv"):
+        body = "".join(",".join(dice.choices(fields, k=3)) + "\n" for _ in range(60))
+        write(tmp_path, "first,second,third\n" + body, name)
+        expected += map(tuple, csv.reader(io.StringIO(body)))
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "150"):
+        feed = read_feed(spark, str(tmp_path))
+    assert [row[1:] for row in feed.orderBy("src_order").collect()] == expected
+
+
+def test_lines_are_joined_only_if_whole_files_would_leave_cores_idle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", 0)
+    monkeypatch.setattr(csv_files, "JOINING_COST", spark.sparkContext.defaultParallelism - 1)
+    for name, reading in (("a.csv", Reading.JOINED_LINES), ("b.csv", Reading.WHOLE_FILES)):
+        write(tmp_path, HEADER + '"two\nlines"\n', name)
+        assert csv_files.choose_reading(spark, str(tmp_path)) is reading
 
 
 def test_a_feeds_own_order_outranks_that_of_its_lines(spark, tmp_path):
@@ -107,6 +145,14 @@ def test_files_with_another_header_are_not_read_by_position(spark, tmp_path):
         read_feed(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.usefixtures("large_files")
+def test_large_files_with_line_breaks_must_share_their_header_too(spark, tmp_path):
+    write(tmp_path, 'a,b\n"two\nlines",1\n', "a.csv")
+    write(tmp_path, "b,a\n1,2\n", "b.csv")
+    with pytest.raises(LayoutError, match="same header"):
+        read_feed(spark, str(tmp_path))
+
+
 def test_a_header_with_one_name_twice_is_refused(spark, tmp_path):
     with pytest.raises(LayoutError, match="collide"):
         read_feed(spark, write(tmp_path, "date,Date\n1,2\n"))
@@ -129,6 +175,10 @@ def test_a_copy_is_judged_to_its_last_line(spark, tmp_path, text, problem):
     assert copy_problem(spark, write(tmp_path, text)) == problem
 
 
+def test_a_copy_that_cannot_be_unpacked_is_passed_over(spark, tmp_path):
+    assert copy_problem(spark, write(tmp_path, HEADER + BODY, "feed.csv.gz")) == "unreadable"
+
+
 def test_the_first_usable_copy_is_chosen(spark, tmp_path):
     absent, stub = str(tmp_path / "absent.csv"), write(tmp_path, "<html>", "stub.csv")
     good, spare = (write(tmp_path, HEADER + BODY, name) for name in ("good.csv", "spare.csv"))
