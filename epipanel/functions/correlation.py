@@ -40,12 +40,12 @@ def best_lag(first: Series, second: Series, max_lag: int, min_days: int) -> tupl
     (has_a, a), (has_b, b) = _on_one_calendar(first, second, max_lag)
     has_a, a = (side[max_lag : len(side) - max_lag] for side in (has_a, a))
     n_days = np.correlate(has_b, has_a)
-    sum_a, squares_a = np.correlate(has_b, a), np.correlate(has_b, a * a)
-    sum_b, squares_b = np.correlate(b, has_a), np.correlate(b * b, has_a)
     with np.errstate(all="ignore"):
+        sum_a, squares_a = np.correlate(has_b, a), np.correlate(has_b, a * a)
+        sum_b, squares_b = np.correlate(b, has_a), np.correlate(b * b, has_a)
         spread_a, spread_b = squares_a - sum_a**2 / n_days, squares_b - sum_b**2 / n_days
         together = np.correlate(b, a) - sum_a * sum_b / n_days
-        correlations = together / np.sqrt(spread_a * spread_b)
+        correlations = together / np.sqrt(spread_a) / np.sqrt(spread_b)
         is_sound = np.minimum(spread_a / squares_a, spread_b / squares_b) > _MIN_VARIANCE_SHARE
     correlations[n_days < min_days] = np.nan
     for place in np.flatnonzero(~is_sound & (n_days >= min_days)):
@@ -56,7 +56,7 @@ def best_lag(first: Series, second: Series, max_lag: int, min_days: int) -> tupl
     if not len(tied):
         return None
     lag = min(tied, key=abs)
-    return lag, min(1.0, max(-1.0, correlations[lag + max_lag])), int(n_days[lag + max_lag])
+    return lag, _within_one(correlations[lag + max_lag]), int(n_days[lag + max_lag])
 
 
 def _matched(first: Series, second: Series, lag: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,10 +69,15 @@ def _matched(first: Series, second: Series, lag: int) -> tuple[np.ndarray, np.nd
 
 def _pearson(a: np.ndarray, b: np.ndarray) -> float:
     """The correlation of matched values; NaN if either side is constant."""
-    if a.min() == a.max() or b.min() == b.max():
+    range_a, range_b = a.max() - a.min(), b.max() - b.min()
+    if not (range_a and range_b):
         return math.nan
-    a, b = a - a.sum() / len(a), b - b.sum() / len(b)
-    return min(1.0, max(-1.0, a.dot(b) / math.sqrt(a.dot(a)) / math.sqrt(b.dot(b))))
+    a, b = (a - a.sum() / len(a)) / range_a, (b - b.sum() / len(b)) / range_b
+    return _within_one(a.dot(b) / math.sqrt(a.dot(a) * b.dot(b)))
+
+
+def _within_one(correlation: float) -> float:
+    return math.copysign(1, correlation) if abs(correlation) > 1 else correlation
 
 
 def _on_one_calendar(first: Series, second: Series, margin: int) -> np.ndarray:

@@ -5,7 +5,7 @@ A date appears only if some location has a value on it, and gaps are never fille
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.functions.numeric import REPORT_DECIMALS, rounded
@@ -61,19 +61,17 @@ def compare_locations(
 def _pivot(
     rows: DataFrame, value: str, names: list[str], last_by: str | None, decimals: int | None
 ) -> DataFrame:
-    """A conditional aggregate for each name, which takes one shuffle where `pivot` takes two."""
-
-    def cell(name: str) -> Column:
-        is_own = F.col("location") == name
-        if last_by:
-            last = F.max_by(value, F.when(is_own, F.col(last_by)))
-        else:
-            last = F.max(F.when(is_own, F.col(value)))
-        return last if decimals is None else rounded(last, decimals)
-
-    days = rows.dropna(subset=[*DAY_KEY, value]).groupBy("date")
-    # The count is there because an aggregation needs a column even if there are no names.
-    return days.agg(F.count("*").alias("_rows"), *map(cell, names)).drop("_rows").orderBy("date")
+    """Pivot on each name's place, since names may differ only by case and columns cannot."""
+    cell = F.max_by(value, last_by) if last_by else F.max(value)
+    place = F.array_position(F.lit(names).cast("array<string>"), F.col("location"))
+    return (
+        rows.dropna(subset=[*DAY_KEY, value])
+        .withColumn("_place", place)
+        .groupBy("date")
+        .pivot("_place", list(range(1, len(names) + 1)))
+        .agg(cell if decimals is None else rounded(cell, decimals))
+        .orderBy("date")
+    )
 
 
 def _distinct_headers(names: Iterable[str]) -> list[str]:

@@ -137,6 +137,13 @@ def test_names_that_spark_cannot_tell_apart_keep_their_own_columns(spark):
     assert wide.first().asDict() == {"date": day(1), "St. A": 0, "date_2": 1, "st. a_2": 2}
 
 
+def test_a_wide_table_holds_as_many_locations_as_it_promises(spark):
+    counts = {f"L{number:04}": [number] for number in range(comparison.MAX_WIDE_COLUMNS)}
+    wide = comparison.compare_locations(panel_of(spark, counts), "new_cases")
+    assert wide.columns == ["date", *counts]
+    assert wide.first() == (day(1), *range(len(counts)))
+
+
 def test_too_many_locations_are_refused_rather_than_cut(panel, monkeypatch):
     monkeypatch.setattr(comparison, "MAX_WIDE_COLUMNS", 2)
     with pytest.raises(ValueError, match="do not fit"):

@@ -167,6 +167,14 @@ def test_later_days_change_neither_the_model_nor_earlier_predictions(
     assert rows_of(reapplied.where(earlier), *columns) == expected
 
 
+@pytest.mark.parametrize(("task", "highest"), [(WEEKLY_CASES, 2e15), (RISES, 1)])
+def test_absurd_counts_still_give_usable_predictions(spark, tmp_path, task, highest):
+    courses = {"Wild": [3, 1e308, -1e308, 0, -7, 1e308, 1e308, 0.5] * 8, "Tame": range(64)}
+    tables = train_and_test(panel_of(spark, courses), task, day(40), Stages(spark, str(tmp_path)))
+    predicted = [row[-1] for row in tables["predictions"].collect()]
+    assert len(predicted) == 48 and all(0 <= value <= highest for value in predicted)
+
+
 @pytest.mark.parametrize(("task", "neutral"), [(WEEKLY_CASES, 4.0), (RISES, 0.5)])
 def test_without_history_the_prediction_is_neutral(spark, tmp_path, task, neutral):
     tables = train_and_test(panel_of(spark, {"A": [4]}), task, day(0), Stages(spark, str(tmp_path)))

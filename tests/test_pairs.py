@@ -54,6 +54,13 @@ def test_a_comparison_uses_the_common_days_only(first, second):
     assert found == pytest.approx(expected, rel=1e-12, abs=1e-10, nan_ok=True)
 
 
+@pytest.mark.parametrize("scale", [1e100, 1e250])
+def test_absurdly_large_values_still_correlate(scale):
+    huge = as_series({day: scale * (day % 5) ** 2 for day in range(9)})
+    assert compare(huge, huge)[-1] == pytest.approx(1)
+    assert best_lag(huge, huge, max_lag=2, min_days=3) == pytest.approx((0, 1, 9))
+
+
 def test_only_listed_pairs_are_measured_and_the_leader_has_a_positive_lag(spark):
     wave = [round(100 + 90 * math.sin(number / 9)) for number in range(120)]
     courses = {"Early": wave, "Late": dict(enumerate(wave, 6)), "Flat": [5] * 120, "Other": wave}
