@@ -33,7 +33,7 @@ _QUERY_FLAGS = {
 _SOURCE_HELP = "the feed: a file, or a folder of files with one header"
 _DATA_HELP = "the folder with the landed tables"
 _LOCATION_HELP = "a location to keep; repeat it for more (default: all)"
-_TODAY_HELP = "the day that the date check takes for today, as yyyy-MM-dd"
+_TODAY_HELP = "the day that the date check takes for today, as yyyy-MM-dd (default: the clock's)"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -83,6 +83,7 @@ def _query(options: argparse.Namespace) -> None:
     given = {name: value for name, value in vars(options).items() if value is not None}
     if refused := [flag for name, flag in _QUERY_FLAGS.items() if name in given.keys() - accepted]:
         raise ValueError(f"{options.name} does not take {', '.join(refused)}")
+    given.setdefault("limits", Limits())
     arguments = {name: given[name] for name in given.keys() & accepted}
     result = query(_session(options), options.data, **arguments)
     if options.output:

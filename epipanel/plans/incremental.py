@@ -17,39 +17,58 @@ from epipanel.operators.revisions import PRECEDENCE, rejected_revisions, winning
 from epipanel.operators.summary import SUMMARY_TYPES, summarize_panel
 from epipanel.session import run_together
 from epipanel.sources.commits import COMMIT_NO, DELETED, Commit, KeyedTable, StoredTable
+from epipanel.sources.tables import materialize
+
+# A tail holds this many rows more than the next day draws on, for days that come a little late.
+SPARE_TAIL_ROWS = 28
 
 
 class DailyMetrics:
     """A stored panel with its metrics, to which each run adds the days that are new.
 
-    Beside it lie the `tails`, the few last rows of every location that new metrics draw on. So a
-    run reads those and the run before it, and not the whole history.
+    Beside it lie the `tails`, the last rows of every location. A run reads those and the run
+    before it. It turns to the whole history only for a day that lies further back.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: MetricRules = STANDARD) -> None:
         self.table = StoredTable(spark, f"{folder}/metrics")
         self.tails = StoredTable(spark, f"{folder}/tails")
-        self.rules = rules
+        self.rules, self.tail_rows = rules, rules.history + SPARE_TAIL_ROWS
 
     def append(self, panel: DataFrame) -> None:
-        """Add the panel rows after each location's last stored day, with metrics and a `run_no`.
+        """Add the panel's days that are not stored yet, with their metrics and a `run_no`.
 
-        Stored rows are never rewritten. A day that comes too late for this would change the rows
-        after it, so it has to come as a revision.
+        Stored rows are never rewritten, not even those after a day that comes late. Where they
+        have to follow such changes, use `refresh_metrics`.
         """
         runs = self.table.commits()
         rows = panel.withColumn("is_new", F.lit(True))
         if runs:
-            stored = self._current_tails(runs).select(*panel.columns, F.lit(False).alias("is_new"))
-            last_stored = F.expr("max(if(is_new, NULL, date))").over(Window.partitionBy("location"))
+            offered = materialize(rows, "offered")
+            stored = self._rows_around(offered, runs).withColumn("is_new", F.lit(False))
+            stored_first = Window.partitionBy("location").orderBy("date", "is_new")
             rows = (
-                rows.unionByName(stored)
-                .withColumn("last_stored", last_stored)
-                .where("NOT is_new OR last_stored IS NULL OR date > last_stored")
+                offered.unionByName(stored.select(offered.columns))
+                .withColumn("day_before", F.lag("date").over(stored_first))
+                .where("date IS DISTINCT FROM day_before")
             )
-        added = add_metrics(rows, self.rules).where("is_new").drop("is_new", "last_stored")
+        added = add_metrics(rows, self.rules).where("is_new").drop("is_new", "day_before")
         self.table.append(added.withColumn("run_no", F.lit(len(runs) + 1)))
 
+    def _rows_around(self, offered: DataFrame, runs: Sequence[Commit]) -> DataFrame:
+        """The stored rows that the offered days may repeat or draw on."""
+        tails = self._current_tails(runs)
+        dates = tails.groupBy("location").agg(F.sort_array(F.collect_list("date")).alias("dates"))
+        further_back = (
+            offered.join(dates.where(F.array_size("dates") == self.tail_rows), "location")
+            .where(f"date <= dates[{self.rules.history - 1}]")
+            .select("location")
+        )
+        if further_back.isEmpty():
+            return tails
+        histories = self.table.read().join(further_back, "location", "left_semi")
+        return histories.unionByName(tails.join(further_back, "location", "left_anti"))
+
     def _current_tails(self, runs: Sequence[Commit]) -> DataFrame:
         missed = self.tails.missed(runs)
         if not missed:
@@ -57,7 +76,7 @@ class DailyMetrics:
         rows = self.table.read_commits(missed).drop(COMMIT_NO)
         if missed != runs:
             rows = rows.unionByName(self.tails.read())
-        return self.tails.replace(recent_rows(rows, self.rules.history), runs[-1].number)
+        return self.tails.replace(recent_rows(rows, self.tail_rows), runs[-1].number)
 
 
 class RevisedPanel:

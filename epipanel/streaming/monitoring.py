@@ -72,7 +72,8 @@ class WatchlistAlerts:
     """The stored `alerts` for the owner of each list.
 
     Totals are kept per location and handed to the lists afterwards, so the state does not grow
-    with the number of lists.
+    with the number of lists. Dates are judged against `limits.today`, so resume the stream with
+    new limits each day.
     """
 
     def __init__(self, watchlists: DataFrame, folder: str, limits: Limits) -> None:

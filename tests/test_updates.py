@@ -71,6 +71,19 @@ def test_appending_draws_on_old_rows_rewrites_none_and_doubles_none(spark, tmp_p
     assert rows_of(daily.table.read().select("run_no").distinct()) == [(1,), (2,), (3,)]
 
 
+def test_no_new_day_is_lost_to_a_mistyped_year_or_for_being_late(spark, tmp_path):
+    course = {number: number for number in range(1, 101)}
+    panel = panel_of(spark, {"Mistyped": course | {3700: 1}, "Late": course, "Just late": course})
+    new = {"Mistyped": 100, "Late": 20, "Just late": 99 - incremental.SPARE_TAIL_ROWS}
+    is_new = " OR ".join(f"location = '{name}' AND date = '{day(n)}'" for name, n in new.items())
+    daily = incremental.DailyMetrics(spark, str(tmp_path))
+    daily.append(panel.where(f"NOT ({is_new})"))
+    for rows in (panel.where(is_new), panel):
+        daily.append(rows)
+        added = daily.table.read().where("run_no > 1").drop("run_no")
+        assert_rows(added, add_metrics(panel).where(is_new))
+
+
 def test_revisions_may_come_in_any_order_and_again(spark, awkward_dir, tmp_path):
     panel = incremental.RevisedPanel(spark, str(tmp_path))
     metrics = incremental.metrics_table(spark, str(tmp_path))
