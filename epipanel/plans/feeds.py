@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.functions.parsing import computed_once
 from epipanel.layout import (
     GROWTH_VALUES,
     INCIDENCE_VALUES,
@@ -65,6 +66,9 @@ def check_feeds(
 ) -> DataFrame:
     """Both input checks on the given locations, for each feed with a chosen copy."""
     feed = read_chosen(copies, lines, STANDARD_COLUMNS + _OTHER_SIGNALS)
+    # Unquoting and parsing ten columns in one generated method would make it too long for the JIT.
+    # A generator between the two gives each a method of its own.
+    feed = feed.withColumn("location", computed_once(F.col("location")))
     inspection = input_checks(feed, limits, listed=locations is not None)
     return inspection.per_group(_served_feeds(copies), locations)
 

@@ -108,10 +108,10 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple] | DataFrame) -> None
     assert len(actual) == len(wanted)
 
 
-def physical_plan(frame: DataFrame) -> str:
+def physical_plan(frame: DataFrame, mode: str = "simple") -> str:
     """The plan that Spark would start the frame with."""
     with redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
+        frame.explain(mode=mode)
     return printed.getvalue()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from epipanel.operators import audit, skew
 from epipanel.operators.cleaning import clean_panel
 from epipanel.plans.report import Report, ReportSettings
-from epipanel.queries import cleaning, comparisons, inputs, metrics
+from epipanel.queries import cleaning, comparisons, feeds, inputs, metrics
 from epipanel.sources import folders
 from epipanel.sources.csv_files import read_csv, write_csv
 from epipanel.sources.numbering import with_row_numbers
@@ -41,6 +41,15 @@ def test_queries_shuffle_no_more_than_they_must_and_stay_in_the_jvm(
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    "query", [cleaning.filter_any_signal, feeds.check_feed_files, metrics.metrics_full_window]
+)
+def test_parsing_generates_no_method_too_long_for_the_jit(spark, sample_dir, query):
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        generated = physical_plan(query(spark, sample_dir), mode="codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated))) <= 8000
+
+
 def test_repeats_and_unlisted_rows_are_gone_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(cleaning.clean_listed_locations(spark, sample_dir))
     assert re.search(r"(?s)\bExchange .*HashAggregate.*partial_min_by.*LeftSemi", plan)
