@@ -46,6 +46,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder unless it exists. Gives its full address, which means the same to any task."""
+    files, location = _locate(spark, folder)
+    if not files.mkdirs(location):
+        raise OSError(f"Could not make {folder}")
+    return files.makeQualified(location).toString()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new small file, so that it appears whole or not at all."""
     files, location = _locate(spark, path)
