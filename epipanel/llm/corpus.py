@@ -28,6 +28,11 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return one_row_per_id(texts)
 
 
+def unused_name(rows: DataFrame) -> str:
+    """A name for a working column that is longer than any that the rows have."""
+    return "working" + "_" * max(map(len, rows.columns))
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Cut the rows' lineage with a compressed table in the shared folder.
 

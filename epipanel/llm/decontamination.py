@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from epipanel.llm.arrays import is_run_start, merge_intervals, offsets_of, slices, utf8
-from epipanel.llm.corpus import store
+from epipanel.llm.corpus import store, unused_name
 from epipanel.llm.words import NOT_ALPHANUMERIC, SPACE, Words, alphabet, split_words
 
 # The benchmark text in one automaton. Windows overlap, so the automaton takes about 40 times this
@@ -81,7 +81,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, *, fields: Sequence[str] = ("text",)
 ) -> DataFrame:
     """The rows of `docs` in which `find_contamination` hits no word, with their own columns."""
-    output = "_" * max(map(len, docs.columns)) + "contamination"
+    output = unused_name(docs)
     scanned = find_contamination(docs, benchmark, window, fields=fields, output=output)
     return scanned.where(F.col(output)["n_hit"] == 0).drop(output)
 

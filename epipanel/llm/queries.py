@@ -5,10 +5,15 @@ operators themselves give the texts and spans.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epipanel.llm.decontamination import find_contamination
 from epipanel.llm.jaccard_join import near_duplicate_groups
+from epipanel.llm.lsh_forest import nearest_neighbors
+from epipanel.llm.pii import default_detector, find_personal_data
+from epipanel.llm.quality import fit_quality_model, ratings_from_flags, score_quality
 from epipanel.llm.suffix_dedup import remove_repeated_bytes
+from epipanel.llm.tokenization import decoder, encode_texts, read_model
 from epipanel.llm.window_dedup import remove_repeated_windows
 from epipanel.sources.catalog import load
 
@@ -51,3 +56,45 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, from 0 (toxic) over 1 (junk) to 2, and whether to keep it."""
+    docs = load(spark, data_dir, "documents")
+    model = fit_quality_model(docs, ratings_from_flags(load(spark, data_dir, "labels")))
+    return score_quality(docs, model).select("doc_id", "quality.*")
+
+
+def piece_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, their parity with that library, and the round trip."""
+    model = read_model(model_path)
+    encoded = encode_texts(load(spark, data_dir, "documents"), model, verify=True)
+    return encoded.select(
+        "doc_id",
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.col("tokens.ids").alias("token_ids"),
+        "tokens.parity",
+        (decoder(model)("tokens.ids") == F.expr("nvl(text, '')")).alias("round_trip"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's certain e-mail addresses, IPs, cards and phones, and all spans to redact."""
+    found = find_personal_data(load(spark, data_dir, "documents"), default_detector(spark))
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
+    counts = (
+        f"bigint(size(filter(pii, s -> s.is_certain AND s.kind = '{kind}'))) AS n_{kind}"
+        for kind in ("email", "ip", "card", "phone")
+    )
+    return found.selectExpr(
+        "doc_id",
+        *counts,
+        f"sha2({listed('filter(pii, s -> s.is_certain)')}, 256) AS base_sha256",
+        f"{listed('pii')} AS spans",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings by cosine, for each one whose id is divisible by 50."""
+    vectors = load(spark, data_dir, "embeddings")
+    return nearest_neighbors(vectors, vectors.where("vec_id % 50 = 0"))
