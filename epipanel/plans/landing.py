@@ -14,7 +14,7 @@ from epipanel.layout import ALIASES, REQUIRED_COLUMNS
 from epipanel.operators.columns import add_missing_columns, harmonize
 from epipanel.sources import folders
 from epipanel.sources.catalog import SCHEMAS, table_path
-from epipanel.sources.csv_files import has_own_order, read_feed
+from epipanel.sources.csv_files import explaining_damage, has_own_order, read_feed
 from epipanel.sources.numbering import with_row_numbers
 from epipanel.sources.tables import materialize, save
 from epipanel.sources.text_lines import numbered_lines
@@ -23,6 +23,7 @@ from epipanel.sources.text_lines import numbered_lines
 PLAIN_TABLES = ("daily_reports", "agency_reports", "report_revisions", "watchlists")
 
 
+@explaining_damage()
 def land_table(spark: SparkSession, source: str, data_dir: str, name: str) -> DataFrame:
     """Replace one of the `PLAIN_TABLES` with the rows of a CSV feed.
 

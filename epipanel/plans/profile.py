@@ -9,13 +9,20 @@ from epipanel.operators.columns import describe_columns
 from epipanel.operators.profiling import first_names, location_tallies, profile, sorted_sample
 from epipanel.plans.logs import log_rows
 from epipanel.session import run_together
-from epipanel.sources.csv_files import has_own_order, read_csv, read_feed, write_csv
+from epipanel.sources.csv_files import (
+    explaining_damage,
+    has_own_order,
+    read_csv,
+    read_feed,
+    write_csv,
+)
 from epipanel.sources.tables import materialize
 
 # Columns that describe how a row was delivered, not what it reports.
 BOOKKEEPING = ("src_order", "received_at")
 
 
+@explaining_damage()
 def run_profile(
     spark: SparkSession, source: str, output: str, locations: Locations = None
 ) -> DataFrame:
@@ -23,7 +30,8 @@ def run_profile(
 
     Names are not harmonised, so the feed must have `location` and `date` under those names.
     """
-    feed = read_feed(spark, source)
+    # The text is parsed once. The tallies then read four columns of the stored result.
+    feed = materialize(read_feed(spark, source), "feed")
     hidden = [] if has_own_order(feed) else ["src_order"]
     n_columns = sum(name not in BOOKKEEPING for name in feed.columns)
     tallies = materialize(keep_locations(location_tallies(feed), locations), "tallies")

@@ -1,17 +1,18 @@
 """CSV files on the cluster's file system: reading feeds, choosing among copies, and exports."""
 
 import logging
-from collections.abc import Sequence
-from enum import Enum, auto
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from epipanel.functions.csv_text import is_malformed, leaves_quote_open, null_if_missing
-from epipanel.functions.parsing import quoted
+from epipanel.functions.csv_text import null_if_missing, split_record, unquote
+from epipanel.functions.parsing import computed_once, quoted
 from epipanel.operators.columns import LayoutError, normalize_name, require_distinct, standard_names
 from epipanel.sources import folders
 from epipanel.sources.numbering import number_across_files
@@ -25,13 +26,6 @@ MAX_STUB_BYTES = 1024
 # Exports keep their files small, so that each can be read back whole by one task.
 RECORDS_PER_FILE = 1_000_000
 
-# Files up to this size are each read by one task.
-SPLIT_ABOVE_BYTES = 256 * 2**20
-
-# Joining lines into records is about this many times the work of reading a file whole.
-JOINING_COST = 16
-
-_UNNAMED = "unnamed_"
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -46,12 +40,8 @@ class NoUsableCopy(RuntimeError):
     """Every copy of a feed is absent, tiny or corrupt."""
 
 
-class Reading(Enum):
-    """How the files of a feed are dealt to tasks."""
-
-    WHOLE_FILES = auto()
-    SPLITS = auto()
-    JOINED_LINES = auto()
+class DamagedFeed(ValueError):
+    """A record of a feed cannot be read. The message names its file and line."""
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -80,41 +70,43 @@ def read_csv_numbered(spark: SparkSession, path: str, schema: StructType) -> Dat
     return number_across_files(located.withColumn("_place", place).drop("_read"))
 
 
-def choose_reading(spark: SparkSession, path: str) -> Reading:
-    """The fastest way to read a feed. All of them give the same rows.
-
-    Large files are simply split if no value holds a line break. If one does, their lines are
-    joined into records, provided that the whole cluster does so sooner than one task reads the
-    largest file.
-    """
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > SPLIT_ABOVE_BYTES).isEmpty():
-        return Reading.WHOLE_FILES
-    if lines.where(leaves_quote_open("value")).isEmpty():
-        return Reading.SPLITS
-    files = spark.read.format("binaryFile").load(path)
-    largest, total = files.agg(F.max("length"), F.sum("length")).first()
-    pays = total * JOINING_COST < largest * spark.sparkContext.defaultParallelism
-    return Reading.JOINED_LINES if pays else Reading.WHOLE_FILES
-
-
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV feed, one file or a folder of files with one header, as text.
 
     Missing-value tokens become null and short records are padded with nulls. `src_order` says
     which of two reports came first: it is the feed's own column of that name if there is one, and
     otherwise the position in the files, taken by name.
+
+    Files of any size are split between tasks and read by the same rules. A quote that never closes,
+    a record with more fields than the header, or a file with another header fails the job that
+    reads it, naming the file and line; see `explaining_damage`.
     """
-    names = read_header(spark, path)
+    records = csv_records(spark, path).withColumn("fields", computed_once(_values("text")))
+    with explaining_damage():
+        first = records.where("is_header").select(_unless_damaged(F.col("fields"))).first()
+    header = first[0] if first else []
+    names = [name or f"unnamed_{place}" for place, name in enumerate(header, start=1)]
     require_distinct(name.lower() for name in names)
-    own_order = [name for name in names if normalize_name(name) == "src_order"]
-    order = "_place"
-    if own_order:
-        # A row whose own order cannot be read comes last, rather than not at all.
-        order = f"coalesce(try_cast({quoted(own_order[0])} AS BIGINT), {2**63 - 1})"
-    columns = [quoted(name) for name in names if name not in own_order]
-    values = [f"{null_if_missing(column)} AS {column}" for column in columns]
-    return _scan(spark, path, names).selectExpr(f"{order} AS src_order", *values)
+    texts = {name: f"get(fields, {place})" for place, name in enumerate(names)}
+    order = "struct(file, line_no)"
+    for name in names:
+        if normalize_name(name) == "src_order":
+            # A row whose own order cannot be read comes last, rather than not at all.
+            order = f"coalesce(try_cast({texts.pop(name)} AS BIGINT), {2**63 - 1})"
+    values = [f"{null_if_missing(text)} AS {quoted(name)}" for name, text in texts.items()]
+    rows = records.where(_unless_damaged(~F.col("is_header"), header))
+    return rows.selectExpr(f"{order} AS src_order", *values)
+
+
+@contextmanager
+def explaining_damage() -> Iterator[None]:
+    """Turn the failure of a job that met a damaged record into a plain `DamagedFeed`."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if damage := re.search(r"Damaged record at line \d+ of \S+: [a-z ]+[a-z]", str(error)):
+            raise DamagedFeed(damage.group()) from None
+        raise
 
 
 def has_own_order(feed: DataFrame) -> bool:
@@ -122,12 +114,6 @@ def has_own_order(feed: DataFrame) -> bool:
     return not isinstance(feed.schema["src_order"].dataType, StructType)
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names as written. Spark's own header handling would rename colliding ones."""
-    first = _reader(spark, multiline=True).csv(path, header=False).first()
-    return [name or f"{_UNNAMED}{place}" for place, name in enumerate(first or (), start=1)]
-
-
 def copy_problem(spark: SparkSession, path: str) -> str | None:
     """Why a copy is unusable: absent, too_small, colliding, malformed or unreadable. Else None.
 
@@ -139,15 +125,19 @@ def copy_problem(spark: SparkSession, path: str) -> str | None:
     if folders.size_in_bytes(spark, path) <= MAX_STUB_BYTES:
         return "too_small"
     try:
-        width = len(standard_names(read_header(spark, path)))
-        records = _record_texts(spark, path, width)
-        is_whole = records.where(is_malformed("value", str(width))).isEmpty()
+        with explaining_damage():
+            feed = read_feed(spark, path)
+            standard_names(feed.columns)
+            feed.count()
     except LayoutError:
         return "colliding"
+    except DamagedFeed as damage:
+        logger.warning("%s", damage)
+        return "malformed"
     except (PySparkException, Py4JJavaError):
         logger.exception("Could not read %s", path)
         return "unreadable"
-    return None if is_whole else "malformed"
+    return None
 
 
 def first_usable_copy(spark: SparkSession, paths: Sequence[str]) -> str:
@@ -162,50 +152,18 @@ def first_usable_copy(spark: SparkSession, paths: Sequence[str]) -> str:
     raise NoUsableCopy(f"No usable copy among: {', '.join(passed_over)}")
 
 
-def _scan(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """The fields of each record as text, and its `_place` in the files."""
-    reading = choose_reading(spark, path)
-    if reading is Reading.JOINED_LINES:
-        return _scan_by_lines(spark, path, names)
-    # Spark checks that every file has this header, which it can do only if no name is made up.
-    unchecked = any(name.startswith(_UNNAMED) for name in names)
-    reader = _reader(spark, reading is Reading.WHOLE_FILES).option("enforceSchema", unchecked)
-    place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
-    return reader.csv(path, _text_schema(names)).withColumn("_place", F.expr(place))
-
-
-def _scan_by_lines(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    records = _joined_records(spark, path).select(
-        F.from_csv("value", _text_schema(names).toDDL(), _DIALECT).alias("fields"),
-        F.struct("file", "line_no").alias("_place"),
-    )
-    is_header = F.col("_place.line_no") == 1
-    if records.where(is_header).select("fields").distinct().count() != 1:
-        raise LayoutError(f"The files of {path} do not all begin with the same header")
-    return records.where(~is_header).select("fields.*", "_place")
-
-
-def _joined_records(spark: SparkSession, path: str) -> DataFrame:
-    records = csv_records(spark.read.text(path, lineSep="\n"))
-    return records.withColumn("value", F.rtrim("value", F.lit("\r"))).where("value != ''")
-
-
-def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    return spark.read.options(**_DIALECT, multiLine=multiline)
-
-
-def _text_schema(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
+def _values(record: str) -> Column:
+    """A record's fields without their quotes; null if a quote never closes."""
+    unquoted = f"transform({split_record(record)}, field -> {unquote('field')})"
+    return F.expr(f"""if(contains({record}, '"'), {unquoted}, split({record}, ','))""")
 
 
-def _record_texts(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """The text of each record as `value`; it may be null for a record that is too long."""
-    reading = choose_reading(spark, path)
-    if reading is Reading.SPLITS:
-        return spark.read.text(path)
-    if reading is Reading.JOINED_LINES:
-        return _joined_records(spark, path)
-    # Spark gives a record's text only if it misfits the schema, so the schema is one too wide.
-    schema = _text_schema([*(f"field_{place}" for place in range(width + 1)), "value"])
-    records = _reader(spark, multiline=True).csv(path, schema, columnNameOfCorruptRecord="value")
-    return records.selectExpr(f"CASE WHEN field_{width} IS NULL THEN value END AS value")
+def _unless_damaged(result: Column, header: Sequence[str] | None = None) -> Column:
+    """`result`, or an error if a record's `fields` are missing or do not fit the `header`."""
+    problem = F.when(F.isnull("fields"), "a quote never closes")
+    if header is not None:
+        differs = F.col("is_header") & (F.col("fields") != F.lit(header).cast("array<string>"))
+        problem = problem.when(differs, "the files do not all have the same header")
+        problem = problem.when(F.array_size("fields") > len(header), "more fields than the header")
+    message = F.format_string("Damaged record at line %d of %s: %s.", "line_no", "file", problem)
+    return F.when(problem.isNull(), result).otherwise(F.raise_error(message))

@@ -1,17 +1,37 @@
-"""Large text files as numbered lines, and those lines joined into CSV records.
+"""Text files as numbered lines, and as CSV records whose values may hold line breaks.
 
-Spark gives a CSV file whose values may hold line breaks to a single task, since a split cannot
-know whether it begins inside a quote. Here every split is worked out for both cases. One row per
-split then settles which case is true.
+Spark's CSV source gives such a file to a single task, since a split cannot know whether it begins
+inside a quote. Here each split first tells how it would end in both cases. Those few rows settle
+how every split begins, and then all are read side by side. No text is shuffled or stored.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import sys
+from collections.abc import Iterator
+from dataclasses import asdict, replace
+from itertools import groupby, pairwise
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epipanel.functions import csv_lines
+from epipanel.functions.csv_lines import Progress
 from epipanel.functions.csv_text import leaves_quote_open
-from epipanel.sources.tables import materialize
+from epipanel.session import ship_with_tasks
+
+# The bound on what is broadcast: the beginnings of those records that a split's edge cuts in two.
+MAX_CARRIED_BYTES = 256 << 20
+
+_SPLIT = ("file", "start", "length")
+_PROGRESS = "struct<n_lines: long, has_header: boolean, open_text: binary>"
+_PROGRESS_TYPE = pa.struct({"n_lines": pa.int64(), "has_header": pa.bool_(), "open_text": pa.binary()})
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
+
+Split = tuple[str, int, int]
 
-_SPLIT = ["file", "split"]
+ship_with_tasks(csv_lines)
+ship_with_tasks(sys.modules[__name__])
 
 
 def numbered_lines(text: DataFrame) -> DataFrame:
@@ -24,82 +44,109 @@ def numbered_lines(text: DataFrame) -> DataFrame:
         "monotonically_increasing_id() AS position",
     )
     # A split has fewer lines than twice its bytes, so each can be numbered on its own.
-    return lines.withColumn("line_no", 2 * F.col("split") + F.row_number().over(_in_split()))
-
-
-def csv_records(text: DataFrame) -> DataFrame:
-    """The records of a text scan, each with its `file`, first `line_no` and text as `value`."""
-    lines = materialize(_read_both_ways(numbered_lines(text)), "lines")
-    placed = lines.join(_split_starts(lines), _SPLIT).select(
-        "file",
-        "line_no",
-        "line_text",
-        F.coalesce(_true_case("first_line"), "carried_line").alias("first_line"),
-        _true_case("ends_open").alias("ends_open"),
-    )
-    is_whole = F.expr("line_no = first_line AND NOT ends_open")
-    pieces = "sort_array(collect_list(struct(line_no, line_text))).line_text"
-    joined = (
-        placed.where(~is_whole)
-        .groupBy("file", F.col("first_line").alias("line_no"))
-        .agg(F.array_join(F.expr(pieces), "\n").alias("value"))
-    )
-    return joined.union(placed.where(is_whole).select("file", "line_no", "line_text"))
-
-
-def _in_split() -> WindowSpec:
-    return Window.partitionBy(*_SPLIT).orderBy("position")
+    in_split = Window.partitionBy("file", "split").orderBy("position")
+    return lines.withColumn("line_no", 2 * F.col("split") + F.row_number().over(in_split))
 
 
-def _read_both_ways(lines: DataFrame) -> DataFrame:
-    """Whether each line `ends_open`, and its record's `first_line` if that is in the same split.
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Each non-empty record's `text`, its first `line_no`, whether it `is_header`, and its `file`.
 
-    Both come twice: `_outside` for a split that begins outside a quote, and `_inside`.
+    Lines end in LF or CRLF, and those within quotes stay as written. A record whose quote never
+    closes is given as that quote alone.
     """
-    on_its_own = {
-        "ends_open_outside": F.expr(leaves_quote_open("line_text")),
-        "ends_open_inside": F.expr(leaves_quote_open("""concat('"', line_text)""")),
-    }
-
-    def first_line(case: str) -> Column:
-        continues = F.lag(f"ends_open_{case}", default=case == "inside").over(_in_split())
-        start = F.when(~continues, F.col("line_no"))
-        return F.max(start).over(_in_split()).alias(f"first_line_{case}")
-
-    return _chained(lines.withColumns(on_its_own), _in_split()).select(
-        *_SPLIT, "line_no", "line_text", *on_its_own, first_line("outside"), first_line("inside")
+    # Unless this is set, splits move when executors come or go, and both scans must agree on them.
+    if spark.conf.get(_FEWEST_SPLITS, None) is None:
+        spark.conf.set(_FEWEST_SPLITS, spark.sparkContext.defaultParallelism)
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS start",
+        "_metadata.file_block_length AS length",
+        "_metadata.file_block_length = _metadata.file_size AS is_whole_file",
+        "binary(value) AS text",
+        f"{leaves_quote_open('value')} AS opens",
+        leaves_quote_open("""concat('"', value)""") + " AS stays_open",
     )
-
-
-def _split_starts(lines: DataFrame) -> DataFrame:
-    """Whether each split `begins_inside` a quote, and the first line of the record carried in."""
-    facts = [name for name in lines.columns if name.endswith(("_outside", "_inside"))]
-    splits = lines.groupBy(*_SPLIT).agg(*(F.max_by(name, "line_no").alias(name) for name in facts))
-    in_file = Window.partitionBy("file").orderBy("split")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        _chained(splits, in_file)
-        .withColumn("begins_inside", F.lag("ends_open_outside", default=False).over(in_file))
-        .withColumn("carried_line", F.max(_true_case("first_line")).over(earlier))
-        .select(*_SPLIT, "begins_inside", "carried_line")
+    beginnings = spark.sparkContext.broadcast(_beginnings(lines.where("NOT is_whole_file")))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (*split, is_whole_file), parts in _by_split(batches):
+            begun, is_last = (Progress(), True) if is_whole_file else beginnings.value[tuple(split)]
+            for records in _records(parts, replace(begun), is_last) if begun else ():
+                yield records.append_column("file", pa.repeat(split[0], len(records)))
+
+    records = lines.mapInArrow(read, "text binary, line_no long, is_header boolean, file string")
+    without_cr = "string(if(endswith(text, X'0D'), left(text, length(text) - 1), text))"
+    return records.withColumn("text", F.expr(without_cr))
+
+
+def _records(
+    parts: Iterator[pa.RecordBatch], progress: Progress, is_last: bool
+) -> Iterator[pa.RecordBatch]:
+    yield from map(progress.take, parts)
+    if progress.is_lost or (is_last and progress.open_text is not None):
+        yield progress.unclosed()
+
+
+def _beginnings(lines: DataFrame) -> dict[Split, tuple[Progress | None, bool]]:
+    """How each split begins, and whether its file ends there. One row per split is collected."""
+    split = "file string, start long, length long"
+    rows = (
+        lines.mapInArrow(_both_endings, f"{split}, outside {_PROGRESS}, inside {_PROGRESS}")
+        .groupBy("file")
+        .applyInArrow(_chained, f"{split}, begun {_PROGRESS}, is_last boolean")
     )
-
-
-def _chained(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Turn how each piece of text ends on its own into how all pieces up to it end together.
-
-    A piece either keeps the state that it is entered in, flips it, or ends the same way in both
-    cases. So the state is that after the last piece of the third kind, and the flips since.
-    """
-    outside, inside, flipped = map(F.col, ("ends_open_outside", "ends_open_inside", "flipped"))
-    settled = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(in_order)
-    together = {
-        "ends_open_outside": F.coalesce(settled, F.lit(False)) != flipped,
-        "ends_open_inside": F.coalesce(settled, F.lit(True)) != flipped,
-    }
-    n_flips = F.count_if(outside & ~inside).over(in_order)
-    return pieces.withColumn("flipped", n_flips % 2 == 1).withColumns(together)
-
-
-def _true_case(fact: str) -> Column:
-    return F.expr(f"if(begins_inside, {fact}_inside, {fact}_outside)")
+    beginnings, n_carried = {}, 0
+    for *key, begun, is_last in rows.toLocalIterator():
+        beginnings[tuple(key)] = begun and Progress(*begun), is_last
+        n_carried += len(begun and begun.open_text or b"")
+        if n_carried > MAX_CARRIED_BYTES:
+            raise ValueError("Too many long records are cut; raise spark.sql.files.maxPartitionBytes")
+    return beginnings
+
+
+def _both_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each split's own progress if it begins `outside` or `inside` a quote; null if that is lost."""
+    for split, parts in _by_split(batches):
+        cases = {"outside": Progress(), "inside": Progress(open_text=b"")}
+        for part in parts:
+            for progress in cases.values():
+                progress.take(part)
+        endings = {
+            case: pa.array([None if progress.is_lost else asdict(progress)], _PROGRESS_TYPE)
+            for case, progress in cases.items()
+        }
+        yield pa.record_batch({name: [value] for name, value in zip(_SPLIT, split)} | endings)
+
+
+def _chained(splits: pa.Table) -> pa.Table:
+    """Follow one file through its splits, taking in each the case that the one before left."""
+    splits, states = splits.sort_by("start"), [Progress()]
+    for split in splits.to_struct_array():
+        begun = states[-1]
+        is_inside = begun and begun.open_text is not None
+        own = begun and split["inside" if is_inside else "outside"].as_py()
+        states.append(own and _after(begun, Progress(**own)))
+    begun = pa.array([state and asdict(state) for state in states[:-1]], _PROGRESS_TYPE)
+    is_last = pa.array([state is None for state in [*states[1:-1], None]])
+    return splits.select(_SPLIT).append_column("begun", begun).append_column("is_last", is_last)
+
+
+def _after(begun: Progress, own: Progress) -> Progress | None:
+    """The progress after a split. If the split completed no record, the open one goes on."""
+    goes_on = begun.open_text is not None and not own.has_header
+    open_text = begun.open_text + own.open_text if goes_on else own.open_text
+    after = Progress(begun.n_lines + own.n_lines, begun.has_header or own.has_header, open_text)
+    return None if after.is_lost else after
+
+
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Each split of a task, with `is_whole_file` last, and its lines in batches."""
+    names = [*_SPLIT, "is_whole_file"]
+
+    def parts() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            moves = (pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file", "start"))
+            cuts = pc.indices_nonzero(pc.or_(*moves)).to_numpy() + 1
+            yield from (batch[a:b] for a, b in pairwise([0, *cuts.tolist(), len(batch)]))
+
+    return groupby(parts(), key=lambda part: tuple(part[name][0].as_py() for name in names))

@@ -6,15 +6,17 @@ import random
 
 import pytest
 
+from epipanel.functions import csv_lines
 from epipanel.operators.cleaning import clean_panel
 from epipanel.operators.columns import LayoutError
 from epipanel.plans.exports import export_sorted
 from epipanel.queries import feeds, inputs
 from epipanel.sources import csv_files
 from epipanel.sources.csv_files import (
+    DamagedFeed,
     NoUsableCopy,
-    Reading,
     copy_problem,
+    explaining_damage,
     first_usable_copy,
     read_feed,
 )
@@ -31,17 +33,13 @@ def write(folder, text, name="feed.csv"):
     return str(folder / name)
 
 
-@pytest.fixture
-def large_files(monkeypatch):
-    """Treat every file as one that would hold up a cluster."""
-    monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", 0)
-    monkeypatch.setattr(csv_files, "JOINING_COST", 0)
-
-
-@pytest.fixture(params=["small_files", "large_files"])
-def either_size(request):
-    if request.param == "large_files":
-        request.getfixturevalue("large_files")
+@pytest.fixture(params=["128m", "17"], ids=["whole files", "tiny splits"])
+def either_size(spark, request):
+    with (
+        session_setting(spark, "spark.sql.files.maxPartitionBytes", request.param),
+        session_setting(spark, "spark.sql.files.maxPartitionNum", "3"),
+    ):
+        yield
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
@@ -99,7 +97,6 @@ def test_the_earliest_line_wins_however_files_are_split(spark, tmp_path):
 
 
 @pytest.mark.parametrize("last_line", ['"a,b"\n', '"a\nb"\n'])
-@pytest.mark.usefixtures("large_files")
 def test_a_large_file_is_split_between_tasks(spark, tmp_path, last_line):
     with (
         session_setting(spark, "spark.sql.files.maxPartitionBytes", "100"),
@@ -110,7 +107,7 @@ def test_a_large_file_is_split_between_tasks(spark, tmp_path, last_line):
     assert len(tasks) == 60 and len(set(tasks)) > 1
 
 
-@pytest.mark.usefixtures("large_files")
+@pytest.mark.usefixtures("either_size")
 def test_records_are_whole_wherever_the_splits_fall(spark, tmp_path):
     dice = random.Random(11)
     fields = ('x"y', "plain", '"a,b"', '"\n"', '"\n\n,"""', '",\n""\n"', '"' + "long\n" * 90 + '"')
@@ -119,17 +116,33 @@ def test_records_are_whole_wherever_the_splits_fall(spark, tmp_path):
         body = "".join(",".join(dice.choices(fields, k=3)) + "\n" for _ in range(60))
         write(tmp_path, "first,second,third\n" + body, name)
         expected += map(tuple, csv.reader(io.StringIO(body)))
-    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "150"):
-        feed = read_feed(spark, str(tmp_path))
+    feed = read_feed(spark, str(tmp_path))
     assert [row[1:] for row in feed.orderBy("src_order").collect()] == expected
 
 
-def test_lines_are_joined_only_if_whole_files_would_leave_cores_idle(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", 0)
-    monkeypatch.setattr(csv_files, "JOINING_COST", spark.sparkContext.defaultParallelism - 1)
-    for name, reading in (("a.csv", Reading.JOINED_LINES), ("b.csv", Reading.WHOLE_FILES)):
-        write(tmp_path, HEADER + '"two\nlines"\n', name)
-        assert csv_files.choose_reading(spark, str(tmp_path)) is reading
+@pytest.mark.usefixtures("either_size")
+def test_line_ends_and_blank_lines_read_alike_at_every_size(spark, tmp_path):
+    text = "\r\n" * 20 + 'name,"long\nheading of two lines"\r\n"A\r\nB",1\r\n   \r\n"C"x,2'
+    feed = read_feed(spark, write(tmp_path, text))
+    assert feed.columns == ["src_order", "name", "long\nheading of two lines"]
+    assert rows_of(feed, "src_order.line_no", "name") == [(23, "A\r\nB"), (25, "   "), (26, "Cx")]
+
+
+@pytest.mark.usefixtures("either_size")
+@pytest.mark.parametrize(
+    ("record", "problem"),
+    [
+        ('A,"2021-01-10,1,9\n', "a quote never closes"),
+        ('A,"' + "too long\n" * 300 + '",1,9\n', "a quote never closes"),
+        ("A,2021-01-10,1,204,100000\n", "more fields than the header"),
+    ],
+    ids=["open to the end", "open for too long", "too many fields"],
+)
+def test_a_damaged_record_raises_with_its_place(spark, tmp_path, monkeypatch, record, problem):
+    monkeypatch.setattr(csv_lines, "MAX_OPEN_BYTES", 2000)
+    feed = read_feed(spark, write(tmp_path, HEADER + LINE * 9 + record + BODY))
+    with pytest.raises(DamagedFeed, match=f"line 11 of .*feed.csv: {problem}"), explaining_damage():
+        feed.where("location = 'B'").count()
 
 
 def test_a_feeds_own_order_outranks_that_of_its_lines(spark, tmp_path):
@@ -138,21 +151,14 @@ def test_a_feeds_own_order_outranks_that_of_its_lines(spark, tmp_path):
     assert rows_of(clean_panel(feed), "location", "new_cases") == [("A", 2), ("B", 4)]
 
 
+@pytest.mark.usefixtures("either_size")
 def test_files_with_another_header_are_not_read_by_position(spark, tmp_path):
     write(tmp_path, HEADER + BODY, "a.csv")
     write(tmp_path, "location,date,population,new_cases\n" + LINE, "b.csv")
-    with pytest.raises(Exception, match="CSV header does not conform"):
+    with pytest.raises(DamagedFeed, match="same header"), explaining_damage():
         read_feed(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.usefixtures("large_files")
-def test_large_files_with_line_breaks_must_share_their_header_too(spark, tmp_path):
-    write(tmp_path, 'a,b\n"two\nlines",1\n', "a.csv")
-    write(tmp_path, "b,a\n1,2\n", "b.csv")
-    with pytest.raises(LayoutError, match="same header"):
-        read_feed(spark, str(tmp_path))
-
-
 def test_a_header_with_one_name_twice_is_refused(spark, tmp_path):
     with pytest.raises(LayoutError, match="collide"):
         read_feed(spark, write(tmp_path, "date,Date\n1,2\n"))
