@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 PER_INHABITANTS = 100_000
 REPORT_DECIMALS = 3
 
-# Values that cancel out leave a floating-point residue; anything this small is such a residue.
+# A rate or a mean this small is zero.
 TOLERANCE = 1e-9
 
+# Counts that cancel out leave a floating-point residue of far less than this share of their sizes.
+RESIDUE_SHARE = 1e-14
+
 
 def finite(value: Column) -> Column:
     """The value, or null if it is infinite or NaN. Spark orders NaN above infinity."""
     return F.when(F.abs(value) < math.inf, value)
 
 
-def without_residue(value: Column) -> Column:
+def without_residue(value: Column, tolerance: Column | float = TOLERANCE) -> Column:
     """The value, or exactly zero if it is within the tolerance of zero."""
-    return F.when(F.abs(value) <= TOLERANCE, 0.0).otherwise(value)
+    return F.when(F.abs(value) <= tolerance, 0.0).otherwise(value)
 
 
 def per_capita(count: Column, population: Column, per: float = PER_INHABITANTS) -> Column:
@@ -41,7 +44,7 @@ def rounded(value: Column, decimals: int = REPORT_DECIMALS) -> Column:
     """Scale, round half to even and scale back, so that figures agree with NumPy and pandas.
 
     Spark's `round` and `bround` work on the decimal text of a double and differ on values such as
-    0.5015. Adding zero turns -0.0 into 0.0.
+    0.5015. Adding zero turns -0.0 into 0.0. A value too large to scale has no decimals and stays.
     """
     scale = 10.0**decimals
-    return F.rint(value * scale) / scale + 0.0
+    return F.nanvl(F.rint(value * scale) % math.inf / scale + 0.0, value)

@@ -15,7 +15,7 @@ from epipanel.operators.columns import missing_columns, normalize_name
 from epipanel.operators.watchlists import per_list
 
 COMPARED_METRICS = ("incidence_7d", "growth_7d")
-MAX_WIDE_COLUMNS = 1_000
+MAX_COLUMNS_SETTING = "spark.sql.pivotMaxValues"
 
 
 def side_by_side(
@@ -46,15 +46,17 @@ def compare_locations(
     """One sorted column, under its own name, for each location that has a value, in date order.
 
     A table that is empty or short of columns gives an empty one with only `date`. The columns
-    are found by a job of their own, so pass stored rows. More locations than a wide table can
-    hold raise an error: `side_by_side_per_list` takes any number.
+    are found by a job of their own, so pass stored rows. More locations than Spark's
+    `MAX_COLUMNS_SETTING` raise an error: `side_by_side_per_list` takes any number.
     """
     if missing_columns(rows, (*DAY_KEY, value)):
         return rows.sparkSession.range(0).selectExpr("CAST(NULL AS DATE) AS date")
     found = rows.dropna(subset=[*DAY_KEY, value]).select("location").distinct()
-    names = sorted(row.location for row in found.limit(MAX_WIDE_COLUMNS + 1).collect())
-    if len(names) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"Over {MAX_WIDE_COLUMNS} locations do not fit a wide table")
+    most = int(rows.sparkSession.conf.get(MAX_COLUMNS_SETTING))
+    names = sorted(row.location for row in found.limit(most + 1).collect())
+    if len(names) > most:
+        advice = f"name those to compare, or raise {MAX_COLUMNS_SETTING}"
+        raise ValueError(f"Over {most} locations do not fit a wide table: {advice}")
     return _pivot(rows, value, names, None, decimals).toDF(*_distinct_headers(["date", *names]))
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.numeric import (
     PER_INHABITANTS,
+    RESIDUE_SHARE,
+    TOLERANCE,
+    finite,
     guarded_ratio,
     per_capita,
     ratio,
@@ -33,6 +36,8 @@ class MetricRules:
         per: the number of inhabitants that incidence is stated for.
         min_values: the values that a span needs to give a result.
         positive_base: whether growth needs an earlier sum above zero, or just one that is not zero.
+        zero_within: a sum this near to zero is zero. Even without it, so is a sum of counts that
+            cancel out; that rule is relative, and so leaves growth the same in any unit.
     """
 
     measure: str = "new_cases"
@@ -40,6 +45,7 @@ class MetricRules:
     per: float = PER_INHABITANTS
     min_values: int = 1
     positive_base: bool = True
+    zero_within: float = 0.0
 
     def __post_init__(self) -> None:
         if not 1 <= self.min_values <= self.span:
@@ -52,7 +58,8 @@ class MetricRules:
 
 
 STANDARD = MetricRules()
-FULL_SPANS_ONLY = MetricRules(min_values=7, positive_base=False)
+WITHOUT_TINY_SUMS = MetricRules(zero_within=TOLERANCE)
+FULL_SPANS_ONLY = MetricRules(min_values=7, positive_base=False, zero_within=TOLERANCE)
 
 
 def add_metrics(
@@ -68,14 +75,21 @@ def add_metrics(
     week = series.rowsBetween(1 - rules.span, 0)
     divide = guarded_ratio if rules.positive_base else ratio
     daily_rate = per_capita(F.col(rules.measure), F.col("population"), rules.per)
+    residue = F.sum(F.abs("_count") * RESIDUE_SHARE).over(week)
     weekly = {
         "incidence_7d": rolling_mean("incidence_daily", week, rules.min_values),
-        "cases_7d": rolling_sum(rules.measure, week, rules.min_values),
+        "cases_7d": rolling_sum("_count", week, rules.min_values),
+        "_residue": F.greatest(residue, F.lit(rules.zero_within)),
+    }
+    settled = {
+        "incidence_7d": without_residue(F.col("incidence_7d")),
+        "cases_7d": without_residue(F.col("cases_7d"), F.col("_residue")),
     }
     return (
-        panel.withColumn("incidence_daily", daily_rate)
+        panel.withColumns({"incidence_daily": daily_rate, "_count": finite(F.col(rules.measure))})
         .withColumns(weekly)
-        .withColumns({name: without_residue(F.col(name)) for name in weekly})
+        .withColumns(settled)
+        .drop("_count", "_residue")
         .withColumn("cases_7d_prev", F.lag("cases_7d", rules.span).over(series))
         .withColumn("growth_7d", divide(F.col("cases_7d"), F.col("cases_7d_prev")))
     )

@@ -40,16 +40,22 @@ def spike_days(
     """Days whose count is over `factor` times the highest within `reach_days` on either side.
 
     The range check misses these in a large population. Going by the highest neighbour spares a
-    source that reports once a week. A day needs `reach_days` neighbours to be judged at all.
+    source that reports once a week. Every such day with a positive count is given, and two flags
+    mark the doubtful ones: `is_small` under `min_cases`, `is_sparse` under `reach_days` neighbours.
     """
     before, after = days_between(-reach_days, -1), days_between(1, reach_days)
     highest = F.greatest(F.max("new_cases").over(before), F.max("new_cases").over(after))
     n_nearby = F.count("*").over(before) + F.count("*").over(after)
     return (
         panel.withColumns({"highest_nearby": highest, "n_nearby": n_nearby})
-        .where(F.col("n_nearby") >= reach_days)
-        .where(f"new_cases >= {min_cases} AND new_cases > highest_nearby * {factor}")
-        .select(*DAY_KEY, "new_cases", "highest_nearby")
+        .where(f"new_cases > greatest(highest_nearby * {factor}, 0) AND n_nearby > 0")
+        .selectExpr(
+            *DAY_KEY,
+            "new_cases",
+            "highest_nearby",
+            f"new_cases < {min_cases} AS is_small",
+            f"n_nearby < {reach_days} AS is_sparse",
+        )
     )
 
 

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epipanel.functions.numeric import guarded_ratio, per_capita, without_residue
+from epipanel.functions.numeric import RESIDUE_SHARE, guarded_ratio, per_capita, without_residue
 from epipanel.functions.rolling import in_date_order, newest_first
 from epipanel.layout import DAY_KEY
 
@@ -29,9 +29,10 @@ def weekly_totals(panel: DataFrame) -> DataFrame:
     The rate uses the population of the week's latest row.
     """
     by_location = panel.select(*DAY_KEY, "new_cases", "population").repartition("location")
+    residue = F.sum(F.abs("new_cases") * RESIDUE_SHARE)
     weeks = by_location.groupBy("location", F.trunc("date", "week").alias("week_start")).agg(
         F.expr("int(count(*)) AS days_reported"),
-        without_residue(F.sum("new_cases")).alias("cases"),
+        without_residue(F.sum("new_cases"), residue).alias("cases"),
         F.expr("max_by(population, date) AS population"),
     )
     course = Window.partitionBy("location").orderBy("week_start")

@@ -40,7 +40,8 @@ def reproduction_number(
     ones, weighted by the serial `interval`. Negative counts are taken as 0.
 
     A day counts if the earlier days that were reported carry `min_coverage` of the weight; they
-    stand in for the others. Weeks without pressure or with under `min_cases` give no row.
+    stand in for the others. Every panel day has a row, with the `cases` of its week's counting
+    days. The estimate is null for a week without pressure or with under `min_cases`.
     """
     weights = dict(enumerate(interval, start=1))
     earlier = {f"ago_{days}": F.max("cases").over(days_between(-days, -days)) for days in weights}
@@ -48,14 +49,16 @@ def reproduction_number(
     weighted = " + ".join(f"nvl(ago_{days} * {weight!r}D, 0)" for days, weight in weights.items())
     week = days_between(-6, 0)
     shape, rate = F.col("cases") + PRIOR_SHAPE, F.col("pressure") + PRIOR_RATE
+    is_sound = F.expr(f"cases >= {min_cases} AND pressure > 0")
+    if_covered = f"if({coverage} >= {min_coverage}, {{}}, NULL)".format
+    pressure = if_covered(f"try_divide({weighted}, {coverage})")
     return (
         panel.selectExpr(*DAY_KEY, "greatest(new_cases, 0) AS cases")
         .withColumns(earlier)
-        .where(f"{coverage} >= {min_coverage}")
-        .selectExpr(*DAY_KEY, "cases", f"try_divide({weighted}, {coverage}) AS pressure")
+        .selectExpr(*DAY_KEY, f"{if_covered('cases')} AS cases", f"{pressure} AS pressure")
         .withColumns({name: F.sum(name).over(week) for name in ("cases", "pressure")})
-        .where(f"cases >= {min_cases} AND pressure > 0")
-        .withColumns({"r_mean": shape / rate, "r_sd": F.sqrt(shape) / rate})
+        .withColumn("r_mean", F.when(is_sound, shape / rate))
+        .withColumn("r_sd", F.when(is_sound, F.sqrt(shape) / rate))
         .drop("pressure")
     )
 
@@ -63,8 +66,9 @@ def reproduction_number(
 def case_fatality(feed: DataFrame, span_days: int = 28, lag_days: int = 14) -> DataFrame:
     """Deaths over the span up to each day, as a percentage of the cases `lag_days` before.
 
-    Both are means per reported day of each day's first report, so gaps tilt neither side. A day
-    gives a row if half of each span was reported and there were cases. No population is needed.
+    Both are means per reported day of each day's first report, so gaps tilt neither side. Every
+    reported day has a row, and no population is needed. A mean is null unless half of its span was
+    reported, and the percentage is null without both means or without cases.
     """
     figures = ("new_cases", "new_deaths")
     typed = coerce_types(require_columns(feed, ("src_order", *DAY_KEY, *figures)), figures)
@@ -79,5 +83,4 @@ def case_fatality(feed: DataFrame, span_days: int = 28, lag_days: int = 14) -> D
         first_reports(typed, figures)
         .withColumns(means)
         .select(*DAY_KEY, *means, (share * 100).alias("fatality_pct"))
-        .dropna(subset="fatality_pct")
     )

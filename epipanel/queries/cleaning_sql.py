@@ -84,9 +84,10 @@ REPORTING_DELAYS = f"""{TYPED},
     FROM delays GROUP BY location"""
 
 SPIKE_DAYS = f"""{PANEL}
-    SELECT p.location, p.date, p.new_cases, max(n.new_cases) AS highest_nearby
+    SELECT p.location, p.date, p.new_cases, max(n.new_cases) AS highest_nearby,
+           p.new_cases < 50 AS is_small, count(*) < 14 AS is_sparse
     FROM panel p JOIN panel n ON p.location = n.location AND abs(p.date - n.date) BETWEEN 1 AND 14
-    GROUP BY ALL HAVING count(*) >= 14 AND p.new_cases >= 50 AND p.new_cases > 5 * highest_nearby"""
+    GROUP BY ALL HAVING p.new_cases > 0 AND p.new_cases > 5 * highest_nearby"""
 
 SPREAD_WEEKLY_REPORTS = f"""{PANEL},
     lumps AS (

@@ -72,11 +72,11 @@ def compare_discovered_locations(
 ) -> DataFrame:
     """One metric of one watchlist as a wide table, with a column per member that has a value.
 
-    By default the list is the longest one that fits a wide table.
+    By default the list is the longest one.
     """
     entries = members(inputs.watchlists(spark, data_dir))
     if list_id is None:
-        sizes = entries.groupBy("list_id").count().where(f"count <= {comparison.MAX_WIDE_COLUMNS}")
+        sizes = entries.groupBy("list_id").count()
         longest = sizes.orderBy(F.desc("count"), "list_id").first()
         list_id = longest.list_id if longest else None
     metrics = inputs.metrics(spark, data_dir, entries.where(F.col("list_id") == list_id))

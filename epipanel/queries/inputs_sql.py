@@ -61,7 +61,8 @@ def metrics_of(panel: str, by: str = "", measure: str = "new_cases") -> str:
         SELECT *, if(cases_7d_prev > 0, cases_7d / cases_7d_prev, NULL) AS growth_7d FROM (
             SELECT *, lag(cases_7d, 7) OVER ({series}) AS cases_7d_prev FROM (
                 SELECT *, {zeroed("avg(incidence_daily) OVER week")} AS incidence_7d,
-                       {zeroed(f"sum({measure}) OVER week")} AS cases_7d
+                       if(abs(sum({measure}) OVER week) <= sum(abs({measure})) OVER week * 1e-14,
+                          0.0, sum({measure}) OVER week) AS cases_7d
                 FROM (SELECT *, {measure} / nullif(population, 0) * 100000 AS incidence_daily
                       FROM {panel})
                 WINDOW week AS ({series} ROWS 6 PRECEDING)))"""

@@ -1,5 +1,7 @@
 """Incidence and growth, their variants, and the course of each location."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.layout import DAY_KEY
@@ -37,7 +39,7 @@ def metrics_full_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def death_metrics_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both metrics for deaths instead of cases."""
     panel = clean_panel(inputs.feed(spark, data_dir), measure="new_deaths")
-    rows = metrics.add_metrics(panel, metrics.MetricRules(measure="new_deaths"))
+    rows = metrics.add_metrics(panel, replace(metrics.WITHOUT_TINY_SUMS, measure="new_deaths"))
     return rows.select(*DAY_KEY, *_NAMES_FOR_DEATHS).withColumnsRenamed(_NAMES_FOR_DEATHS)
 
 

@@ -82,18 +82,22 @@ REPRODUCTION_NUMBER = f"""{PANEL},
                sum(weight * earlier) / sum(weight) AS pressure
         FROM panel JOIN effects USING (location, date) GROUP BY ALL HAVING sum(weight) >= 0.75)
     SELECT location, date, sum(own) OVER week AS cases,
-           (cases + 1) / (sum(pressure) OVER week + 0.2) AS r_mean, r_mean / sqrt(cases + 1) AS r_sd
-    FROM days WINDOW week AS (PARTITION BY location ORDER BY date RANGE 6 PRECEDING)
-    QUALIFY cases >= 12 AND sum(pressure) OVER week > 0"""
-
-CASE_FATALITY = f"""{TYPED}
-    SELECT p.location, p.date, avg(e.new_deaths) FILTER (p.date - e.date < 28) AS daily_deaths,
-           avg(e.new_cases) FILTER (p.date - e.date >= 14) AS daily_cases_before,
-           daily_deaths / daily_cases_before * 100 AS fatality_pct
-    FROM firsts p JOIN firsts e ON p.location = e.location AND p.date - e.date BETWEEN 0 AND 41
-    GROUP BY p.location, p.date
-    HAVING count(e.new_deaths) FILTER (p.date - e.date < 28) >= 14
-        AND count(e.new_cases) FILTER (p.date - e.date >= 14) >= 14 AND daily_cases_before > 1e-9"""
+           if(cases >= 12 AND sum(pressure) OVER week > 0,
+              (cases + 1) / (sum(pressure) OVER week + 0.2), NULL) AS r_mean,
+           r_mean / sqrt(cases + 1) AS r_sd
+    FROM panel LEFT JOIN days USING (location, date)
+    WINDOW week AS (PARTITION BY location ORDER BY date RANGE 6 PRECEDING)"""
+
+CASE_FATALITY = f"""{TYPED},
+    spans AS (
+        SELECT p.location, p.date, if(p.date - e.date < 28, e.new_deaths, NULL) AS deaths,
+               if(p.date - e.date >= 14, e.new_cases, NULL) AS cases
+        FROM firsts p JOIN firsts e ON p.location = e.location AND p.date - e.date BETWEEN 0 AND 41)
+    SELECT location, date, if(count(deaths) >= 14, avg(deaths), NULL) AS daily_deaths,
+           if(count(cases) >= 14, avg(cases), NULL) AS daily_cases_before,
+           if(daily_cases_before > 1e-9, daily_deaths / daily_cases_before * 100, NULL)
+               AS fatality_pct
+    FROM spans GROUP BY location, date"""
 
 VACCINATION_COVERAGE = f"""{PANEL},
     counts AS (

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epipanel.functions.parsing import parse_date
 from epipanel.layout import METRIC_COLUMNS
 from epipanel.operators.cleaning import clean_panel
+from epipanel.operators.metrics import WITHOUT_TINY_SUMS
 from epipanel.plans import incremental
 from epipanel.queries import inputs
 from epipanel.sources.catalog import load
@@ -21,7 +22,8 @@ def append_daily_metrics(
     through: dt.date = HISTORY_THROUGH,
 ) -> DataFrame:
     """Store the history in a first run and append the later days in a second; gives all rows."""
-    daily = incremental.DailyMetrics(spark, inputs.output_folder(spark, output, "daily"))
+    folder = inputs.output_folder(spark, output, "daily")
+    daily = incremental.DailyMetrics(spark, folder, WITHOUT_TINY_SUMS)
     feed = inputs.feed(spark, data_dir)
     is_history = parse_date("date") <= through
     if not daily.table.commits():
@@ -44,7 +46,7 @@ def refresh_metrics(spark: SparkSession, data_dir: str, output: str | None = Non
     panel = incremental.RevisedPanel(spark, folder)
     metrics = incremental.metrics_table(spark, folder)
     panel.start_from(inputs.panel(spark, data_dir))
-    incremental.refresh_metrics(panel.table, metrics)
+    incremental.refresh_metrics(panel.table, metrics, WITHOUT_TINY_SUMS)
     panel.revise(load(spark, data_dir, "report_revisions"))
-    incremental.refresh_metrics(panel.table, metrics)
+    incremental.refresh_metrics(panel.table, metrics, WITHOUT_TINY_SUMS)
     return metrics.read()

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from epipanel.layout import DAY_KEY, PANEL_COLUMNS, PANEL_SCHEMA
 from epipanel.operators.cleaning import coerce_types, first_reports
+from epipanel.operators.metrics import WITHOUT_TINY_SUMS
 from epipanel.plans.incremental import (
     RevisedPanel,
     metrics_table,
@@ -60,7 +61,7 @@ class LivePanel:
         is_incomplete = F.expr("new_cases IS NULL OR population IS NULL").alias(DELETED)
         self.panel.merge(firsts.select(*PANEL_COLUMNS, "src_order", is_incomplete))
         if self.keep_metrics:
-            refresh_metrics(self.panel, self.metrics)
+            refresh_metrics(self.panel, self.metrics, WITHOUT_TINY_SUMS)
         if self.keep_summary:
             refresh_summary(self.panel, self.summary)
 

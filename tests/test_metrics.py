@@ -13,7 +13,17 @@ from epipanel.operators.metrics import (
     incidence,
 )
 from epipanel.queries import comparisons, inputs
-from tests.support import assert_rows, day, is_close, panel_of, rows_of, table
+from tests.support import (
+    assert_rows,
+    day,
+    is_close,
+    land,
+    panel_of,
+    report,
+    rows_of,
+    session_setting,
+    table,
+)
 
 VALUES = ("incidence_7d", "cases_7d", "cases_7d_prev", "growth_7d")
 
@@ -65,6 +75,12 @@ def test_counts_that_cancel_out_are_no_base_for_growth(spark):
     assert metrics["A", day(14)][2:] == (0, None)
 
 
+def test_a_count_that_is_not_finite_spoils_no_sum_and_a_huge_one_survives_rounding(spark):
+    panel = panel_of(spark, {"A": [1, "nan", "inf", 2], "Huge": [1e306]})
+    latest = summary.summarize_panel(panel).select("location", "incidence_7d", "cases_7d")
+    assert_rows(latest, [("A", 1.5, 3), ("Huge", 1e306, 1e306)])
+
+
 def test_span_and_unit_are_parameters(spark):
     metrics = add_metrics(panel_of(spark, {"A": [1, 2, 3, 6]}), MetricRules(span=2, per=1e6))
     assert is_close(by_day(metrics)["A", day(4)], (45, 9, 3, 3))
@@ -137,16 +153,20 @@ def test_names_that_spark_cannot_tell_apart_keep_their_own_columns(spark):
     assert wide.first().asDict() == {"date": day(1), "St. A": 0, "date_2": 1, "st. a_2": 2}
 
 
-def test_a_wide_table_holds_as_many_locations_as_it_promises(spark):
-    counts = {f"L{number:04}": [number] for number in range(comparison.MAX_WIDE_COLUMNS)}
-    wide = comparison.compare_locations(panel_of(spark, counts), "new_cases")
-    assert wide.columns == ["date", *counts]
-    assert wide.first() == (day(1), *range(len(counts)))
+def test_the_longest_list_is_laid_out_however_long_it_is(spark, tmp_path):
+    names = [f"L{number:04}" for number in range(1001)]
+    land(tmp_path, "daily_reports", [report(n, name, 1, n) for n, name in enumerate(names)])
+    land(tmp_path, "watchlists", [(1, names[0]), *((2, name) for name in names)])
+    wide = comparisons.compare_discovered_locations(spark, str(tmp_path))
+    assert wide.columns == ["date", *names]
+    assert wide.first() == (day(1), *range(len(names)))
 
 
-def test_too_many_locations_are_refused_rather_than_cut(panel, monkeypatch):
-    monkeypatch.setattr(comparison, "MAX_WIDE_COLUMNS", 2)
-    with pytest.raises(ValueError, match="do not fit"):
+def test_too_many_locations_are_refused_rather_than_cut(spark, panel):
+    with (
+        session_setting(spark, comparison.MAX_COLUMNS_SETTING, "2"),
+        pytest.raises(ValueError, match="do not fit"),
+    ):
         comparison.compare_locations(incidence(panel), "incidence_7d")
 
 

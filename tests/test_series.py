@@ -75,7 +75,7 @@ def test_planted_waves_are_found_despite_spikes_and_weekly_reporting(spark):
         assert not wave.ongoing
 
 
-def test_a_wave_spans_no_long_silence_and_stray_rows_make_none(spark):
+def test_a_wave_spans_no_long_silence_and_stray_rows_are_given_unjudged(spark):
     rising = {number: number for number in range(4, 74)}
     courses = {
         "Mistyped year": rising | {3700: 70},
@@ -84,14 +84,16 @@ def test_a_wave_spans_no_long_silence_and_stray_rows_make_none(spark):
     }
     found = waves.wave_segments(add_metrics(panel_of(spark, courses)))
     assert rows_of(found, "location", "wave_no", "end_date", "ongoing") == [
+        ("A few rows", None, day(3), False),
         ("Interrupted", 1, day(73), False),
         ("Interrupted", 2, day(273), True),
         ("Mistyped year", 1, day(73), True),
+        ("Mistyped year", None, day(3700), False),
     ]
 
 
 def test_waves_are_numbered_in_order_and_never_overlap(spark, sample_dir):
-    found = sorted(metrics.wave_segments(spark, sample_dir).collect())
+    found = sorted(metrics.wave_segments(spark, sample_dir).dropna(subset="wave_no").collect())
     assert all(wave.start_date <= wave.peak_date <= wave.end_date for wave in found)
     for wave, following in zip(found, found[1:]):
         if wave.location == following.location:
@@ -115,10 +117,16 @@ def test_a_spike_is_neither_a_weekly_report_nor_fast_growth(spark):
         "Typo": [80] * 20 + [8000] + [80] * 20,
         "Weekly": [0, 0, 0, 700, 0, 0, 0] * 6,
         "Growing": [2 ** (n / 2) for n in range(40)],
-        "Too short to tell": [1, 5000, 1],
+        "Short": [1, 5000, 1],
+        "Small": [1] * 20 + [6, 1],
+        "Just not": [10] * 20 + [50, 10],
     }
     spikes = reporting_habits.spike_days(panel_of(spark, courses))
-    assert rows_of(spikes) == [("Typo", day(21), 8000, 80)]
+    assert rows_of(spikes) == [
+        ("Short", day(2), 5000, 1, False, True),
+        ("Small", day(21), 6, 1, True, False),
+        ("Typo", day(21), 8000, 80, False, False),
+    ]
 
 
 def test_only_weekly_reporters_are_spread_and_their_totals_stay(spark):
@@ -137,16 +145,38 @@ def test_the_reproduction_number_of_a_renewal_process_is_recovered(spark, true_n
         cases.append(true_number * pressure)
     with_gap = {number: count for number, count in enumerate(cases, start=1) if number != 40}
     panel = panel_of(spark, {"Whole": cases, "Gap": with_gap, "Too few": [1] * 54})
-    estimates = transmission.reproduction_number(panel).where(f"date >= '{day(35)}'").collect()
-    tolerances = {"Whole": 1e-4, "Gap": 0.02}
-    assert {row.location for row in estimates} == set(tolerances)
-    for row in estimates:
-        assert row.r_mean == pytest.approx(true_number, rel=tolerances[row.location])
+    estimates = transmission.reproduction_number(panel)
+    assert rows_of(estimates, "location", "date") == rows_of(panel, "location", "date")
+    expected = {
+        "Whole": pytest.approx(true_number, rel=1e-4),
+        "Gap": pytest.approx(true_number, rel=0.02),
+        "Too few": None,
+    }
+    for row in estimates.where(f"date >= '{day(35)}'").collect():
+        assert row.r_mean == expected[row.location]
 
 
 def test_fatality_relates_deaths_to_the_cases_two_weeks_before(spark):
     rows = [report(n, "A", n, 50 * (n + 14), new_deaths=str(n)) for n in range(1, 61)]
     fatality = transmission.case_fatality(table(spark, SCHEMAS["daily_reports"], rows))
     shares = dict(rows_of(fatality, "date", "fatality_pct"))
-    assert min(shares) == day(28)
+    assert [shares[day(number)] is None for number in range(1, 61)] == [True] * 27 + [False] * 33
     assert [shares[day(number)] for number in range(42, 61)] == pytest.approx([2] * 19)
+
+
+@pytest.mark.parametrize(
+    ("result", "column"),
+    [
+        (add_metrics, "growth_7d"),
+        (series.weekly_totals, "growth"),
+        (lambda panel: series.monthly_growth_rates(add_metrics(panel)), "weekly_factor"),
+    ],
+    ids=["daily", "weekly", "monthly"],
+)
+def test_growth_is_the_same_in_any_unit(spark, result, column):
+    counts = [0.1, 0.2, -0.3, *[0] * 7, *range(5, 30)]
+    courses = {str(unit): [count * unit for count in counts] for unit in (1, 1e-12, 1e12)}
+    rows = result(panel_of(spark, courses))
+    rows = rows_of(rows, *rows.columns[:2], column)
+    plain, tiny, huge = ([row[2] for row in rows if row[0] == name] for name in courses)
+    assert any(plain) and tiny == pytest.approx(plain) and huge == pytest.approx(plain)
