@@ -1,97 +1,63 @@
-"""Measures of one pair of daily series, for use inside a task.
-
-A series is two arrays: its days as ascending numbers, and its value on each. Days may be missing.
-"""
-
-import math
-from typing import NamedTuple
+"""Lagged correlations of many pairs of daily series at once, for use inside a task."""
 
 import numpy as np
+import pyarrow as pa
 
 # Correlations are compared at this many decimals, so that rounding noise decides nothing.
 CORRELATION_DECIMALS = 9
 
-# A variance below this share of the sum of squares has lost too many digits to be trusted.
-_MIN_VARIANCE_SHARE = 1e-4
-
-
-class Series(NamedTuple):
-    """The days on which a location has a value, and those values."""
-
-    days: np.ndarray
-    values: np.ndarray
-
-
-def compare(first: Series, second: Series) -> tuple | None:
-    """Over the common days: their number, both means, each side's days ahead, the correlation."""
-    a, b = _matched(first, second, lag=0)
-    if not len(a):
-        return None
-    days_ahead = np.count_nonzero(a > b), np.count_nonzero(b > a)
-    return len(a), a.sum() / len(a), b.sum() / len(b), *days_ahead, _pearson(a, b)
-
 
-def best_lag(first: Series, second: Series, max_lag: int, min_days: int) -> tuple | None:
-    """The lag of `second` that correlates best, with that correlation and its matching days.
+def best_lags(pairs: pa.RecordBatch, max_lag: int, min_days: int) -> dict[str, np.ndarray]:
+    """For each pair, the `lag_days` of side b that correlate best, the `correlation` and `n_days`.
 
-    All lags come from six sliding sums. Only where those cancel out, as they do for a side that is
-    nearly constant, is a lag worked out from its own matches.
+    The pairs have the arrays `days_a`, `values_a`, `days_b` and `values_b`, in order of days. The
+    correlation is NaN if no lag has `min_days` matches on which both sides vary.
     """
-    (has_a, a), (has_b, b) = _on_one_calendar(first, second, max_lag)
-    has_a, a = (side[max_lag : len(side) - max_lag] for side in (has_a, a))
-    n_days = np.correlate(has_b, has_a)
-    with np.errstate(all="ignore"):
-        sum_a, squares_a = np.correlate(has_b, a), np.correlate(has_b, a * a)
-        sum_b, squares_b = np.correlate(b, has_a), np.correlate(b * b, has_a)
-        spread_a, spread_b = squares_a - sum_a**2 / n_days, squares_b - sum_b**2 / n_days
-        together = np.correlate(b, a) - sum_a * sum_b / n_days
-        correlations = together / np.sqrt(spread_a) / np.sqrt(spread_b)
-        is_sound = np.minimum(spread_a / squares_a, spread_b / squares_b) > _MIN_VARIANCE_SHARE
+    a, b = _on_calendars(pairs, max_lag)
+    # Of equal correlations the first is taken, so lags are tried in the order of preference.
+    lags = np.array(sorted(range(-max_lag, max_lag + 1), key=abs))
+    n_days, correlations = map(np.array, zip(*(_pearson(a, np.roll(b, -lag, 1)) for lag in lags)))
     correlations[n_days < min_days] = np.nan
-    for place in np.flatnonzero(~is_sound & (n_days >= min_days)):
-        correlations[place] = _pearson(*_matched(first, second, place - max_lag))
-
-    scores = correlations.round(CORRELATION_DECIMALS)
-    tied = np.flatnonzero(scores == np.fmax.reduce(scores)) - max_lag
-    if not len(tied):
-        return None
-    lag = min(tied, key=abs)
-    return lag, _within_one(correlations[lag + max_lag]), int(n_days[lag + max_lag])
-
-
-def _matched(first: Series, second: Series, lag: int) -> tuple[np.ndarray, np.ndarray]:
-    """The values of `first`, and those of `second` `lag` days later, where both exist."""
-    wanted = first.days + lag
-    places = second.days.searchsorted(wanted)
-    found = second.days.take(places, mode="clip") == wanted
-    return first.values[found], second.values[places[found]]
+    best = np.nan_to_num(correlations.round(CORRELATION_DECIMALS), nan=-2).argmax(axis=0)
+    chosen = best, np.arange(len(pairs))
+    return {
+        "lag_days": lags[best].astype(np.int32),
+        "correlation": correlations[chosen].clip(-1, 1),
+        "n_days": n_days[chosen],
+    }
+
+
+def _pearson(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the columns in which neither side is NaN, and the correlation over them."""
+    is_common = ~(np.isnan(a) | np.isnan(b))
+    n_days, first = is_common.sum(axis=1), is_common.argmax(axis=1)[:, None]
+
+    def standardized(values: np.ndarray) -> np.ndarray:
+        # Measured from one of its own values, a constant side is exactly zero and ends as NaN.
+        values = np.where(is_common, values - np.take_along_axis(values, first, 1), 0)
+        values /= np.abs(values).max(axis=1, keepdims=True)
+        values -= is_common * (values.sum(axis=1) / n_days)[:, None]
+        return values / np.linalg.norm(values, axis=1, keepdims=True)
 
-
-def _pearson(a: np.ndarray, b: np.ndarray) -> float:
-    """The correlation of matched values; NaN if either side is constant."""
-    range_a, range_b = a.max() - a.min(), b.max() - b.min()
-    if not (range_a and range_b):
-        return math.nan
-    a, b = (a - a.sum() / len(a)) / range_a, (b - b.sum() / len(b)) / range_b
-    return _within_one(a.dot(b) / math.sqrt(a.dot(a) * b.dot(b)))
-
-
-def _within_one(correlation: float) -> float:
-    return math.copysign(1, correlation) if abs(correlation) > 1 else correlation
+    with np.errstate(all="ignore"):
+        return n_days, np.einsum("ij,ij->i", standardized(a), standardized(b))
 
 
-def _on_one_calendar(first: Series, second: Series, margin: int) -> np.ndarray:
-    """For both series, a row that marks the days with a value and a row with those values.
+def _on_calendars(pairs: pa.RecordBatch, margin: int) -> np.ndarray:
+    """Both sides as matrices of pairs by days, with NaN where a day has no value.
 
-    Values are measured from one in the middle, which keeps their sums small. A gap that no lag
-    can bridge is shortened, so a stray date in a far year costs nothing.
+    Each pair has a calendar of its own, in which a gap that no lag can bridge is shortened. So a
+    stray date in a far year costs nothing. The last `margin` columns are empty.
     """
-    days = np.sort(np.concatenate((first.days, second.days)))
-    slots = np.full(len(days), margin)
-    slots[1:] += np.minimum(days[1:] - days[:-1], margin + 1).cumsum()
-    calendar = np.zeros((2, 2, slots[-1] + margin + 1))
-    for (marks, offsets), series in zip(calendar, (first, second)):
-        own = slots[days.searchsorted(series.days)]
-        marks[own] = 1
-        offsets[own] = series.values - np.sort(series.values)[len(own) // 2]
-    return calendar
+    sides = pairs["days_a"], pairs["days_b"]
+    days = np.concatenate([side.flatten() for side in sides])
+    values = np.concatenate([pairs[name].flatten() for name in ("values_a", "values_b")])
+    lengths = np.concatenate([side.value_lengths() for side in sides])
+    side, pair = np.divmod(np.repeat(np.arange(len(lengths)), lengths), len(pairs))
+    order = np.lexsort((days, pair))
+    side, pair = side[order], pair[order]
+    slots = np.diff(days[order], prepend=0).clip(0, margin + 1).cumsum()
+    slots -= slots[np.searchsorted(pair, pair)]
+    calendars = np.full((2, len(pairs), slots.max() + 1 + margin), np.nan)
+    calendars[side, pair, slots] = values[order]
+    return calendars

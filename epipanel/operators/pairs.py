@@ -4,17 +4,17 @@ Each location's series is packed into one row before it is joined to its pairs.
 matched inside a task, where a join would shuffle a row for every pair, day and lag.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.functions import correlation
-from epipanel.functions.correlation import Series
 from epipanel.functions.numeric import rounded, without_residue
-from epipanel.operators.skew import hot_keys, spread_join
+from epipanel.functions.parsing import computed_once
+from epipanel.operators.skew import hot_keys, slots_for, spread_join
 from epipanel.operators.watchlists import per_list
 from epipanel.session import ship_with_tasks, shuffle_partitions
 from epipanel.sources.tables import materialize
@@ -22,6 +22,9 @@ from epipanel.sources.tables import materialize
 PAIR = ("location_a", "location_b")
 MIN_COMMON_DAYS = 28
 
+# Matrices of this many pairs by their days still fit the processor's cache.
+_PAIRS_AT_ONCE = 64
+
 ship_with_tasks(correlation)
 
 
@@ -55,10 +58,29 @@ def compare_pairs(pairs: DataFrame) -> DataFrame:
 
     Pairs without a common day are left out, and the correlation is null if a side is constant.
     """
-    result = """n_days bigint, mean_a double, mean_b double, days_a_higher bigint,
-                days_b_higher bigint, correlation double"""
-    return _measure(pairs, correlation.compare, result).withColumns(
-        {name: without_residue(F.col(name)) for name in ("mean_a", "mean_b", "correlation")}
+    both = "map_from_arrays(days_a, values_a), map_from_arrays(days_b, values_b)"
+    by_day = f"map_values(map_zip_with({both}, (day, a, b) -> named_struct('a', a, 'b', b)))"
+    common = f"filter({by_day}, day -> day.a IS NOT NULL AND day.b IS NOT NULL)"
+    # Within 0 and 1, no square overflows. A constant side has no range, and so becomes null.
+    ranges = ", ".join(f"array_min(common.{s}), array_max(common.{s})" for s in "ab")
+    scaled = ", ".join(f"try_divide({s} - low_{s}, high_{s} - low_{s})" for s in "ab")
+    totals = [
+        "count(*) AS n_days",
+        "avg(a) AS mean_a",
+        "avg(b) AS mean_b",
+        "count_if(a > b) AS days_a_higher",
+        "count_if(b > a) AS days_b_higher",
+        f"corr({scaled}) AS correlation",
+    ]
+    settled = {name: without_residue(F.col(name)) for name in ("mean_a", "mean_b", "correlation")}
+    return (
+        pairs.select(*PAIR, computed_once(F.expr(common)).alias("common"))
+        .selectExpr("*", f"stack(1, {ranges}) AS (low_a, high_a, low_b, high_b)")
+        .selectExpr("*", "inline(common)")
+        .groupBy(*PAIR)
+        .agg(*map(F.expr, totals))
+        .withColumns(settled)
+        .withColumn("correlation", F.expr("correlation / greatest(abs(correlation), 1)"))
     )
 
 
@@ -70,8 +92,17 @@ def lead_lag(pairs: DataFrame, max_lag: int = 14, min_days: int = MIN_COMMON_DAY
     """
     if max_lag < 0 or min_days < 1:
         raise ValueError("max_lag must be at least 0, and min_days at least 1")
-    best_lag = partial(correlation.best_lag, max_lag=max_lag, min_days=min_days)
-    return _measure(pairs, best_lag, "lag_days int, correlation double, n_days bigint")
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _PAIRS_AT_ONCE):
+                some = batch[start : start + _PAIRS_AT_ONCE]
+                found = correlation.best_lags(some, max_lag, min_days)
+                rows = pa.record_batch({name: some[name] for name in PAIR} | found)
+                yield rows.filter(~np.isnan(found["correlation"]))
+
+    result = "location_a string, location_b string, lag_days int, correlation double, n_days bigint"
+    return pairs.mapInArrow(measure, result)
 
 
 def _packed_series(metrics: DataFrame, value: str) -> DataFrame:
@@ -83,23 +114,7 @@ def _packed_series(metrics: DataFrame, value: str) -> DataFrame:
 
 def _within_lists(entries: DataFrame) -> DataFrame:
     first, second = (entries.withColumnRenamed("location", name) for name in PAIR)
-    pairs = spread_join(first, second, ["list_id"], salt_by="location_a")
+    n_pairs = entries.groupBy("list_id").agg(F.expr("count(*) * count(*) AS n_pairs"))
+    hot = slots_for(n_pairs, ["list_id"], "n_pairs")
+    pairs = spread_join(first, second, ["list_id"], salt_by="location_a", hot=hot)
     return pairs.where("location_a < location_b").select(*PAIR).distinct()
-
-
-def _measure(
-    pairs: DataFrame, measure: Callable[[Series, Series], tuple | None], result: str
-) -> DataFrame:
-    """Apply `measure` to each pair's two series. It gives the `result` columns, or None."""
-
-    def measure_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for pair in batch.itertuples(index=False):
-                a, b = Series(pair.days_a, pair.values_a), Series(pair.days_b, pair.values_b)
-                if measured := measure(a, b):
-                    rows.append((pair.location_a, pair.location_b, *measured))
-            if rows:
-                yield pd.DataFrame(rows)
-
-    return pairs.mapInPandas(measure_all, f"location_a string, location_b string, {result}")

@@ -2,26 +2,37 @@
 
 import math
 import random
+import re
 import statistics
 
-import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from epipanel.functions.correlation import Series, best_lag, compare
+from epipanel.functions.correlation import best_lags
 from epipanel.operators import pairs
 from epipanel.operators.groups import component_roots
 from epipanel.operators.metrics import add_metrics
-from tests.support import panel_of, rows_of, table
+from tests.support import panel_of, physical_plan, rows_of, table
 
 DAYS = st.integers(0, 25) | st.sampled_from([-700_000, 60, 61, 2_900_000])
-COURSES = st.dictionaries(DAYS, st.sampled_from([0, 0.001, 0.3, 7.7, -2, 1999, 1e9]), min_size=1)
+VALUES = (0, 0.001, 0.3, 7.7, -2, 1999, 1e9)
+COURSES = st.dictionaries(DAYS, st.sampled_from(VALUES), min_size=1)
 
 
-def as_series(course):
-    days = sorted(course)
-    return Series(np.array(days, "int32"), np.array([course[day] for day in days], "float64"))
+def packed(course_pairs):
+    """Pairs of courses in the form of `listed_pairs`, named by their numbers."""
+    rows = [dict.fromkeys(pairs.PAIR, f"{number:04}") for number in range(len(course_pairs))]
+    for row, courses in zip(rows, course_pairs):
+        for side, course in zip("ab", courses):
+            row[f"days_{side}"] = sorted(course)
+            row[f"values_{side}"] = [float(course[day]) for day in sorted(course)]
+    return pa.RecordBatch.from_pylist(rows)
+
+
+def compared(spark, course_pairs):
+    return pairs.compare_pairs(spark.createDataFrame(pa.table(packed(course_pairs))))
 
 
 def correlate_slowly(first, second, lag):
@@ -31,34 +42,41 @@ def correlate_slowly(first, second, lag):
 
 
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
-@given(COURSES, COURSES)
-def test_the_best_lag_is_that_of_trying_every_one(first, second):
-    trials = [(lag, *correlate_slowly(first, second, lag)) for lag in range(-4, 5)]
-    usable = [trial for trial in trials if trial[2] >= 3 and not math.isnan(trial[1])]
-    expected = min(usable, key=lambda t: (-round(t[1], 9), abs(t[0]), t[0]), default=None)
-    found = best_lag(as_series(first), as_series(second), max_lag=4, min_days=3)
-    assert found == pytest.approx(expected, abs=1e-10)
-
-
-@settings(max_examples=200, deadline=None, derandomize=True, database=None)
-@given(COURSES, COURSES)
-def test_a_comparison_uses_the_common_days_only(first, second):
-    common = first.keys() & second.keys()
-    found = compare(as_series(first), as_series(second))
-    if not common:
-        assert found is None
-        return
-    means = [statistics.fmean(side[day] for day in common) for side in (first, second)]
-    ahead = [sum(a[day] > b[day] for day in common) for a, b in ((first, second), (second, first))]
-    expected = (len(common), *means, *ahead, correlate_slowly(first, second, 0)[0])
-    assert found == pytest.approx(expected, rel=1e-12, abs=1e-10, nan_ok=True)
+@given(st.lists(st.tuples(COURSES, COURSES), min_size=1, max_size=3))
+def test_the_best_lag_is_that_of_trying_every_one(course_pairs):
+    results = zip(*best_lags(packed(course_pairs), max_lag=4, min_days=3).values())
+    for (first, second), found in zip(course_pairs, results, strict=True):
+        trials = [(lag, *correlate_slowly(first, second, lag)) for lag in range(-4, 5)]
+        usable = [trial for trial in trials if trial[2] >= 3 and not math.isnan(trial[1])]
+        expected = min(usable, key=lambda t: (-round(t[1], 9), abs(t[0]), t[0]), default=None)
+        assert (None if math.isnan(found[1]) else found) == pytest.approx(expected, abs=1e-10)
+
+
+def test_a_comparison_uses_the_common_days_only_and_stays_in_the_jvm(spark):
+    dice, days = random.Random(5), [-700_000, *range(12), 2_900_000]
+
+    def course():
+        return {day: dice.choice(VALUES) for day in dice.sample(days, dice.randint(1, len(days)))}
+
+    course_pairs = [(course(), course()) for _ in range(500)]
+    comparisons = compared(spark, course_pairs)
+    assert not re.search("Python|Pandas|Arrow", physical_plan(comparisons))
+    found = {int(row[0]): row[2:] for row in comparisons.fillna(math.nan, "correlation").collect()}
+    for number, sides in enumerate(course_pairs):
+        if common := sides[0].keys() & sides[1].keys():
+            means = [statistics.fmean(side[day] for day in common) for side in sides]
+            ahead = [sum(a[day] > b[day] for day in common) for a, b in (sides, sides[::-1])]
+            correlation = correlate_slowly(*sides, 0)[0]
+            expected = (len(common), *means, *ahead, 0 if abs(correlation) <= 1e-9 else correlation)
+            assert found.pop(number) == pytest.approx(expected, rel=1e-12, abs=1e-10, nan_ok=True)
+    assert not found
 
 
 @pytest.mark.parametrize("scale", [1e100, 1e250])
-def test_absurdly_large_values_still_correlate(scale):
-    huge = as_series({day: scale * (day % 5) ** 2 for day in range(9)})
-    assert compare(huge, huge)[-1] == pytest.approx(1)
-    assert best_lag(huge, huge, max_lag=2, min_days=3) == pytest.approx((0, 1, 9))
+def test_absurdly_large_values_still_correlate(spark, scale):
+    huge = [[{day: scale * (day % 5) ** 2 for day in range(9)}] * 2]
+    assert compared(spark, huge).first().correlation == pytest.approx(1)
+    assert next(zip(*best_lags(packed(huge), 2, 3).values())) == pytest.approx((0, 1, 9))
 
 
 def test_only_listed_pairs_are_measured_and_the_leader_has_a_positive_lag(spark):
@@ -68,8 +86,8 @@ def test_only_listed_pairs_are_measured_and_the_leader_has_a_positive_lag(spark)
     lists = table(spark, "list_id bigint, location string", [*entries, (3, "Unknown"), (3, None)])
     listed = pairs.listed_pairs(add_metrics(panel_of(spark, courses)), lists)
     assert rows_of(pairs.lead_lag(listed)) == [("Early", "Late", 5, pytest.approx(1), 120)]
-    compared = pairs.compare_pairs(listed).selectExpr(*pairs.PAIR, "correlation IS NULL")
-    assert rows_of(compared) == [
+    is_constant = pairs.compare_pairs(listed).selectExpr(*pairs.PAIR, "correlation IS NULL")
+    assert rows_of(is_constant) == [
         ("Early", "Flat", True),
         ("Early", "Late", False),
         ("Flat", "Late", True),
