@@ -1,4 +1,4 @@
-"""Geometry on one batch or one sample of points, which are the rows of a matrix."""
+"""Geometry on one batch of points, which are the rows of a matrix."""
 
 from collections.abc import Iterator
 
@@ -16,59 +16,33 @@ def remoteness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (centres**2).sum(axis=1) / 2 - points @ centres.T
 
 
-def nearest_centres(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """For each point, the indexes of its `count` nearest centres in no particular order."""
-    ranked = (remoteness(step, centres).argpartition(count - 1) for step in _steps(points))
-    return np.vstack([indexes[:, :count].copy() for indexes in ranked])
-
-
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The index of each point's nearest centre."""
     return np.concatenate([remoteness(step, centres).argmin(axis=1) for step in _steps(points)])
 
 
-def most_alike(seekers: np.ndarray, offered: np.ndarray, count: int) -> np.ndarray:
-    """For each seeker, the indexes of the `count` offered points with the highest dot product."""
-    count = min(count, len(offered))
-    ranked = ((step @ offered.T).argpartition(-count) for step in _steps(seekers))
-    return np.vstack([indexes[:, -count:].copy() for indexes in ranked])
-
-
-def distinct_points(points: np.ndarray) -> np.ndarray:
-    """The first of each set of copies, in their order."""
-    _, firsts = np.unique(points.round(COPY_DECIMALS) + 0.0, axis=0, return_index=True)
-    return points[np.sort(firsts)]
-
-
-def spread_out(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Pick from distinct points, each with a chance that grows with its distance from the picks."""
-    picked = [points[random.integers(len(points))]]
-    gaps = np.full(len(points), np.inf)
-    while len(picked) < min(count, len(points)):
-        gaps = np.minimum(gaps, ((points - picked[-1]) ** 2).sum(axis=1))
-        picked.append(points[random.choice(len(points), p=gaps / gaps.sum())])
-    return np.array(picked)
+def cells_within(
+    points: np.ndarray, homes: np.ndarray, radii: np.ndarray, centres: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Indexes of points, and of other centres whose border with their home is within their radius."""
+    for rows in _steps(np.arange(len(points))):
+        own = np.arange(len(rows)), homes[rows]
+        of_point, of_home = remoteness(points[rows], centres), remoteness(centres[own[1]], centres)
+        between_centres = np.sqrt(2 * (of_home - of_home[own][:, None]).clip(min=0))
+        is_near = of_point - of_point[own][:, None] <= radii[rows, None] * between_centres
+        is_near[own] = False
+        places, cells = np.nonzero(is_near)
+        yield rows[places], cells
 
 
-def settle(points: np.ndarray, centres: np.ndarray, max_passes: int) -> np.ndarray:
-    """Move each centre to the mean of its points, repeatedly, but never so far that it has none.
+def most_alike(seekers: np.ndarray, offered: np.ndarray, names: np.ndarray, count: int) -> np.ndarray:
+    """For each seeker, the indexes of the `count` offered points with the highest dot product.
 
-    The centres must start on distinct points.
+    Points are taken in the order of their names, so the order they came in decides no tie.
     """
-    labels = nearest_centre(points, centres)
-    for _ in range(max_passes):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, labels, points)
-        sizes = np.bincount(labels, minlength=len(centres))[:, None]
-        moved = np.where(sizes > 0, sums / sizes.clip(min=1), centres)
-        relabelled = nearest_centre(points, moved)
-        if len(np.unique(relabelled)) < len(centres):
-            break
-        is_stable = np.array_equal(labels, relabelled)
-        centres, labels = moved, relabelled
-        if is_stable:
-            break
-    return centres
+    count, by_name = min(count, len(offered)), names.argsort()
+    ranked = ((step @ offered[by_name].T).argpartition(-count) for step in _steps(seekers))
+    return np.vstack([by_name[indexes[:, -count:]] for indexes in ranked])
 
 
 def _steps(points: np.ndarray) -> Iterator[np.ndarray]:

@@ -1,24 +1,20 @@
 """Sort locations into a few typical courses with k-means.
 
 Spark's own k-means seeds itself differently when the partitions differ, and may leave a cluster
-empty. Here the seeds depend on the curves alone, and every cluster keeps a member.
+empty. Here every seed is drawn from all curves by a lot that depends on their names alone, and
+every cluster keeps a member.
 """
 
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.functions import vectors
-from epipanel.models.curves import first_copies, sample_curves
-from epipanel.session import ship_with_tasks
+from epipanel.functions.vectors import COPY_DECIMALS
+from epipanel.models.centres import Grouping, group_around, nearest
 
-SEED_SAMPLE = 4_096
-_SEED_TRIALS = 4
-
-ship_with_tasks(vectors)
+_MEANS = "cluster_no int, n_locations bigint, mean_curve array<double>"
 
 
 class Clustering(NamedTuple):
@@ -28,66 +24,65 @@ class Clustering(NamedTuple):
     means: DataFrame
 
 
+class NotSettled(RuntimeError):
+    """The clusters were still changing after the last pass."""
+
+
 def cluster_curves(
-    curves: DataFrame, n_clusters: int = 8, *, max_misplaced: float = 0.01, max_passes: int = 50
+    curves: DataFrame, n_clusters: int = 8, *, max_misplaced: float = 0.02, max_passes: int = 100
 ) -> Clustering:
     """Cluster stored `weekly_curves`. With few distinct curves, each gets a cluster of its own.
 
     Passes over all curves go on until at most `max_misplaced` of them lie nearer to the mean of
-    another cluster than to that of their own.
+    another cluster than to that of their own. If `max_passes` do not get there, that is an error.
     """
     spark = curves.sparkSession
-    means_schema = "cluster_no int, n_locations bigint, mean_curve array<double>"
-    centres = _seeds(curves, n_clusters)
-    if centres is None:
+    centres = _seeded(curves, [], n_clusters)
+    if not len(centres):
         nobody = curves.selectExpr("*", "int(NULL) AS cluster_no", "double(NULL) AS distance")
-        return Clustering(nobody.drop("curve"), spark.createDataFrame([], means_schema))
+        return Clustering(nobody.drop("curve"), spark.createDataFrame([], _MEANS))
 
-    clusters = _cluster_totals(curves, centres, centres)
+    grouping = group_around(curves, centres)
     for _ in range(max_passes):
-        means = np.stack(clusters.mean_curve)
-        regrouped = _cluster_totals(curves, means, centres)
-        is_settled = regrouped.n_moved.sum() <= max_misplaced * regrouped.n_locations.sum()
-        if is_settled or len(regrouped) < len(clusters):
+        if not grouping.sizes.all():
+            centres = _seeded(curves, list(centres[grouping.sizes > 0]), len(centres))
+            grouping = group_around(curves, centres)
+            continue
+        regrouped = group_around(curves, grouping.means, earlier=centres)
+        if regrouped.n_moved <= max_misplaced * grouping.sizes.sum():
+            return _clustering(curves, centres, grouping)
+        centres, grouping = grouping.means, regrouped
+    raise NotSettled(f"Over {max_misplaced:.0%} of the curves still move after {max_passes} passes")
+
+
+def _seeded(curves: DataFrame, centres: list[np.ndarray], count: int) -> np.ndarray:
+    """Add curves to the centres until there are `count`, or every curve is a copy of one.
+
+    As in k-means++, a curve's chance grows with the square of its distance from the centres: each
+    gets a waiting time that is exponential at that rate, and the shortest wait wins.
+    """
+    while len(centres) < count:
+        literals = (f"array({', '.join(f'{x!r}D' for x in centre.tolist())})" for centre in centres)
+        gap = f"array_min(array({', '.join(['4D', *map(_squared_distance, literals)])}))"
+        wait = f"-ln((shiftrightunsigned(xxhash64({len(centres)}, location), 11) + 1) / pow(2, 53))"
+        others = curves.withColumn("gap", F.expr(gap)).where(f"gap > 1e-{2 * COPY_DECIMALS}")
+        winner = others.orderBy(F.expr(f"{wait} / gap"), "location").first()
+        if winner is None:
             break
-        centres, clusters = means, regrouped
+        centres = [*centres, np.array(winner.curve)]
+    return np.array(centres)
 
-    mean_table = spark.createDataFrame(clusters.drop(columns="n_moved"), means_schema)
-    gaps = "zip_with(curve, mean_curve, (value, mean) -> value - mean)"
-    members = (
-        curves.withColumn("cluster_no", _nearest(centres))
-        .join(F.broadcast(mean_table), "cluster_no")
-        .withColumn("distance", F.expr(f"sqrt(aggregate({gaps}, 0D, (sum, g) -> sum + g * g))"))
-    )
-    return Clustering(members.select("location", "n_weeks", "cluster_no", "distance"), mean_table)
 
+def _squared_distance(centre: str) -> str:
+    return f"aggregate(zip_with(curve, {centre}, (a, b) -> a - b), 0D, (sum, d) -> sum + d * d)"
 
-def _seeds(curves: DataFrame, n_clusters: int) -> np.ndarray | None:
-    """The best of a few k-means++ runs on a sample of distinct curves; None without curves."""
-    sample = sample_curves(first_copies(curves, 1), SEED_SAMPLE)
-    if sample.empty:
-        return None
-    points, random = np.stack(sample.curve), np.random.default_rng(0)
-    starts = [vectors.spread_out(points, n_clusters, random) for _ in range(_SEED_TRIALS)]
-    trials = [vectors.settle(points, start, max_passes=100) for start in starts]
-    return min(trials, key=lambda centres: vectors.remoteness(points, centres).min(axis=1).sum())
 
-
-def _nearest(centres: np.ndarray) -> Column:
-    @F.pandas_udf("int")
-    def nearest(curves: pd.Series) -> pd.Series:
-        return pd.Series(vectors.nearest_centre(np.stack(curves), centres))
-
-    return nearest("curve")
-
-
-def _cluster_totals(curves: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> pd.DataFrame:
-    """One row per cluster: its size, its mean, and how many it has gained since `earlier`."""
-    means = ", ".join(f"avg(curve[{week}])" for week in range(centres.shape[1]))
-    labelled = curves.withColumns({"cluster_no": _nearest(centres), "was_in": _nearest(earlier)})
-    totals = labelled.groupBy("cluster_no").agg(
-        F.expr("count(*) AS n_locations"),
-        F.expr(f"array({means}) AS mean_curve"),
-        F.expr("count_if(was_in != cluster_no) AS n_moved"),
+def _clustering(curves: DataFrame, centres: np.ndarray, grouping: Grouping) -> Clustering:
+    rows = zip(range(len(centres)), grouping.sizes.tolist(), grouping.means.tolist())
+    means = curves.sparkSession.createDataFrame(rows, _MEANS)
+    members = (
+        curves.withColumn("cluster_no", nearest(centres))
+        .join(F.broadcast(means), "cluster_no")
+        .withColumn("distance", F.sqrt(F.expr(_squared_distance("mean_curve"))))
     )
-    return totals.toPandas().sort_values("cluster_no")
+    return Clustering(members.select("location", "n_weeks", "cluster_no", "distance"), means)

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,11 +46,3 @@ def first_copies(curves: DataFrame, count: int) -> DataFrame:
     copy_no = F.row_number().over(Window.partitionBy("shape").orderBy("location"))
     numbered = curves.withColumn("shape", shape).withColumn("copy_no", copy_no)
     return materialize(numbered.where(F.col("copy_no") <= count).select(curves.columns), "curves")
-
-
-def sample_curves(stored: DataFrame, size: int) -> pd.DataFrame:
-    """Up to `size` curves. They are drawn by the hash of their name, so always the same ones."""
-    lots = stored.selectExpr("location", "curve", "xxhash64(location) / pow(2, 64) + 0.5 AS lot")
-    # Without this cut, every task would send `size` curves of its own to be merged.
-    likely = lots.where(F.col("lot") * stored.count() <= 2 * size)
-    return likely.orderBy("lot", "location").limit(size).toPandas()

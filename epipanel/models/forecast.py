@@ -23,8 +23,8 @@ HORIZON_DAYS = 7
 # Sums across tasks differ in their last bits from run to run; stored weights do not keep those.
 _WEIGHT_DECIMALS = 6
 
-# The area under the ROC curve is measured on probabilities rounded to this many decimals.
-_ROC_DECIMALS = 4
+# Probabilities are put in order within bands, each of which rounds alike at this many decimals.
+_BAND_DECIMALS = 4
 
 
 def _level(cases: str) -> str:
@@ -151,15 +151,22 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 def roc_area(warnings: DataFrame) -> DataFrame:
     """The area under the ROC curve of `predict_rises`, with ties counting half.
 
-    Rounding first leaves at most 10,001 distinct probabilities to put in order.
+    Each band of probabilities is ranked on its own, so only 10,001 totals are ranked in one place.
     """
-    steps = warnings.groupBy(F.round("probability", _ROC_DECIMALS).alias("step")).agg(
-        F.expr("count_if(rose) AS n_rose"), F.expr("count_if(NOT rose) AS n_other")
+    totals = F.sum("n_rose").alias("n_rose"), F.sum("n_other").alias("n_other")
+    in_band = F.sum("n_other").over(Window.partitionBy("band").orderBy("probability"))
+    below_band = F.sum("n_other").over(Window.orderBy("band")) - F.col("n_other")
+    bands = (
+        warnings.groupBy("probability")
+        .agg(F.expr("count_if(rose) AS n_rose"), F.expr("count_if(NOT rose) AS n_other"))
+        .withColumn("band", F.round("probability", _BAND_DECIMALS))
+        .withColumn("outranked", in_band - F.col("n_other") / 2)
+        .groupBy("band")
+        .agg(*totals, F.expr("sum(n_rose * outranked) AS n_wins"))
+        .withColumn("n_wins", F.col("n_wins") + F.col("n_rose").cast("double") * below_band)
     )
-    up_to = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    outranked = F.sum("n_other").over(up_to) - F.col("n_other") / 2
-    return steps.withColumn("outranked", outranked).selectExpr(
+    return bands.selectExpr(
         "coalesce(sum(n_rose), 0) AS n_rose",
         "coalesce(sum(n_other), 0) AS n_other",
-        "try_divide(sum(n_rose * outranked), double(sum(n_rose)) * sum(n_other)) AS roc_area",
+        "try_divide(sum(n_wins), double(sum(n_rose)) * sum(n_other)) AS roc_area",
     )

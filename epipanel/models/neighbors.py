@@ -1,16 +1,12 @@
 """Find each location's most similar curves without comparing all pairs.
 
-Curves are sorted into cells around centres, and each looks only into its few nearest cells. How
-many is not guessed: the true neighbours of some trial curves are found first, and as many cells
-are searched as it takes to reach the wanted share of them.
-
-The centres come from a sample of at most `MAX_CELLS * SAMPLE_PER_CELL` curves, which is all that
-is collected. Every curve then takes part in the search.
+n curves are sorted into about √n cells, whose centres are fitted on all of them and are all that
+is collected. A curve first searches its own cell. That tells it how far away its neighbours are at
+most, and it then searches those other cells whose border is near by that measure.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,151 +14,105 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions import vectors
-from epipanel.models.curves import first_copies, sample_curves
-from epipanel.session import ship_with_tasks
-
-MAX_CELLS = 4_096
-SAMPLE_PER_CELL = 32
-TRIAL_CURVES = 256
+from epipanel.models.centres import group_around, nearest
+from epipanel.models.curves import first_copies
+from epipanel.sources.tables import materialize
 
 # One task compares about this many seeking curves with about this many candidates.
 BLOCK_SIZE = 4_096
 
+_FITTING_PASSES = 2
 _MATCHES = "location string, neighbor string, similarity double"
 
-ship_with_tasks(vectors)
-
-
-class Cells(NamedTuple):
-    """How the search is split up.
-
-    Attributes:
-        n_probes: how many of its nearest cells each curve searches.
-        seeker_blocks: for each cell, into how many blocks the curves that search it are split.
-        candidate_blocks: the same for the curves that lie in it.
-    """
-
-    centres: np.ndarray
-    n_probes: int
-    seeker_blocks: np.ndarray
-    candidate_blocks: np.ndarray
-
 
 def similar_curves(
-    curves: DataFrame, n_neighbors: int = 5, *, recall: float = 0.98, block_size: int = BLOCK_SIZE
+    curves: DataFrame, n_neighbors: int = 5, *, reach: float = 0.4, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """For each of some stored `weekly_curves`, the most similar others, ranked from 1.
 
-    Similarities are true cosines, and about `recall` of the true neighbours are found.
+    Similarities are true cosines. A cell is searched if its border is within `reach` times the
+    distance of the last neighbour found at home. A reach of 1 is exact; far less finds nearly all,
+    since a neighbour hardly ever lies straight across a border.
     """
-    n_curves = curves.count()
-    if n_curves < 2:
+    if curves.count() < 2:
         return _ranked(curves.sparkSession.createDataFrame([], _MATCHES), n_neighbors)
     # Of many copies of one curve only the first few by name can be anyone's neighbours.
     candidates = first_copies(curves, n_neighbors + 1)
-    cells = _plan_cells(curves, candidates, n_curves, n_neighbors, recall, block_size)
-    tile = ("cell", "seeker_block", "candidate_block")
-    seeking = _in_tiles(curves, cells, seeking=True).groupBy(*tile)
-    offering = _in_tiles(candidates, cells, seeking=False).groupBy(*tile)
-    matches = seeking.cogroup(offering).applyInPandas(_matcher(n_neighbors), _MATCHES)
-    return _ranked(matches, n_neighbors)
-
-
-def _plan_cells(
-    curves: DataFrame,
-    candidates: DataFrame,
-    n_curves: int,
-    n_neighbors: int,
-    recall: float,
-    block_size: int,
-) -> Cells:
-    n_cells = min(math.isqrt(n_curves), MAX_CELLS)
-    size = max(n_cells * SAMPLE_PER_CELL, TRIAL_CURVES)
-    seekers, offered = sample_curves(curves, size), sample_curves(candidates, size)
-    points = np.stack(offered.curve)
-    centres = vectors.settle(points, vectors.distinct_points(points)[:n_cells], max_passes=8)
-
+    centres = _fit_cells(candidates, n_neighbors)
+    seekers, candidates = (
+        materialize(rows.select("location", "curve", nearest(centres).alias("cell")), "cells")
+        for rows in (curves, candidates)
+    )
+    at_home = _ranked(_search(seekers, candidates, n_neighbors, block_size), n_neighbors)
+    at_home = materialize(at_home, "matches").drop("rank_no")
+    radius = F.sqrt(2 - 2 * F.min("similarity")) * reach
+    seekers = seekers.join(at_home.groupBy("location").agg(radius.alias("radius")), "location")
+    visitors = materialize(_visits(seekers, centres), "cells")
+    return _ranked(at_home.union(_search(visitors, candidates, n_neighbors, block_size)), n_neighbors)
+
+
+def _fit_cells(curves: DataFrame, n_neighbors: int) -> np.ndarray:
+    """Centres that start on curves chosen by hash, so crowded regions get the most of them."""
+    seeds = curves.orderBy(F.xxhash64("location"), "location").take(math.isqrt(curves.count()))
+    centres = np.array([seed.curve for seed in seeds])
+    for _ in range(_FITTING_PASSES):
+        centres = group_around(curves, centres).means
     # A curve must find enough others in its own cell, so thin cells are given to those around.
-    sizes = np.bincount(vectors.nearest_centre(points, centres), minlength=len(centres))
-    centres = centres[sizes > n_neighbors] if (sizes > n_neighbors).any() else centres[:1]
-    n_probes = _probes_needed(seekers[:TRIAL_CURVES], candidates, centres, n_neighbors, recall)
-
-    def blocks(sample: pd.DataFrame, probes: int) -> np.ndarray:
-        visited = vectors.nearest_centres(np.stack(sample.curve), centres, probes)
-        expected = np.bincount(visited.ravel(), minlength=len(centres)) * n_curves / len(sample)
-        return np.ceil(expected / block_size).clip(min=1).astype(int)
+    is_full = group_around(curves, centres).sizes > n_neighbors
+    return centres[is_full] if is_full.any() else centres[:1]
 
-    return Cells(centres, n_probes, blocks(seekers, n_probes), blocks(offered, 1))
 
+def _visits(seekers: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Each curve once for every other `cell` whose border is within its `radius`."""
 
-def _probes_needed(
-    trials: pd.DataFrame, candidates: DataFrame, centres: np.ndarray, n_best: int, recall: float
-) -> int:
-    """How many of its nearest cells a trial curve has to search to reach `recall`."""
-    if len(centres) == 1 or recall >= 1:
-        return len(centres)
-    best_matches = _matcher(n_best)
-
-    def match_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            homes = vectors.nearest_centre(np.stack(batch.curve), centres)
-            matches = best_matches(trials, batch)
-            yield matches.assign(home=matches.neighbor.map(pd.Series(homes, batch.location)))
+            homes, radii = batch.cell.to_numpy(), batch.radius.to_numpy()
+            for rows, cells in vectors.cells_within(np.stack(batch.curve), homes, radii, centres):
+                yield batch[["location", "curve"]].iloc[rows].assign(cell=cells)
 
-    matches = candidates.mapInPandas(match_batches, f"{_MATCHES}, home int")
-    truth = _ranked(matches, n_best).toPandas()
-    seeking = np.stack(trials.set_index("location").curve[truth.location])
-    remoteness = vectors.remoteness(seeking, centres)
-    from_home = remoteness[np.arange(len(truth)), truth.home]
-    cells_passed = (remoteness <= from_home[:, None]).sum(axis=1)
-    return max(2, int(np.quantile(cells_passed, recall, method="higher")))
+    return seekers.mapInPandas(visit, "location string, curve array<double>, cell int")
 
 
-def _in_tiles(curves: DataFrame, cells: Cells, *, seeking: bool) -> DataFrame:
-    """Put each curve into one block of its own side, facing every block of the other side.
+def _search(seekers: DataFrame, candidates: DataFrame, n_best: int, block_size: int) -> DataFrame:
+    """Each seeker's best others in its cell.
 
-    A seeker and a candidate of one cell then meet exactly once, however crowded the cell is.
+    Both sides of a crowded cell are split into blocks, and each block faces every block of the
+    other side. So a seeker and a candidate meet exactly once, in a task of bounded size.
     """
-    centres, n_cells = cells.centres, cells.n_probes if seeking else 1
-    sides = {"seeker_block": cells.seeker_blocks, "candidate_block": cells.candidate_blocks}
-    own, facing = sides if seeking else reversed(sides)
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for cell in vectors.nearest_centres(np.stack(batch.curve), centres, n_cells).T:
-                yield batch.assign(cell=cell, n_own=sides[own][cell], n_facing=sides[facing][cell])
-
-    schema = "location string, curve array<double>, cell int, n_own int, n_facing int"
-    placed = curves.select("location", "curve").mapInPandas(place, schema)
-    return placed.selectExpr(
-        "location",
-        "curve",
-        "cell",
-        f"pmod(hash(location), n_own) AS {own}",
-        f"explode(sequence(0, n_facing - 1)) AS {facing}",
+    sides = {"seeker": seekers, "candidate": candidates}
+    n_blocks = F.ceil(F.count("*") / block_size)
+    counts = [rows.groupBy("cell").agg(n_blocks.alias(f"n_{side}")) for side, rows in sides.items()]
+    seeking, offering = (
+        sides[own]
+        .join(counts[0].join(counts[1], "cell"), "cell")
+        .selectExpr(
+            "location",
+            "curve",
+            "cell",
+            f"pmod(hash(location), n_{own}) AS {own}_block",
+            f"explode(sequence(0, n_{facing} - 1)) AS {facing}_block",
+        )
+        .groupBy("cell", "seeker_block", "candidate_block")
+        for own, facing in (("seeker", "candidate"), ("candidate", "seeker"))
     )
 
-
-def _matcher(n_best: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """A function that gives each seeker's best others among some candidates."""
-
-    def best_matches(seekers: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
-        if seekers.empty or offered.empty:
+    def best_matches(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
+        if asking.empty or offered.empty:
             return pd.DataFrame(columns=["location", "neighbor", "similarity"])
-        seeking, candidates = np.stack(seekers.curve), np.stack(offered.curve)
+        own, others = np.stack(asking.curve), np.stack(offered.curve)
         # One more than wanted, since a curve may find itself.
-        best = vectors.most_alike(seeking, candidates, n_best + 1)
-        cosines = (seeking[:, None] * candidates[best]).sum(axis=2)
+        best = vectors.most_alike(own, others, offered.location.to_numpy(), n_best + 1)
         matches = pd.DataFrame(
             {
-                "location": seekers.location.to_numpy().repeat(best.shape[1]),
+                "location": asking.location.to_numpy().repeat(best.shape[1]),
                 "neighbor": offered.location.to_numpy()[best.ravel()],
-                "similarity": cosines.ravel().clip(-1, 1),
+                "similarity": (own[:, None] * others[best]).sum(axis=2).ravel().clip(-1, 1),
             }
         )
         return matches[matches.location != matches.neighbor]
 
-    return best_matches
+    return seeking.cogroup(offering).applyInPandas(best_matches, _MATCHES)
 
 
 def _ranked(matches: DataFrame, n_best: int) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epipanel.models import forecast
-from epipanel.models.clusters import cluster_curves
+from epipanel.models.clusters import NotSettled, cluster_curves
 from epipanel.models.neighbors import similar_curves
 from epipanel.plans.training import RISES, WEEKLY_CASES, train_and_test
 from epipanel.queries import inputs, metrics_sql, models
@@ -43,10 +43,10 @@ def many_curves():
     """Curves with two random waves each, except for a third that are copies of one."""
     dice, weeks = np.random.default_rng(2), np.arange(60)
     curves = {}
-    for number in range(2000):
+    for number in range(4200):
         bumps = np.exp(-(((weeks - dice.uniform(0, 60, (2, 1))) / 4) ** 2))
         curves[f"L{number}"] = unit(dice.uniform(0.2, 1, 2) @ bumps + dice.uniform(0, 0.05, 60))
-    return curves | {f"Copy{number}": curves["L0"] for number in range(1000)}
+    return curves | {f"Copy{number}": curves["L0"] for number in range(2100)}
 
 
 def assert_good_neighbors(found, curves):
@@ -84,7 +84,10 @@ def test_similar_curves_of_the_sample(spark, sample_dir, sample_curves):
 
 
 def test_similar_curves_with_crowded_cells_and_many_copies(spark, many_curves):
-    assert_good_neighbors(similar_curves(as_table(spark, many_curves), block_size=128), many_curves)
+    curves = as_table(spark, many_curves)
+    found = similar_curves(curves, block_size=128)
+    assert_good_neighbors(found, many_curves)
+    assert_rows(similar_curves(curves.repartition(3, "location"), block_size=128), found)
 
 
 def test_a_few_curves_have_all_others_as_neighbors(spark):
@@ -107,6 +110,11 @@ def test_clusters_do_not_depend_on_partitioning(spark, many_curves):
     assert_rows(cluster_curves(curves.repartition(3, "location")).members, members)
 
 
+def test_clusters_that_do_not_settle_raise(spark, many_curves):
+    with pytest.raises(NotSettled):
+        cluster_curves(as_table(spark, many_curves), max_passes=1)
+
+
 def test_fewer_distinct_curves_than_clusters_get_one_each(spark):
     curves = {f"L{n}": unit(np.array([1, n % 3, 0.7]) * (n + 1)) for n in range(20)}
     assert len(assert_good_clusters(cluster_curves(as_table(spark, curves)).members, curves)) == 3
@@ -144,7 +152,7 @@ def test_the_warning_ranks_rises_above_falls(spark, sample_dir, tmp_path):
     area = (ranks.sum() - n_rose * (n_rose + 1) / 2) / (n_rose * n_other)
     assert area >= 0.65
     reported = read_table(spark, str(tmp_path / "evaluation")).first()
-    assert reported == (n_rose, n_other, pytest.approx(area, abs=1e-3))
+    assert reported == (n_rose, n_other, pytest.approx(area, abs=1e-12))
 
 
 @pytest.mark.parametrize("task", [WEEKLY_CASES, RISES], ids=["cases", "rises"])
