@@ -18,6 +18,7 @@ from epipanel.layout import (
     SIGNAL_COLUMNS,
     STANDARD_COLUMNS,
 )
+from epipanel.operators.changes import changed_days
 from epipanel.operators.checks import Limits, input_checks
 from epipanel.operators.cleaning import Locations, clean_panel
 from epipanel.operators.metrics import add_metrics
@@ -26,8 +27,8 @@ from epipanel.operators.verdicts import check_report_per_group
 from epipanel.plans.logs import log_rows
 from epipanel.session import cached
 from epipanel.sources.commits import StoredTable
-from epipanel.sources.feed_copies import choose_copies, read_chosen, unusable_feeds
-from epipanel.sources.tables import Stages
+from epipanel.sources.feed_copies import choose_copies, read_chosen, stale_copies, unusable_feeds
+from epipanel.sources.tables import Stages, materialize
 
 _BY_FEED = ("feed_name",)
 _OTHER_SIGNALS = tuple(name for name in SIGNAL_COLUMNS if name not in STANDARD_COLUMNS)
@@ -48,8 +49,8 @@ def select_copies(files: DataFrame, lines: DataFrame, stages: Stages) -> DataFra
 
 
 def raw_table(stages: Stages) -> StoredTable:
-    """The ingested lines, in one partition per feed."""
-    return StoredTable(stages.spark, f"{stages.folder}/raw", partition_by=_BY_FEED)
+    """The ingested lines, in one partition per file: a folder's name cannot hold every feed's."""
+    return StoredTable(stages.spark, f"{stages.folder}/raw", partition_by=["file_id"])
 
 
 def ingest_feeds(files: DataFrame, lines: DataFrame, stages: Stages) -> Ingested:
@@ -82,7 +83,7 @@ def run_feed_reports(
     """
     copies, raw = ingest_feeds(files, lines, stages)
     feed = _as_feed(raw)
-    panel = stages.table("panel", lambda: clean_panel(feed, by=_BY_FEED), _BY_FEED)
+    panel = stages.table("panel", lambda: clean_panel(feed, by=_BY_FEED))
     with cached(add_metrics(panel, by=_BY_FEED).select(*_BY_FEED, *METRIC_COLUMNS)) as metrics:
         builders = {
             "incidence": lambda: metrics.drop(*GROWTH_VALUES),
@@ -90,7 +91,17 @@ def run_feed_reports(
             "latest": lambda: latest_values(metrics, by=_BY_FEED),
             "checks": lambda: check_report_per_group(feed, metrics, limits, _served_feeds(copies)),
         }
-        return {"panel": panel, **stages.tables(builders, _BY_FEED)}
+        return {"panel": panel, **stages.tables(builders)}
+
+
+def stale_copy_changes(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The `changed_days` from each feed's chosen copy to its newest usable one."""
+    copies = materialize(stale_copies(files, lines), "copies")
+    feed = read_chosen(copies.withColumn("status", F.lit("chosen")), lines)
+    panels = clean_panel(feed.withColumnRenamed("line_no", "src_order"), by=["file_id"])
+    sides = copies.select("file_id", "feed_name", "is_newest")
+    panels = materialize(panels, "panels").join(sides, "file_id")
+    return changed_days(panels.where("NOT is_newest"), panels.where("is_newest"), _BY_FEED)
 
 
 def _as_feed(raw: DataFrame) -> DataFrame:

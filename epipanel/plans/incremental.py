@@ -133,19 +133,17 @@ def follow(
 
     Args:
         rebuild: makes the whole target from the source's rows. It is used the first time, and
-            after the source was written in full.
-        update: makes the target's changes, given the rows of the missed commits and the number
-            of the first of them.
+            after the source was replaced. Folding the source's commits changes nothing here.
+        update: makes the target's changes, given the rows that were merged into the source since,
+            and the lowest commit number that they can have.
     """
-    commits = source.stored.commits()
-    missed = target.stored.missed(commits)
-    if not missed:
+    commits, seen = source.stored.commits(), target.stored.last_followed()
+    if not commits or seen >= commits[-1].number:
         return
-    if missed == commits:
+    if seen < commits[0].first_number:
         target.replace(rebuild(source.read()), commits[-1].number)
     else:
-        changes = update(source.stored.read_commits(missed), missed[0].number)
-        target.merge(changes, commits[-1].number)
+        target.merge(update(source.changes_after(seen), seen + 1), commits[-1].number)
 
 
 def refresh_metrics(panel: KeyedTable, metrics: KeyedTable, rules: MetricRules = STANDARD) -> None:

@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epipanel.layout import DAY_KEY, PANEL_FIGURES
 from epipanel.operators.checks import Limits
 from epipanel.operators.columns import harmonize
 from epipanel.plans import feeds
@@ -86,6 +87,17 @@ def feed_file_reports(
     return feeds.run_feed_reports(files, lines, stages, limits)["latest"]
 
 
+def stale_copy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that each feed's newest copy adds, removes or changes against the one in use."""
+    changes = feeds.stale_copy_changes(*inputs.landed_files(spark, data_dir))
+    figures = [
+        f"{side}.{name} AS {side}_{name.removeprefix('new_')}"
+        for name in PANEL_FIGURES
+        for side in ("old", "new")
+    ]
+    return changes.selectExpr("feed_name", *DAY_KEY, "change", *figures)
+
+
 def csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the main feed as CSV, and give it as it reads back, awkward text included."""
     feed, folder = inputs.feed(spark, data_dir), inputs.output_folder(spark, output, "export")

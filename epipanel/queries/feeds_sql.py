@@ -1,7 +1,13 @@
 """The reading queries in DuckDB SQL."""
 
 from epipanel.functions.csv_text import MISSING_TOKENS
-from epipanel.layout import ALIASES, REQUIRED_COLUMNS, SIGNAL_COLUMNS, STANDARD_COLUMNS
+from epipanel.layout import (
+    ALIASES,
+    PANEL_FIGURES,
+    REQUIRED_COLUMNS,
+    SIGNAL_COLUMNS,
+    STANDARD_COLUMNS,
+)
 from epipanel.queries.inputs_sql import (
     day,
     latest_of,
@@ -148,3 +154,24 @@ FEED_FILE_REPORTS = f"""{FILES},
     panel AS ({panel_of("typed", "feed_name,")}),
     metrics AS ({metrics_of("panel", "feed_name,")})
     {latest_of("metrics", "feed_name,")}"""
+
+STALE_COPY_CHANGES = f"""{FILES},
+    newest AS (
+        SELECT judged.feed_name, file_id FROM judged JOIN feed_files USING (file_id)
+        WHERE verdict = 'chosen'
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY judged.feed_name
+            ORDER BY fetched_at DESC NULLS LAST, judged.preference, file_id)),
+    newest_typed AS (
+        SELECT feed_name, line_no AS src_order, {name("location")} AS location,
+               {day("date")} AS date, {", ".join(f"{number(c)} AS {c}" for c in PANEL_FIGURES)}
+        FROM newest JOIN records USING (file_id))
+    SELECT feed_name, location, date,
+           CASE WHEN o.population IS NULL THEN 'added' WHEN n.population IS NULL THEN 'removed'
+                ELSE 'changed' END AS change,
+           o.new_cases AS old_cases, n.new_cases, o.population AS old_population,
+           n.population AS new_population, o.people_vaccinated AS old_people_vaccinated,
+           n.people_vaccinated AS new_people_vaccinated
+    FROM ({panel_of("typed", "feed_name,")}) o
+    FULL JOIN ({panel_of("newest_typed", "feed_name,")}) n USING (feed_name, location, date)
+    WHERE {" OR ".join(f"o.{c} IS DISTINCT FROM n.{c}" for c in PANEL_FIGURES)}"""

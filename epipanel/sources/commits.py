@@ -8,7 +8,7 @@ writer at a time.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -17,6 +17,13 @@ from epipanel.sources.tables import table_note, write_table
 
 COMMIT_NO = "commit_no"
 DELETED = "_deleted"
+BUCKET = "bucket"
+
+# The number of buckets that a new keyed table gets. Choose it so that one holds a few gigabytes.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.epipanel.buckets", 8
+
+# In a folded commit, the commit that last had the row's key.
+_CHANGED_IN = "_changed_in"
 
 
 class Commit(NamedTuple):
@@ -25,12 +32,21 @@ class Commit(NamedTuple):
     Attributes:
         is_full: whether it holds the whole table, and so supersedes the commits before it.
         source_commit: in a table derived from another, that table's last commit at the time.
+        folds_from: the first of the commits just before it that it stands for, changing no data.
+        n_buckets: in a keyed table, the number of buckets.
     """
 
     number: int
     schema: StructType
     is_full: bool
     source_commit: int | None
+    folds_from: int | None = None
+    n_buckets: int | None = None
+
+    @property
+    def first_number(self) -> int:
+        """The oldest commit whose rows it holds."""
+        return self.folds_from or self.number
 
 
 class StoredTable:
@@ -43,17 +59,27 @@ class StoredTable:
         """The finished commits that make up the table now, oldest first."""
         current: list[Commit] = []
         for number in reversed(self._started()):
+            if current and number >= current[0].first_number:
+                continue
             if note := table_note(self.spark, self._folder(number)):
                 current.insert(0, Commit(number, **note))
                 if current[0].is_full:
                     break
         return current
 
+    def last_followed(self) -> int:
+        """For a derived table, the last commit of its source that it reflects; else 0."""
+        return max((commit.source_commit or 0 for commit in self.commits()), default=0)
+
     def missed(self, source_commits: Sequence[Commit]) -> list[Commit]:
         """For a derived table, those commits of its source that it does not reflect yet."""
-        seen = max((commit.source_commit or 0 for commit in self.commits()), default=0)
+        seen = self.last_followed()
         return [commit for commit in source_commits if commit.number > seen]
 
+    def size_in_bytes(self, commit: Commit) -> int:
+        """The room that a commit takes."""
+        return folders.size_in_bytes(self.spark, self._folder(commit.number))
+
     def superseded(self) -> list[str]:
         """Folders that no new reader needs, for a retention policy to clear away."""
         current = {commit.number for commit in self.commits()}
@@ -62,11 +88,11 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, source_commit: int | None = None) -> DataFrame:
         """Make these rows the whole table. Gives them back as stored."""
-        return self._commit(rows, is_full=True, source_commit=source_commit)
+        return self.commit(rows, is_full=True, source_commit=source_commit)
 
     def append(self, rows: DataFrame, source_commit: int | None = None) -> DataFrame:
         """Add rows. Gives them back as stored."""
-        return self._commit(rows, is_full=False, source_commit=source_commit)
+        return self.commit(rows, is_full=False, source_commit=source_commit)
 
     def read(self) -> DataFrame:
         """All rows of the table."""
@@ -87,7 +113,8 @@ class StoredTable:
         parts = (name.partition("=") for name in folders.names_in(self.spark, self.path))
         return sorted(int(number) for key, _, number in parts if key == COMMIT_NO)
 
-    def _commit(self, rows: DataFrame, **facts: object) -> DataFrame:
+    def commit(self, rows: DataFrame, **facts: object) -> DataFrame:
+        """Write the next commit, with the fields of a `Commit`. Gives the rows back as stored."""
         number = 1 + max(self._started(), default=0)
         return write_table(rows, self._folder(number), self.partition_by, **facts)
 
@@ -99,12 +126,14 @@ class KeyedTable:
     Readers take each key's row with the highest precedence. A delete is a row whose `DELETED`
     column is true; it is kept, so that an outranked row which comes later cannot undo it.
 
+    Rows lie in folders by a hash of `cluster_by`, so reading a few keys skips the other buckets.
+
     Args:
         schema: the columns, as DDL, with which the table reads as empty before its first write.
         precedence: an SQL expression that ranks a key's rows. By default the latest merge wins.
         cluster_by: the part of the key to shuffle by when reading, so that a following step on
             the same columns needs no shuffle of its own. Its groups must be bounded.
-        max_commits: how many commits may pile up before a merge first folds them into one.
+        max_commits: how many commits may pile up before a merge first folds the recent ones.
     """
 
     def __init__(
@@ -118,36 +147,80 @@ class KeyedTable:
         cluster_by: Sequence[str] = (),
         max_commits: int = 16,
     ) -> None:
-        self.stored, self.schema = StoredTable(spark, path), schema
+        self.stored, self.schema = StoredTable(spark, path, [BUCKET]), schema
         self.keys, self.cluster_by = keys, cluster_by or keys
         self.precedence, self.max_commits = precedence, max_commits
 
     def replace(self, rows: DataFrame, source_commit: int | None = None) -> None:
         """Start afresh from these rows, one per key."""
-        self.stored.replace(_flagged(rows), source_commit)
+        n_buckets = int(self.stored.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        self._commit(rows, n_buckets, is_full=True, source_commit=source_commit)
 
     def merge(self, changes: DataFrame, source_commit: int | None = None) -> None:
         """Apply changes, one per key."""
         commits = self.stored.commits()
+        if not commits:
+            self.replace(changes, source_commit)
+            return
         if len(commits) >= self.max_commits:
-            self.stored.replace(self.winners().drop(COMMIT_NO), commits[-1].source_commit)
-        self.stored.append(_flagged(changes), source_commit)
+            self._fold(commits)
+        self._commit(changes, commits[0].n_buckets, is_full=False, source_commit=source_commit)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or `only` those that match a table of some key columns."""
+        """The current rows, or `only` those that match a table of `cluster_by` or more keys."""
         if self.schema and not self.stored.commits():
             return self.stored.spark.createDataFrame([], self.schema)
         return self.winners(only).where(~F.col(DELETED)).drop(DELETED, COMMIT_NO)
 
     def winners(self, only: DataFrame | None = None) -> DataFrame:
         """Every key's winning row, deleted or not, and the last `COMMIT_NO` that had the key."""
-        commits = self.stored.commits()
+        return self._winners(self.stored.commits(), only)
+
+    def changes_after(self, number: int) -> DataFrame:
+        """The rows that were merged after a commit, however they have been folded since."""
+        later = [commit for commit in self.stored.commits() if commit.number > number]
+        return self._rows(later).drop(BUCKET).where(F.col(COMMIT_NO) > number)
+
+    def _fold(self, commits: Sequence[Commit]) -> None:
+        """Fold the newer half of the commits, and each older one that is no larger than all after.
+
+        A large table is thus rewritten only once its changes add up to its own size.
+        """
+        sizes, first = list(map(self.stored.size_in_bytes, commits)), (len(commits) - 1) // 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        self._commit(
+            self._winners(commits[first:]).withColumnRenamed(COMMIT_NO, _CHANGED_IN),
+            commits[0].n_buckets,
+            is_full=first == 0,
+            source_commit=commits[-1].source_commit,
+            folds_from=commits[first].first_number,
+        )
+
+    def _commit(self, rows: DataFrame, n_buckets: int, **facts: object) -> None:
+        defaults = {DELETED: F.lit(False), _CHANGED_IN: F.lit(None).cast("int")}
+        absent = {name: value for name, value in defaults.items() if name not in rows.columns}
+        placed = rows.withColumns(absent | {BUCKET: self._bucket(n_buckets)})
+        # Without this, every task would leave a small file in every bucket.
+        self.stored.commit(placed.hint("rebalance", F.col(BUCKET)), n_buckets=n_buckets, **facts)
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.cluster_by), F.lit(n_buckets))
+
+    def _rows(self, commits: Sequence[Commit]) -> DataFrame:
         rows = self.stored.read_commits(commits)
+        return rows.withColumn(COMMIT_NO, F.coalesce(_CHANGED_IN, COMMIT_NO)).drop(_CHANGED_IN)
+
+    def _winners(self, commits: Sequence[Commit], only: DataFrame | None = None) -> DataFrame:
+        rows = self._rows(commits)
+        columns = rows.drop(BUCKET).columns
         if only is not None:
-            rows = rows.join(only, only.columns, "left_semi").select(*rows.columns)
+            touched = only.select(self._bucket(commits[0].n_buckets)).distinct().collect()
+            rows = rows.where(F.col(BUCKET).isin([bucket for (bucket,) in touched]))
+            rows = rows.join(only, only.columns, "left_semi")
         if len(commits) == 1:
-            return rows
-        values = F.struct(*(name for name in commits[-1].schema.names if name not in self.keys))
+            return rows.select(*columns)
+        values = F.struct(*(name for name in columns if name not in (*self.keys, COMMIT_NO)))
         return (
             rows.repartition(*self.cluster_by)
             .groupBy(*self.keys)
@@ -156,9 +229,5 @@ class KeyedTable:
                 F.max(COMMIT_NO).alias(COMMIT_NO),
             )
             .select(*self.keys, "winner.*", COMMIT_NO)
-            .select(*rows.columns)
+            .select(*columns)
         )
-
-
-def _flagged(rows: DataFrame) -> DataFrame:
-    return rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))

@@ -167,11 +167,10 @@ def infer_types(fields: DataFrame) -> DataFrame:
     )
 
 
-def choose_copies(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add each copy's `status`: chosen, not_tried, or the reason it was passed over.
+def judge_copies(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add each copy's `problem`: absent, too_small, colliding, malformed, or null if it is usable.
 
-    A feed's copies are tried by preference, then file_id, and the first usable one is chosen
-    however old it is. Every line is validated, and nothing but one total per file is shuffled.
+    Every line is validated, and nothing but one total per file is shuffled.
     """
     counted = lines.withColumn("n_fields", F.expr(count_fields("line_text")))
     totals = counted.groupBy("file_id").agg(
@@ -185,18 +184,36 @@ def choose_copies(files: DataFrame, lines: DataFrame) -> DataFrame:
             THEN 'too_small'
         WHEN header_problem IS NOT NULL THEN header_problem
         WHEN has_open_quote OR most_fields > array_size(source_names) THEN 'malformed' END"""
+    judged = parse_headers(files).join(totals, "file_id", "left")
+    return judged.select(*files.columns, F.expr(problem).alias("problem"))
+
+
+def stale_copies(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """For each feed whose chosen copy is not its newest usable one, both, with `is_newest`.
+
+    A copy without `fetched_at` is the oldest, and of equally new ones the first in turn counts.
+    """
+    feed = Window.partitionBy("feed_name")
+    chosen = F.first("file_id").over(feed.orderBy("preference", "file_id"))
+    newest = F.first("file_id").over(feed.orderBy(F.desc("fetched_at"), "preference", "file_id"))
+    roles = {"is_chosen": F.col("file_id") == chosen, "is_newest": F.col("file_id") == newest}
+    usable = judge_copies(files, lines).where("problem IS NULL").withColumns(roles)
+    return usable.where("is_chosen != is_newest").select(*files.columns, "is_newest")
+
+
+def choose_copies(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add each copy's `status`: chosen, not_tried, or the reason it was passed over.
+
+    A feed's copies are tried by preference, then file_id, and the first usable one is chosen
+    however old it is.
+    """
     in_turn = Window.partitionBy("feed_name").orderBy("preference", "file_id")
     usable_before = F.count_if(F.isnull("problem")).over(
         in_turn.rowsBetween(Window.unboundedPreceding, -1)
     )
     own_status = F.coalesce("problem", F.lit("chosen"))
     status = F.when(usable_before > 0, "not_tried").otherwise(own_status)
-    return (
-        parse_headers(files)
-        .join(totals, "file_id", "left")
-        .withColumn("problem", F.expr(problem))
-        .select(*files.columns, status.alias("status"))
-    )
+    return judge_copies(files, lines).select(*files.columns, status.alias("status"))
 
 
 def unusable_feeds(copies: DataFrame) -> DataFrame:

@@ -4,18 +4,15 @@ Running totals live in Spark's state store, where they take one row per day of a
 per location. Each batch stores the totals that changed, whole, so a replay counts nothing twice.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from epipanel.operators.checks import Limits, input_checks, row_facts
-from epipanel.operators.cleaning import aggregate_locations
 from epipanel.operators.watchlists import per_list
 from epipanel.plans.incremental import follow
-from epipanel.sources.commits import COMMIT_NO, KeyedTable
+from epipanel.sources.commits import KeyedTable
 from epipanel.streaming.runner import start_batches
 
 VERDICT_SCHEMA = """
@@ -71,8 +68,8 @@ class ArrivalChecks:
 class WatchlistAlerts:
     """The stored `alerts` for the owner of each list.
 
-    Totals are kept per location and handed to the lists afterwards, so the state does not grow
-    with the number of lists. Dates are judged against `limits.today`, so resume the stream with
+    Totals are kept for every location and handed to the lists afterwards, so the state does not
+    depend on the lists. Dates are judged against `limits.today`, so resume the stream with
     new limits each day.
     """
 
@@ -86,16 +83,15 @@ class WatchlistAlerts:
 
     def start(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or resume, raising alerts from a stream of reports."""
-        count_alerts = partial(location_alerts, limits=self.limits)
-        totals = aggregate_locations(reports, self.watchlists, count_alerts)
+        totals = location_alerts(reports, self.limits)
         return start_batches(totals, self._store, f"{self.folder}/checkpoint", every)
 
     def _store(self, totals: DataFrame) -> None:
         def hand_out(rows: DataFrame) -> DataFrame:
             return per_list(rows, self.watchlists).select("list_id", *totals.columns)
 
-        def hand_out_changes(_: DataFrame, since: int) -> DataFrame:
-            return hand_out(self.by_location.winners().where(F.col(COMMIT_NO) >= since))
+        def hand_out_changes(changed: DataFrame, _: int) -> DataFrame:
+            return hand_out(self.by_location.read(only=changed.select("location", "reason")))
 
         self.by_location.merge(totals)
         follow(self.by_location, self.alerts, hand_out, hand_out_changes)

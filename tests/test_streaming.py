@@ -101,3 +101,12 @@ def test_a_stream_may_start_before_any_file_has_landed(spark, tmp_path, name):
     for static in SCHEMAS.keys() - {STREAMED_TABLES[name]}:
         land(tmp_path, static, [])
     assert getattr(streams, name)(spark, str(tmp_path)).collect() == []
+
+
+def test_a_location_listed_later_has_all_of_its_rows_counted(spark, tmp_path):
+    land(tmp_path, "watchlists", [])
+    for number in 1, 2:
+        land(tmp_path, "daily_reports", [report(number, "A", number, 5, population=None)])
+        alerts = streams.stream_watchlist_alerts(spark, str(tmp_path), str(tmp_path / "alerts"))
+        land(tmp_path, "watchlists", [(7, "A")])
+    assert rows_of(alerts, "list_id", "reason", "n_rows") == [(7, "no_population", 2)]

@@ -1,6 +1,7 @@
 """Stored tables under appends, revisions, repeats and writes that fail."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from tests.support import (
     assert_rows,
     day,
     files_under,
+    land,
     panel_of,
+    physical_plan,
     rows_of,
     table,
 )
@@ -123,6 +126,35 @@ def test_a_refresh_writes_only_the_rows_that_a_revision_reaches(spark, tmp_path)
     assert rows_of(written, "location", "date") == reached
 
 
+def test_folding_neither_rebuilds_the_metrics_nor_rewrites_the_panel(spark, tmp_path):
+    panel = incremental.RevisedPanel(spark, str(tmp_path))
+    metrics = incremental.metrics_table(spark, str(tmp_path))
+    panel.table.max_commits = 3
+    panel.start_from(panel_of(spark, {f"L{n}": range(n, 500 * n, n) for n in range(1, 41)}))
+    incremental.refresh_metrics(panel.table, metrics)
+    for number in range(1, 7):
+        panel.revise(revisions(spark, revision(number, f"L{number}", 20, "7")))
+        # The third revision is folded away before any refresh has seen it.
+        if number != 3:
+            incremental.refresh_metrics(panel.table, metrics)
+
+    assert_rows(metrics.read(), add_metrics(panel.read()).select(*METRIC_COLUMNS))
+    written = metrics.stored.read_commits(metrics.stored.commits()[1:]).groupBy("commit_no").count()
+    assert [count for _, count in rows_of(written)] == [14, 14, 28, 14, 14]
+    assert [commit.folds_from for commit in panel.table.stored.commits()] == [None, 2, None]
+    one = panel.table.read(only=table(spark, "location string", [("L1",)]))
+    assert re.search(r"PartitionFilters: \[.*bucket#\d+L = \d", physical_plan(one, "formatted"))
+
+
+def test_a_feed_may_have_an_empty_name(spark, tmp_path):
+    land(tmp_path, "feed_files", [(1, "", 1, "a.csv", "location,date,new_cases,population")])
+    land(tmp_path, "feed_lines", [(1, n, f"A,{day(n)},5,100000") for n in range(1, 61)])
+    stages = Stages(spark, str(tmp_path / "out"))
+    tables = feeds.run_feed_reports(*inputs.landed_files(spark, str(tmp_path)), stages, inputs.LIMITS)
+    for rows in feeds.raw_table(stages).read(), *tables.values():
+        assert set(rows_of(rows, "feed_name")) == {("",)}
+
+
 def test_ingest_keeps_other_columns_and_reports_unusable_feeds(spark, awkward_dir, tmp_path):
     stages = Stages(spark, str(tmp_path))
     tables = feeds.run_feed_reports(*inputs.landed_files(spark, awkward_dir), stages, inputs.LIMITS)
