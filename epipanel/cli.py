@@ -15,7 +15,7 @@ from epipanel.operators.checks import Limits
 from epipanel.operators.metrics import MetricRules
 from epipanel.plans.landing import PLAIN_TABLES, land_copies, land_table
 from epipanel.plans.profile import run_profile
-from epipanel.plans.report import ReportSettings, run_report
+from epipanel.plans.report import ReportSettings, current_edition, run_report
 from epipanel.queries.index import all_queries
 from epipanel.session import build_session
 from epipanel.sources.csv_files import NoUsableCopy
@@ -55,12 +55,13 @@ def _report(options: argparse.Namespace) -> int:
         limits=options.limits or Limits(),
         rules=MetricRules(measure=options.measure),
         date_format=options.date_format,
+        keep_time=options.keep_time,
         csv_copies=not options.no_csv,
     )
     spark = _session(options)
     path = run_report(spark, options.source, options.output, settings, run_id=options.run_id)
-    print(path)
-    failed = read_table(spark, f"{path}/checks").where("NOT passed")
+    print(edition := current_edition(spark, path))
+    failed = read_table(spark, f"{edition}/checks").where("NOT passed")
     return FAILED_CHECK if options.strict and not failed.isEmpty() else 0
 
 
@@ -124,6 +125,7 @@ def _set_up_report(command: argparse.ArgumentParser) -> None:
     option("--measure", default="new_cases", help="the daily count to report on")
     option("--date-format", default=ISO_DATE, help="such as dd/MM/yyyy")
     option("--today", dest="limits", type=_limits, metavar="DAY", help=_TODAY_HELP)
+    option("--keep-time", action="store_true", help="keep several readings of a day apart")
     option("--run-id", help="give a stopped run's name again to resume it")
     option("--no-csv", action="store_true", help="write no CSV copies")
     option("--strict", action="store_true", help=f"exit with {FAILED_CHECK} if a check failed")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.functions.parsing import parse_date, parse_name, parse_number
-from epipanel.layout import DAY_KEY, PANEL_FIGURES
+from epipanel.layout import DAY_KEY, PANEL_COLUMNS, PANEL_FIGURES
 from epipanel.operators.cleaning import coerce_types
 
 # The latest bulletin wins, and within it the highest id. A row that was never revised has nulls
@@ -43,3 +43,10 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
         .agg(F.max_by(values, F.expr(PRECEDENCE)).alias("winner"))
         .select(*DAY_KEY, "winner.*")
     )
+
+
+def revised_panel(panel: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The panel with each day's winning revision applied."""
+    winners = winning_revisions(revisions)
+    untouched = panel.join(winners, list(DAY_KEY), "left_anti")
+    return untouched.unionByName(winners.where("NOT withdrawn").select(*PANEL_COLUMNS))

@@ -7,25 +7,44 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.parsing import quoted
 from epipanel.layout import DAY_KEY
-from epipanel.plans.report import Report, ReportSettings, csv_copy, read_report, writable_folder
+from epipanel.operators.changes import changed_days, changes_per_location
+from epipanel.plans.report import (
+    Report,
+    ReportSettings,
+    csv_copy,
+    current_edition,
+    publish,
+    read_report,
+)
 from epipanel.sources.csv_files import read_csv, read_csv_numbered, write_csv
 from epipanel.sources.tables import Stages
 
 
-def export_report(feed: DataFrame, target: str, settings: ReportSettings) -> str:
-    """Write the six report tables of a harmonised feed, and give the path that they went to."""
-    stages = Stages(feed.sparkSession, writable_folder(feed.sparkSession, target))
-    Report(stages, lambda: feed, settings).write()
-    return stages.folder
+def export_report(
+    panel: DataFrame, target: str, settings: ReportSettings, run_id: str | None = None
+) -> str:
+    """`publish` the six report tables of a panel, and give the path that they went to."""
+
+    def write(stages: Stages) -> None:
+        Report(stages, lambda: panel, settings).write()
+
+    return publish(panel.sparkSession, target, write, run_id)
+
+
+def compare_reports(spark: SparkSession, old_path: str, new_path: str) -> DataFrame:
+    """For each location of either report, how many days differ, and the latest values of both."""
+    old, new = read_report(spark, old_path), read_report(spark, new_path)
+    days = changed_days(old["panel"], new["panel"])
+    return changes_per_location(days, old["latest"], new["latest"])
 
 
 def measure_report(spark: SparkSession, path: str) -> DataFrame:
     """One row per table of a report with CSV copies: columns, rows, nulls and CSV records."""
-    counts = []
+    counts, edition = [], current_edition(spark, path)
     for name, table in read_report(spark, path).items():
         nulls = " + ".join(f"int({quoted(column)} IS NULL)" for column in table.columns)
         label = (f"'{name}' AS table_name", f"{len(table.columns)} AS n_columns")
-        copy = read_csv(spark, f"{path}/{csv_copy(name)}", table.schema)
+        copy = read_csv(spark, f"{edition}/{csv_copy(name)}", table.schema)
         counts.append(table.selectExpr(*label, "count(*) n_rows", f"sum({nulls}) n_null_cells"))
         counts.append(copy.selectExpr(*label, "count(*) csv_rows"))
     both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)

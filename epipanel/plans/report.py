@@ -1,36 +1,45 @@
 """The comparison report: from a CSV feed to six checked tables.
 
-    feed -> raw -> panel -> incidence, growth -> incidence_wide, growth_wide, latest
+    feed -> raw -> metrics -> panel, incidence, growth, incidence_wide, growth_wide, latest
 
-A report is a folder with a Parquet table for each of these, `checks` with the four verdicts,
-`overview` with the panel's extent, and under `csv` a copy of each report table. Every stage reads
-the stored tables of those before it, so neither a stop nor a lost executor undoes a finished one.
+Each run writes a folder of its own within the report's: a Parquet table for each of these, `checks`
+with the four verdicts, `overview` with the panel's extent, and under `csv` a sorted copy of each
+report table. Every stage reads the stored tables of those before it, so neither a stop nor a lost
+executor undoes a finished one. Only when all is written does one small file in `editions` make the
+run the current report. Until then the earlier one stays whole.
 """
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.functions.parsing import ISO_DATE, parse_date, parse_name
-from epipanel.layout import DAY_KEY, SIGNAL_COLUMNS, STANDARD_COLUMNS
-from epipanel.operators import metrics
+from epipanel.functions.parsing import ISO_DATE, parse_date, parse_name, parse_timestamp
+from epipanel.layout import (
+    DAY_KEY,
+    GROWTH_VALUES,
+    INCIDENCE_VALUES,
+    SIGNAL_COLUMNS,
+    STANDARD_COLUMNS,
+)
 from epipanel.operators.checks import Limits
 from epipanel.operators.cleaning import clean_panel, keep_locations
 from epipanel.operators.columns import harmonize
-from epipanel.operators.comparison import side_by_side
-from epipanel.operators.metrics import STANDARD, MetricRules
+from epipanel.operators.comparison import compare_locations, side_by_side
+from epipanel.operators.metrics import STANDARD, MetricRules, add_metrics
 from epipanel.operators.profiling import name_sample, panel_summary
-from epipanel.operators.summary import latest_summary
+from epipanel.operators.summary import latest_values
 from epipanel.operators.verdicts import check_report
 from epipanel.plans.logs import log_rows, logger
 from epipanel.session import run_together
-from epipanel.sources.csv_files import first_usable_copy, read_feed, write_csv
-from epipanel.sources.folders import is_writable
+from epipanel.sources import folders
+from epipanel.sources.csv_files import explaining_damage, first_usable_copy, read_feed, write_csv
 from epipanel.sources.tables import Stages, read_run
 
 REPORT_TABLES = ("panel", "incidence", "growth", "incidence_wide", "growth_wide", "latest")
@@ -42,8 +51,11 @@ class ReportSettings:
 
     Attributes:
         locations: the names to report on, matched exactly against stripped names. None is all.
-        compared: the columns of the two side-by-side tables. By default they are `locations`.
+        compared: the columns of the two side-by-side tables. By default they are `locations`,
+            and without those, every location that has a value.
         date_format: how the feed writes its dates; see `parse_date`.
+        keep_time: whether the time of day is part of the key, for feeds with several readings a
+            day. Every date in the report is then a timestamp without a zone.
         csv_copies: whether to write a CSV copy of each report table.
     """
 
@@ -52,8 +64,13 @@ class ReportSettings:
     limits: Limits = field(default_factory=Limits)
     rules: MetricRules = STANDARD
     date_format: str = ISO_DATE
+    keep_time: bool = False
     csv_copies: bool = True
 
+    def __post_init__(self) -> None:
+        if self.keep_time and self.date_format != ISO_DATE:
+            raise ValueError(f"Only dates written as {ISO_DATE} can have a time of day")
+
 
 def run_report(
     spark: SparkSession,
@@ -65,26 +82,76 @@ def run_report(
 ) -> str:
     """Read, check and clean a CSV feed and write its report. Gives the report's path.
 
-    An earlier report is replaced. Failed checks are logged and stored, and never stop the run.
+    An earlier report is replaced. Failed checks are logged and stored, and never stop the run. A
+    record that cannot be read does: it raises `DamagedFeed`.
 
     Args:
         source: the feed's path, or several copies of it, of which the first usable one is read.
         output: the report's folder. If it cannot be written, a time-stamped one beside it is.
         run_id: a name for this run. Under the same name a stopped run resumes where it was.
     """
-    stages = Stages(spark, writable_folder(spark, output), run_id)
-    logger.info("Run %s writes to %s", stages.run_id, stages.folder)
     load_feed = partial(_load_feed, spark, source, settings)
-    # The CSV text is parsed once. Cleaning and the checks both read the stored result.
-    raw = stages.table("raw", lambda: _relevant_part(load_feed(), settings))
-    report = Report(stages, lambda: raw, settings)
-    _, checks, overview = run_together(
-        spark, report.write, report.checks, partial(report.overview, load_feed)
-    )
-    log_rows(overview, "Panel")
-    failed = checks.where("NOT passed").select("check_name", "n_flagged", "n_rows")
-    log_rows(failed, "Failed check", logging.WARNING)
-    return stages.folder
+    read_date = parse_timestamp if settings.keep_time else parse_date
+    clean = partial(clean_panel, measure=settings.rules.measure, read_date=read_date)
+
+    @explaining_damage()
+    def write(stages: Stages) -> None:
+        # The CSV text is parsed once. Cleaning and the checks both read the stored result.
+        raw = stages.table("raw", lambda: _relevant_part(load_feed(), settings))
+        report = Report(stages, lambda: clean(raw, settings.locations), settings)
+        _, checks, overview = run_together(
+            spark, report.write, partial(report.checks, raw), partial(report.overview, load_feed)
+        )
+        log_rows(overview, "Panel")
+        failed = checks.where("NOT passed").select("check_name", "n_flagged", "n_rows")
+        log_rows(failed, "Failed check", logging.WARNING)
+
+    return publish(spark, output, write, run_id)
+
+
+def publish(
+    spark: SparkSession, target: str, write: Callable[[Stages], None], run_id: str | None = None
+) -> str:
+    """Have `write` store a run's tables, then make them the current report. Gives its path.
+
+    If writing fails at any point, the report at `target` stays as it was, and the whole run goes
+    to that name with `_yyyyMMdd_HHmmss` after it. A second failure is raised.
+    """
+    target, run_id = target.rstrip("/"), run_id or uuid.uuid4().hex
+
+    def write_to(path: str) -> str:
+        folders.make_folder(spark, f"{path}/editions")
+        logger.info("Run %s writes to %s", run_id, run_folder(path, run_id))
+        write(Stages(spark, run_folder(path, run_id), run_id))
+        number, current_run = _last_edition(spark, path)
+        if current_run != run_id:
+            folders.write_text(spark, f"{path}/editions/{number + 1}", run_id)
+        return path
+
+    try:
+        return write_to(target)
+    except (OSError, Py4JJavaError) as error:
+        logger.warning("Could not write to %s: %.300s", target, error)
+        return write_to(f"{target}_{dt.datetime.now():%Y%m%d_%H%M%S}")
+
+
+def run_folder(path: str, run_id: str) -> str:
+    """Where one run of a report keeps its tables."""
+    return f"{path}/runs/{run_id}"
+
+
+def current_edition(spark: SparkSession, path: str) -> str:
+    """The folder of the last run of a report that was written in full."""
+    _, run_id = _last_edition(spark, path)
+    if run_id is None:
+        raise FileNotFoundError(f"No finished report at {path}")
+    return run_folder(path, run_id)
+
+
+def _last_edition(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    names = folders.names_in(spark, f"{path}/editions")
+    number = max((int(name) for name in names if name.isdigit()), default=0)
+    return number, folders.read_text(spark, f"{path}/editions/{number}")
 
 
 @dataclass(frozen=True)
@@ -92,88 +159,79 @@ class Report:
     """The stages of one run. Asking for a table stores it, and first those that it is made of.
 
     Attributes:
-        load_feed: gives the harmonised feed. It is called only for a stage that is still to do.
+        load_panel: gives the cleaned panel. It is called only if its stage is still to do.
     """
 
     stages: Stages
-    load_feed: Callable[[], DataFrame]
+    load_panel: Callable[[], DataFrame]
     settings: ReportSettings
 
     def write(self) -> None:
         """Store all six report tables, and their CSV copies if those are wanted."""
         run_together(self.stages.spark, *(partial(self._write, name) for name in REPORT_TABLES))
 
+    def metrics(self) -> DataFrame:
+        """The panel with both metrics, from one pass of windows. All else is made of this."""
+        rules = self.settings.rules
+        return self.stages.table("metrics", lambda: add_metrics(self.load_panel(), rules))
+
     def panel(self) -> DataFrame:
         """One complete row for each location and day."""
-        locations, measure = self.settings.locations, self.settings.rules.measure
-        return self.stages.table(
-            "panel", lambda: clean_panel(self.load_feed(), locations, measure=measure)
-        )
+        return self._stage("panel", lambda rows: rows.drop(*INCIDENCE_VALUES, *GROWTH_VALUES))
 
     def incidence(self) -> DataFrame:
         """The daily and the 7-day incidence of each panel row."""
-        rules = self.settings.rules
-        return self.stages.table("incidence", lambda: metrics.incidence(self.panel(), rules))
+        return self._stage("incidence", lambda rows: rows.select(*DAY_KEY, *INCIDENCE_VALUES))
 
     def growth(self) -> DataFrame:
         """The weekly sums and the growth factor of each panel row."""
-        rules = self.settings.rules
-        return self.stages.table("growth", lambda: metrics.growth(self.panel(), rules))
+        return self._stage("growth", lambda rows: rows.select(*DAY_KEY, *GROWTH_VALUES))
 
     def incidence_wide(self) -> DataFrame:
         """The 7-day incidence of the compared locations side by side."""
-        return self._wide("incidence_wide", self.incidence, "incidence_7d")
+        return self._stage("incidence_wide", partial(self._wide, value="incidence_7d"))
 
     def growth_wide(self) -> DataFrame:
         """The growth factor of the compared locations side by side."""
-        return self._wide("growth_wide", self.growth, "growth_7d")
+        return self._stage("growth_wide", partial(self._wide, value="growth_7d"))
 
     def latest(self) -> DataFrame:
         """Each location's last day with that day's metrics."""
+        return self._stage("latest", lambda rows: latest_values(rows).orderBy("location"))
 
-        def build() -> DataFrame:
-            return latest_summary(self.panel(), self.incidence(), self.growth()).orderBy("location")
-
-        return self.stages.table("latest", build)
-
-    def checks(self) -> DataFrame:
+    def checks(self, feed: DataFrame) -> DataFrame:
         """The verdicts of the four checks."""
-
-        def build() -> DataFrame:
-            listed = keep_locations(self.load_feed(), self.settings.locations)
-            return check_report(listed, self.incidence(), self.growth(), self.settings.limits)
-
-        return self.stages.table("checks", build)
+        listed, limits = keep_locations(feed, self.settings.locations), self.settings.limits
+        return self._stage("checks", lambda rows: check_report(listed, rows, rows, limits))
 
     def overview(self, load_whole_feed: Callable[[], DataFrame]) -> DataFrame:
         """The panel's extent. An empty one comes with names that the feed does have."""
 
-        def build() -> DataFrame:
-            panel = self.panel()
+        def build(panel: DataFrame) -> DataFrame:
             examples = sorted(name_sample(load_whole_feed()).collect()) if panel.isEmpty() else []
             names = F.lit([example.location for example in examples]).cast("array<string>")
             summary = panel_summary(panel, with_names=self.settings.locations is not None)
             return summary.withColumn("example_names", names)
 
-        return self.stages.table("overview", build)
+        return self._stage("overview", build)
 
-    def _wide(self, name: str, metric: Callable[[], DataFrame], value: str) -> DataFrame:
-        compared = self.settings.compared or self.settings.locations or ()
-        return self.stages.table(name, lambda: side_by_side(metric(), value, compared))
+    def _stage(self, name: str, from_metrics: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return self.stages.table(name, lambda: from_metrics(self.metrics()))
+
+    def _wide(self, rows: DataFrame, value: str) -> DataFrame:
+        compared = self.settings.compared or self.settings.locations
+        return side_by_side(rows, value, compared) if compared else compare_locations(rows, value)
 
     def _write(self, name: str) -> None:
         rows = getattr(self, name)()
-        if not self.settings.csv_copies:
-            return
-        # Copies are for people to read, but every day of every location is not worth a sort.
-        key = tuple(column for column in DAY_KEY if column in rows.columns)
-        is_short = key != DAY_KEY or self.settings.locations is not None
-        self.stages.export(csv_copy(name), rows.orderBy(*key) if is_short else rows, write_csv)
+        if self.settings.csv_copies:
+            key = [column for column in rows.columns[:2] if column in DAY_KEY]
+            self.stages.export(csv_copy(name), rows.orderBy(*key), write_csv)
 
 
 def read_report(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    """The six tables of a finished report."""
-    return read_run(spark, path, REPORT_TABLES)
+    """The six tables of a report's current edition."""
+    return read_run(spark, current_edition(spark, path), REPORT_TABLES)
 
 
 def report_days(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -187,20 +245,10 @@ def report_days(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def csv_copy(name: str) -> str:
-    """Where in a report's folder the CSV copy of a table lies."""
+    """Where in a run's folder the CSV copy of a table lies."""
     return f"csv/{name}"
 
 
-def writable_folder(spark: SparkSession, target: str) -> str:
-    """The target, or, if it cannot be written, its name with `_yyyyMMdd_HHmmss` after it."""
-    target = target.rstrip("/")
-    if is_writable(spark, target):
-        return target
-    stamped = f"{target}_{dt.datetime.now():%Y%m%d_%H%M%S}"
-    logger.warning("Cannot write to %s; writing to %s", target, stamped)
-    return stamped
-
-
 def _load_feed(
     spark: SparkSession, source: str | Sequence[str], settings: ReportSettings
 ) -> DataFrame:

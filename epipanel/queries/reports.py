@@ -11,7 +11,8 @@ from epipanel.plans import exports
 from epipanel.plans.report import Report, ReportSettings, report_days
 from epipanel.plans.watchlist_reports import run_watchlist_reports
 from epipanel.queries import inputs
-from epipanel.sources.tables import Stages, read_run
+from epipanel.session import run_together
+from epipanel.sources.tables import Stages, read_run, save, table_note
 
 
 def report_export(
@@ -23,17 +24,30 @@ def report_export(
     """Write the six report tables with CSV copies, and give the size of each as written."""
     target = inputs.output_folder(spark, output, "report")
     settings = ReportSettings(compared=compared)
-    path = exports.export_report(inputs.feed(spark, data_dir), target, settings)
+    path = exports.export_report(inputs.panel(spark, data_dir), target, settings)
     return exports.measure_report(spark, path)
 
 
-def report_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run a report as far as its incidence, then resume it from its stored tables and finish it."""
-    load_feed, settings = partial(inputs.feed, spark, data_dir), ReportSettings()
-    stopped = inputs.stages(spark, output, "report")
-    Report(stopped, load_feed, settings).incidence()
-    Report(Stages(spark, stopped.folder, stopped.run_id), load_feed, settings).latest()
-    tables = read_run(spark, stopped.folder, ("panel", "incidence", "growth", "latest"))
+def report_resume(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str = "resumable"
+) -> DataFrame:
+    """Stop a report partway through its growth table, then resume it from its stored tables.
+
+    Called again with the same `output` and `run_id`, it finds all done and writes nothing.
+    """
+    folder = inputs.output_folder(spark, output, "report")
+
+    def start() -> Report:
+        load_panel = partial(inputs.panel, spark, data_dir)
+        return Report(Stages(spark, folder, run_id), load_panel, ReportSettings())
+
+    stopped = start()
+    run_together(spark, stopped.panel, stopped.incidence)
+    if table_note(spark, f"{folder}/growth") is None:
+        save(stopped.metrics().where("cases_7d_prev IS NULL"), f"{folder}/growth")
+    resumed = start()
+    run_together(spark, resumed.panel, resumed.incidence, resumed.growth, resumed.latest)
+    tables = read_run(spark, folder, ("panel", "incidence", "growth", "latest"))
     values = ("new_cases", "incidence_7d", "cases_7d", "growth_7d", "last_data_date")
     return report_days(tables).select(*DAY_KEY, *values)
 

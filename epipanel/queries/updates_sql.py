@@ -5,7 +5,7 @@ from epipanel.queries.inputs_sql import METRIC_LIST, METRICS, PANEL, day, metric
 APPEND_DAILY_METRICS = f"""{METRICS}
     SELECT {METRIC_LIST}, if(date <= '2024-10-20', 1, 2) AS run_no FROM metrics"""
 
-_REVISED = f"""{PANEL},
+REVISED = f"""{PANEL},
     revisions AS (
         SELECT revision_id, issued_at, withdrawn IS TRUE AS withdrawn,
                {name("location")} AS location, {day("date")} AS date,
@@ -23,6 +23,6 @@ _REVISED = f"""{PANEL},
         FROM winners WHERE NOT withdrawn
         UNION ALL SELECT *, NULL FROM panel ANTI JOIN winners USING (location, date))"""
 
-UPSERT_REVISIONS = f"{_REVISED} SELECT * FROM revised"
+UPSERT_REVISIONS = f"{REVISED} SELECT * FROM revised"
 
-REFRESH_METRICS = f"{_REVISED} SELECT {METRIC_LIST} FROM ({metrics_of('revised')})"
+REFRESH_METRICS = f"{REVISED} SELECT {METRIC_LIST} FROM ({metrics_of('revised')})"

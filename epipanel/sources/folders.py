@@ -8,14 +8,12 @@ import threading
 import uuid
 
 from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # What Spark leaves in a table's folder: data files, partition folders and hidden notes.
 _TABLE_ENTRY = re.compile(r"part-\d|\w+=|[_.]")
-_ENTRIES_INSPECTED = 100
 
 _setting_lock = threading.Lock()
 
@@ -79,26 +77,13 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def is_writable(spark: SparkSession, folder: str) -> bool:
-    """Whether a file can be made in the folder. The trial file is removed again."""
-    files, trial = _locate(spark, f"{folder}/_trial-{uuid.uuid4().hex}")
-    try:
-        files.create(trial, False).close()
-    except Py4JJavaError:
-        return False
-    files.delete(trial, False)
-    return True
-
-
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Raise unless the path is free or holds a table, so that a mistyped one destroys nothing."""
     files, location = _locate(spark, folder)
     if not files.exists(location):
         return
     entries = files.listStatusIterator(location)
-    for _ in range(_ENTRIES_INSPECTED):
-        if not entries.hasNext():
-            return
+    while entries.hasNext():
         name = entries.next().getPath().getName()
         if not _TABLE_ENTRY.match(name):
             raise FileExistsError(f"Not replacing {folder}: {name} is not part of a table")

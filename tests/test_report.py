@@ -1,6 +1,7 @@
 """The report, profiling and watchlist jobs from end to end, and their command line."""
 
 import csv
+import datetime as dt
 import logging
 import re
 import shutil
@@ -12,12 +13,21 @@ import pytest
 from epipanel import cli
 from epipanel.operators.checks import Limits
 from epipanel.operators.columns import LayoutError
+from epipanel.plans.exports import compare_reports
 from epipanel.plans.profile import run_profile
-from epipanel.plans.report import REPORT_TABLES, Report, ReportSettings, read_report, run_report
+from epipanel.plans.report import (
+    REPORT_TABLES,
+    Report,
+    ReportSettings,
+    current_edition,
+    read_report,
+    run_folder,
+    run_report,
+)
 from epipanel.plans.watchlist_reports import run_watchlist_reports
-from epipanel.queries import checks, cleaning_sql, comparisons_sql, inputs
+from epipanel.queries import checks, cleaning_sql, comparisons_sql, inputs, reports
 from epipanel.queries.index import all_queries
-from epipanel.sources.csv_files import read_csv
+from epipanel.sources.csv_files import DamagedFeed, read_csv
 from epipanel.sources.tables import Stages, read_table
 from tests.support import assert_matches_sql, assert_rows, day, files_under, rows_of
 
@@ -59,7 +69,12 @@ def finished(spark, source, tmp_path_factory):
     return run_report(spark, source, str(tmp_path_factory.mktemp("report")), SETTINGS)
 
 
-def test_the_report_compares_the_listed_locations(spark, finished):
+@pytest.fixture(scope="module")
+def edition(spark, finished):
+    return current_edition(spark, finished)
+
+
+def test_the_report_compares_the_listed_locations(spark, finished, edition):
     tables, last = read_report(spark, finished), day(15)
     assert [tuple(row) for row in tables["latest"].collect()] == [
         ("North", last, last, 6, last, 2.4, 84, 35),
@@ -67,25 +82,28 @@ def test_the_report_compares_the_listed_locations(spark, finished):
     ]
     assert [rows.count() for rows in tables.values()] == [30, 30, 30, 15, 8, 2]
     assert tables["growth_wide"].columns == ["date", "north", "south_end"]
-    overview = rows_of(read_table(spark, f"{finished}/overview"))
+    overview = rows_of(read_table(spark, f"{edition}/overview"))
     assert overview == [(30, day(1), last, 2, "North|South End", [])]
 
 
-def test_every_table_has_an_equal_csv_copy_in_order(spark, finished):
+def test_every_table_has_an_equal_csv_copy_in_order(spark, finished, edition):
     for name, rows in read_report(spark, finished).items():
-        keys = [list(record.values())[:2] for record in records_in(Path(finished, "csv", name))]
+        keys = [list(record.values())[:2] for record in records_in(Path(edition, "csv", name))]
         assert keys == sorted(keys)
-        assert rows_of(read_csv(spark, f"{finished}/csv/{name}", rows.schema)) == rows_of(rows)
+        assert rows_of(read_csv(spark, f"{edition}/csv/{name}", rows.schema)) == rows_of(rows)
 
 
-def test_a_failed_check_is_kept_and_stops_nothing(spark, finished):
-    failed = read_table(spark, f"{finished}/checks").where("NOT passed")
+def test_a_failed_check_is_kept_and_stops_nothing(spark, edition):
+    failed = read_table(spark, f"{edition}/checks").where("NOT passed")
     assert rows_of(failed, "check_name", "n_rows", "n_flagged") == [("key_completeness", 17, 1)]
 
 
-def test_a_new_run_replaces_the_report(spark, source, finished, tmp_path):
-    run_report(spark, source, str(tmp_path), ReportSettings(compared=["Elsewhere"]))
-    assert read_report(spark, str(tmp_path))["latest"].count() == 3
+def test_a_report_of_all_locations_is_whole_and_a_new_run_replaces_it(spark, source, finished, tmp_path):
+    tables = read_report(spark, run_report(spark, source, str(tmp_path), ReportSettings()))
+    assert tables["growth_wide"].columns == ["date", "Elsewhere", "North", "South End"]
+    assert [rows.count() for rows in tables.values()] == [45, 45, 45, 15, 8, 3]
+    copy = records_in(Path(current_edition(spark, str(tmp_path)), "csv", "panel"))
+    assert copy == sorted(copy, key=lambda record: (record["location"], record["date"]))
     run_report(spark, source, str(tmp_path), SETTINGS)
     assert contents(spark, str(tmp_path)) == contents(spark, finished)
 
@@ -93,15 +111,16 @@ def test_a_new_run_replaces_the_report(spark, source, finished, tmp_path):
 def test_a_stopped_run_resumes_without_its_feed(spark, source, finished, tmp_path):
     run_report(spark, source, str(tmp_path), SETTINGS, run_id="monday")
     # What a run that was stopped while writing the growth table leaves behind.
-    (tmp_path / "growth" / "_FINISHED").unlink()
-    (tmp_path / "growth" / "part-99999.parquet").write_text("cut short")
+    run = Path(run_folder(str(tmp_path), "monday"))
+    (run / "growth" / "_FINISHED").unlink()
+    (run / "growth" / "part-99999.parquet").write_text("cut short")
     with pytest.raises(FileNotFoundError):
         read_report(spark, str(tmp_path))
 
-    done = {name: files_under(tmp_path / name) for name in REPORT_TABLES if name != "growth"}
+    done = {name: files_under(run / name) for name in REPORT_TABLES if name != "growth"}
     run_report(spark, "/no/such/feed.csv", str(tmp_path), SETTINGS, run_id="monday")
     assert contents(spark, str(tmp_path)) == contents(spark, finished)
-    assert done == {name: files_under(tmp_path / name) for name in done}
+    assert done == {name: files_under(run / name) for name in done}
 
     everything = files_under(tmp_path)
     run_report(spark, "/no/such/feed.csv", str(tmp_path), SETTINGS, run_id="monday")
@@ -109,17 +128,53 @@ def test_a_stopped_run_resumes_without_its_feed(spark, source, finished, tmp_pat
 
 
 def test_a_failing_stage_is_tried_once_however_many_tables_need_it(spark, tmp_path):
-    load_feed = Mock(side_effect=OSError("made-up failure"))
+    load_panel = Mock(side_effect=OSError("made-up failure"))
     with pytest.raises(OSError, match="made-up failure"):
-        Report(Stages(spark, str(tmp_path)), load_feed, SETTINGS).write()
-    assert load_feed.call_count == 1
+        Report(Stages(spark, str(tmp_path)), load_panel, SETTINGS).write()
+    assert load_panel.call_count == 1
 
 
-def test_a_report_that_is_half_replaced_is_not_read(spark, finished, tmp_path):
-    shutil.copytree(finished, tmp_path, dirs_exist_ok=True)
-    Stages(spark, str(tmp_path)).table("panel", lambda: read_table(spark, f"{finished}/panel"))
-    with pytest.raises(FileNotFoundError, match="unfinished"):
-        read_report(spark, str(tmp_path))
+def test_resuming_a_finished_report_touches_no_file(spark, awkward_dir, tmp_path):
+    first = reports.report_resume(spark, awkward_dir, str(tmp_path))
+    everything = files_under(tmp_path)
+    assert_rows(reports.report_resume(spark, "/no/such/tables", str(tmp_path)), first)
+    assert files_under(tmp_path) == everything
+
+
+def test_a_write_that_fails_partway_leaves_the_earlier_report_whole(spark, finished, tmp_path):
+    target = str(shutil.copytree(finished, tmp_path / "report"))
+    Path(run_folder(target, "next")).mkdir()
+    Path(run_folder(target, "next"), "growth").write_text("in the way of one table")
+    rows = [("North", day(1), 1, 200_000), ("North", day(2), 9, 200_000), ("North", day(20), 2, 2e5)]
+    feed = write_feed(tmp_path / "feed.csv", "location,date,new_cases,population", rows)
+    path = run_report(spark, feed, target, SETTINGS, run_id="next")
+    assert re.fullmatch(r"report_\d{8}_\d{6}", Path(path).name)
+    assert contents(spark, target) == contents(spark, finished)
+    assert rows_of(compare_reports(spark, target, path)) == [
+        ("North", 1, 13, 1, day(15), day(20), 6, 2, 2.4, None),
+        ("South End", 0, 15, 0, day(15), None, 12, None, 2.4, None),
+    ]
+
+
+def test_a_lone_damaged_feed_gives_no_report(spark, tmp_path):
+    # The unclosed quote is made up for the test.
+    lines = [f"A,{day(n)},1,9," + ('"oops' if n == 10 else "fine") for n in range(1, 101)]
+    (tmp_path / "feed.csv").write_text("\n".join(["location,date,new_cases,population,note", *lines]))
+    with pytest.raises(DamagedFeed, match="line 11 of .*feed.csv: a quote never closes"):
+        run_report(spark, str(tmp_path / "feed.csv"), str(tmp_path / "report"), ReportSettings())
+    with pytest.raises(FileNotFoundError):
+        read_report(spark, str(tmp_path / "report"))
+
+
+def test_the_time_of_day_may_be_part_of_the_key(spark, tmp_path):
+    times = ("2021-01-01T18:30:00", "2021-01-01", "2021-01-01 00:00:00", "2021-01-01 25:00:00")
+    rows = [("A", time, 2**n, 100_000) for n, time in enumerate(times)]
+    feed = write_feed(tmp_path / "feed.csv", "location,date,new_cases,population", rows)
+    path = run_report(spark, feed, str(tmp_path / "report"), ReportSettings(keep_time=True))
+    readings = [(dt.datetime(2021, 1, 1), 2), (dt.datetime(2021, 1, 1, 18, 30), 3)]
+    assert rows_of(read_report(spark, path)["growth"], "date", "cases_7d") == readings
+    (latest,) = records_in(Path(current_edition(spark, path), "csv", "latest"))
+    assert latest["last_data_date"].startswith("2021-01-01 18:30:00")
 
 
 def test_a_blocked_target_sends_the_report_to_a_stamped_folder(spark, source, finished, tmp_path):
@@ -134,7 +189,7 @@ def test_a_blocked_target_sends_the_report_to_a_stamped_folder(spark, source, fi
 def test_an_empty_report_names_locations_that_the_feed_has(spark, source, tmp_path):
     path = run_report(spark, source, str(tmp_path), ReportSettings(locations=["north"]))
     assert not any(contents(spark, path).values())
-    overview = read_table(spark, f"{path}/overview").first()
+    overview = read_table(spark, f"{current_edition(spark, path)}/overview").first()
     assert overview.example_names == ["North", "South End", "Elsewhere"]
 
 
@@ -178,10 +233,11 @@ def test_the_report_command_falls_back_and_takes_other_measures(spark, tmp_path,
     options = ["--measure", "new_deaths", "--date-format", "dd/MM/yyyy", "--no-csv", "--strict"]
     command = ["report", "/no/such/copy.csv", feed, "--output", output, "--today", str(day(58))]
     assert cli.main(command + options) == cli.FAILED_CHECK
-    assert capsys.readouterr().out == f"{output}\n"
+    edition = current_edition(spark, output)
+    assert capsys.readouterr().out == f"{edition}\n"
     latest = read_report(spark, output)["latest"]
     assert rows_of(latest, "last_data_date", "cases_7d") == [(day(60), 14)]
-    assert not (tmp_path / "report" / "csv").exists()
+    assert not Path(edition, "csv").exists()
 
 
 def test_the_command_line_explains_a_missing_feed(spark, tmp_path, capsys):

@@ -121,8 +121,8 @@ def test_tasks_that_die_halfway_lose_and_double_no_row(spark, sample_dir, tmp_pa
     write_csv(shaky, str(tmp_path / "export"))
     exported = read_csv(spark, str(tmp_path / "export"), feed.schema)
     assert rows_of(exported, "src_order") == rows_of(feed, "src_order")
-    latest = Report(Stages(spark, str(tmp_path)), lambda: shaky, ReportSettings()).latest()
-    assert_rows(latest, comparisons.latest_summary(spark, sample_dir))
+    report = Report(Stages(spark, str(tmp_path)), lambda: clean_panel(shaky), ReportSettings())
+    assert_rows(report.latest(), comparisons.latest_summary(spark, sample_dir))
 
 
 def test_working_tables_go_to_the_folder_that_the_session_names(spark):
@@ -134,3 +134,11 @@ def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=folders.SHARED_FOLDER_SETTING):
         folders.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_one_foreign_file_among_a_thousand_parts_saves_the_folder(spark, tmp_path):
+    for number in range(1000):
+        (tmp_path / f"part-{number}").touch()
+    (tmp_path / "thesis.txt").touch()
+    with pytest.raises(FileExistsError, match="thesis.txt"):
+        folders.require_replaceable(spark, str(tmp_path))
