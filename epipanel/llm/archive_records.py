@@ -74,7 +74,8 @@ def parse_warc(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
 def format_warc(headers: dict[str, str | None], block: bytes) -> bytes:
     """A whole record with those headers that have a value, its block's digest and its length."""
     measured = {"WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
-    lines = (f"{name}: {value}" for name, value in (headers | measured).items() if value is not None)
+    fields = (headers | measured).items()
+    lines = (f"{name}: {value}" for name, value in fields if value is not None)
     return b"".join(["\r\n".join(["WARC/1.1", *lines, "", ""]).encode(), block, b"\r\n\r\n"])
 
 

@@ -111,12 +111,12 @@ def convert_arc_to_warc(
     )
     work = files.join(_revisits_by_file(store(responses, "arc-responses")), "file", "left")
     convert = partial(_convert_file, target=target, compression_level=compression_level)
-    written = _map_files(work, convert, "file string, source string, n_records long, n_revisits long")
-    return store(written, "warc-files")
+    written = "file string, source string, n_records long, n_revisits long"
+    return store(_map_files(work, convert, written), "warc-files")
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
-    """Add the struct `original`: the `columns` of the record that a revisit refers to, else null."""
+    """Add the struct `original`: for a revisit, the `columns` of the record it refers to."""
     originals = records.where("record_type != 'revisit'").select(
         F.col("record_id").alias("refers_to"), F.struct(*columns).alias("original")
     )

@@ -72,7 +72,8 @@ def find_contamination(
     for number, part in enumerate(_parts(items.toLocalIterator(), automaton_text_bytes)):
         if number:
             docs = store(docs, "contamination")
-        matcher = docs.sparkSession.sparkContext.broadcast(_matcher(part, window))
+        # A plain tuple can be unpickled by workers that do not have this package installed.
+        matcher = docs.sparkSession.sparkContext.broadcast(tuple(_matcher(part, window)))
         docs = docs.withColumn(output, _scanned(matcher, F.col(output)))
     return docs
 
@@ -119,7 +120,7 @@ def _scanned(matcher: Broadcast, earlier: Column) -> Column:
     @F.arrow_udf(_FINDINGS)
     def scan(texts: pa.Array, known: pa.Array) -> pa.Array:
         found = (
-            _findings(utf8(texts[rows]), known[rows].to_pylist(), matcher.value)
+            _findings(utf8(texts[rows]), known[rows].to_pylist(), _Matcher(*matcher.value))
             for rows in slices(texts)
         )
         return pa.array(list(chain.from_iterable(found)), known.type)

@@ -257,7 +257,9 @@ def _shingle_sets(texts: list[bytes], shingle_words: int) -> Keys:
     return Keys(shingles[is_new], offsets_of(is_new)[offsets])
 
 
-def _profiles(block: pa.Table, sets: Keys, frequencies: np.ndarray, threshold: Fraction) -> pa.Table:
+def _profiles(
+    block: pa.Table, sets: Keys, frequencies: np.ndarray, threshold: Fraction
+) -> pa.Table:
     """Each set's size and, if enough of it occurs elsewhere, those `shared` shingles, rare first.
 
     Shingles that are counted once would lead the prefix but can match nothing, so they are left

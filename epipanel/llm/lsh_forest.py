@@ -28,6 +28,7 @@ from epipanel.llm.corpus import one_row_per_id
 HASH_BITS = 48
 
 _GROUP = ["n_dims", "shard", "is_query"]
+_FOUND = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ def nearest_neighbors(
 
     Both tables have a `vec_id` and an `embedding`; other columns are ignored. The score is the
     cosine of the original vectors in double precision, and ties go to the smaller id. A query never
-    finds its own id, nor a vector of another length, and with under `k` candidates it gets them all.
+    finds its own id, nor a vector of another length, and of under `k` candidates it gets all.
 
     A row takes no part if its id is null, or its vector is null, zero, or has a null or non-finite
     component. Of rows that share an id the greatest vector counts. An empty side gives no rows.
@@ -66,7 +67,7 @@ def nearest_neighbors(
         .union(queries.selectExpr("*", f"explode({every_shard}) AS shard", "1 AS is_query"))
         .repartition("n_dims", "shard")
         .sortWithinPartitions(*_GROUP)
-        .mapInArrow(partial(_search, k=k, forest=forest), "query_id long, vec_id long, score double")
+        .mapInArrow(partial(_search, k=k, forest=forest), _FOUND)
     )
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(nearest_first))

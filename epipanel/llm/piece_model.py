@@ -58,7 +58,7 @@ class PieceModel:
         model = _Message(proto)
         trainer, normalizer = model.message(2), model.message(3)
         if trainer.last(24, 0) or not normalizer.last(5, 1) or model.message(5).last(2, b""):
-            raise ValueError("Trailing or unescaped space markers and denormalizers are unsupported")
+            raise ValueError("Unsupported: trailing or unescaped spaces, or a denormalizer")
         pieces = [
             Piece(
                 piece.last(1, b"").decode(),

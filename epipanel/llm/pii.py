@@ -119,7 +119,8 @@ def _of_text(result: str, detector: Detector) -> Column:
         'probability', {probability}, 'is_certain', c.is_certain))"""
     thresholds = ", ".join(f"'{kind}', {least!r}D" for kind, least in detector.thresholds.items())
     likely = f"filter({scored}, s -> s.probability >= map({thresholds})[s.kind])"
-    uncovered = "filter(widest_first, (s, i) -> s.is_certain OR s.end > nvl(get(reached, i - 1), 0))"
+    stays = "s.is_certain OR s.end > nvl(get(reached, i - 1), 0)"
+    uncovered = f"filter(widest_first, (s, i) -> {stays})"
     spans = let(
         _sorted(uncovered, f"s.start, array_position(array{KINDS!r}, s.kind)"),
         widest_first=_sorted(likely, "s.start, -s.end, NOT s.is_certain, -s.probability"),

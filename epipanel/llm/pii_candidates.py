@@ -55,6 +55,11 @@ _OPENS, _CLOSES = "(?<![0-9A-Za-z])", "(?![0-9A-Za-z])"
 _LOCAL, _LABEL = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]++"
 _IS_CARD = f"if(length(digits) BETWEEN 12 AND 19, {luhn_sum('digits')} % 10 = 0, false)"
 
+
+def _whole(pattern: str) -> str:
+    return f"{_OPENS}(?:{pattern}){_CLOSES}"
+
+
 GENERATORS = (
     Generator("email", "@", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_LABEL}(?:\.{_LABEL})++", "true"),
     Generator(
@@ -65,7 +70,7 @@ GENERATORS = (
     ),
     Generator("card", _DIGIT, "[0-9](?:[ -]?[0-9])++", _IS_CARD),
     Generator("phone", _DIGIT, r"\+[0-9][ ().0-9-]+[0-9]", "length(digits) BETWEEN 9 AND 15"),
-    Generator("card", _DIGIT, rf"(?<![\w.-])\d{{4}}([ -]?)\d{{4,6}}\1\d{{4,5}}(?:\1\d{{4}})?{_CLOSES}"),
+    Generator("card", _DIGIT, r"(?<![\w.-])\d{4}([ -]?)\d{4,6}\1\d{4,5}(?:\1\d{4})?" + _CLOSES),
     Generator(
         "phone",
         _DIGIT,
@@ -73,11 +78,11 @@ GENERATORS = (
         rf"(?:[ ./-]?\d{{3,4}}[ .-]?\d{{3,4}}|(?:[ .]\d\d){{4}}){_CLOSES}",
     ),
     Generator("ip", _DIGIT, r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?![\w:])"),
-    Generator("national_id", _DIGIT, rf"{_OPENS}\d{{3}}([ -]?)\d\d\1\d{{4}}{_CLOSES}"),
-    Generator("iban", _DIGIT, rf"{_OPENS}[A-Z]{{2}}\d\d(?: ?[A-Z\d]{{4}}){{2,7}}(?: ?\d{{1,3}})?{_CLOSES}"),
-    Generator("birth_date", _DIGIT, rf"{_OPENS}(?:\d{{4}}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{{4}}){_CLOSES}"),
+    Generator("national_id", _DIGIT, _whole(r"\d{3}([ -]?)\d\d\1\d{4}")),
+    Generator("iban", _DIGIT, _whole(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?")),
+    Generator("birth_date", _DIGIT, _whole(r"\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4}")),
     Generator("secret", _DIGIT, r"(?<![\w-])(?=[A-Za-z_-]*+\d)(?=[\d_-]*+[A-Za-z])[\w-]{16,}+"),
-    Generator("secret", "AKIA", rf"{_OPENS}AKIA[A-Z\d]{{16}}{_CLOSES}"),
+    Generator("secret", "AKIA", _whole(r"AKIA[A-Z\d]{16}")),
     Generator("secret", "[=:]", r"(?<=[=:] ?[\x22\x27]?)[\w!#$%&*+@^~-]{6,}+"),
     Generator(
         "email",
@@ -119,7 +124,7 @@ FEATURES = {f"is_{kind}": f"c.kind = '{kind}'" for kind in KINDS} | {
     "has_cue": f"CASE c.kind {_CUES_BY_KIND} END",
     "has_harmless_cue": _announced_by(HARMLESS_CUES),
     "is_assigned": r"c.before RLIKE r'[=:] ?[\x22\x27]?\z'",
-    "is_amount": r"c.before RLIKE r'[$€£] ?\z' OR c.after RLIKE r'^ ?([€%](?!%)|(km|kg|bytes|EUR)\b)'",
+    "has_currency": r"c.before RLIKE r'(?<![$])[$€£] ?\z' OR c.after RLIKE r'^ ?(€|EUR\b)'",
     "is_inside_number": r"c.before RLIKE r'\d[.,/-]\z' OR c.after RLIKE r'^[.,/-]\d'",
     "is_inside_word": r"c.before RLIKE r'[\w/]\z' OR c.after RLIKE r'^[\w/@]'",
 }
@@ -131,10 +136,10 @@ def candidates(text: str) -> str:
     Each has its `kind`, `start` and `end` in code points, whether it `is_certain`, its `value`, and
     some of the text `before` and `after` it, as far as the same generator's next match.
     """
-    groups = (
-        f"if({text} RLIKE r'{needs}', concat({', '.join(_matches(text, g) for g in group)}), array())"
-        for needs, group in groupby(GENERATORS, lambda generator: generator.needs)
-    )
+    groups = []
+    for needs, generators in groupby(GENERATORS, lambda generator: generator.needs):
+        matches = ", ".join(_matches(text, generator) for generator in generators)
+        groups.append(f"if({text} RLIKE r'{needs}', concat({matches}), array())")
     return f"concat({', '.join(groups)})"
 
 

@@ -88,7 +88,7 @@ def fit_quality_model(
     evidence = dict(sorted(_evidence(examples).limit(max_features).collect()))
     known = np.array(list(evidence), np.int64)
 
-    used = F.expr(f"array_intersect(features, cast(array({','.join(map(str, known))}) AS array<long>))")
+    used = F.array_intersect("features", F.lit(known.tolist()).cast("array<long>"))
     table = examples.withColumn("features", used).toArrow().sort_by("doc_id")
     grades, ranks = np.unique(table["grade"].to_numpy(), return_inverse=True)
     present = table["features"].combine_chunks()
@@ -125,7 +125,7 @@ def score_quality(
         return pa.StructArray.from_arrays([scores.astype(float), chances @ grades, tail], names)
 
     unknown = F.expr("(NULL, NULL, NULL)").cast(figures)
-    docs = docs.withColumn(output, predict(F.col("text").cast("string")) if len(grades) else unknown)
+    docs = docs.withColumn(output, predict(F.expr("string(text)")) if model.grades else unknown)
     keep = F.coalesce(F.col(output)["tail_probability"] >= min_probability, F.lit(True))
     return docs.withColumn(output, F.col(output).withField("keep", keep))
 

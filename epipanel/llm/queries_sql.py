@@ -7,11 +7,11 @@ _WORD = r"'[^\x20\x09-\x0D]+'"
 _PLAIN_WORD = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
 
 NEAR_DUPLICATES = f"""
-    WITH RECURSIVE words AS (SELECT doc_id, regexp_extract_all({_LOWER}, {_WORD}) AS w FROM documents),
+    WITH RECURSIVE words AS (
+        SELECT doc_id, regexp_extract_all({_LOWER}, {_WORD}) AS w FROM documents),
     shingles AS (
         SELECT DISTINCT doc_id,
-               unnest([array_to_string(w[i : i + 4], ' ') for i in range(1, greatest(len(w) - 3, 2))])
-                   AS shingle
+               unnest([w[i : i + 4] for i in range(1, greatest(len(w) - 3, 2))]) AS shingle
         FROM words WHERE len(w) > 0),
     sizes AS (
         SELECT doc_id, count(shingle) AS n FROM words LEFT JOIN shingles USING (doc_id) GROUP BY 1),
@@ -22,7 +22,8 @@ NEAR_DUPLICATES = f"""
         SELECT a, b FROM common JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
         WHERE 100 * n_common >= 75 * (x.n + y.n - n_common)),
     reached(doc_id, other) AS (
-        SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
+        SELECT doc_id, doc_id FROM sizes
+        UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
     SELECT doc_id, n AS n_shingles, min(other) AS component_id
     FROM sizes JOIN reached USING (doc_id) GROUP BY ALL"""
 

@@ -56,10 +56,9 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     sentences = store(sentences, "sentences").where("n_letters > 0")
     owners = sentences.where("depth = 0").groupBy("conv_id", "sentence")
     owners = owners.agg(F.min("turn").alias("source"))
+    quoted = sentences.where("depth > 0")
     votes = (
-        spread_join(
-            sentences.where("depth > 0"), owners, ["conv_id", "sentence"], salt_by="turn", how="left"
-        )
+        spread_join(quoted, owners, ["conv_id", "sentence"], salt_by="turn", how="left")
         .withColumn("source", F.expr("if(source < turn, source, NULL)"))
         .groupBy(*MESSAGE, "place", "depth", "source")
         .agg(F.sum("n_letters").alias("n_letters"))
@@ -122,7 +121,8 @@ def _passages(text: str) -> str:
     n_lines = "nvl(get(firsts, i + 1), size(lines)) - first"
     parsed = let(
         rf"""transform(firsts, (first, i) -> named_struct(
-            'depth', depths[first], 'text', array_join(slice(bodies, first + 1, {n_lines}), '\n')))""",
+            'depth', depths[first],
+            'text', array_join(slice(bodies, first + 1, {n_lines}), '\n')))""",
         lines=rf"split({text}, r'\r\n?|\n')",
         is_fence="transform(lines, line -> int(startswith(ltrim(line), '```')))",
         n_fences=running("is_fence"),

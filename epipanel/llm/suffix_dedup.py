@@ -82,15 +82,12 @@ def remove_repeated_bytes(
 
 def _repeats(texts: DataFrame, length: int, keep_first: bool, bucket_bytes: int) -> DataFrame:
     """The `start` and `end` of runs of windows that have to go."""
-    pieces = (
-        texts.where(f"length(data) >= {length}")
-        .selectExpr(
-            "doc_id",
-            f"""inline(transform(
-                sequence(0, length(data) - {length}, {PIECE_WINDOWS}),
-                at -> (at, substring(data, at + 1, {PIECE_WINDOWS + length - 1}))
-            )) AS (start, data)""",
-        )
+    pieces = texts.where(f"length(data) >= {length}").selectExpr(
+        "doc_id",
+        f"""inline(transform(
+            sequence(0, length(data) - {length}, {PIECE_WINDOWS}),
+            at -> (at, substring(data, at + 1, {PIECE_WINDOWS + length - 1}))
+        )) AS (start, data)""",
     )
     judge = partial(_judge, length=length, keep_first=keep_first, bucket_bytes=bucket_bytes)
     settled = []
@@ -197,7 +194,7 @@ def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
 
 
 def _places_of_least(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Where the least of every `width` consecutive hashes is, by their high halves; ties go left."""
+    """Where the least of every `width` hashes in a row is, by their high halves; ties go left."""
     tagged = hashes.astype("<u8")
     tagged.view("<u4")[::2] = np.arange(len(hashes), dtype=np.uint32)
     covered = 1
@@ -221,7 +218,8 @@ def _judge(
         _, earliest, n_equal = np.unique(encoded.indices, return_index=True, return_counts=True)
         copies = np.delete(np.arange(len(runs)), earliest)
         ends = starts[copies] + sizes[copies]
-        yield pa.record_batch([doc_ids[copies], starts[copies], ends, [None] * len(ends)], _VERDICTS)
+        columns = [doc_ids[copies], starts[copies], ends, [None] * len(ends)]
+        yield pa.record_batch(columns, _VERDICTS)
 
         data, offsets = b"".join(encoded.dictionary.to_pylist()), offsets_of(sizes[earliest])
         n_windows = sizes[earliest] - length + 1

@@ -59,7 +59,7 @@ def encode_texts(
                 own.values.to_numpy().tolist() == original.encode(text) if verify else None
                 for own, text in zip(ids, texts)
             ]
-            return pa.StructArray.from_arrays([ids, pa.array(parity, pa.bool_())], ["ids", "parity"])
+            return pa.StructArray.from_arrays([ids, pa.array(parity, "bool")], ["ids", "parity"])
 
         for texts in batches:
             for rows in slices(texts, _SLICE_BYTES):
@@ -108,7 +108,7 @@ class _Encoder:
             is_cut[1:-1] = (data[1:] == ord(" ")) & ~may_follow_space
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         return words.dictionary_encode(), np.searchsorted(cuts, text_starts)
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
@@ -116,8 +116,8 @@ class _Encoder:
         for start in range(0, len(words), _WORDS_PER_BATCH):
             batch = words[start : start + _WORDS_PER_BATCH].to_numpy(zero_copy_only=False).tolist()
             ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(batch)]
-            lengths = np.fromiter(map(len, ids), np.int64)
-            parts.append(lists(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(lengths)))
+            offsets = offsets_of(np.fromiter(map(len, ids), np.int64))
+            parts.append(lists(np.fromiter(chain.from_iterable(ids), np.int32), offsets))
         return pa.concat_arrays(parts)
 
 

@@ -42,7 +42,7 @@ def odd_rows(rng: random.Random, first_id: int) -> list[tuple]:
     """Null, blank and very long texts, a row without an id, a repeated row and a shared id."""
     twice, long = prose(rng, 80), prose(rng, 30_000)
     texts = [None, "", " \t\n ", "one", "ONE", "a\0b", "x" * 70_000, "x" * 70_001]
-    texts += [f"{long} {long[:5000]}", "ha " * 400, "non breaking space"]
+    texts += [f"{long} {long[:5000]}", "ha " * 400, "non\u00a0breaking space"]
     rows = list(enumerate(texts, first_id))
     return rows + [(None, twice), (-5, twice), (-5, twice), (-6, "a"), (-6, None), (-6, "b c")]
 

@@ -19,7 +19,7 @@ LARGE = bytes(range(256)) * 70_000
 
 def arc(version: int, captures) -> list[bytes]:
     """The records of an ARC file with (url, date, content type, block) captures."""
-    first = ("filedesc://made-up.arc", "19960923142103", "text/plain", b"%d 0 Test\nURL\n" % version)
+    first = "filedesc://made-up.arc", "19960923142103", "text/plain", b"%d 0 Test\nURL\n" % version
     extra = " 200 - - 0 made-up.arc" if version == 2 else ""
     return [
         f"{url} 192.0.2.1 {date} {content_type}{extra} {len(block)}\n".encode() + block + b"\n"

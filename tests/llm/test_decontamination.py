@@ -33,8 +33,8 @@ def brute_force(text, items, window=10):
 def test_findings_are_those_of_brute_force(spark, automaton_text_bytes):
     rng = random.Random(10)
     first, second = prose(rng, 30), prose(rng, 25)
-    items = [(2, first), (10, second), (10, second), (11, first[:90]), (3, "Why not?"), (4, "ha ha")]
-    items += [(5, None), (6, "?!"), (None, "nameless item")]
+    items = [(2, first), (10, second), (10, second), (11, first[:90]), (3, "Why not?")]
+    items += [(4, "ha ha"), (5, None), (6, "?!"), (None, "nameless item")]
     words = first.split()
     texts = [first, f"😀 é {first.replace(' ', ',\n')}!", f"{second} {first}", "WHY... NOT", "why"]
     texts += ["not", "why nothing", " ".join(words[3:13]), " ".join(words[3:12]), "a nameless item"]

@@ -5,14 +5,14 @@ import pytest
 
 from epipanel.llm.lsh_forest import Forest, _ShardIndex, measure_recall, nearest_neighbors
 from epipanel.sources.catalog import load
-from tests.support import assert_rows, data_dir, table
+from tests.support import assert_rows, data_dir, rows_of, table
 
 SCHEMA = "vec_id long, embedding array<double>, shard string, rank string"
 
 
 def test_recall_and_scores_against_brute_force(spark):
     vectors = load(spark, data_dir("sf0.1"), "embeddings")
-    ids, matrix = map(np.array, zip(*vectors.select("vec_id", "embedding").sort("vec_id").collect()))
+    ids, matrix = map(np.array, zip(*rows_of(vectors, "vec_id", "embedding")))
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     expected = []
     for query in np.flatnonzero(ids % 10 == 0):

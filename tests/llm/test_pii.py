@@ -11,7 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from epipanel.llm.boosting import fit_trees, predict, trees_as_sql
-from epipanel.llm.pii import default_detector, find_personal_data, fit_detector, redact_personal_data
+from epipanel.llm.pii import (
+    default_detector,
+    find_personal_data,
+    fit_detector,
+    redact_personal_data,
+)
 from epipanel.llm.pii_candidates import KINDS
 from epipanel.llm.pii_examples import invented_examples
 from tests.llm.support import documents, odd_rows
@@ -76,7 +81,7 @@ def test_redaction_of_hand_written_sentences(spark, detector):
         None,
     ]
     cases = dict(zip(harmless, harmless)) | {
-        "😀﻿ Ask jo@example.org﻿ or 10.1.2.3!": "😀﻿ Ask <EMAIL>﻿ or <IP>!",
+        "😀\ufeff Ask jo@example.org\ufeff or 10.1.2.3!": "😀\ufeff Ask <EMAIL>\ufeff or <IP>!",
         "Please call 415-555-0142 today": "Please call <PHONE> today",
         "She was born 1984-03-12.": "She was born <BIRTH_DATE>.",
         "jo.doe [at] example [dot] org": "<EMAIL>",
@@ -114,5 +119,6 @@ def test_trees_give_the_same_in_sql(spark):
 def test_empty_tables(spark):
     untrained = fit_detector(invented_examples(spark, repeats=0))
     docs = documents(spark, [(1, "a@b.c, call 415-555-0142")])
-    assert rows_of(redact_personal_data(docs, untrained), "text") == [("<EMAIL>, call 415-555-0142",)]
+    redacted = redact_personal_data(docs, untrained)
+    assert rows_of(redacted, "text") == [("<EMAIL>, call 415-555-0142",)]
     assert find_personal_data(documents(spark, []), untrained).collect() == []

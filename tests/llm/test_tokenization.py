@@ -74,7 +74,7 @@ def test_decoding_odd_ids(spark):
     rows = enumerate([None, [], [1, word, 2], [word, lone_byte], [word, None], [word, 10**6]])
     decoded = table(spark, "n int, ids array<int>", rows).select("n", decoder(read_model())("ids"))
     texts = [text for _, text in rows_of(decoded)]
-    assert texts == [None, "", "word", "word�", "word ⁇ ", "word ⁇ "]
+    assert texts == [None, "", "word", "word\ufffd", "word ⁇ ", "word ⁇ "]
 
 
 def test_empty_table(spark):
@@ -83,6 +83,7 @@ def test_empty_table(spark):
 
 def test_model_file_is_read_whole_or_refused():
     model = PieceModel.parse(read_model())
-    assert (len(model.pieces), model.algorithm, model.byte_fallback) == (32_000, Algorithm.BPE, True)
+    assert (len(model.pieces), model.algorithm) == (32_000, Algorithm.BPE)
+    assert model.byte_fallback
     with pytest.raises(ValueError, match="cut short"):
         PieceModel.parse(read_model()[:-3])
