@@ -62,8 +62,8 @@ class Progress:
     def _numbered(self, records: pa.Array, line_numbers: np.ndarray) -> pa.RecordBatch:
         is_header = np.arange(len(records)) == (-1 if self.has_header else 0)
         self.has_header |= len(records) > 0
-        columns = {"text": records.cast(pa.binary()), "line_no": line_numbers, "is_header": is_header}
-        return pa.record_batch(columns)
+        columns = [records.cast(pa.binary()), line_numbers, is_header]
+        return pa.record_batch(columns, ["text", "line_no", "is_header"])
 
 
 def _ends_open(opens: np.ndarray, stays_open: np.ndarray) -> np.ndarray:

@@ -24,7 +24,7 @@ def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def cells_within(
     points: np.ndarray, homes: np.ndarray, radii: np.ndarray, centres: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Indexes of points, and of other centres whose border with their home is within their radius."""
+    """Points and other centres, as indexes, where the border with home is within the radius."""
     for rows in _steps(np.arange(len(points))):
         own = np.arange(len(rows)), homes[rows]
         of_point, of_home = remoteness(points[rows], centres), remoteness(centres[own[1]], centres)
@@ -35,7 +35,9 @@ def cells_within(
         yield rows[places], cells
 
 
-def most_alike(seekers: np.ndarray, offered: np.ndarray, names: np.ndarray, count: int) -> np.ndarray:
+def most_alike(
+    seekers: np.ndarray, offered: np.ndarray, names: np.ndarray, count: int
+) -> np.ndarray:
     """For each seeker, the indexes of the `count` offered points with the highest dot product.
 
     Points are taken in the order of their names, so the order they came in decides no tie.

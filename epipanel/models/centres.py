@@ -37,7 +37,7 @@ def nearest(centres: np.ndarray) -> Column:
 def group_around(
     curves: DataFrame, centres: np.ndarray, earlier: np.ndarray | None = None
 ) -> Grouping:
-    """Give each curve to its nearest centre, and count those that `earlier` ones placed elsewhere."""
+    """Give each curve to its nearest centre, and count those placed elsewhere `earlier`."""
     has_moved = F.lit(False) if earlier is None else F.col("centre") != nearest(earlier)
     # The high and the low bits are added apart, so that neither sum can overflow.
     totals = (

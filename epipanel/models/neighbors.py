@@ -48,7 +48,8 @@ def similar_curves(
     radius = F.sqrt(2 - 2 * F.min("similarity")) * reach
     seekers = seekers.join(at_home.groupBy("location").agg(radius.alias("radius")), "location")
     visitors = materialize(_visits(seekers, centres), "cells")
-    return _ranked(at_home.union(_search(visitors, candidates, n_neighbors, block_size)), n_neighbors)
+    abroad = _search(visitors, candidates, n_neighbors, block_size)
+    return _ranked(at_home.union(abroad), n_neighbors)
 
 
 def _fit_cells(curves: DataFrame, n_neighbors: int) -> np.ndarray:

@@ -23,7 +23,9 @@ def changed_days(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> Data
     return both.selectExpr(*key, change, "old", "new").where("change IS NOT NULL")
 
 
-def changes_per_location(days: DataFrame, old_latest: DataFrame, new_latest: DataFrame) -> DataFrame:
+def changes_per_location(
+    days: DataFrame, old_latest: DataFrame, new_latest: DataFrame
+) -> DataFrame:
     """Each location of either summary: its numbers of `changed_days`, and both latest values."""
     counts = {f"days_{change}": F.count_if(F.col("change") == change) for change in CHANGES}
     counted = days.groupBy("location").agg(*(count.alias(name) for name, count in counts.items()))

@@ -7,7 +7,7 @@ how every split begins, and then all are read side by side. No text is shuffled
 
 import sys
 from collections.abc import Iterator
-from dataclasses import asdict, replace
+from dataclasses import asdict
 from itertools import groupby, pairwise
 
 import pyarrow as pa
@@ -25,7 +25,7 @@ MAX_CARRIED_BYTES = 256 << 20
 
 _SPLIT = ("file", "start", "length")
 _PROGRESS = "struct<n_lines: long, has_header: boolean, open_text: binary>"
-_PROGRESS_TYPE = pa.struct({"n_lines": pa.int64(), "has_header": pa.bool_(), "open_text": pa.binary()})
+_PROGRESS_TYPE = pa.struct({"n_lines": "int64", "has_header": "bool", "open_text": "binary"})
 _FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 
 Split = tuple[str, int, int]
@@ -71,7 +71,7 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (*split, is_whole_file), parts in _by_split(batches):
             begun, is_last = (Progress(), True) if is_whole_file else beginnings.value[tuple(split)]
-            for records in _records(parts, replace(begun), is_last) if begun else ():
+            for records in _records(parts, Progress(*begun), is_last) if begun else ():
                 yield records.append_column("file", pa.repeat(split[0], len(records)))
 
     records = lines.mapInArrow(read, "text binary, line_no long, is_header boolean, file string")
@@ -87,8 +87,8 @@ def _records(
         yield progress.unclosed()
 
 
-def _beginnings(lines: DataFrame) -> dict[Split, tuple[Progress | None, bool]]:
-    """How each split begins, and whether its file ends there. One row per split is collected."""
+def _beginnings(lines: DataFrame) -> dict[Split, tuple[tuple | None, bool]]:
+    """The `Progress` before each split as a plain tuple, and whether its file ends with it."""
     split = "file string, start long, length long"
     rows = (
         lines.mapInArrow(_both_endings, f"{split}, outside {_PROGRESS}, inside {_PROGRESS}")
@@ -97,15 +97,15 @@ def _beginnings(lines: DataFrame) -> dict[Split, tuple[Progress | None, bool]]:
     )
     beginnings, n_carried = {}, 0
     for *key, begun, is_last in rows.toLocalIterator():
-        beginnings[tuple(key)] = begun and Progress(*begun), is_last
+        beginnings[tuple(key)] = begun and tuple(begun), is_last
         n_carried += len(begun and begun.open_text or b"")
         if n_carried > MAX_CARRIED_BYTES:
-            raise ValueError("Too many long records are cut; raise spark.sql.files.maxPartitionBytes")
+            raise ValueError("Too many records are cut; raise spark.sql.files.maxPartitionBytes")
     return beginnings
 
 
 def _both_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each split's own progress if it begins `outside` or `inside` a quote; null if that is lost."""
+    """Each split's progress if it begins `outside` or `inside` a quote; null if it is lost."""
     for split, parts in _by_split(batches):
         cases = {"outside": Progress(), "inside": Progress(open_text=b"")}
         for part in parts:
@@ -139,7 +139,7 @@ def _after(begun: Progress, own: Progress) -> Progress | None:
     return None if after.is_lost else after
 
 
-def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator]]:
     """Each split of a task, with `is_whole_file` last, and its lines in batches."""
     names = [*_SPLIT, "is_whole_file"]
 

@@ -98,7 +98,7 @@ def test_a_failed_check_is_kept_and_stops_nothing(spark, edition):
     assert rows_of(failed, "check_name", "n_rows", "n_flagged") == [("key_completeness", 17, 1)]
 
 
-def test_a_report_of_all_locations_is_whole_and_a_new_run_replaces_it(spark, source, finished, tmp_path):
+def test_a_new_run_replaces_a_report_of_all_locations(spark, source, finished, tmp_path):
     tables = read_report(spark, run_report(spark, source, str(tmp_path), ReportSettings()))
     assert tables["growth_wide"].columns == ["date", "Elsewhere", "North", "South End"]
     assert [rows.count() for rows in tables.values()] == [45, 45, 45, 15, 8, 3]
@@ -145,7 +145,7 @@ def test_a_write_that_fails_partway_leaves_the_earlier_report_whole(spark, finis
     target = str(shutil.copytree(finished, tmp_path / "report"))
     Path(run_folder(target, "next")).mkdir()
     Path(run_folder(target, "next"), "growth").write_text("in the way of one table")
-    rows = [("North", day(1), 1, 200_000), ("North", day(2), 9, 200_000), ("North", day(20), 2, 2e5)]
+    rows = [("North", day(number), cases, 2e5) for number, cases in {1: 1, 2: 9, 20: 2}.items()]
     feed = write_feed(tmp_path / "feed.csv", "location,date,new_cases,population", rows)
     path = run_report(spark, feed, target, SETTINGS, run_id="next")
     assert re.fullmatch(r"report_\d{8}_\d{6}", Path(path).name)
@@ -159,7 +159,7 @@ def test_a_write_that_fails_partway_leaves_the_earlier_report_whole(spark, finis
 def test_a_lone_damaged_feed_gives_no_report(spark, tmp_path):
     # The unclosed quote is made up for the test.
     lines = [f"A,{day(n)},1,9," + ('"oops' if n == 10 else "fine") for n in range(1, 101)]
-    (tmp_path / "feed.csv").write_text("\n".join(["location,date,new_cases,population,note", *lines]))
+    (tmp_path / "feed.csv").write_text("\n".join(["location,date,new_cases,pop,note", *lines]))
     with pytest.raises(DamagedFeed, match="line 11 of .*feed.csv: a quote never closes"):
         run_report(spark, str(tmp_path / "feed.csv"), str(tmp_path / "report"), ReportSettings())
     with pytest.raises(FileNotFoundError):

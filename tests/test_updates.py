@@ -150,7 +150,8 @@ def test_a_feed_may_have_an_empty_name(spark, tmp_path):
     land(tmp_path, "feed_files", [(1, "", 1, "a.csv", "location,date,new_cases,population")])
     land(tmp_path, "feed_lines", [(1, n, f"A,{day(n)},5,100000") for n in range(1, 61)])
     stages = Stages(spark, str(tmp_path / "out"))
-    tables = feeds.run_feed_reports(*inputs.landed_files(spark, str(tmp_path)), stages, inputs.LIMITS)
+    files, lines = inputs.landed_files(spark, str(tmp_path))
+    tables = feeds.run_feed_reports(files, lines, stages, inputs.LIMITS)
     for rows in feeds.raw_table(stages).read(), *tables.values():
         assert set(rows_of(rows, "feed_name")) == {("",)}
 

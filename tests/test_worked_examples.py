@@ -103,7 +103,7 @@ def test_totals_are_compared_with_the_calendar_day_before(run):
 
 
 def test_a_second_source_fills_days_but_never_mixes_into_a_row(run):
-    feed = [report(1, "A", 1, 7), report(2, "A", 2, 5), report(3, "A", 3, None), report(4, "A", 4, 1)]
+    feed = [report(n, "A", n, cases) for n, cases in enumerate([7, 5, None, 1], start=1)]
     agency = [
         (1, None, " A", "01/01/2021", "7.0", "9", None, "3"),
         (2, None, "A", "02/01/2021", "-1", "9", None, None),
@@ -119,7 +119,8 @@ def test_a_second_source_fills_days_but_never_mixes_into_a_row(run):
         ("a", day(1), 6.0, 9.0, 4.0, "agency"),
     ]
     assert_rows(run(cleaning.merge_agency_feed, daily_reports=feed, agency_reports=agency), merged)
-    assert_rows(run(cleaning.reconcile_agency_feed), [("A", 1, 1, 1, 1, 6.0), ("a", 0, 1, 0, 0, 0.0)])
+    reconciled = [("A", 1, 1, 1, 1, 6.0), ("a", 0, 1, 0, 0, 0.0)]
+    assert_rows(run(cleaning.reconcile_agency_feed), reconciled)
 
 
 def test_one_value_decides_a_columns_type(run):
