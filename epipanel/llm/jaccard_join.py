@@ -157,9 +157,10 @@ class _PrefixIndex:
             F.count("*").alias("n"),
             F.min("size").alias("least_size"),
             F.expr(f"max({self._reach('n_left')}) AS most_reach"),
+            F.expr(f"max({self._reach('n_left + matches - 1')}) >= min(size) AS may_match"),
             F.expr(f"max_by({entry('n_left + matches - 1')}, (n_left / size, -doc_id)) AS pivot"),
         )
-        shingles = store(shingles.where("n > 1 AND most_reach >= least_size"), "prefix-shingles")
+        shingles = store(shingles.where("n > 1 AND may_match"), "prefix-shingles")
         may_be_first = f"{self._reach('n_left')} >= least_size AND size <= most_reach"
         most_common = f"max(if({may_be_first}, n_left, NULL)) OVER (PARTITION BY doc_id)"
         own_entry = entry("least(n_left + matches - 1, most_common)")

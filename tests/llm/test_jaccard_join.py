@@ -34,6 +34,9 @@ def corpus():
         base = prose(rng, n_words)
         texts += [edited(rng, base, rng.randrange(n_words // 25 + 2)) for _ in range(25)]
         texts += [" ".join(base.split()[: n_words * tenths // 10]) for tenths in (6, 7, 8, 9)]
+    for n_words in range(30, 130, 2):
+        base = prose(rng, n_words)
+        texts += [base, edited(rng, base, max(n_words // 40, 1))]
     chain = prose(rng, 400).split()
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 200, 10)]
     texts += ["a b c d e f g h", "A B C D E F G", "p q r s t u v", "p q r s t u", "É", "é"]
