@@ -7,7 +7,7 @@ how every split begins, and then all are read side by side. No text is shuffled
 
 import sys
 from collections.abc import Iterator
-from dataclasses import asdict
+from dataclasses import asdict, astuple
 from itertools import groupby, pairwise
 
 import pyarrow as pa
@@ -27,6 +27,7 @@ _SPLIT = ("file", "start", "length")
 _PROGRESS = "struct<n_lines: long, has_header: boolean, open_text: binary>"
 _PROGRESS_TYPE = pa.struct({"n_lines": "int64", "has_header": "bool", "open_text": "binary"})
 _FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
+_WHOLE_FILE = astuple(Progress()), True
 
 Split = tuple[str, int, int]
 
@@ -70,7 +71,7 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (*split, is_whole_file), parts in _by_split(batches):
-            begun, is_last = (Progress(), True) if is_whole_file else beginnings.value[tuple(split)]
+            begun, is_last = _WHOLE_FILE if is_whole_file else beginnings.value[tuple(split)]
             for records in _records(parts, Progress(*begun), is_last) if begun else ():
                 yield records.append_column("file", pa.repeat(split[0], len(records)))
 
