@@ -60,6 +60,12 @@ def leaves_quote_open(line: str) -> str:
     return f"""(contains({line}, '"') AND NOT {line} RLIKE r'{_RECORD}')"""
 
 
+def keeps_quote_open(line: str) -> str:
+    """Whether a line that begins inside a quoted field also ends inside one."""
+    reopened = f"""concat('"', {line})"""
+    return f"""(NOT contains({line}, '"') OR {leaves_quote_open(reopened)})"""
+
+
 def is_malformed(line: str, width: str) -> str:
     """Whether a line has a quote that never closes, or more fields than `width`."""
     return f"coalesce({count_fields(line)} > {width}, true)"

@@ -1,7 +1,8 @@
 """From a feed to a panel: one typed, complete row per location and day."""
 
+import operator
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ DateReader = Callable[[str], Column]
 # Names to keep: a short list, a table with a `location` column, or None for all.
 Locations = Sequence[str] | DataFrame | None
 
+# Up to this many names are also searched for in the unstripped text, which a scan can push down.
+_MAX_PUSHED_NAMES = 16
+
 
 def coerce_types(
     feed: DataFrame, figures: Sequence[str] = PANEL_FIGURES, *, read_date: DateReader = parse_date
@@ -98,6 +102,8 @@ def complete_days(
     if "src_order" not in feed.columns:
         feed = feed.withColumn("src_order", F.monotonically_increasing_id())
     feed = add_missing_columns(feed, {"people_vaccinated": "string"})
+    if isinstance(locations, (list, tuple)) and 0 < len(locations) <= _MAX_PUSHED_NAMES:
+        feed = feed.where(reduce(operator.or_, map(F.col("location").contains, locations)))
     figures = (measure, "population", "people_vaccinated")
     typed = coerce_types(feed, figures, read_date=read_date)
     firsts = aggregate_locations(typed, locations, partial(first_reports, figures=figures, by=by))

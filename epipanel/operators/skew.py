@@ -13,17 +13,20 @@ from epipanel.session import shuffle_partitions
 
 ROWS_PER_SLOT = 1_000
 
-# A table of names or headers up to this long is broadcast; at 300 bytes a row that is 30 MB.
+# A table of names or headers is broadcast only within both of these bounds.
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 # The bound on what is broadcast. A key beyond it holds under 1/10,000 of the rows, and is joined
 # in full like any other; it is just not split.
 MAX_HOT_KEYS = 10_000
 
 
-def fits_broadcast(narrow: DataFrame) -> bool:
-    """Whether a table of short rows may be broadcast. It is read only as far as the bound."""
-    return narrow.offset(MAX_BROADCAST_ROWS).isEmpty()
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table may be broadcast. It is read only as far as the bound on its rows."""
+    sizes = rows.selectExpr("octet_length(string(struct(*))) AS size").limit(MAX_BROADCAST_ROWS + 1)
+    n_rows, n_bytes = sizes.selectExpr("count(*)", "nvl(sum(size), 0)").first()
+    return n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:

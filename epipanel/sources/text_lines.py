@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions import csv_lines
 from epipanel.functions.csv_lines import Progress
-from epipanel.functions.csv_text import leaves_quote_open
+from epipanel.functions.csv_text import keeps_quote_open, leaves_quote_open
 from epipanel.session import ship_with_tasks
 
 # The bound on what is broadcast: the beginnings of those records that a split's edge cuts in two.
@@ -65,7 +65,7 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_block_length = _metadata.file_size AS is_whole_file",
         "binary(value) AS text",
         f"{leaves_quote_open('value')} AS opens",
-        leaves_quote_open("""concat('"', value)""") + " AS stays_open",
+        f"{keeps_quote_open('value')} AS stays_open",
     )
     beginnings = spark.sparkContext.broadcast(_beginnings(lines.where("NOT is_whole_file")))
 

@@ -142,3 +142,13 @@ def test_one_foreign_file_among_a_thousand_parts_saves_the_folder(spark, tmp_pat
     (tmp_path / "thesis.txt").touch()
     with pytest.raises(FileExistsError, match="thesis.txt"):
         folders.require_replaceable(spark, str(tmp_path))
+
+
+def test_a_few_names_are_pushed_down_to_the_scan(spark, sample_dir):
+    plan = physical_plan(comparisons.compare_incidence(spark, sample_dir), "formatted")
+    assert re.search(r"PushedFilters: .*StringContains\(location,Brovanda\)", plan)
+
+
+def test_a_few_rows_are_not_broadcast_if_they_are_huge(spark):
+    assert skew.fits_broadcast(spark.range(40))
+    assert not skew.fits_broadcast(spark.range(40).selectExpr("repeat('x', 1000000)"))
