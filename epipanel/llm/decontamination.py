@@ -23,7 +23,7 @@ from epipanel.llm.corpus import store, unused_name
 from epipanel.llm.words import NOT_ALPHANUMERIC, SPACE, Words, alphabet, split_words
 
 # The benchmark text in one automaton. Windows overlap, so the automaton takes about 40 times this
-# for each word of the window, in the driver and in every Python worker.
+# for each word of the window, in every process that holds it.
 AUTOMATON_TEXT_BYTES = 1 << 19
 
 _NORMALIZED = alphabet(NOT_ALPHANUMERIC, lower_case=True)

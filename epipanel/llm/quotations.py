@@ -146,19 +146,19 @@ def _replies(messages: DataFrame) -> DataFrame:
 def _branches(replies: DataFrame) -> DataFrame:
     """Add each message's `branch`, the first turn of its line of replies.
 
-    A message points at an earlier one of its line, and in each round takes over that one's pointer,
-    so a line of n messages takes log2(n) rounds. No two point at the same, so no key is hot.
+    A message points at an earlier one of its line, and in each pass takes over that one's pointer,
+    so a line of n messages takes log2(n) passes. No two point at the same, so no key is hot.
     """
     firsts = replies.where("reply_to IS NOT NULL").groupBy("conv_id", "reply_to")
     firsts = firsts.agg(F.min("turn").alias("turn")).withColumnRenamed("reply_to", "branch")
     pointers = replies.join(firsts, MESSAGE, "left").selectExpr(
         *MESSAGE, "reply_to", "nvl(branch, turn) AS branch", "branch IS NULL AS is_settled"
     )
-    rounds = [store(pointers, "branches")]
-    while not (unsettled := rounds[-1].where("NOT is_settled")).isEmpty():
-        known = reduce(DataFrame.union, (table.where("is_settled") for table in rounds), unsettled)
+    passes = [store(pointers, "branches")]
+    while not (unsettled := passes[-1].where("NOT is_settled")).isEmpty():
+        known = reduce(DataFrame.union, (table.where("is_settled") for table in passes), unsettled)
         further = known.selectExpr("conv_id", "turn AS branch", "branch AS further", "is_settled")
         pointers = unsettled.drop("is_settled").join(further, ["conv_id", "branch"])
         pointers = pointers.selectExpr(*MESSAGE, "reply_to", "further AS branch", "is_settled")
-        rounds.append(store(pointers, "branches"))
-    return reduce(DataFrame.union, rounds).where("is_settled").drop("is_settled")
+        passes.append(store(pointers, "branches"))
+    return reduce(DataFrame.union, passes).where("is_settled").drop("is_settled")

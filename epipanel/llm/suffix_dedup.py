@@ -9,8 +9,8 @@ suffix whose longest previous factor fills its window is a later copy.
 
 An anchor with too much text for one bucket is split into parts at random. A later copy within a
 part is settled. The other windows, which are now distinct within each part, go through another
-round with longer anchors. In the end the anchor is the whole window, and each round shrinks a
-group of copies by the size of a bucket, so a few rounds settle any corpus.
+pass with longer anchors. In the end the anchor is the whole window, and each pass shrinks a
+group of copies by the size of a bucket, so a few passes settle any corpus.
 """
 
 from collections.abc import Iterator
@@ -207,7 +207,7 @@ def _places_of_least(hashes: np.ndarray, width: int) -> np.ndarray:
 def _judge(
     batches: Iterator[pa.RecordBatch], length: int, keep_first: bool, bucket_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """Spans that have to go, with null `data`, and spans for the next round, with their bytes."""
+    """Spans that have to go, with null `data`, and spans for the next pass, with their bytes."""
     for runs in _whole_buckets(batches, 2 * bucket_bytes):
         runs = runs.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         doc_ids, starts = runs["doc_id"].to_numpy(), runs["start"].to_numpy()
