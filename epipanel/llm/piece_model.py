@@ -1,6 +1,5 @@
 """Reading a SentencePiece model file, and rebuilding it from parts of the `tokenizers` library."""
 
-import re
 import struct
 from collections import defaultdict
 from dataclasses import dataclass
@@ -107,8 +106,9 @@ class PieceModel:
         return tokenizer
 
     def keeps_words_apart(self) -> bool:
-        """Whether no piece reaches from one word into the next, so words can be encoded alone."""
-        return not any(re.search(f"[^{MARKER}]{MARKER}", piece.text) for piece in self.pieces)
+        """Whether every word starts a piece of its own, so that words can be encoded alone."""
+        texts = [piece.text for piece in self.pieces]
+        return MARKER in texts and not any(MARKER in text.lstrip(MARKER) for text in texts)
 
     def surfaces(self) -> list[bytes]:
         """The bytes that each id stands for in decoded text."""

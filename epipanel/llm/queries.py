@@ -5,7 +5,6 @@ operators themselves give the texts and spans.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from epipanel.llm.decontamination import find_contamination
 from epipanel.llm.jaccard_join import near_duplicate_groups
@@ -13,7 +12,7 @@ from epipanel.llm.lsh_forest import nearest_neighbors
 from epipanel.llm.pii import default_detector, find_personal_data
 from epipanel.llm.quality import fit_quality_model, ratings_from_flags, score_quality
 from epipanel.llm.suffix_dedup import remove_repeated_bytes
-from epipanel.llm.tokenization import decoder, encode_texts, read_model
+from epipanel.llm.tokenization import encode_texts, read_model
 from epipanel.llm.window_dedup import remove_repeated_windows
 from epipanel.sources.catalog import load
 
@@ -67,14 +66,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, their parity with that library, and the round trip."""
-    model = read_model(model_path)
-    encoded = encode_texts(load(spark, data_dir, "documents"), model, verify=True)
-    return encoded.select(
-        "doc_id",
-        F.size("tokens.ids").cast("long").alias("n_tokens"),
-        F.col("tokens.ids").alias("token_ids"),
-        "tokens.parity",
-        (decoder(model)("tokens.ids") == F.expr("nvl(text, '')")).alias("round_trip"),
+    encoded = encode_texts(load(spark, data_dir, "documents"), read_model(model_path), verify=True)
+    return encoded.select("doc_id", "tokens.*").selectExpr(
+        "doc_id", "bigint(size(ids)) AS n_tokens", "ids AS token_ids", "parity", "round_trip"
     )
 
 

@@ -6,7 +6,7 @@ texts once, in batches on several threads, and spreads the ids over the word's o
 
 import os
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -18,14 +18,17 @@ from sentencepiece import SentencePieceProcessor
 
 from epipanel.llm.arrays import lists, offsets_of, slices
 from epipanel.llm.piece_model import MARKER, PieceModel, PieceType
+from epipanel.llm.words import SPACE
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # The model file travels with the tasks. One with 256,000 pieces has under 5 MB.
 MAX_MODEL_BYTES = 32 << 20
 
-_SLICE_BYTES = 6 << 20
-_WORDS_PER_BATCH = 20_000
+_SLICE_BYTES = 3 << 20
+_WORDS_PER_STRING = 256
+_STRINGS_PER_BATCH = 64
+_RESULT_FIELDS = ["ids", "parity", "round_trip"]
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -39,31 +42,29 @@ def read_model(path: str | None = None) -> bytes:
 def encode_texts(
     docs: DataFrame, model: bytes, *, verify: bool = False, threads: int = 2, output: str = "tokens"
 ) -> DataFrame:
-    """Add the struct `output`, with the `ids` of each whole text and their `parity`.
+    """Add the struct `output`: the `ids` of each whole text, their `parity` and `round_trip`.
 
-    With `verify`, the `sentencepiece` library also encodes every text, and `parity` tells whether
-    it gives the same ids; otherwise `parity` is null. Verifying doubles the cost. No start or end
-    token is added, and their spellings in a text are ordinary text. A null or empty text has no
-    ids. Every row stays, repeated ones too.
+    With `verify`, `parity` tells whether the `sentencepiece` library gives the same ids, and
+    `round_trip` whether they decode to the same text; otherwise both are null. Verifying more than
+    doubles the cost. No start or end token is added, and their spellings in a text are ordinary
+    text. A null or empty text has no ids. Every row stays, repeated ones too.
     """
 
-    @F.arrow_udf("struct<ids: array<int>, parity: boolean>")
+    @F.arrow_udf("struct<ids: array<int>, parity: boolean, round_trip: boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Left alone, the library starts a thread for every core of the machine in every task.
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
-        encoder, original = _Encoder(model), SentencePieceProcessor(model_proto=model)
-
-        def encode_slice(texts: list[str]) -> pa.Array:
-            ids = encoder(texts)
-            parity = [
-                own.values.to_numpy().tolist() == original.encode(text) if verify else None
-                for own, text in zip(ids, texts)
-            ]
-            return pa.StructArray.from_arrays([ids, pa.array(parity, "bool")], ["ids", "parity"])
-
-        for texts in batches:
-            for rows in slices(texts, _SLICE_BYTES):
-                yield encode_slice(texts[rows].to_pylist())
+        parsed = PieceModel.parse(model)
+        to_ids, to_texts = _Encoder(parsed), _Decoder(parsed)
+        original = SentencePieceProcessor(model_proto=model) if verify else None
+        for texts in (batch[rows] for batch in batches for rows in slices(batch, _SLICE_BYTES)):
+            ids = to_ids(texts.to_pylist())
+            parity = round_trip = pa.nulls(len(texts), "bool")
+            if verify:
+                expected = map(original.encode, texts.to_pylist())
+                parity = pa.array(a.values.to_numpy().tolist() == b for a, b in zip(ids, expected))
+                round_trip = pc.equal(to_texts(ids), texts)
+            yield pc.make_struct(ids, parity, round_trip, field_names=_RESULT_FIELDS)
 
     return docs.withColumn(output, encode(F.expr("nvl(string(text), '')")))
 
@@ -77,7 +78,7 @@ def decoder(model: bytes) -> Callable[[Column | str], Column]:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decode_slice = _Decoder(model)
+        decode_slice = _Decoder(PieceModel.parse(model))
         for ids in batches:
             yield from (decode_slice(ids[row : row + 256]) for row in range(0, len(ids), 256))
 
@@ -87,47 +88,62 @@ def decoder(model: bytes) -> Callable[[Column | str], Column]:
 class _Encoder:
     """Texts to arrays of ids."""
 
-    def __init__(self, proto: bytes) -> None:
-        model = PieceModel.parse(proto)
+    def __init__(self, model: PieceModel) -> None:
         self._normalizer, self._tokenizer = model.normalizer(), model.tokenizer()
         self._splits_words = model.keeps_words_apart()
+        self._n_spaces = np.array([piece.text.count(MARKER) for piece in model.pieces])
 
     def __call__(self, texts: list[str]) -> pa.ListArray:
-        words, first_words = self._words(texts)
-        ids = self._ids_of(words.dictionary).take(words.indices)
-        return lists(ids.values, ids.offsets.to_numpy()[first_words])
-
-    def _words(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The normalised words, each with the spaces before it, and each text's first word."""
-        normalized = [self._normalizer.normalize_str(text).encode() for text in texts]
-        data = np.frombuffer(b"".join(normalized), np.uint8)
-        text_starts = offsets_of(np.array([len(text) for text in normalized]))
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._splits_words:
-            may_follow_space = (data[:-1] == ord(" ")) | (data[:-1] == MARKER.encode()[-1])
-            is_cut[1:-1] = (data[1:] == ord(" ")) & ~may_follow_space
+        normalized = [self._normalizer.normalize_str(text).replace(MARKER, " ") for text in texts]
+        data, text_starts = _bytes_of(pa.array(normalized, pa.large_string()))
+        is_cut = self._is_word_start(data)
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
-        return words.dictionary_encode(), np.searchsorted(cuts, text_starts)
+        words = _strings(data, cuts).dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        return lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, text_starts)])
+
+    def _is_word_start(self, data: np.ndarray) -> np.ndarray:
+        """For each offset and the end, whether spaces start there that no piece can run into."""
+        is_start = np.zeros(len(data) + 1, bool)
+        if self._splits_words:
+            is_start[1:-1] = (data[1:] == SPACE) & (data[:-1] != SPACE)
+        return is_start
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for start in range(0, len(words), _WORDS_PER_BATCH):
-            batch = words[start : start + _WORDS_PER_BATCH].to_numpy(zero_copy_only=False).tolist()
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(batch)]
-            offsets = offsets_of(np.fromiter(map(len, ids), np.int64))
-            parts.append(lists(np.fromiter(chain.from_iterable(ids), np.int32), offsets))
-        return pa.concat_arrays(parts)
+        """Each word's ids. A call per word would cost more than the encoding, so words are joined.
+
+        Spaces pass into the pieces one for one, which tells the piece that each word starts with.
+        """
+        data, starts = _bytes_of(words)
+        leads = ~self._is_word_start(data)[starts]
+        leads[::_WORDS_PER_STRING] = True
+        strings, encoded = _strings(data, starts[leads]).to_pylist(), []
+        for batch in batched(strings, _STRINGS_PER_BATCH):
+            encoded += [np.array(e.ids, np.int32) for e in self._tokenizer.encode_batch_fast(batch)]
+        ids = pa.array(encoded, pa.list_(pa.int32()))
+        spaces_before = np.searchsorted(np.flatnonzero(data == SPACE), starts)
+        firsts = np.searchsorted(self._n_spaces[ids.values].cumsum(), spaces_before, "right")
+        firsts[leads] = ids.offsets
+        return lists(ids.values, firsts)
+
+
+def _bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of an unsliced array of strings, and where each string starts and the last ends."""
+    offsets = offsets_of(pc.binary_length(strings).to_numpy())
+    return np.frombuffer(strings.buffers()[2] or b"", np.uint8, offsets[-1]), offsets
+
+
+def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, *map(pa.py_buffer, (offsets, data)))
 
 
 class _Decoder:
     """Arrays of ids to texts."""
 
-    def __init__(self, proto: bytes) -> None:
-        self._model = PieceModel.parse(proto)
-        self._surfaces = pa.array(self._model.surfaces(), pa.binary())
-        self._unknown = [piece.type for piece in self._model.pieces].index(PieceType.UNKNOWN)
+    def __init__(self, model: PieceModel) -> None:
+        self._model, self._surfaces = model, pa.array(model.surfaces(), pa.binary())
+        self._unknown = [piece.type for piece in model.pieces].index(PieceType.UNKNOWN)
 
     def __call__(self, rows: pa.ListArray) -> pa.Array:
         ids = rows.flatten().fill_null(-1).to_numpy()

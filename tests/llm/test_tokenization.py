@@ -54,9 +54,10 @@ def test_bpe_model_has_parity_and_an_exact_round_trip(spark):
     original = SentencePieceProcessor(model_proto=model)
     results = encoded_and_decoded(spark, rows, model)
     assert len(results) == len(rows)
-    for text, ids, parity, decoded in results:
+    for text, ids, parity, round_trip, decoded in results:
         assert (ids, parity) == (original.encode(text or ""), True)
         assert decoded == (text or "").replace("▁", " ")
+        assert round_trip == (decoded == (text or ""))
 
 
 @pytest.mark.parametrize(("byte_fallback", "rule"), [(True, "nmt_nfkc"), (False, "identity")])
@@ -64,7 +65,7 @@ def test_unigram_model_has_parity(spark, byte_fallback, rule):
     model, rng = unigram_model(byte_fallback, rule), random.Random(4)
     texts = AWKWARD + [" ".join("".join(rng.sample("abcé", 4)) for _ in range(30)), ""]
     original = SentencePieceProcessor(model_proto=model)
-    for text, ids, parity, decoded in encoded_and_decoded(spark, list(enumerate(texts)), model):
+    for text, ids, parity, _, decoded in encoded_and_decoded(spark, list(enumerate(texts)), model):
         assert (ids, parity, decoded) == (original.encode(text), True, original.decode(ids))
 
 
