@@ -8,6 +8,9 @@ import numpy as np
 _MOST_STEPS = 100
 _TOLERANCE = 1e-6
 
+# Features may be single bytes. Only this many rows of them are widened to doubles at a time.
+_BLOCK_ROWS = 512
+
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
@@ -30,31 +33,33 @@ def fit_cumulative_logit(
     cuts = np.arange(len(counts) - 1)
     is_upper, is_lower = ranks[:, None] == cuts, ranks[:, None] == cuts + 1
     gaps_of, n_between = np.diff(np.eye(len(cuts)), axis=0), counts[1:-1]
+    blocks = [slice(start, start + _BLOCK_ROWS) for start in range(0, len(ranks), _BLOCK_ROWS)]
+
+    def margins(weights: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+        return np.concatenate([features[rows] @ weights for rows in blocks])[:, None] - thresholds
 
     def loss(weights: np.ndarray, thresholds: np.ndarray) -> float:
-        gaps, above = gaps_of @ thresholds, (features @ weights)[:, None] - thresholds
+        gaps, above = gaps_of @ thresholds, margins(weights, thresholds)
         if (gaps <= 0).any():
             return np.inf
         misfit = np.logaddexp(0, above[is_upper]).sum() + np.logaddexp(0, -above[is_lower]).sum()
         return misfit - n_between @ np.log(-np.expm1(-gaps)) + penalties @ weights**2 / 2
 
     def newton_step(weights: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, float]:
-        tails = sigmoid((features @ weights)[:, None] - thresholds)
+        tails = sigmoid(margins(weights, thresholds))
         slopes = tails * is_upper + (tails - 1) * is_lower
         bends = tails * (1 - tails) * (is_upper | is_lower)
         odds = 1 / np.expm1(gaps_of @ thresholds)
-        gradient = np.append(
-            features.T @ slopes.sum(axis=1) + penalties * weights,
-            -slopes.sum(axis=0) - gaps_of.T @ (n_between * odds),
-        )
-        scaled, mixed = features * np.sqrt(bends.sum(axis=1))[:, None], -features.T @ bends
+        of_weights, within, mixed = penalties * weights, np.diag(penalties), 0
+        for rows in blocks:
+            block = features[rows].astype(float)
+            scaled = block * np.sqrt(bends[rows].sum(axis=1))[:, None]
+            of_weights += block.T @ slopes[rows].sum(axis=1)
+            within += scaled.T @ scaled
+            mixed -= block.T @ bends[rows]
+        gradient = np.append(of_weights, -slopes.sum(axis=0) - gaps_of.T @ (n_between * odds))
         of_gaps = gaps_of.T @ np.diag(n_between * odds * (1 + odds)) @ gaps_of
-        hessian = np.block(
-            [
-                [scaled.T @ scaled + np.diag(penalties), mixed],
-                [mixed.T, np.diag(bends.sum(axis=0)) + of_gaps],
-            ]
-        )
+        hessian = np.block([[within, mixed], [mixed.T, np.diag(bends.sum(axis=0)) + of_gaps]])
         step = np.linalg.solve(hessian, gradient)
         return step, gradient @ step
 

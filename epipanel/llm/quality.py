@@ -7,6 +7,7 @@ one model serves a strict corpus and a lenient one alike.
 """
 
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +68,7 @@ def fit_quality_model(
 
     At most `max_examples` rated documents are used, chosen by the hash of their id. Spark picks
     the `max_features` features that bear most clearly on their grades, and only that table of at
-    most `max_examples` by `max_features` is collected and fitted.
+    most `max_examples` by `max_features` bits is collected and fitted.
 
     Ratings without a grade or a document are ignored, and of several for one document the lowest
     counts. With no ratings the model has no grades, and with one grade it always predicts that.
@@ -88,12 +89,15 @@ def fit_quality_model(
     evidence = dict(sorted(_evidence(examples).limit(max_features).collect()))
     known = np.array(list(evidence), np.int64)
 
-    used = F.array_intersect("features", F.lit(known.tolist()).cast("array<long>"))
-    table = examples.withColumn("features", used).toArrow().sort_by("doc_id")
-    grades, ranks = np.unique(table["grade"].to_numpy(), return_inverse=True)
-    present = table["features"].combine_chunks()
-    matrix = np.zeros((len(table), len(known)))
-    matrix[present.value_parent_indices(), np.searchsorted(known, present.flatten())] = 1
+    @F.arrow_udf("binary")
+    def as_bits(present: pa.Array) -> pa.Array:
+        bits = (np.packbits(_look_up(known, own.values.to_numpy())[1]) for own in present)
+        return pa.array([row.tobytes() for row in bits], pa.binary())
+
+    rows = sorted(examples.select("grade", as_bits("features").alias("bits")).collect())
+    grades, ranks = np.unique([row.grade for row in rows], return_inverse=True)
+    packed = np.frombuffer(b"".join(row.bits for row in rows), np.uint8)
+    matrix = np.unpackbits(packed.reshape(len(rows), ceil(len(known) / 8)), 1, len(known))
     penalties = RIDGE * (MIN_EVIDENCE / np.array(list(evidence.values()))) ** 2
     weights, thresholds = fit_cumulative_logit(matrix, ranks, penalties)
     return QualityModel(known.tolist(), weights.tolist(), grades.tolist(), thresholds.tolist())
