@@ -4,29 +4,30 @@ A sketch small enough to broadcast fills up after a few gigabytes of text, and t
 everything frequent. This one is as wide as the corpus is long, and never lies in one place:
 
 1. Documents are dealt to *blocks*. Each block sketches its own keys and cuts its sketch into
-   *shards*, which are ranges of counters. Only the counters in use are sent, at under two bytes.
+   *shards*, which are ranges of counters. Only the counters in use are sent, at about two bytes.
 2. One task per shard adds up the blocks' pieces, and tells each block its counters' totals.
 3. Each block makes its keys again. A key's estimate is the least of its counters.
 
-A key that is in every document costs one counter per block, so no task is hot.
+A key that is in every document costs one counter per block, so no task is hot. Every block has a
+piece for every shard, so both grow with the square root of the corpus. That keeps a piece at 15
+counters or more, and the number of pieces in proportion to the corpus.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
-from math import ceil
+from math import ceil, isqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.llm.arrays import is_run_start, utf8
+from epipanel.llm.arrays import is_run_start, offsets_of, utf8
 from epipanel.llm.words import mix
 
-_MAX_COUNT = 2**32 - 1
+_COUNTERS_PER_BLOCK_BYTE = 4
 
 
 class Keys(NamedTuple):
@@ -41,13 +42,13 @@ class Sketch:
     """The shape of the sketch. It decides how close estimates are, never whether they are too low.
 
     With one key per word, the defaults take about 3% of the keys that occur once for repeated.
-    A block needs about 40 times its bytes of memory; larger blocks send fewer, fuller pieces.
+    Counts stop at 2**24. A task needs about 50 times a block's bytes of memory. Blocks outgrow
+    `min_block_bytes` from 250 GB of text on, and reach 40 MB at 100 TB.
     """
 
     depth: int = 2
     width_per_byte: float = 0.7
-    block_bytes: int = 2 << 20
-    shard_counters: int = 1 << 22
+    min_block_bytes: int = 2 << 20
 
     def map_blocks(
         self,
@@ -63,21 +64,22 @@ class Sketch:
         n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
         width = ceil(n_bytes * self.width_per_byte)
         cores = texts.sparkSession.sparkContext.defaultParallelism
-        n_blocks = max(ceil(n_bytes / self.block_bytes), cores)
+        block_bytes = max(self.min_block_bytes, 4 * isqrt(n_bytes))
+        shard_counters = _COUNTERS_PER_BLOCK_BYTE * block_bytes
+        n_blocks = max(ceil(n_bytes / block_bytes), cores)
         blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
 
         def sketch(block: pa.Table) -> pa.Table:
             counters = self._counters(keys_of(utf8(block["text"])), width)
-            return self._pieces(block["block"][0].as_py(), counters)
+            return _pieces(block["block"][0].as_py(), counters, shard_counters)
 
         def merge(pieces: pa.Table) -> pa.Table:
-            return self._totals(pieces)
+            return _totals(pieces, shard_counters)
 
         def estimate(block: pa.Table, replies: pa.Table) -> pa.Table:
             keys = keys_of(utf8(block["text"]))
             _, places = np.unique(self._counters(keys, width), return_inverse=True)
-            packed = replies.sort_by("shard")["totals"].to_pylist()
-            totals = np.concatenate([np.zeros(0, np.uint32), *map(_unpack, packed)])
+            totals, _ = _unpack(replies.sort_by("shard")["totals"])
             estimates = totals[places].reshape(self.depth, len(keys.values)).min(axis=0)
             return finish(block, keys, estimates)
 
@@ -95,37 +97,57 @@ class Sketch:
         rows = (mix(keys.values + row) % width + row * width for row in range(self.depth))
         return np.concatenate(list(rows))
 
-    def _pieces(self, block: int, counters: np.ndarray) -> pa.Table:
-        """A block's sketch by shard: the gaps between the counters in use, and their counts."""
-        used, counts = np.unique(counters, return_counts=True)
-        shards, places = np.divmod(used.astype(np.int64), self.shard_counters)
-        starts = np.flatnonzero(is_run_start(shards))
-        cuts = [slice(*cut) for cut in pairwise([*starts, len(used)])]
-        gaps = [_pack(np.diff(places[cut], prepend=0)) for cut in cuts]
-        return pa.table(
-            {
-                "sender": np.full(len(cuts), block),
-                "shard": shards[starts],
-                "gaps": pa.array(gaps, pa.binary()),
-                "counts": pa.array([_pack(counts[cut]) for cut in cuts], pa.binary()),
-            }
-        )
-
-    def _totals(self, pieces: pa.Table) -> pa.Table:
-        """Add up the pieces of one shard, and answer each with the totals of its counters."""
-        shard = np.zeros(self.shard_counters, np.int64)
-        places = [_unpack(gaps).cumsum(dtype=np.int64) for gaps in pieces["gaps"].to_pylist()]
-        for used, counts in zip(places, pieces["counts"].to_pylist()):
-            shard[used] += _unpack(counts)
-        totals = [_pack(np.minimum(shard[used], _MAX_COUNT)) for used in places]
-        return pieces.select(["sender", "shard"]).append_column("totals", pa.array(totals))
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress small numbers. Their high bytes are put together, since nearly all are zero."""
-    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
-
 
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return np.stack(planes, axis=1).view("<u4").ravel()
+def _pieces(block: int, counters: np.ndarray, shard_counters: int) -> pa.Table:
+    """A block's sketch by shard: the gaps between the counters in use, and their counts."""
+    used, counts = np.unique(counters.view(np.int64), return_counts=True)
+    shards = used // shard_counters
+    starts = np.flatnonzero(is_run_start(shards))
+    gaps, offsets = np.diff(used, prepend=0), np.append(starts, len(used))
+    gaps[starts] = used[starts] % shard_counters
+    return pa.table(
+        {
+            "sender": np.full(len(starts), block),
+            "shard": shards[starts],
+            "gaps": _pack(gaps, offsets),
+            "counts": _pack(counts, offsets),
+        }
+    )
+
+
+def _totals(pieces: pa.Table, shard_counters: int) -> pa.Table:
+    """Add up the pieces of one shard, and answer each with the totals of its counters."""
+    gaps, offsets = _unpack(pieces["gaps"])
+    passed = offsets_of(gaps)
+    used = passed[1:] - np.repeat(passed[offsets[:-1]], np.diff(offsets))
+    # These counters are exact up to 2**24, and beyond that can never wrap around to zero.
+    shard = np.zeros(shard_counters, np.float32)
+    np.add.at(shard, used, _unpack(pieces["counts"])[0].astype(np.float32))
+    totals = _pack(shard[used].clip(max=2**24), offsets)
+    return pieces.select(["sender", "shard"]).append_column("totals", totals)
+
+
+def _pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Lists of numbers as bytes: seven bits in each, and the eighth set if more of them follow."""
+    rest = numbers.astype(np.uint32)
+    starts = offsets_of(sum((rest >> bits > 0 for bits in (7, 14, 21, 28)), np.uint8(1)))
+    data, places = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(rest):
+        goes_on = rest > 127
+        data[places] = rest.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        rest, places = rest[goes_on] >> 7, places[goes_on] + 1
+    buffers = [None, pa.py_buffer(starts[offsets].astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _unpack(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and the offsets that `_pack` was given."""
+    data = np.frombuffer(b"".join(column.to_numpy()), np.uint8)
+    lasts = np.flatnonzero(data < 128)
+    numbers = data[lasts].astype(np.uint32)
+    longer, back = np.flatnonzero(data[lasts - 1] > 127), 1
+    while len(longer):
+        places = lasts[longer] - back
+        numbers[longer] = numbers[longer] << 7 | data[places] & 127
+        longer, back = longer[data[places - 1] > 127], back + 1
+    return numbers, np.searchsorted(lasts, offsets_of(pc.binary_length(column).to_numpy()))

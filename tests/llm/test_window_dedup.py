@@ -6,8 +6,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from epipanel.llm.arrays import lists
+from epipanel.llm import count_min
+from epipanel.llm.arrays import lists, offsets_of
 from epipanel.llm.corpus import texts_by_id
 from epipanel.llm.count_min import Keys, Sketch
 from epipanel.llm.window_dedup import remove_repeated_windows
@@ -31,7 +34,7 @@ def corpus():
     ("window", "keep_first", "sketch"),
     [
         (35, False, Sketch()),
-        (35, True, Sketch(depth=3, block_bytes=20_000, shard_counters=50_000)),
+        (35, True, Sketch(depth=3, min_block_bytes=20_000)),
         (1, False, Sketch(depth=1, width_per_byte=0.0001)),
     ],
     ids=["every copy", "first copy stays, many shards", "full sketch"],
@@ -60,6 +63,14 @@ def test_nothing_to_sketch(spark, rows):
     assert list(map(tuple, cut)) == [(doc_id, "", 0, 0) for doc_id, _ in rows]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(0, 2**32 - 1) | st.sampled_from([127, 128, 16383, 16384]))))
+def test_counters_survive_packing(pieces):
+    numbers, offsets = np.array(sum(pieces, []), np.int64), offsets_of(list(map(len, pieces)))
+    unpacked = count_min._unpack(pa.chunked_array([count_min._pack(numbers, offsets)]))
+    assert [array.tolist() for array in unpacked] == [numbers.tolist(), offsets.tolist()]
+
+
 def test_sketch_never_counts_too_low_and_is_mostly_right(spark):
     rng = random.Random(1)
     rows = [(doc_id, "hot " + prose(rng, 100, vocabulary=50_000)) for doc_id in range(200)]
@@ -73,7 +84,7 @@ def test_sketch_never_counts_too_low_and_is_mostly_right(spark):
         counts = lists(estimates.astype(np.int64), keys.offsets)
         return pa.table({"text": block["text"], "counts": counts})
 
-    estimated = Sketch(block_bytes=10_000, shard_counters=20_000).map_blocks(
+    estimated = Sketch(min_block_bytes=1).map_blocks(
         texts_by_id(documents(spark, rows)),
         word_keys,
         with_estimates,
