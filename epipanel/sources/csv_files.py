@@ -81,10 +81,11 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     a record with more fields than the header, or a file with another header fails the job that
     reads it, naming the file and line; see `explaining_damage`.
     """
-    records = csv_records(spark, path).withColumn("fields", computed_once(_values("text")))
-    with explaining_damage():
-        first = records.where("is_header").select(_unless_damaged(F.col("fields"))).first()
-    header = first[0] if first else []
+    records, header_text = csv_records(spark, path)
+    records = records.withColumn("fields", computed_once(_values("text")))
+    (header,) = header_text.select(_values("text")).first() or ([],)
+    if header is None:
+        raise DamagedFeed(f"A quote in the header of {path} never closes")
     names = [name or f"unnamed_{place}" for place, name in enumerate(header, start=1)]
     require_distinct(name.lower() for name in names)
     texts = {name: f"get(fields, {place})" for place, name in enumerate(names)}
@@ -94,7 +95,7 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
             # A row whose own order cannot be read comes last, rather than not at all.
             order = f"coalesce(try_cast({texts.pop(name)} AS BIGINT), {2**63 - 1})"
     values = [f"{null_if_missing(text)} AS {quoted(name)}" for name, text in texts.items()]
-    rows = records.where(_unless_damaged(~F.col("is_header"), header))
+    rows = records.where(_is_data(header))
     return rows.selectExpr(f"{order} AS src_order", *values)
 
 
@@ -158,12 +159,13 @@ def _values(record: str) -> Column:
     return F.expr(f"""if(contains({record}, '"'), {unquoted}, split({record}, ','))""")
 
 
-def _unless_damaged(result: Column, header: Sequence[str] | None = None) -> Column:
-    """`result`, or an error if a record's `fields` are missing or do not fit the `header`."""
-    problem = F.when(F.isnull("fields"), "a quote never closes")
-    if header is not None:
-        differs = F.col("is_header") & (F.col("fields") != F.lit(header).cast("array<string>"))
-        problem = problem.when(differs, "the files do not all have the same header")
-        problem = problem.when(F.array_size("fields") > len(header), "more fields than the header")
+def _is_data(header: Sequence[str]) -> Column:
+    """Whether a record is no header; an error if its `fields` are missing or misfit the header."""
+    differs = F.col("is_header") & (F.col("fields") != F.lit(header).cast("array<string>"))
+    problem = (
+        F.when(F.isnull("fields"), "a quote never closes")
+        .when(differs, "the files do not all have the same header")
+        .when(F.array_size("fields") > len(header), "more fields than the header")
+    )
     message = F.format_string("Damaged record at line %d of %s: %s.", "line_no", "file", problem)
-    return F.when(problem.isNull(), result).otherwise(F.raise_error(message))
+    return F.when(problem.isNull(), ~F.col("is_header")).otherwise(F.raise_error(message))

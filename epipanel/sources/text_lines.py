@@ -9,6 +9,7 @@ import sys
 from collections.abc import Iterator
 from dataclasses import asdict, astuple
 from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -35,6 +36,13 @@ ship_with_tasks(csv_lines)
 ship_with_tasks(sys.modules[__name__])
 
 
+class CsvText(NamedTuple):
+    """The `records` of some files, and at most one row with the `text` of a file's `header`."""
+
+    records: DataFrame
+    header: DataFrame
+
+
 def numbered_lines(text: DataFrame) -> DataFrame:
     """A text scan's lines with their `file`, and a `line_no` that rises from 1, with gaps."""
     lines = text.selectExpr(
@@ -49,7 +57,7 @@ def numbered_lines(text: DataFrame) -> DataFrame:
     return lines.withColumn("line_no", 2 * F.col("split") + F.row_number().over(in_split))
 
 
-def csv_records(spark: SparkSession, path: str) -> DataFrame:
+def csv_records(spark: SparkSession, path: str) -> CsvText:
     """Each non-empty record's `text`, its first `line_no`, whether it `is_header`, and its `file`.
 
     Lines end in LF or CRLF, and those within quotes stay as written. A record whose quote never
@@ -58,7 +66,30 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     # Unless this is set, splits move when executors come or go, and both scans must agree on them.
     if spark.conf.get(_FEWEST_SPLITS, None) is None:
         spark.conf.set(_FEWEST_SPLITS, spark.sparkContext.defaultParallelism)
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
+    text = spark.read.text(path, lineSep="\n")
+    first = _lines(text).drop("file").first()
+    # A file that is no larger than some split is not split, and Spark skips it unread.
+    larger = text.where(F.col("_metadata.file_size") > (first.length if first else 0))
+    split_lines = _lines(larger).where("NOT is_whole_file")
+    beginnings = spark.sparkContext.broadcast({} if larger.isEmpty() else _beginnings(split_lines))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (*split, is_whole_file), parts in _by_split(batches):
+            begun, is_last = _WHOLE_FILE if is_whole_file else beginnings.value[tuple(split)]
+            for records in _records(parts, Progress(*begun), is_last) if begun else ():
+                yield records.append_column("file", pa.repeat(split[0], len(records)))
+
+    schema = "text binary, line_no long, is_header boolean, file string"
+    records = _lines(text).mapInArrow(read, schema)
+    header = records.where("is_header").select("text").limit(1)
+    if first and first.start == 0 and first.text.rstrip(b"\r") and not first.opens:
+        header = spark.range(1, numPartitions=1).select(F.lit(first.text).alias("text"))
+    without_cr = F.expr("string(if(endswith(text, X'0D'), left(text, length(text) - 1), text))")
+    return CsvText(records.withColumn("text", without_cr), header.withColumn("text", without_cr))
+
+
+def _lines(text: DataFrame) -> DataFrame:
+    return text.selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS start",
         "_metadata.file_block_length AS length",
@@ -67,17 +98,6 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
         f"{leaves_quote_open('value')} AS opens",
         f"{keeps_quote_open('value')} AS stays_open",
     )
-    beginnings = spark.sparkContext.broadcast(_beginnings(lines.where("NOT is_whole_file")))
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (*split, is_whole_file), parts in _by_split(batches):
-            begun, is_last = _WHOLE_FILE if is_whole_file else beginnings.value[tuple(split)]
-            for records in _records(parts, Progress(*begun), is_last) if begun else ():
-                yield records.append_column("file", pa.repeat(split[0], len(records)))
-
-    records = lines.mapInArrow(read, "text binary, line_no long, is_header boolean, file string")
-    without_cr = "string(if(endswith(text, X'0D'), left(text, length(text) - 1), text))"
-    return records.withColumn("text", F.expr(without_cr))
 
 
 def _records(

@@ -174,6 +174,7 @@ def test_a_header_with_one_name_twice_is_refused(spark, tmp_path):
         pytest.param(HEADER + BODY + "A,2021-01-02,5,1000,6\n", "malformed", id="a long line"),
         pytest.param(HEADER + BODY + "A,2021-01-02,5,1000,\n", "malformed", id="an empty extra"),
         pytest.param(HEADER + BODY + 'A,"2021-01', "malformed", id="cut inside a quote"),
+        pytest.param('"' + HEADER + BODY, "malformed", id="an open quote in the header"),
         pytest.param("a,b,New Cases,new_cases\n" + BODY, "colliding", id="colliding names"),
     ],
 )
