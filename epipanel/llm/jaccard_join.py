@@ -110,8 +110,8 @@ def required_matches(frequencies: np.ndarray, prefix: int, n_shingles: int) -> i
 class _PrefixIndex:
     """The distinct sets that could have a link, and the *entries* of their prefixes by shingle.
 
-    An entry's `reach` is the size of the largest set for which the shingle still lies in the
-    prefix, given how few shingles follow it. Entries `a` and `b` of one shingle are a *meeting*.
+    An entry tells its set's `size` and demanded `matches`, how many shingles are `n_left` from this
+    one on, and the `most_common` that a link can have. Two entries of a shingle are a *meeting*.
     """
 
     def __init__(self, docs: DataFrame, shingle_words: int, threshold: float, sketch: Sketch):
@@ -149,21 +149,19 @@ class _PrefixIndex:
             "size(shared) AS n_shared",
             "posexplode(slice(shared, 1, prefix)) AS (place, shingle)",
         ).selectExpr("shingle", "doc_id", "size", "matches", "n_shared - place AS n_left")
-
-        def entry(overlap: str) -> str:
-            return f"struct(doc_id, size, matches, {self._reach(overlap)} AS reach)"
-
+        # Pivots differ from shingle to shingle, so they cannot demand more than one match.
+        as_pivot = "struct(doc_id, size, 1 AS matches, n_left, n_left AS most_common)"
         shingles = entries.groupBy("shingle").agg(
             F.count("*").alias("n"),
             F.min("size").alias("least_size"),
             F.expr(f"max({self._reach('n_left')}) AS most_reach"),
             F.expr(f"max({self._reach('n_left + matches - 1')}) >= min(size) AS may_match"),
-            F.expr(f"max_by({entry('n_left + matches - 1')}, (n_left / size, -doc_id)) AS pivot"),
+            F.expr(f"max_by({as_pivot}, (n_left / size, -doc_id)) AS pivot"),
         )
         shingles = store(shingles.where("n > 1 AND may_match"), "prefix-shingles")
         may_be_first = f"{self._reach('n_left')} >= least_size AND size <= most_reach"
         most_common = f"max(if({may_be_first}, n_left, NULL)) OVER (PARTITION BY doc_id)"
-        own_entry = entry("least(n_left + matches - 1, most_common)")
+        own_entry = "struct(doc_id, size, matches, n_left, most_common)"
         return (
             _join_shingles(entries, shingles, counts=shingles)
             .withColumn("most_common", F.expr(most_common))
@@ -201,13 +199,18 @@ class _PrefixIndex:
 
     def links(self, meetings: DataFrame) -> DataFrame:
         """The pairs that meet as often as both prefixes promise, and prove similar enough."""
+        top, bottom = self._threshold.as_integer_ratio()
+        is_enough = f"bigint({{}}) * {top + bottom} >= (a.size + b.size) * {top}".format
+        matches = "least(a.matches, b.matches)"
+        # A pair's own prefixes end where too little is left after all the matches that it needs.
+        in_prefixes = f"least(a.n_left, b.n_left) + {matches} - 1"
         candidates = (
-            meetings.where("a.size <= b.reach AND b.size <= a.reach")
+            meetings.where(is_enough(f"least({in_prefixes}, a.most_common, b.most_common)"))
             .groupBy(
                 F.least("a.doc_id", "b.doc_id").alias("doc_a"),
                 F.greatest("a.doc_id", "b.doc_id").alias("doc_b"),
             )
-            .agg(F.expr("count(*) >= min(least(a.matches, b.matches)) AS is_candidate"))
+            .agg(F.expr(f"count(*) >= min({matches}) AS is_candidate"))
         )
         pairs = candidates = store(candidates.where("is_candidate"), "candidate-pairs")
         for own, other in "ab", "ba":
@@ -215,10 +218,9 @@ class _PrefixIndex:
             sets = self.sets.selectExpr(f"doc_id AS {key}", f"struct(size, shared) AS {own}")
             hot = slots_for(candidates.groupBy(key).count(), [key], "count")
             pairs = spread_join(pairs, sets, [key], salt_by=f"doc_{other}", hot=hot)
-        top, bottom = self._threshold.as_integer_ratio()
         links = (
-            pairs.withColumn("common", F.expr("bigint(size(array_intersect(a.shared, b.shared)))"))
-            .where(f"common * {top + bottom} >= (a.size + b.size) * {top}")
+            pairs.withColumn("common", F.expr("size(array_intersect(a.shared, b.shared))"))
+            .where(is_enough("common"))
             .selectExpr("doc_a", "doc_b", "common / (a.size + b.size - common) AS jaccard")
         )
         return store(links, "links")
@@ -264,12 +266,17 @@ def _profiles(
     """Each set's size and, if enough of it occurs elsewhere, those `shared` shingles, rare first.
 
     Shingles that are counted once would lead the prefix but can match nothing, so they are left
-    out and the prefix is shorter by as many.
+    out and the prefix is shorter by as many. The whole prefix is needed only for much smaller sets.
+    Most candidates are about as large, so costs are estimated on the shorter part that they meet.
     """
     sizes = np.diff(sets.offsets)
     n_shared = np.diff(offsets_of(frequencies > 1)[sets.offsets])
-    least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
-    prefixes = n_shared - least_overlap + 1
+
+    def prefixes_for(overlap: Fraction) -> np.ndarray:
+        return n_shared + (-sizes * overlap.numerator // overlap.denominator) + 1
+
+    prefixes = prefixes_for(threshold)
+    usual_prefixes = prefixes_for(2 * threshold / (1 + threshold)).clip(min=1)
     matches = np.ones(len(block), np.int32)
     digests, shared = [None] * len(block), [None] * len(block)
     for i in np.flatnonzero((sizes > 0) & (prefixes > 0)):
@@ -277,7 +284,7 @@ def _profiles(
         rare_first = np.argsort(frequencies[own], kind="stable")[sizes[i] - n_shared[i] :]
         digests[i] = xxhash.xxh3_128_digest(sets.values[own])
         shared[i] = sets.values[own][rare_first].view(np.int64)
-        matches[i] = required_matches(frequencies[own][rare_first], prefixes[i], sizes[i])
+        matches[i] = required_matches(frequencies[own][rare_first], usual_prefixes[i], sizes[i])
     return pa.table(
         {
             "doc_id": block["doc_id"],

@@ -1,12 +1,14 @@
 """The shingle join against a comparison of all pairs."""
 
 import random
+from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from epipanel.llm import jaccard_join
-from epipanel.llm.count_min import Sketch
+from epipanel.llm.count_min import Keys, Sketch
 from epipanel.llm.jaccard_join import (
     MOST_MATCHES,
     drop_near_duplicates,
@@ -93,6 +95,14 @@ def test_prefix_grows_only_while_that_is_cheap():
     assert required_matches(np.array([2]), prefix=1, n_shingles=1) == 1
 
 
+def test_a_set_that_just_misses_a_crowd_does_not_lengthen_its_prefix_into_it():
+    shingles = Keys(np.arange(140, dtype=np.uint64), np.array([0, 140]))
+    frequencies, block = np.repeat([2, 5000], [24, 116]), pa.table({"doc_id": [1]})
+    (profile,) = jaccard_join._profiles(block, shingles, frequencies, Fraction(3, 4)).to_pylist()
+    # Sets of 140 need 120 in common, so they meet within 21 shingles, and 3 rare ones are spare.
+    assert profile["matches"] == 4
+
+
 def test_empty_table(spark):
     groups = near_duplicate_groups(documents(spark, []))
     assert (groups.columns, groups.count()) == (["doc_id", "n_shingles", "component_id"], 0)
