@@ -159,8 +159,10 @@ def _map_files(files: DataFrame, work: Callable[..., Iterable[Record]], schema:
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, fields)
 
-    # With a stated number, Spark does not merge partitions because the paths take few bytes.
-    return files.repartition(shuffle_partitions(files.sparkSession), "file").mapInArrow(run, schema)
+    # Paths take so few bytes that Spark would merge their partitions into one. It leaves alone a
+    # shuffle with a stated number, provided that no join before it has the same key.
+    dealt = files.repartition(shuffle_partitions(files.sparkSession), F.xxhash64("file"))
+    return dealt.mapInArrow(run, schema)
 
 
 def _parsed(file: str, parse: Callable[[BinaryIO], Iterator]) -> Iterator:

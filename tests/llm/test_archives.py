@@ -10,7 +10,7 @@ from pyspark.errors import PythonException
 
 from epipanel.llm.archive_records import ArchiveError, format_warc, parse_arc, parse_warc
 from epipanel.llm.archives import convert_arc_to_warc, read_arc, read_warc, resolve_revisits
-from tests.support import rows_of
+from tests.support import rows_of, session_setting
 
 HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
 LOOKS_LIKE_HEADERS = b"\nhttp://x/ 1.2.3.4 19990101000000 a/b 3\r\n\r\nWARC/1.1\r\n\0\xff"
@@ -79,6 +79,16 @@ def test_a_second_run_writes_the_same_bytes_but_never_over_archives(spark, sourc
         convert_arc_to_warc(spark, source, str(runs[0]))
 
 
+def test_files_are_converted_by_several_tasks(spark, tmp_path):
+    for number in range(12):
+        capture = f"http://a/{number}", "19990102030405", "text/html", HEAD + b"copy"
+        (tmp_path / f"{number}.arc").write_bytes(b"".join(arc(1, [capture])))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        written = convert_arc_to_warc(spark, str(tmp_path), str(tmp_path / "warc"))
+    assert sum(row.n_revisits for row in written.collect()) == 11
+    assert len(written.inputFiles()) > 1
+
+
 def test_an_empty_folder_and_then_a_damaged_file(spark, tmp_path):
     assert convert_arc_to_warc(spark, str(tmp_path), str(tmp_path / "warc")).collect() == []
     assert read_warc(spark, str(tmp_path / "warc")).collect() == []
