@@ -23,7 +23,7 @@ from epipanel.llm.corpus import store, unused_name
 from epipanel.llm.words import NOT_ALPHANUMERIC, SPACE, Words, alphabet, split_words
 
 # The benchmark text in one automaton. Windows overlap, so the automaton takes about 40 times this
-# for each word of the window, in every process that holds it.
+# for each word of the window. So only the text is broadcast, and each task builds its own.
 AUTOMATON_TEXT_BYTES = 1 << 19
 
 _NORMALIZED = alphabet(NOT_ALPHANUMERIC, lower_case=True)
@@ -72,9 +72,8 @@ def find_contamination(
     for number, part in enumerate(_parts(items.toLocalIterator(), automaton_text_bytes)):
         if number:
             docs = store(docs, "contamination")
-        # A plain tuple can be unpickled by workers that do not have this package installed.
-        matcher = docs.sparkSession.sparkContext.broadcast(tuple(_matcher(part, window)))
-        docs = docs.withColumn(output, _scanned(matcher, F.col(output)))
+        shared = docs.sparkSession.sparkContext.broadcast(part)
+        docs = docs.withColumn(output, _scanned(shared, window, F.col(output)))
     return docs
 
 
@@ -114,16 +113,16 @@ def _matcher(items: list[tuple[str | None, bytes]], window: int) -> _Matcher:
     return _Matcher(automaton, lengths, [item_ids - {None} for item_ids in owners.values()])
 
 
-def _scanned(matcher: Broadcast, earlier: Column) -> Column:
-    """What this automaton finds in `text`, together with the findings of `earlier` ones."""
+def _scanned(items: Broadcast, window: int, earlier: Column) -> Column:
+    """Where `text` has these items, together with the findings for `earlier` ones."""
 
     @F.arrow_udf(_FINDINGS)
-    def scan(texts: pa.Array, known: pa.Array) -> pa.Array:
-        found = (
-            _findings(utf8(texts[rows]), known[rows].to_pylist(), _Matcher(*matcher.value))
-            for rows in slices(texts)
-        )
-        return pa.array(list(chain.from_iterable(found)), known.type)
+    def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        matcher = _matcher(items.value, window)
+        for texts, known in batches:
+            for rows in slices(texts):
+                found = _findings(utf8(texts[rows]), known[rows].to_pylist(), matcher)
+                yield pa.array(found, known.type)
 
     return scan(F.col("text").cast("string"), earlier)
 
