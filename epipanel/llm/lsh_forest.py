@@ -9,10 +9,14 @@ data stops early and hard data keeps its recall.
 
 Vectors are dealt to shards by id, which spreads even a crowd of equal vectors evenly. A task holds
 one shard's forest while the queries stream past it in blocks, and sends on k rows per query.
+
+Most shards hold no true neighbour of a query, and on their own would ascend almost to the roots.
+So a first pass takes only each shard's longest matches. The k-th best of them all is the query's
+*floor*, and in the second pass no shard searches for anything further away than that.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby, pairwise
 from math import ceil
@@ -23,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.llm.arrays import is_run_start, ranges
-from epipanel.llm.corpus import one_row_per_id
+from epipanel.llm.corpus import one_row_per_id, store
 
 HASH_BITS = 48
 
@@ -61,17 +65,12 @@ def nearest_neighbors(
         raise ValueError("k and n_trees must be positive, and recall above 0 and at most 1")
     vectors, queries = _usable(vectors), _usable(queries)
     n_shards = max(ceil(vectors.count() / forest.shard_vectors), 1)
-    own_shard, every_shard = f"pmod(hash(vec_id), {n_shards})", f"sequence(0, {n_shards - 1})"
-    found = (
-        vectors.selectExpr("*", f"{own_shard} AS shard", "0 AS is_query")
-        .union(queries.selectExpr("*", f"explode({every_shard}) AS shard", "1 AS is_query"))
-        .repartition("n_dims", "shard")
-        .sortWithinPartitions(*_GROUP)
-        .mapInArrow(partial(_search, k=k, forest=forest), _FOUND)
-    )
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(nearest_first))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    search = partial(_search_shards, vectors, n_shards=n_shards, k=k)
+    # No vector is nearer than a cosine of 1, so this ascent ends with the first k candidates.
+    longest = search(queries.withColumn("floor", F.lit(1.0)), forest=replace(forest, recall=0.5))
+    floors = longest.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+    queries = queries.join(store(floors, "neighbor-floors"), "vec_id", "left")
+    return search(queries.fillna(-1.0, ["floor"]), forest=forest)
 
 
 def measure_recall(found: DataFrame, exact: DataFrame) -> float | None:
@@ -88,27 +87,52 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return one_row_per_id(rows, "vec_id", "embedding")
 
 
+def _search_shards(
+    vectors: DataFrame, queries: DataFrame, n_shards: int, k: int, forest: Forest
+) -> DataFrame:
+    """The `k` best that all shards find for each query, given its `floor`."""
+    own_shard, every_shard = f"pmod(hash(vec_id), {n_shards})", f"sequence(0, {n_shards - 1})"
+    visits = queries.selectExpr("*", f"explode({every_shard}) AS shard", "1 AS is_query")
+    found = (
+        vectors.selectExpr("*", f"{own_shard} AS shard", "0 AS is_query")
+        .unionByName(visits, allowMissingColumns=True)
+        .repartition("n_dims", "shard")
+        .sortWithinPartitions(*_GROUP)
+        .mapInArrow(partial(_search, k=k, forest=forest), _FOUND)
+    )
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = found.withColumn("rank", F.row_number().over(nearest_first))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
 def _search(batches: Iterator[pa.RecordBatch], k: int, forest: Forest) -> Iterator[pa.RecordBatch]:
     """Rows come sorted, so each shard's vectors come just before its queries."""
     index, indexed = None, None
-    for (*shard, is_query), group in groupby(_blocks(batches), key=lambda block: block[0]):
-        blocks = (block[1:] for block in group)
+    for (*shard, is_query), blocks in groupby(_blocks(batches), key=_group_of):
         if not is_query:
-            index, indexed = _ShardIndex(*map(np.concatenate, zip(*blocks)), forest), shard
+            ids, vectors = map(np.concatenate, zip(*map(_ids_and_vectors, blocks)))
+            index, indexed = _ShardIndex(ids, vectors, forest), shard
         elif shard == indexed:
-            yield from (index.search(*block, k) for block in blocks)
+            for block in blocks:
+                yield index.search(*_ids_and_vectors(block), block["floor"].to_numpy(), k)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, np.ndarray, np.ndarray]]:
-    """The rows of one group at a time, as that group, their ids, and a matrix of their vectors."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut so that each has the rows of one group."""
     for batch in batches:
-        keys = [batch[name].to_numpy() for name in _GROUP]
-        for start, end in pairwise([*np.flatnonzero(is_run_start(*keys)), len(batch)]):
-            matrix = batch["embedding"][start:end].flatten().to_numpy().astype(np.float64)
-            matrix = matrix.reshape(end - start, -1)
-            # Scaling by a power of two changes no digit of a cosine, and keeps squares finite.
-            matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-            yield tuple(key[start] for key in keys), batch["vec_id"][start:end].to_numpy(), matrix
+        starts = np.flatnonzero(is_run_start(*(batch[name].to_numpy() for name in _GROUP)))
+        yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+
+def _group_of(block: pa.RecordBatch) -> list[int]:
+    return [block[name][0].as_py() for name in _GROUP]
+
+
+def _ids_and_vectors(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    matrix = block["embedding"].flatten().to_numpy().astype(np.float64).reshape(len(block), -1)
+    # Scaling by a power of two changes no digit of a cosine, and keeps squares finite.
+    scaled = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    return block["vec_id"].to_numpy(), scaled
 
 
 class _ShardIndex:
@@ -124,9 +148,12 @@ class _ShardIndex:
         strings.sort(axis=1)
         self._strings = strings.ravel()
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> pa.RecordBatch:
-        """Each query's `k` best in this shard."""
-        rows, scores = zip(*map(partial(self._nearest, k), ids, queries, self._hash(queries).T))
+    def search(
+        self, ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, k: int
+    ) -> pa.RecordBatch:
+        """Each query's `k` best in this shard. Those below its floor may be missed."""
+        strings = self._hash(queries).T
+        rows, scores = zip(*map(partial(self._nearest, k), ids, queries, floors, strings))
         return pa.record_batch(
             {
                 "query_id": np.repeat(ids, [len(best) for best in rows]),
@@ -162,7 +189,7 @@ class _ShardIndex:
             low, high = lower, higher
 
     def _nearest(
-        self, k: int, own_id: int, query: np.ndarray, strings: np.ndarray
+        self, k: int, own_id: int, query: np.ndarray, floor: float, strings: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         is_seen, norm = np.zeros(len(self._ids), bool), np.linalg.norm(query)
         best, scores = np.zeros(0, np.int32), np.zeros(0)
@@ -176,11 +203,11 @@ class _ShardIndex:
             best, scores = np.append(best, rows), np.append(scores, cosines)
             top = np.lexsort((self._ids[best], -scores))[:k]
             best, scores = best[top], scores[top]
-            if len(best) == k and self._chance_of_miss(scores[-1], depth) < 1 - self._forest.recall:
+            if len(best) == k and self._would_be_met(max(scores[-1], floor), depth):
                 break
         return best, scores
 
-    def _chance_of_miss(self, cosine: float, depth: int) -> float:
-        """The chance that a vector this near shares `depth` bits with the query in no tree."""
+    def _would_be_met(self, cosine: float, depth: int) -> bool:
+        """Whether a vector this near is likely enough to share `depth` bits in some tree."""
         same_bit = 1 - np.arccos(np.clip(cosine, -1, 1)) / np.pi
-        return (1 - same_bit**depth) ** self._forest.n_trees
+        return (1 - same_bit**depth) ** self._forest.n_trees < 1 - self._forest.recall

@@ -4,17 +4,19 @@ Messages have a `conv_id`, a whole-number `turn`, a `role` and a `text`. As in m
 line that starts with `>` is quoted, and each further `>` is one level deeper. Quotes tell which
 message is being answered, but a model should not learn to repeat them.
 
-No step gathers a whole conversation, so one of them may hold any share of the table.
+The messages are read and parsed once. No step gathers more than a bounded part of a conversation,
+so one of them may hold any share of the table.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.functions.parsing import computed_once
 from epipanel.llm.corpus import store
 from epipanel.llm.expressions import let, running
-from epipanel.operators.skew import spread_join
+from epipanel.operators.skew import hot_keys, spread_join
 
 MESSAGE = ["conv_id", "turn"]
 
@@ -34,39 +36,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     of its conversation that has it unquoted. The source is the earlier message that owns most of
     the passage, on a tie the later one, and null if too little of the passage is found.
     """
-    sentences = _placed(messages).selectExpr(
-        *MESSAGE, f"posexplode({_passages('text')}) AS (place, passage)"
-    )
-    sentences = (
-        sentences.selectExpr(
-            *MESSAGE,
-            "place",
-            "passage.depth",
-            r"explode(split(lower(passage.text), r'[.!?]\s+|\n\s*\n')) AS sentence",
-        )
-        .withColumn("sentence", F.regexp_replace("sentence", r"[^\p{L}\p{N}]+", ""))
-        .selectExpr(
-            *MESSAGE,
-            "place",
-            "depth",
-            "xxhash64(sentence) AS sentence",
-            "length(sentence) AS n_letters",
-        )
-    )
-    sentences = store(sentences, "sentences").where("n_letters > 0")
-    owners = sentences.where("depth = 0").groupBy("conv_id", "sentence")
-    owners = owners.agg(F.min("turn").alias("source"))
-    quoted = sentences.where("depth > 0")
-    votes = (
-        spread_join(quoted, owners, ["conv_id", "sentence"], salt_by="turn", how="left")
-        .withColumn("source", F.expr("if(source < turn, source, NULL)"))
-        .groupBy(*MESSAGE, "place", "depth", "source")
-        .agg(F.sum("n_letters").alias("n_letters"))
-        .withColumn("n_found", F.expr("if(source IS NULL, 0, n_letters)"))
-    )
-    is_found = f"sum(n_found) >= {MIN_FOUND_SHARE} * sum(n_letters)"
-    source = F.expr(f"if({is_found}, max_by(source, (n_found, source)), NULL) AS source")
-    return votes.groupBy(*MESSAGE, "place", "depth").agg(source)
+    return _links(_parsed(messages))
 
 
 def build_conversations(messages: DataFrame, turns_per_part: int = 1024) -> DataFrame:
@@ -84,15 +54,14 @@ def build_conversations(messages: DataFrame, turns_per_part: int = 1024) -> Data
     a null role is "unknown". Rows with the same conversation and turn are one message, with the
     greatest of their texts and the quotes of all. Other columns are ignored.
     """
-    own_passages = f"filter({_passages('text')}, passage -> passage.depth = 0).text"
-    unquoted = rf"btrim(array_join({own_passages}, '\n'), ' \t\n')"
-    said = f"struct(if(text RLIKE r'(?m){_MARKS}', {unquoted}, text) AS text, role) AS said"
+    if turns_per_part < 1:
+        raise ValueError("A part needs at least one turn")
+    parsed, part = _parsed(messages), F.expr(f"turn div {turns_per_part}")
     # A union and an aggregation instead of a join, so that the texts are shuffled only once.
     threaded = (
-        _placed(messages)
-        .selectExpr(*MESSAGE, said)
-        .unionByName(_branches(_replies(messages)), allowMissingColumns=True)
-        .withColumn("part", F.expr(f"turn div {turns_per_part}"))
+        parsed.select(*MESSAGE, "said")
+        .unionByName(_branches(_replies(parsed), part), allowMissingColumns=True)
+        .withColumn("part", part)
         .repartition("conv_id", "part")
         .groupBy("conv_id", "part", "turn")
         .agg(*(F.max(name).alias(name) for name in ("said", "reply_to", "branch")))
@@ -106,10 +75,25 @@ def build_conversations(messages: DataFrame, turns_per_part: int = 1024) -> Data
     )
 
 
-def _placed(messages: DataFrame) -> DataFrame:
-    return messages.selectExpr(
+def _parsed(messages: DataFrame) -> DataFrame:
+    """What each message `said` itself, and the hashed `sentences` of all its passages."""
+    placed = messages.selectExpr(
         "conv_id", "bigint(turn) AS turn", "nvl(role, 'unknown') AS role", "nvl(text, '') AS text"
     ).dropna(subset=MESSAGE)
+    own_passages = "filter(passages, passage -> passage.depth = 0).text"
+    unquoted = rf"btrim(array_join({own_passages}, '\n'), ' \t\n')"
+    normalized = r"""transform(
+        split(lower(passage.text), r'[.!?]\s+|\n\s*\n'),
+        sentence -> regexp_replace(sentence, r'[^\p{L}\p{N}]+', ''))"""
+    hashed = f"""transform(array_remove({normalized}, ''), letters -> named_struct(
+        'place', place, 'depth', passage.depth,
+        'sentence', xxhash64(letters), 'n_letters', length(letters)))"""
+    parsed = placed.withColumn("passages", computed_once(F.expr(_passages("text")))).selectExpr(
+        *MESSAGE,
+        f"struct(if(text RLIKE r'(?m){_MARKS}', {unquoted}, text) AS text, role) AS said",
+        f"flatten(transform(passages, (passage, place) -> {hashed})) AS sentences",
+    )
+    return store(parsed, "parsed-messages")
 
 
 def _passages(text: str) -> str:
@@ -133,28 +117,50 @@ def _passages(text: str) -> str:
     return f"if(contains({text}, '>'), {parsed}, array(named_struct('depth', 0, 'text', {text})))"
 
 
-def _replies(messages: DataFrame) -> DataFrame:
+def _links(parsed: DataFrame) -> DataFrame:
+    """The rows of `link_quotations`. Each quoted sentence votes for its owner with its letters."""
+    key = ["conv_id", "sentence"]
+    sentences = parsed.select(*MESSAGE, F.inline("sentences"))
+    owners = sentences.where("depth = 0").groupBy(*key).agg(F.min("turn").alias("source"))
+    quoted = sentences.where("depth > 0")
+    # Only a hot conversation can have a hot sentence, so no other's are shuffled to be counted.
+    crowded = quoted.join(F.broadcast(hot_keys(quoted, ["conv_id"])), "conv_id", "left_semi")
+    votes = (
+        spread_join(quoted, owners, key, salt_by="turn", how="left", hot=hot_keys(crowded, key))
+        .withColumn("source", F.expr("if(source < turn, source, NULL)"))
+        .groupBy(*MESSAGE, "place", "depth", "source")
+        .agg(F.sum("n_letters").alias("n_letters"))
+        .withColumn("n_found", F.expr("if(source IS NULL, 0, n_letters)"))
+    )
+    is_found = f"sum(n_found) >= {MIN_FOUND_SHARE} * sum(n_letters)"
+    source = F.expr(f"if({is_found}, max_by(source, (n_found, source)), NULL) AS source")
+    return votes.groupBy(*MESSAGE, "place", "depth").agg(source)
+
+
+def _replies(parsed: DataFrame) -> DataFrame:
     """Each message with the turn that it answers, `reply_to`; null if there is no such message."""
-    quoted = link_quotations(messages).where("source IS NOT NULL").groupBy(*MESSAGE)
+    quoted = _links(parsed).where("source IS NOT NULL").groupBy(*MESSAGE)
     quoted = quoted.agg(F.expr("min_by(source, (depth, place)) AS quoted"))
-    turns = _placed(messages).select(*MESSAGE).distinct()
+    turns = parsed.select(*MESSAGE).distinct()
     following = turns.selectExpr("conv_id", "try_add(turn, 1) AS turn", "turn AS previous")
     replies = turns.join(quoted, MESSAGE, "left").join(following, MESSAGE, "left")
     return store(replies.selectExpr(*MESSAGE, "nvl(quoted, previous) AS reply_to"), "replies")
 
 
-def _branches(replies: DataFrame) -> DataFrame:
+def _branches(replies: DataFrame, part: Column) -> DataFrame:
     """Add each message's `branch`, the first turn of its line of replies.
 
-    A message points at an earlier one of its line, and in each pass takes over that one's pointer,
-    so a line of n messages takes log2(n) passes. No two point at the same, so no key is hot.
+    A message points at an earlier one of its line. Pointers are first followed within each `part`,
+    which settles most conversations. In each pass a message then takes over its target's pointer,
+    so a line through n parts takes log2(n) passes. Only the messages of one part can point at the
+    same target, so no key is hot.
     """
     firsts = replies.where("reply_to IS NOT NULL").groupBy("conv_id", "reply_to")
     firsts = firsts.agg(F.min("turn").alias("turn")).withColumnRenamed("reply_to", "branch")
     pointers = replies.join(firsts, MESSAGE, "left").selectExpr(
         *MESSAGE, "reply_to", "nvl(branch, turn) AS branch", "branch IS NULL AS is_settled"
     )
-    passes = [store(pointers, "branches")]
+    passes = [store(_followed_within(pointers, part), "branches")]
     while not (unsettled := passes[-1].where("NOT is_settled")).isEmpty():
         known = reduce(DataFrame.union, (table.where("is_settled") for table in passes), unsettled)
         further = known.selectExpr("conv_id", "turn AS branch", "branch AS further", "is_settled")
@@ -162,3 +168,20 @@ def _branches(replies: DataFrame) -> DataFrame:
         pointers = pointers.selectExpr(*MESSAGE, "reply_to", "further AS branch", "is_settled")
         passes.append(store(pointers, "branches"))
     return reduce(DataFrame.union, passes).where("is_settled").drop("is_settled")
+
+
+def _followed_within(pointers: DataFrame, part: Column) -> DataFrame:
+    """Follow each pointer until it is settled or leaves its part of the conversation."""
+    taken_over = let(
+        """named_struct(
+            'turn', own.turn, 'reply_to', own.reply_to, 'branch', nvl(target.branch, own.branch),
+            'is_settled', nvl(target.is_settled, own.is_settled))""",
+        target="get(done, int(array_position(turns, own.branch)) - 1)",
+    )
+    followed = let(
+        f"aggregate(rows, slice(rows, 1, 0), (done, own) -> array_append(done, {taken_over}))",
+        turns="rows.turn",
+    )
+    ordered = F.sort_array(F.collect_list(F.struct("turn", "reply_to", "branch", "is_settled")))
+    parts = pointers.groupBy("conv_id", part).agg(ordered.alias("rows"))
+    return parts.selectExpr("conv_id", f"inline({followed})")

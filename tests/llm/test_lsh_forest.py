@@ -25,10 +25,14 @@ def test_recall_and_scores_against_brute_force(spark):
     assert measure_recall(nearest_neighbors(vectors, queries), exact) >= 0.95
 
 
-def test_clustered_data_ends_the_ascent_early():
+def clusters_of_ten():
     rng = np.random.default_rng(8)
-    vectors = np.repeat(rng.normal(size=(300, 32)), 10, axis=0) + rng.normal(0, 0.1, (3000, 32))
-    index, met = _ShardIndex(np.arange(3000), vectors, Forest()), set()
+    return np.repeat(rng.normal(size=(300, 32)), 10, axis=0) + rng.normal(0, 0.1, (3000, 32))
+
+
+def search_for_first(vectors, indexed, floor=-1.0):
+    """The ids that one shard of the `indexed` vectors finds for the first, and how many it met."""
+    index, met = _ShardIndex(indexed, vectors[indexed], Forest()), set()
     ascend = index._ascend
 
     def recorded(strings):
@@ -37,8 +41,28 @@ def test_clustered_data_ends_the_ascent_early():
             yield depth, rows
 
     index._ascend = recorded
-    assert set(index.search(np.arange(1), vectors[:1], 5)["vec_id"].to_pylist()) < set(range(1, 10))
-    assert len(met) < 30
+    found = index.search(np.arange(1), vectors[:1], np.array([floor]), 5)
+    return set(found["vec_id"].to_pylist()), len(met)
+
+
+def test_clustered_data_ends_the_ascent_early():
+    found, n_met = search_for_first(clusters_of_ten(), np.arange(3000))
+    assert found < set(range(1, 10))
+    assert n_met < 30
+
+
+def test_a_floor_ends_the_ascent_in_a_shard_without_neighbors():
+    vectors, strangers = clusters_of_ten(), np.arange(10, 3000)
+    assert search_for_first(vectors, strangers)[1] > 500
+    assert search_for_first(vectors, strangers, floor=0.98)[1] < 30
+
+
+def test_clusters_are_found_across_many_shards(spark):
+    vectors = table(spark, SCHEMA, list(enumerate(clusters_of_ten().tolist())))
+    queries = vectors.where("vec_id % 50 = 0")
+    found = nearest_neighbors(vectors, queries, forest=Forest(shard_vectors=200))
+    exact = nearest_neighbors(vectors, queries, forest=Forest(2, recall=1))
+    assert measure_recall(found, exact) >= 0.95
 
 
 def test_odd_vectors_and_ties(spark):

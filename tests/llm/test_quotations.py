@@ -4,6 +4,9 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
+
+from epipanel.llm import quotations
 from epipanel.llm.quotations import build_conversations, link_quotations
 from tests.llm.support import prose
 from tests.support import physical_plan, rows_of, table
@@ -72,7 +75,8 @@ def test_replies_are_ordered_and_unquoted_with_odd_rows_among_them(spark):
     )
 
 
-def test_a_long_conversation_gives_back_its_tree_in_parts(spark):
+@pytest.mark.parametrize("size", [100, 2])
+def test_a_long_conversation_gives_back_its_tree_in_parts(spark, size):
     rng = random.Random(5)
     texts, rows, branches, expected = [], [], [], defaultdict(list)
     answered = {None}
@@ -82,8 +86,28 @@ def test_a_long_conversation_gives_back_its_tree_in_parts(spark):
         rows.append((1, turn, "user", f"> {texts[parent]}\n{texts[turn]}" if turn else texts[0]))
         branches.append(turn if parent in answered else branches[parent])
         answered.add(parent)
-        expected[1, branches[turn], turn // 100].append((turn, parent, "user", texts[turn]))
-    assert lines_of(build_conversations(messages(spark, rows), turns_per_part=100)) == expected
+        expected[1, branches[turn], turn // size].append((turn, parent, "user", texts[turn]))
+    assert lines_of(build_conversations(messages(spark, rows), turns_per_part=size)) == expected
+
+
+def test_a_line_within_one_part_takes_no_further_pass(spark, monkeypatch):
+    stored, store = [], quotations.store
+
+    def recorded(rows, label):
+        stored.append(label)
+        return store(rows, label)
+
+    monkeypatch.setattr(quotations, "store", recorded)
+    line = build_conversations(messages(spark, [(1, turn, "user", "a") for turn in range(1000)]))
+    assert rows_of(line.selectExpr("branch", "size(messages)")) == [(0, 1000)]
+    assert stored == ["parsed-messages", "replies", "branches"]
+
+
+def test_a_sentence_that_thousands_quote_is_linked_for_all(spark):
+    rows = [(1, 0, "user", "Ask me anything.")]
+    rows += [(1, turn, "user", "> Ask me anything.\nWhy?") for turn in range(1, 3000)]
+    links = link_quotations(messages(spark, rows))
+    assert rows_of(links, "turn", "source") == [(turn, 0) for turn in range(1, 3000)]
 
 
 def test_empty_table(spark):

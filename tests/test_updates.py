@@ -146,6 +146,20 @@ def test_folding_neither_rebuilds_the_metrics_nor_rewrites_the_panel(spark, tmp_
     assert re.search(r"PartitionFilters: \[.*bucket#\d+L = \d", physical_plan(one, "formatted"))
 
 
+def test_twenty_merges_of_one_row_each_write_fourteen_metric_rows(spark, tmp_path):
+    panel = incremental.RevisedPanel(spark, str(tmp_path))
+    metrics = incremental.metrics_table(spark, str(tmp_path))
+    panel.start_from(panel_of(spark, {f"L{n}": range(n, 60 * n, n) for n in range(1, 21)}))
+    incremental.refresh_metrics(panel.table, metrics)
+    for number in range(1, 21):
+        panel.revise(revisions(spark, revision(number, f"L{number}", 20, "7")))
+        incremental.refresh_metrics(panel.table, metrics)
+        assert metrics.stored.read_commits(metrics.stored.commits()[-1:]).count() == 14
+
+    assert any(commit.folds_from for commit in panel.table.stored.commits())
+    assert_rows(metrics.read(), add_metrics(panel.read()).select(*METRIC_COLUMNS))
+
+
 def test_a_feed_may_have_an_empty_name(spark, tmp_path):
     land(tmp_path, "feed_files", [(1, "", 1, "a.csv", "location,date,new_cases,population")])
     land(tmp_path, "feed_lines", [(1, n, f"A,{day(n)},5,100000") for n in range(1, 61)])
