@@ -30,6 +30,11 @@ from epipanel.llm.arrays import is_run_start, ranges
 from epipanel.llm.corpus import one_row_per_id, store
 
 HASH_BITS = 48
+FLOOR_TREES = 16
+
+# Nodes about double with each level, so the ascent loses little by jumping to this many levels
+# below the one at which it expects to end.
+CAREFUL_LEVELS = 2
 
 _GROUP = ["n_dims", "shard", "is_query"]
 _FOUND = "query_id long, vec_id long, score double"
@@ -40,7 +45,7 @@ class Forest:
     """The shape of the index, and the least chance with which each true neighbour is found.
 
     A `recall` of 1 ascends to the roots, which is an exact search. Every query visits every shard,
-    so make shards as large as memory allows: a vector takes 8 bytes per dimension and 12 per tree.
+    so make shards as large as memory allows: a vector takes 12 bytes per dimension and per tree.
     """
 
     n_trees: int = 96
@@ -66,8 +71,10 @@ def nearest_neighbors(
     vectors, queries = _usable(vectors), _usable(queries)
     n_shards = max(ceil(vectors.count() / forest.shard_vectors), 1)
     search = partial(_search_shards, vectors, n_shards=n_shards, k=k)
-    # No vector is nearer than a cosine of 1, so this ascent ends with the first k candidates.
-    longest = search(queries.withColumn("floor", F.lit(1.0)), forest=replace(forest, recall=0.5))
+    # Any k vectors give a valid floor, so a few trees will do. No vector is nearer than a cosine
+    # of 1, so this ascent ends with the first k candidates.
+    few_trees = replace(forest, n_trees=min(forest.n_trees, FLOOR_TREES), recall=0.5)
+    longest = search(queries.withColumn("floor", F.lit(1.0)), forest=few_trees)
     floors = longest.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
     queries = queries.join(store(floors, "neighbor-floors"), "vec_id", "left")
     return search(queries.fillna(-1.0, ["floor"]), forest=forest)
@@ -141,6 +148,7 @@ class _ShardIndex:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, forest: Forest) -> None:
         self._ids, self._vectors, self._forest = ids, vectors, forest
         self._norms = np.linalg.norm(vectors, axis=1)
+        self._units = (vectors / self._norms[:, None]).astype(np.float32)
         shape = forest.n_trees, vectors.shape[1], HASH_BITS
         self._planes = np.random.default_rng(forest.seed).standard_normal(shape)
         strings = self._hash(vectors)
@@ -171,43 +179,59 @@ class _ShardIndex:
             strings[tree] = packed.view(">i8").ravel() | tree << HASH_BITS
         return strings
 
-    def _descend(self, strings: np.ndarray) -> int:
-        """The longest prefix that matches in any tree. It is shared with a string next in order."""
-        places = np.searchsorted(self._strings, strings)
-        beside = self._strings.take([places - 1, places], mode="clip")
-        return HASH_BITS - int((beside ^ strings).min()).bit_length()
+    def _descend(self, strings: np.ndarray, low: np.ndarray, high: np.ndarray) -> int:
+        """The longest match outside these nodes. It is with a string right beside one of them."""
+        beside = self._strings.take([low - 1, high], mode="clip")
+        return max(HASH_BITS - int((beside ^ strings).min()).bit_length(), 0)
 
-    def _ascend(self, strings: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each depth from the deepest match up, with the rows that join some tree's node there."""
-        low = high = np.searchsorted(self._strings, strings)
-        for depth in range(self._descend(strings), -1, -1):
-            free = HASH_BITS - depth
-            prefixes = strings >> free
-            lower, higher = np.searchsorted(self._strings, [prefixes << free, prefixes + 1 << free])
-            starts, lengths = np.append(lower, high), np.append(low - lower, higher - high)
-            yield depth, self._rows[ranges(starts, lengths)]
-            low, high = lower, higher
+    def _nodes(self, strings: np.ndarray, depth: int) -> np.ndarray:
+        """Where each tree's strings with these first `depth` bits start, and where they end."""
+        free = HASH_BITS - depth
+        prefixes = strings >> free
+        return np.searchsorted(self._strings, [prefixes << free, prefixes + 1 << free])
 
     def _nearest(
         self, k: int, own_id: int, query: np.ndarray, floor: float, strings: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        is_seen, norm = np.zeros(len(self._ids), bool), np.linalg.norm(query)
-        best, scores = np.zeros(0, np.int32), np.zeros(0)
-        for depth, rows in self._ascend(strings):
-            rows = np.sort(rows[~is_seen[rows]])
-            rows = rows[is_run_start(rows) & (self._ids[rows] != own_id)]
+        """Ascend all trees together, scoring the rows that join some tree's node on the way."""
+        is_seen = np.zeros(len(self._ids), bool)
+        best, depth = np.zeros(0, np.int32), HASH_BITS
+        low = high = np.searchsorted(self._strings, strings)
+        while True:
+            depth = min(depth, self._descend(strings, low, high))
+            lower, higher = self._nodes(strings, depth)
+            rows = self._rows[ranges(np.append(lower, high), np.append(low - lower, higher - high))]
+            rows = np.sort(rows[~is_seen.take(rows)])
+            rows = rows[is_run_start(rows) & (self._ids.take(rows) != own_id)]
             is_seen[rows] = True
-            cosines = np.einsum("ij,j->i", self._vectors[rows], query) / (self._norms[rows] * norm)
+            best, scores = self._best_of(np.append(best, rows), query, k)
+            if depth == 0:
+                return best, scores
             if len(best) == k:
-                rows, cosines = rows[cosines >= scores[-1]], cosines[cosines >= scores[-1]]
-            best, scores = np.append(best, rows), np.append(scores, cosines)
-            top = np.lexsort((self._ids[best], -scores))[:k]
-            best, scores = best[top], scores[top]
-            if len(best) == k and self._would_be_met(max(scores[-1], floor), depth):
-                break
-        return best, scores
-
-    def _would_be_met(self, cosine: float, depth: int) -> bool:
-        """Whether a vector this near is likely enough to share `depth` bits in some tree."""
-        same_bit = 1 - np.arccos(np.clip(cosine, -1, 1)) / np.pi
-        return (1 - same_bit**depth) ** self._forest.n_trees < 1 - self._forest.recall
+                last_depth = self._depth_to_meet(max(scores[-1], floor))
+                if depth <= last_depth:
+                    return best, scores
+                depth = min(depth, last_depth + CAREFUL_LEVELS + 1)
+            low, high, depth = lower, higher, depth - 1
+
+    def _best_of(
+        self, rows: np.ndarray, query: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The `k` nearest of these rows, and their cosines in double precision.
+
+        Single precision first rules out the rows that trail by more than its rounding can explain.
+        """
+        norm = np.linalg.norm(query)
+        if len(rows) > k:
+            rough = self._units.take(rows, axis=0) @ (query / norm).astype(np.float32)
+            error = (len(query) + 2) * np.finfo(np.float32).eps
+            rows = rows[rough >= np.partition(rough, -k)[-k] - 2 * error]
+        cosines = np.einsum("ij,j->i", self._vectors[rows], query) / (self._norms[rows] * norm)
+        top = np.lexsort((self._ids[rows], -cosines))[:k]
+        return rows[top], cosines[top]
+
+    def _depth_to_meet(self, cosine: float) -> int:
+        """The most bits that a vector this near is likely enough to share in some tree."""
+        same_bit = 1 - np.arccos(min(max(cosine, -1), 1)) / np.pi
+        missed = (1 - same_bit ** np.arange(1, HASH_BITS + 1)) ** self._forest.n_trees
+        return int(np.count_nonzero(missed < 1 - self._forest.recall))

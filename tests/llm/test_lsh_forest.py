@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from epipanel.llm.arrays import ranges
 from epipanel.llm.lsh_forest import Forest, _ShardIndex, measure_recall, nearest_neighbors
 from epipanel.sources.catalog import load
 from tests.support import assert_rows, data_dir, rows_of, table
@@ -33,14 +34,14 @@ def clusters_of_ten():
 def search_for_first(vectors, indexed, floor=-1.0):
     """The ids that one shard of the `indexed` vectors finds for the first, and how many it met."""
     index, met = _ShardIndex(indexed, vectors[indexed], Forest()), set()
-    ascend = index._ascend
+    nodes = index._nodes
 
-    def recorded(strings):
-        for depth, rows in ascend(strings):
-            met.update(rows)
-            yield depth, rows
+    def recorded(strings, depth):
+        starts, ends = nodes(strings, depth)
+        met.update(index._rows[ranges(starts, ends - starts)])
+        return starts, ends
 
-    index._ascend = recorded
+    index._nodes = recorded
     found = index.search(np.arange(1), vectors[:1], np.array([floor]), 5)
     return set(found["vec_id"].to_pylist()), len(met)
 
@@ -57,6 +58,13 @@ def test_a_floor_ends_the_ascent_in_a_shard_without_neighbors():
     assert search_for_first(vectors, strangers, floor=0.98)[1] < 30
 
 
+def test_vectors_too_alike_for_single_precision_are_ranked_exactly():
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=64) + rng.normal(0, 1e-5, (500, 64))
+    cosines = vectors @ vectors[0] / np.linalg.norm(vectors, axis=1)
+    assert search_for_first(vectors, np.arange(500))[0] == set(np.argsort(-cosines)[1:6])
+
+
 def test_clusters_are_found_across_many_shards(spark):
     vectors = table(spark, SCHEMA, list(enumerate(clusters_of_ten().tolist())))
     queries = vectors.where("vec_id % 50 = 0")
