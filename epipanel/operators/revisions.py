@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from epipanel.functions.parsing import parse_date, parse_name, parse_number
 from epipanel.layout import DAY_KEY, PANEL_COLUMNS, PANEL_FIGURES
 from epipanel.operators.cleaning import coerce_types
+from epipanel.operators.screening import split_by_keys
+from epipanel.sources.tables import materialize
 
 # The latest bulletin wins, and within it the highest id. A row that was never revised has nulls
 # in both, which rank below everything.
@@ -46,7 +48,8 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def revised_panel(panel: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The panel with each day's winning revision applied."""
-    winners = winning_revisions(revisions)
-    untouched = panel.join(winners, list(DAY_KEY), "left_anti")
+    """The panel with each day's winning revision applied. Few unrevised days are shuffled."""
+    winners = materialize(winning_revisions(revisions), "winning-revisions")
+    candidates, others = split_by_keys(panel, winners, DAY_KEY)
+    untouched = candidates.join(winners, list(DAY_KEY), "left_anti").unionByName(others)
     return untouched.unionByName(winners.where("NOT withdrawn").select(*PANEL_COLUMNS))

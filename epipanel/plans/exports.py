@@ -15,7 +15,9 @@ from epipanel.plans.report import (
     current_edition,
     publish,
     read_report,
+    sorted_metrics,
 )
+from epipanel.session import cached
 from epipanel.sources.csv_files import read_csv, read_csv_numbered, write_csv
 from epipanel.sources.tables import Stages
 
@@ -23,12 +25,17 @@ from epipanel.sources.tables import Stages
 def export_report(
     panel: DataFrame, target: str, settings: ReportSettings, run_id: str | None = None
 ) -> str:
-    """`publish` the six report tables of a panel, and give the path that they went to."""
+    """`publish` the six report tables of a panel, and give the path that they went to.
+
+    The panel and its metrics are worked out once, even if the report has to go to a second folder.
+    """
+    metrics = sorted_metrics(panel, settings.rules)
 
     def write(stages: Stages) -> None:
-        Report(stages, lambda: panel, settings).write()
+        Report(stages, lambda: panel, settings, metrics).write()
 
-    return publish(panel.sparkSession, target, write, run_id)
+    with cached(metrics):
+        return publish(panel.sparkSession, target, write, run_id)
 
 
 def compare_reports(spark: SparkSession, old_path: str, new_path: str) -> DataFrame:

@@ -4,7 +4,8 @@
 
 Each run writes a folder of its own within the report's: a Parquet table for each of these, `checks`
 with the four verdicts, `overview` with the panel's extent, and under `csv` a sorted copy of each
-report table. Every stage reads the stored tables of those before it, so neither a stop nor a lost
+report table. The metrics are sorted once and cached, and the daily tables and their copies are cut
+from them in that order. A resumed run starts from its stored tables, so neither a stop nor a lost
 executor undoes a finished one. Only when all is written does one small file in `editions` make the
 run the current report. Until then the earlier one stays whole.
 """
@@ -37,12 +38,18 @@ from epipanel.operators.profiling import name_sample, panel_summary
 from epipanel.operators.summary import latest_values
 from epipanel.operators.verdicts import check_report
 from epipanel.plans.logs import log_rows, logger
-from epipanel.session import run_together
+from epipanel.session import cached, run_together
 from epipanel.sources import folders
 from epipanel.sources.csv_files import explaining_damage, first_usable_copy, read_feed, write_csv
 from epipanel.sources.tables import Stages, read_run
 
-REPORT_TABLES = ("panel", "incidence", "growth", "incidence_wide", "growth_wide", "latest")
+_DAILY_TABLES = {
+    "panel": lambda metrics: metrics.drop(*INCIDENCE_VALUES, *GROWTH_VALUES),
+    "incidence": lambda metrics: metrics.select(*DAY_KEY, *INCIDENCE_VALUES),
+    "growth": lambda metrics: metrics.select(*DAY_KEY, *GROWTH_VALUES),
+}
+_SUMMARY_TABLES = ("incidence_wide", "growth_wide", "latest")
+REPORT_TABLES = (*_DAILY_TABLES, *_SUMMARY_TABLES)
 
 
 @dataclass(frozen=True)
@@ -99,9 +106,9 @@ def run_report(
         # The CSV text is parsed once. Cleaning and the checks both read the stored result.
         raw = stages.table("raw", lambda: _relevant_part(load_feed(), settings))
         report = Report(stages, lambda: clean(raw, settings.locations), settings)
-        _, checks, overview = run_together(
-            spark, report.write, partial(report.checks, raw), partial(report.overview, load_feed)
-        )
+        actions = report.write, partial(report.checks, raw), partial(report.overview, load_feed)
+        with cached(report.metrics()):
+            _, checks, overview = run_together(spark, *actions)
         log_rows(overview, "Panel")
         failed = checks.where("NOT passed").select("check_name", "n_flagged", "n_rows")
         log_rows(failed, "Failed check", logging.WARNING)
@@ -154,38 +161,68 @@ def _last_edition(spark: SparkSession, path: str) -> tuple[int, str | None]:
     return number, folders.read_text(spark, f"{path}/editions/{number}")
 
 
+def sorted_metrics(panel: DataFrame, rules: MetricRules) -> DataFrame:
+    """A panel with both metrics, by location and date, within and across its partitions.
+
+    The windows' own shuffle and sort give that order. Sorting ahead of the shuffle as well puts
+    like rows side by side, so that it compresses far better.
+    """
+    by_location = panel.sortWithinPartitions(*DAY_KEY).repartitionByRange("location")
+    return add_metrics(by_location, rules).sortWithinPartitions(*DAY_KEY)
+
+
 @dataclass(frozen=True)
 class Report:
     """The stages of one run. Asking for a table stores it, and first those that it is made of.
 
     Attributes:
         load_panel: gives the cleaned panel. It is called only if its stage is still to do.
+        panel_metrics: that panel's `sorted_metrics`, if the caller keeps them for several runs.
     """
 
     stages: Stages
     load_panel: Callable[[], DataFrame]
     settings: ReportSettings
+    panel_metrics: DataFrame | None = None
 
     def write(self) -> None:
-        """Store all six report tables, and their CSV copies if those are wanted."""
-        run_together(self.stages.spark, *(partial(self._write, name) for name in REPORT_TABLES))
+        """Store all six report tables, and their CSV copies if those are wanted.
+
+        The bulkiest come last, so that a folder which refuses a table has cost little.
+        """
+        spark = self.stages.spark
+        with cached(self.metrics()):
+            run_together(spark, *(getattr(self, name) for name in _SUMMARY_TABLES))
+            copied = REPORT_TABLES if self.settings.csv_copies else ()
+            copies = (partial(self._copy, name) for name in copied)
+            run_together(spark, *copies, *(getattr(self, name) for name in _DAILY_TABLES))
 
     def metrics(self) -> DataFrame:
-        """The panel with both metrics, from one pass of windows. All else is made of this."""
-        rules = self.settings.rules
-        return self.stages.table("metrics", lambda: add_metrics(self.load_panel(), rules))
+        """The panel with both metrics, from one pass of windows. All else is made of this.
+
+        It is not stored, so keep it `cached` while asking for several tables.
+        """
+
+        def build() -> DataFrame:
+            if self.stages.has_finished("panel"):
+                return sorted_metrics(self.panel(), self.settings.rules)
+            if self.panel_metrics is not None:
+                return self.panel_metrics
+            return sorted_metrics(self.load_panel(), self.settings.rules)
+
+        return self.stages.once("metrics", build)
 
     def panel(self) -> DataFrame:
         """One complete row for each location and day."""
-        return self._stage("panel", lambda rows: rows.drop(*INCIDENCE_VALUES, *GROWTH_VALUES))
+        return self.stages.table("panel", lambda: _DAILY_TABLES["panel"](self.metrics()))
 
     def incidence(self) -> DataFrame:
         """The daily and the 7-day incidence of each panel row."""
-        return self._stage("incidence", lambda rows: rows.select(*DAY_KEY, *INCIDENCE_VALUES))
+        return self._stage("incidence", _DAILY_TABLES["incidence"])
 
     def growth(self) -> DataFrame:
         """The weekly sums and the growth factor of each panel row."""
-        return self._stage("growth", lambda rows: rows.select(*DAY_KEY, *GROWTH_VALUES))
+        return self._stage("growth", _DAILY_TABLES["growth"])
 
     def incidence_wide(self) -> DataFrame:
         """The 7-day incidence of the compared locations side by side."""
@@ -197,7 +234,10 @@ class Report:
 
     def latest(self) -> DataFrame:
         """Each location's last day with that day's metrics."""
-        return self._stage("latest", lambda rows: latest_values(rows).orderBy("location"))
+        # Without a shuffle of its own, this small table would get as many files as the daily ones.
+        return self._stage(
+            "latest", lambda rows: latest_values(rows).repartition("location").orderBy("location")
+        )
 
     def checks(self, feed: DataFrame) -> DataFrame:
         """The verdicts of the four checks."""
@@ -216,17 +256,21 @@ class Report:
         return self._stage("overview", build)
 
     def _stage(self, name: str, from_metrics: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        # The panel goes first: a resumed run starts from it, and one job alone fills the cache.
+        self.panel()
         return self.stages.table(name, lambda: from_metrics(self.metrics()))
 
     def _wide(self, rows: DataFrame, value: str) -> DataFrame:
         compared = self.settings.compared or self.settings.locations
         return side_by_side(rows, value, compared) if compared else compare_locations(rows, value)
 
-    def _write(self, name: str) -> None:
-        rows = getattr(self, name)()
-        if self.settings.csv_copies:
-            key = [column for column in rows.columns[:2] if column in DAY_KEY]
-            self.stages.export(csv_copy(name), rows.orderBy(*key), write_csv)
+    def _copy(self, name: str) -> None:
+        if name in _DAILY_TABLES:
+            rows = _DAILY_TABLES[name](self.metrics())
+        else:
+            table = getattr(self, name)()
+            rows = table.orderBy(*(column for column in table.columns[:2] if column in DAY_KEY))
+        self.stages.export(csv_copy(name), rows, write_csv)
 
 
 def read_report(spark: SparkSession, path: str) -> dict[str, DataFrame]:

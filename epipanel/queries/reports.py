@@ -11,7 +11,7 @@ from epipanel.plans import exports
 from epipanel.plans.report import Report, ReportSettings, report_days
 from epipanel.plans.watchlist_reports import run_watchlist_reports
 from epipanel.queries import inputs
-from epipanel.session import run_together
+from epipanel.session import cached, run_together
 from epipanel.sources.tables import Stages, read_run, save, table_note
 
 
@@ -42,11 +42,13 @@ def report_resume(
         return Report(Stages(spark, folder, run_id), load_panel, ReportSettings())
 
     stopped = start()
-    run_together(spark, stopped.panel, stopped.incidence)
-    if table_note(spark, f"{folder}/growth") is None:
-        save(stopped.metrics().where("cases_7d_prev IS NULL"), f"{folder}/growth")
+    with cached(stopped.metrics()) as metrics:
+        run_together(spark, stopped.panel, stopped.incidence)
+        if table_note(spark, f"{folder}/growth") is None:
+            save(metrics.where("cases_7d_prev IS NULL"), f"{folder}/growth")
     resumed = start()
-    run_together(spark, resumed.panel, resumed.incidence, resumed.growth, resumed.latest)
+    with cached(resumed.metrics()):
+        run_together(spark, resumed.panel, resumed.incidence, resumed.growth, resumed.latest)
     tables = read_run(spark, folder, ("panel", "incidence", "growth", "latest"))
     values = ("new_cases", "incidence_7d", "cases_7d", "growth_7d", "last_data_date")
     return report_days(tables).select(*DAY_KEY, *values)

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from types import ModuleType
 from typing import Any
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import StorageLevel, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -51,7 +51,13 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several actions. Their lineage stays, so lost blocks are recomputed."""
+    """Keep rows for several actions. Their lineage stays, so lost blocks are recomputed.
+
+    Rows that are kept already are left to whoever keeps them.
+    """
+    if rows.storageLevel != StorageLevel.NONE:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

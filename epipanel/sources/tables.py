@@ -97,10 +97,14 @@ class Stages:
 
         Of several threads that ask for a table, the first writes it and all share the outcome.
         """
+        return self.once(name, partial(self._reuse_or_write, name, build, partition_by))
+
+    def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Rows that stages share. The first thread to ask builds them, and all get its outcome."""
         attempt: Future[DataFrame] = Future()
         if self._outcomes.setdefault(name, attempt) is attempt:
             try:
-                attempt.set_result(self._reuse_or_write(name, build, partition_by))
+                attempt.set_result(build())
             except BaseException as error:
                 attempt.set_exception(error)
         return self._outcomes[name].result()
@@ -115,17 +119,18 @@ class Stages:
     def export(self, name: str, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> None:
         """A stage that is written in another format and not read again, such as a CSV copy."""
         path = f"{self.folder}/{name}"
-        if not self._has_finished(path):
+        if not self.has_finished(name):
             write(rows, path)
             _write_note(self.spark, path, run_id=self.run_id)
 
+    def has_finished(self, name: str) -> bool:
+        """Whether this run has stored a stage in full."""
+        return _read_note(self.spark, f"{self.folder}/{name}").get("run_id") == self.run_id
+
     def _reuse_or_write(
         self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str]
     ) -> DataFrame:
         path = f"{self.folder}/{name}"
-        if self._has_finished(path):
+        if self.has_finished(name):
             return read_table(self.spark, path)
         return write_table(build(), path, partition_by, run_id=self.run_id)
-
-    def _has_finished(self, path: str) -> bool:
-        return _read_note(self.spark, path).get("run_id") == self.run_id

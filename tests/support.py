@@ -4,7 +4,8 @@ import datetime as dt
 import io
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -55,6 +56,17 @@ def panel_of(
     return table(spark, PANEL_SCHEMA, rows)
 
 
+def long_panel(spark: SparkSession) -> DataFrame:
+    """A panel of 100 locations and 200 days, newest day first."""
+    return spark.range(20_000).selectExpr(
+        "string(id % 100) AS location",
+        "DATE'2021-01-01' + int(199 - id DIV 100) AS date",
+        "double(1 + id % 13) AS new_cases",
+        "1e5 AS population",
+        "0e0 AS people_vaccinated",
+    )
+
+
 def report(src_order: int, location: str | None, day_no: int, cases: object, **others) -> dict:
     """One row of a feed, with 100,000 inhabitants unless `others` say otherwise."""
     figures = {"new_cases": None if cases is None else str(cases), "population": "100000"}
@@ -129,6 +141,25 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
             spark.conf.set(name, before)
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that tells how many rows the jobs within this block shuffled."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+
+    def total() -> int:
+        core, tracker = context._jsc.sc(), context.statusTracker()
+        core.listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+        stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+        return sum(core.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+
+    context.addJobTag(tag)
+    try:
+        yield total
+    finally:
+        context.removeJobTag(tag)
+
+
 def files_under(folder: Path) -> dict[Path, int]:
     """Every file with the time it was written, to tell whether anything was written again."""
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}

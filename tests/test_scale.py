@@ -7,15 +7,25 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from epipanel.layout import PANEL_FIGURES
 from epipanel.operators import audit, skew
 from epipanel.operators.cleaning import clean_panel
-from epipanel.plans.report import Report, ReportSettings
+from epipanel.operators.revisions import revised_panel
+from epipanel.plans.exports import export_report
+from epipanel.plans.report import Report, ReportSettings, read_report, run_folder
 from epipanel.queries import cleaning, comparisons, feeds, inputs, metrics
 from epipanel.sources import folders
 from epipanel.sources.csv_files import read_csv, write_csv
 from epipanel.sources.numbering import with_row_numbers
-from epipanel.sources.tables import Stages, materialize
-from tests.support import assert_rows, physical_plan, rows_of, session_setting
+from epipanel.sources.tables import Stages, materialize, read_table
+from tests.support import (
+    assert_rows,
+    long_panel,
+    physical_plan,
+    rows_of,
+    session_setting,
+    shuffled_rows,
+)
 
 
 @pytest.mark.parametrize(
@@ -152,3 +162,48 @@ def test_a_few_names_are_pushed_down_to_the_scan(spark, sample_dir):
 def test_a_few_rows_are_not_broadcast_if_they_are_huge(spark):
     assert skew.fits_broadcast(spark.range(40))
     assert not skew.fits_broadcast(spark.range(40).selectExpr("repeat('x', 1000000)"))
+
+
+def test_the_daily_tables_and_their_copies_share_one_shuffle(spark, tmp_path):
+    panel = long_panel(spark)
+    settings = ReportSettings(compared=["7"])
+    with (
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        shuffled_rows(spark) as n_shuffled,
+    ):
+        Report(Stages(spark, str(tmp_path)), lambda: panel, settings).write()
+    assert 20_000 <= n_shuffled() < 25_000
+    for name in ("panel", "incidence", "growth"):
+        files = sorted((tmp_path / "csv" / name).glob("*.csv"))
+        keys = [line.split(",")[:2] for file in files for line in file.read_text().split()[1:]]
+        assert len(files) > 1 and len(keys) == 20_000 and keys == sorted(keys)
+
+
+def test_a_refused_report_is_neither_worked_out_nor_copied_twice(spark, tmp_path):
+    target = str(tmp_path / "report")
+    folders.write_text(spark, f"{run_folder(target, 'next')}/latest", "in the way of one table")
+    with shuffled_rows(spark) as n_shuffled:
+        path = export_report(long_panel(spark), target, ReportSettings(compared=["7"]), "next")
+    assert n_shuffled() < 25_000
+    assert read_table(spark, f"{run_folder(target, 'next')}/panel").count() == 20_000
+    assert not list((tmp_path / "report").rglob("*.csv"))
+    sizes = [rows.count() for rows in read_report(spark, path).values()]
+    assert path != target and sizes == [20_000, 20_000, 20_000, 200, 193, 100]
+
+
+def test_unrevised_days_are_not_shuffled(spark):
+    revisions = spark.range(50).selectExpr(
+        "id AS revision_id",
+        "string(id) AS location",
+        "'2021-01-01' AS date",
+        *(f"'0' AS {name}" for name in PANEL_FIGURES),
+        "id < 10 AS withdrawn",
+        "TIMESTAMP_NTZ'2022-01-01' AS issued_at",
+    )
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        shuffled_rows(spark) as n_shuffled,
+    ):
+        cases = rows_of(revised_panel(long_panel(spark), revisions), "new_cases")
+    assert len(cases) == 19_990 and cases.count((0,)) == 40
+    assert n_shuffled() < 2_000
