@@ -8,6 +8,7 @@ from epipanel.functions.rolling import in_date_order
 from epipanel.layout import DAY_KEY, REQUIRED_COLUMNS
 from epipanel.operators.cleaning import coerce_types, first_reports
 from epipanel.operators.columns import require_columns
+from epipanel.operators.screening import split_by_keys
 from epipanel.operators.skew import slots_for, spread_join
 from epipanel.sources.tables import materialize
 
@@ -21,6 +22,9 @@ def rejected_rows(feed: DataFrame) -> DataFrame:
 
     The reasons are no_location, bad_date, duplicate, no_cases and no_population. A duplicate
     names the report that it lost to in `first_src_order`.
+
+    Repeated days are found from the keys alone. Only rows that may belong to one are shuffled
+    whole; all others are judged where they are read.
     """
     require_columns(feed, ("src_order", *REQUIRED_COLUMNS))
     key = ["_location", "_date"]
@@ -28,7 +32,9 @@ def rejected_rows(feed: DataFrame) -> DataFrame:
     repeated_days = materialize(days.where("n_reports > 1"), "repeated-days")
     keyed = feed.withColumns({"_location": parse_name("location"), "_date": parse_date("date")})
     hot = slots_for(repeated_days, key, "n_reports")
-    rows = spread_join(keyed, repeated_days, key, salt_by="src_order", how="left", hot=hot)
+    candidates, others = split_by_keys(keyed, repeated_days, key)
+    joined = spread_join(candidates, repeated_days, key, salt_by="src_order", how="left", hot=hot)
+    rows = joined.unionByName(others, allowMissingColumns=True)
     is_repeat = F.col("src_order") != F.col("_first")
     reason = (
         F.when(F.isnull("_location"), "no_location")

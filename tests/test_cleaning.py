@@ -9,7 +9,7 @@ from epipanel.operators import audit, skew, spellings
 from epipanel.operators.cleaning import clean_panel
 from epipanel.operators.columns import LayoutError
 from epipanel.queries import inputs
-from tests.support import FEED, assert_rows, day, report, rows_of, session_setting, table
+from tests.support import FEED, assert_rows, day, report, rows_of, session_setting, shuffled_rows, table
 
 DIRTY_ROWS = [
     (1, " A ", "2021-01-01", "10", "1000", None),
@@ -86,6 +86,23 @@ def test_every_dropped_row_has_a_reason(feed):
     assert rejected.count() + clean_panel(feed).count() == len(DIRTY_ROWS)
 
 
+def test_rows_of_unrepeated_days_are_shuffled_only_as_keys(spark):
+    feed = spark.range(20_000).selectExpr(
+        "id AS src_order",
+        "string(id % 19950) AS location",
+        "'2021-01-01' AS date",
+        "if(id = 700, 'x', '1') AS new_cases",
+        "'9' AS population",
+    )
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        shuffled_rows(spark) as n_shuffled,
+    ):
+        rejected = rows_of(audit.rejected_rows(feed), "src_order", "reason", "first_src_order")
+    assert rejected == [(700, "no_cases", None), *((19_950 + n, "duplicate", n) for n in range(50))]
+    assert 19_950 <= n_shuffled() < 22_000
+
+
 def test_conflicts_show_disagreement_and_lost_days(feed):
     expected = [("A", day(1), 2, 2, 10, 10, 99, False), ("A", day(2), 2, 1, None, 7, 7, True)]
     assert rows_of(audit.duplicate_conflicts(feed)) == expected
