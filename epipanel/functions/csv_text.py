@@ -31,7 +31,10 @@ MISSING_TOKENS = (
 
 # Possessive quantifiers keep the matching linear, and off the stack, on very long fields.
 _FIELD = r'"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|'
-_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+
+# A line whose quotes all close. It is matched from quote to quote, which is faster than by field:
+# text without one, a quote that does not begin a field, or a quoted run.
+_RECORD = r'\A(?:[^"]++|(?<=[^,])"|"(?:[^"]++|"")*+")*+\z'
 
 # A run of quoted text, up to a doubled quote, or up to the closing quote and all that follows it.
 _QUOTED_RUN = r'(?s)(?:\A")?+([^"]*+)"(?:(")|(.*))'

@@ -23,6 +23,8 @@ from epipanel.operators.watchlists import per_list, with_every_group
 
 SAMPLE_SIZE = 10
 
+_SIGNAL_FLAG = "_has_signal"
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -139,19 +141,30 @@ def signals(feed: DataFrame) -> list[Column]:
     return [parse_number(name) for name in SIGNAL_COLUMNS if name in present]
 
 
+def _has_signal(feed: DataFrame) -> Column:
+    if (_SIGNAL_FLAG, "boolean") in feed.dtypes:
+        return F.col(_SIGNAL_FLAG)
+    figures = signals(feed)
+    return F.coalesce(*figures).isNotNull() if figures else F.lit(True)
+
+
+def with_signal_flag(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some `columns` of a feed, and a flag that stands for all its signal columns in the checks."""
+    return feed.select(*columns, _has_signal(feed).alias(_SIGNAL_FLAG))
+
+
 def row_facts(feed: DataFrame) -> DataFrame:
     """Parse `date` and add what the input checks ask of a row. `location` stays as written.
 
     A feed without any signal column cannot tell placeholders apart, so all its rows count.
     """
-    figures = signals(feed)
     whole = add_missing_columns(feed, dict.fromkeys((*DAY_KEY, "population"), "string"))
     return whole.withColumns(
         {
             "date": parse_date("date"),
             "has_location": parse_name("location").isNotNull(),
             "has_population": parse_number("population").isNotNull(),
-            "has_signal": F.coalesce(*figures).isNotNull() if figures else F.lit(True),
+            "has_signal": _has_signal(feed),
         }
     )
 

@@ -22,14 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.functions.parsing import ISO_DATE, parse_date, parse_name, parse_timestamp
-from epipanel.layout import (
-    DAY_KEY,
-    GROWTH_VALUES,
-    INCIDENCE_VALUES,
-    SIGNAL_COLUMNS,
-    STANDARD_COLUMNS,
-)
-from epipanel.operators.checks import Limits
+from epipanel.layout import DAY_KEY, GROWTH_VALUES, INCIDENCE_VALUES, STANDARD_COLUMNS
+from epipanel.operators.checks import Limits, with_signal_flag
 from epipanel.operators.cleaning import clean_panel, keep_locations
 from epipanel.operators.columns import harmonize
 from epipanel.operators.comparison import compare_locations, side_by_side
@@ -280,12 +274,14 @@ def read_report(spark: SparkSession, path: str) -> dict[str, DataFrame]:
 
 def report_days(tables: Mapping[str, DataFrame]) -> DataFrame:
     """A report's panel rows, each with its metrics and its location's `last_data_date`."""
-    return (
+    # The join by location comes first, while the rows are narrow and still in order.
+    days = (
         tables["panel"]
+        .join(tables["latest"].select("location", "last_data_date"), "location")
         .join(tables["incidence"], list(DAY_KEY))
         .join(tables["growth"], list(DAY_KEY))
-        .join(tables["latest"].select("location", "last_data_date"), "location")
     )
+    return days.select(*days.drop("last_data_date").columns, "last_data_date")
 
 
 def csv_copy(name: str) -> str:
@@ -308,8 +304,8 @@ def _load_feed(
 
 def _relevant_part(feed: DataFrame, settings: ReportSettings) -> DataFrame:
     """The rows and columns that cleaning, which strips names, or the checks, which do not, use."""
-    used = {"src_order", settings.rules.measure, *STANDARD_COLUMNS, *SIGNAL_COLUMNS}
-    part = feed.select(*(name for name in feed.columns if name in used))
+    used = {"src_order", settings.rules.measure, *STANDARD_COLUMNS}
+    part = with_signal_flag(feed, [name for name in feed.columns if name in used])
     if settings.locations is None:
         return part
     names = list(settings.locations)

@@ -107,6 +107,13 @@ def test_a_large_file_is_split_between_tasks(spark, tmp_path, last_line):
     assert len(tasks) == 60 and len(set(tasks)) > 1
 
 
+def test_a_split_file_may_lie_beside_small_ones(spark, tmp_path):
+    write(tmp_path, HEADER + BODY * 10, "a.csv")
+    write(tmp_path, HEADER + BODY, "b.csv")
+    with session_setting(spark, "spark.sql.files.openCostInBytes", "1"):
+        assert read_feed(spark, str(tmp_path)).count() == 660
+
+
 @pytest.mark.usefixtures("either_size")
 def test_records_are_whole_wherever_the_splits_fall(spark, tmp_path):
     dice = random.Random(11)

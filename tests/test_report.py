@@ -177,6 +177,16 @@ def test_the_time_of_day_may_be_part_of_the_key(spark, tmp_path):
     assert latest["last_data_date"].startswith("2021-01-01 18:30:00")
 
 
+def test_figures_that_only_the_checks_need_count_without_being_stored(spark, tmp_path):
+    rows = [("A", day(1), 1, 9, ""), ("A", day(30), "", 9, 5), ("A", day(31), "", 9, "x")]
+    feed = write_feed(tmp_path / "feed.csv", "location,date,new_cases,pop,total_deaths", rows)
+    settings = ReportSettings(limits=SETTINGS.limits, keep_time=True, csv_copies=False)
+    run = current_edition(spark, run_report(spark, feed, str(tmp_path / "report"), settings))
+    dates = read_table(spark, f"{run}/checks").where("check_name = 'no_future_dates'")
+    assert rows_of(dates, "n_rows", "n_flagged") == [(2, 1)]
+    assert "total_deaths" not in read_table(spark, f"{run}/raw").columns
+
+
 def test_a_blocked_target_sends_the_report_to_a_stamped_folder(spark, source, finished, tmp_path):
     target = tmp_path / "report"
     target.write_text("someone else's file")
